@@ -115,7 +115,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
         return edges.selectExpr("source AS node", "double(weight) AS score")
     steps = [f"step{index}" for index in range(_STEPS_PER_PASS + 1)]
     unused = [f"double(NULL) AS {step}" for step in steps[:-1]]
-    shift = [F.expr(f"max(if(node = target, {b}, NULL)) AS {a}") for a, b in zip(steps, steps[1:])]
+    shift = [F.expr(f"max(if(node <=> target, {b}, NULL)) AS {a}") for a, b in zip(steps, steps[1:])]
     move = F.expr(f"sum({steps[-1]} * chance) AS {steps[-1]}")
     arrival = F.col("target").alias("node")
 
