@@ -53,8 +53,10 @@ def busy_routes(flights: DataFrame, share: float = 0.005) -> DataFrame:
         F.count("*").alias("flights"),
         F.expr(f"approx_top_k_accumulate(route, {TRACKED_ROUTES}) AS sketch"),
     )
-    merged = groups.selectExpr(
-        "sum(flights) AS total", f"approx_top_k_combine(sketch, {TRACKED_ROUTES}) AS sketch"
+    # Spark fails to combine no sketches at all, which grouping by a constant never asks of it.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.sum("flights").alias("total"),
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ROUTES}) AS sketch"),
     )
     counters = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_ROUTES}))", "total")
     return counters.where(F.col("count") >= least * F.col("total")).selectExpr(

@@ -25,7 +25,7 @@ from tallyfold.functions.numbers import fahrenheit_to_celsius, round_half_even
 from tallyfold.operators.columns import stack_labelled
 from tallyfold.operators.distribution import describe, histogram, sample_n, summarize
 from tallyfold.operators.joins import lookup, with_every_key
-from tallyfold.operators.ordering import top_k
+from tallyfold.operators.ordering import summary_position
 from tallyfold.sources.parquet import materialize
 
 MEASURES = ["dep_delay", "distance"]
@@ -148,11 +148,13 @@ def delay_by_manufacture_year(
     tallies: DataFrame, busy_above: int = BUSY_YEAR_FLIGHTS, top: int = 5
 ) -> DataFrame:
     """The fraction delayed per manufacture year, marking busy years and numbering the busiest."""
-    years = delay_rates(tallies, "manufacture_year")
     known = F.col("manufacture_year").isNotNull()
-    busiest = top_k(years.where(known), [F.desc("flights"), "manufacture_year"], top, "top_position")
-    marked = years.withColumn("busy", known & (F.col("flights") > busy_above))
-    return marked.join(busiest.select("manufacture_year", "top_position"), "manufacture_year", "left")
+    place = summary_position([known.desc(), F.desc("flights"), "manufacture_year"])
+    marks = {
+        "busy": known & (F.col("flights") > busy_above),
+        "top_position": F.when(known & (place <= top), place),
+    }
+    return delay_rates(tallies, "manufacture_year").withColumns(marks)
 
 
 def delay_by_manufacture_period(tallies: DataFrame, bins: Bins = MANUFACTURE_PERIODS) -> DataFrame:

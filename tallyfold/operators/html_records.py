@@ -3,7 +3,10 @@
 import html
 import re
 import sys
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,16 +18,15 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The HTML elements that have no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-# Splitting a page gives: text, then (raw-text tag, end slash, tag, attributes, text) repeated.
-# Comments, scripts, styles and declarations are passed over whole and have no tag.
+_ATTRIBUTES = r"""(?:[^>=/]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)|/(?!>))*+"""
+# Comments, scripts, styles and declarations are passed over whole and yield no tag name.
 _MARKUP = re.compile(
-    rf"""<(?: !--(?:-?>|.*?(?:-->|\Z))
-            | (?i:(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z))
-            | [!?][^>]*+>?
-            | (/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z) )""",
+    rf"""<(?: (?i:(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z))
+            | (/?[a-zA-Z][^\s/>]*+) ({_ATTRIBUTES}) (/?) (?:>|\Z)
+            | !--(?:-?>|.*?(?:-->|\Z))
+            | [!?][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -50,77 +52,80 @@ class RecordLayout(NamedTuple):
 def _classes(attributes: str) -> list[str]:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == "class":
-            return html.unescape("".join(value)).split()
+            return "".join(value).split()
     return []
 
 
-def _roles(tag: str, attributes: str, layout: RecordLayout) -> tuple[bool, list[str]]:
-    """Whether a start tag opens a container, and which fields its name and classes fit."""
-    classes = _classes(attributes)
+class _Page:
+    """A page's elements, each known by the number of the piece of text after its start tag.
 
-    def fits(wanted: Element) -> bool:
-        return wanted.tag in (None, tag) and wanted.css_class in (None, *classes)
-
-    return fits(layout.container), [name for name, field in layout.fields.items() if fits(field)]
-
-
-def _is_placed(wanted: Element, path: list[str]) -> bool:
-    return wanted.parent in (None, path[-1]) and wanted.ancestor in (None, *path)
-
-
-def page_records(page: str, layout: RecordLayout) -> list[dict[str, str | None]] | None:
-    """The records of a page in source order, or None if it has no container.
-
-    A field is the whole text of its first match inside the record; empty text is None. An end
-    tag closes whatever was left open inside its element, and a stray one is ignored.
+    An end tag closes whatever was left open inside its element, and a stray one is ignored.
     """
-    parts = _MARKUP.split(page)
-    texts = parts[::5]
-    records: list[dict[str, list[int]]] = []  # per field, the range of texts that it spans
-    open_records: list[tuple[int, dict]] = []  # with their depth in the path
-    path: list[str] = []
-    opened: list[tuple[bool, list]] = []  # per element of the path: container? spans to end
-    known_roles: dict[tuple[str, str], tuple[bool, list[str]]] = {}
-    has_container = False
-
-    tags = zip(parts[2::5], parts[3::5], parts[4::5])
-    for next_text, (end_slash, tag, attributes) in enumerate(tags, start=1):
-        if tag is None:
-            continue
-        tag = tag.lower()
-        if not end_slash:
-            if (tag, attributes) not in known_roles:
-                known_roles[tag, attributes] = _roles(tag, attributes, layout)
-            is_container, names = known_roles[tag, attributes]
-            has_container |= is_container
-            spans = []
-            for name in names:
-                for depth, record in open_records:
-                    if name not in record and _is_placed(layout.fields[name], path[depth:]):
-                        record[name] = [next_text, len(texts)]
-                        spans.append(record[name])
-            if tag == layout.record_tag and opened and opened[-1][0]:
-                records.append({})
-                open_records.append((len(path), records[-1]))
-            path.append(tag)
-            opened.append((is_container, spans))
-            if tag not in VOID_TAGS and not attributes.endswith("/"):
+
+    def __init__(self, markup: str) -> None:
+        parts = _MARKUP.split(markup)
+        self.texts, _, *tags = (parts[group::5] for group in range(5))
+        self.tags, self.attributes, self.parents, self.ends = {}, {}, {}, {}
+        path, open_count = [0], defaultdict(int)
+        for number, (tag, attributes, closes_itself) in enumerate(zip(*tags), start=1):
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if tag[0] == "/":
+                tag, closed = tag[1:], None
+                while closed != tag and open_count[tag]:
+                    element = path.pop()
+                    closed, self.ends[element] = self.tags[element], number
+                    open_count[closed] -= 1
                 continue
-        elif not path or (path[-1] != tag and tag not in path):
-            continue
-        closed = None
-        while closed != tag:
-            closed = path.pop()
-            for span in opened.pop()[1]:
-                span[1] = next_text
-        while open_records and open_records[-1][0] >= len(path):
-            open_records.pop()
-
-    def text(start: int, stop: int) -> str | None:
-        return "".join(map(html.unescape, texts[start:stop])).strip() or None
-
-    found = [{name: text(*span) for name, span in record.items()} for record in records]
-    return found if has_container else None
+            self.tags[number], self.parents[number] = tag, path[-1]
+            if attributes:
+                self.attributes[number] = attributes
+            if closes_itself or tag in VOID_TAGS:
+                self.ends[number] = number
+            else:
+                path.append(number)
+                open_count[tag] += 1
+        self.ends.update(dict.fromkeys(path, len(self.texts)))
+
+    def find(self, wanted: Element) -> list[int]:
+        """The elements that fit, in source order."""
+        found = self.tags
+        if wanted.css_class:
+            likely = {n: text for n, text in self.attributes.items() if wanted.css_class in text}
+            sure = {text for text in set(likely.values()) if wanted.css_class in _classes(text)}
+            found = [n for n, text in likely.items() if text in sure]
+        if wanted.tag:
+            found = [n for n in found if self.tags[n] == wanted.tag]
+        if wanted.parent:
+            found = [n for n in found if self.tags.get(self.parents[n]) == wanted.parent]
+        if wanted.ancestor:
+            starts = self.find(Element(wanted.ancestor))
+            open_until = [0, *accumulate((self.ends[n] for n in starts), max)]
+            found = [n for n in found if n < open_until[bisect_left(starts, n)]]
+        return list(found)
+
+    def first_text(self, candidates: list[int], inside: int) -> str | None:
+        """The whole text of the first candidate inside an element; None if there is no text."""
+        index = bisect_left(candidates, inside + 1)
+        if index == len(candidates) or candidates[index] >= self.ends[inside]:
+            return None
+        pieces = self.texts[candidates[index] : self.ends[candidates[index]]]
+        return "".join(map(html.unescape, pieces)).strip() or None
+
+
+def page_records(markup: str, layout: RecordLayout) -> list[dict[str, str | None]] | None:
+    """The records of a page in source order, or None if it has no container."""
+    page = _Page(markup)
+    containers = set(page.find(layout.container))
+    if not containers:
+        return None
+    candidates = {name: page.find(field) for name, field in layout.fields.items()}
+    return [
+        {name: page.first_text(elements, record) for name, elements in candidates.items()}
+        for record in page.find(Element(layout.record_tag))
+        if page.parents[record] in containers
+    ]
 
 
 def extract_html_records(pages: DataFrame, column: str, layout: RecordLayout) -> DataFrame:

@@ -104,6 +104,17 @@ def _rows(draw, count, values, key=None):
     return rows if key is None else [{key: number, **row} for number, row in enumerate(rows, 1)]
 
 
+def _weather(draw):
+    complete = [
+        {"name": name, "date": f"2019-12-{day}", "prcp": draw.random()}
+        | {"tmax": float(draw.randrange(90)), "awnd": float(draw.randrange(20))}
+        for name in ("NORTH", "SOUTH")
+        for day in (1, 22, 28, 29)
+    ]
+    readings = _rows(draw, 80, WEATHER_VALUES) + complete
+    return [{"id": number, **reading} for number, reading in enumerate(readings)]
+
+
 def _body(draw, endpoint):
     if draw.random() < 0.25:
         return draw.choice(BROKEN_BODIES)
@@ -138,6 +149,8 @@ def _replies(draw):
                 "body": _body(draw, endpoint),
             }
         )
+    no_flights = {"endpoint": "flight", "request_month": "2019-02", "status": 204, "body": ""}
+    replies.append(replies[0] | no_flights | {"reply_id": 0, "airport_id": 99})
     return replies + draw.choices(replies, k=40)
 
 
@@ -192,8 +205,13 @@ def awkward_tables(seed=1):
     return {
         "flight": _rows(draw, 1500, FLIGHT_VALUES, "id"),
         "aircraft": _rows(draw, 14, AIRCRAFT_VALUES, "id"),
-        "airport_list": _rows(draw, 10, AIRPORT_VALUES, "id"),
-        "airport_weather": _rows(draw, 80, WEATHER_VALUES, "id"),
+        "airport_list": [
+            *_rows(draw, 10, AIRPORT_VALUES, "id"),
+            (20, 1, "First", None, "NORTH"),
+            (21, 2, None, "Second", "SOUTH"),
+            (22, 3, "Third", "Third", "NORTH"),
+        ],
+        "airport_weather": _weather(draw),
         "api_replies": _replies(draw),
         "offer_pages": [
             {**page, "html": _page(draw)} for page in _rows(draw, 60, page_values, "page_id")
