@@ -220,9 +220,7 @@ def flights_airport_weather_stage(spark: SparkSession, data_dir: str) -> DataFra
     """Show both airports' names and the origin's weather for each of the study's flights."""
     airport_list, weather = read_tables(spark, data_dir, "airport_list", "airport_weather")
     stage = stages.airport_weather_stage(_trimmed(spark, data_dir), airport_list, weather)
-    origin = ("origin_airport_name", "origin_city_name")
-    destination = ("dest_airport_name", "destination_city_name")
-    return stage.select("id", "date", *origin, *destination, "station", *STUDY_MEASURES)
+    return stage.drop("dep_delay")
 
 
 # Delay analyses

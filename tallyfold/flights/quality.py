@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyfold.flights.selection import ROUTE, with_date
 from tallyfold.operators.checks import check_join_fanout
 from tallyfold.operators.columns import nan_to_null, stack_labelled
-from tallyfold.operators.dedup import with_first_of_repeated
+from tallyfold.operators.dedup import repeated_keys
 from tallyfold.operators.joins import lookup, with_match_flag
 from tallyfold.operators.ordering import number_rows
 from tallyfold.schemas import FLIGHT_KEY
@@ -38,7 +38,9 @@ def lookup_fanout(flight: DataFrame, aircraft: DataFrame, airport_list: DataFram
 def flight_duplicates(flight: DataFrame) -> DataFrame:
     """Every later load of a flight, numbered, and whether it is ``identical`` to the first."""
     values = [name for name in flight.columns if name not in (*FLIGHT_KEY, "id")]
-    repeated = with_first_of_repeated(nan_to_null(flight), FLIGHT_KEY, "id", "first_id")
+    # Stored, so that Spark sees how few keys repeat before it decides to shuffle whole flights.
+    keys = materialize(repeated_keys(flight, FLIGHT_KEY, "id", "first_id"))
+    repeated = nan_to_null(lookup(flight, keys, FLIGHT_KEY, "inner"))
     loads = materialize(repeated.select("id", "first_id", F.struct(values).alias("content")))
     firsts = loads.where("id = first_id").selectExpr("first_id", "content AS first_content")
     copies = lookup(loads.where("id != first_id"), firsts, ["first_id"])
@@ -51,7 +53,8 @@ def flight_duplicates(flight: DataFrame) -> DataFrame:
 def aircraft_conflicts(aircraft: DataFrame) -> DataFrame:
     """The manufacture years of a tail other than the one it was first registered with."""
     years = aircraft.groupBy("tail_num", "manufacture_year").agg(F.min("id").alias("first_id"))
-    disputed = with_first_of_repeated(years, ["tail_num"], "first_id", "original_id")
+    tails = repeated_keys(years, ["tail_num"], "first_id", "original_id")
+    disputed = lookup(years, tails, ["tail_num"], "inner")
     return disputed.where("first_id != original_id").drop("original_id")
 
 
@@ -70,7 +73,7 @@ def validate_flights(
     flight: DataFrame, airport_list: DataFrame, aircraft: DataFrame, output_dir: str
 ) -> DataFrame:
     """Write every flight as accepted or quarantined, in one pass, and return the broken rules."""
-    verdict = F.expr("if(size(broken_rules) = 0, 'accepted', 'quarantined')")
-    judged = with_broken_rules(flight, airport_list, aircraft).withColumn("verdict", verdict)
-    stored = store(judged, child(output_dir, "validated"), partition_by=["verdict"])
-    return stored.where("verdict = 'quarantined'").selectExpr("id", "explode(broken_rules) AS rule")
+    judged = with_broken_rules(flight, airport_list, aircraft)
+    judged = judged.withColumn("quarantined", F.size("broken_rules") > 0)
+    stored = store(judged, child(output_dir, "validated"), partition_by=["quarantined"])
+    return stored.where("quarantined").selectExpr("id", "explode(broken_rules) AS rule")

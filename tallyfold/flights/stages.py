@@ -1,4 +1,4 @@
-"""The three saved stages of the delay study. Each keeps every row and column of the one before."""
+"""The three saved stages of the delay study. Each keeps every row of the one before."""
 
 import logging
 
@@ -45,7 +45,7 @@ def save_aircraft_stage(flights: DataFrame, aircraft: DataFrame, path: str) -> D
 def airport_weather_stage(
     flights: DataFrame, airport_list: DataFrame, weather: DataFrame
 ) -> DataFrame:
-    """Add the date, both airports' names and the origin's weather; warn of repeated airports."""
+    """Each flight's delay, date, airport names and origin weather; warns of repeated airports."""
     repeated = check_unique(airport_list, ["origin_airport_id"]).first().repeated_keys
     if repeated:
         logger.warning("%d airports are listed more than once; their last rows are used", repeated)
@@ -61,4 +61,8 @@ def airport_weather_stage(
             "origin_city_name": "destination_city_name",
         },
     )
-    return with_origin_weather(named, airport_list, weather, ["station", *STUDY_MEASURES])
+    reading = ["station", *STUDY_MEASURES]
+    added = [name for name in named.columns if name not in flights.columns]
+    return with_origin_weather(named, airport_list, weather, reading).select(
+        "id", "dep_delay", *added, *reading
+    )

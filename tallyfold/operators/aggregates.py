@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,15 @@ def mean_vs_parent(total: str, count: str, parent: Sequence[str]) -> Column:
     return percent_of(own, parents)
 
 
+def cross_products(df: DataFrame, terms: Sequence[str], weight: str = "1") -> np.ndarray:
+    """The small symmetric matrix of ``sum(weight * a * b)`` over a few SQL expressions."""
+    upper = np.triu_indices(len(terms))
+    sums = (f"coalesce(sum({weight} * {terms[i]} * {terms[j]}), 0D)" for i, j in zip(*upper))
+    matrix = np.zeros((len(terms), len(terms)))
+    matrix[upper] = matrix.T[upper] = df.selectExpr(f"array({', '.join(sums)})").first()[0]
+    return matrix
+
+
 def groups_covering(
     df: DataFrame, by: Sequence[str], item: str, required: Sequence[str]
 ) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.columns import union_batches
-from tallyfold.operators.joins import lookup
 from tallyfold.schemas import quoted
 
 
@@ -24,13 +23,10 @@ def keep_latest(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return df.groupBy(*key).agg(winner).select(*key, "_winner.*")
 
 
-def with_first_of_repeated(df: DataFrame, key: Sequence[str], order: str, name: str) -> DataFrame:
-    """The rows whose key occurs more than once, with the key's lowest ``order`` as ``name``.
-
-    Rows with a null in the key repeat nothing.
-    """
+def repeated_keys(df: DataFrame, key: Sequence[str], order: str, name: str) -> DataFrame:
+    """The keys that occur more than once, each with its lowest ``order`` as ``name``."""
     keys = df.groupBy(*key).agg(F.min(order).alias(name), F.count("*").alias("_rows"))
-    return lookup(df, keys.where(F.col("_rows") > 1).drop("_rows"), key, "inner")
+    return keys.where("_rows > 1").drop("_rows")
 
 
 def upsert(

@@ -3,15 +3,17 @@
 Every pass is stored in the shared folder, so a lost executor costs one pass at most.
 """
 
-from itertools import combinations_with_replacement, count
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.operators.aggregates import cross_products
 from tallyfold.operators.joins import lookup
 from tallyfold.sources.parquet import materialize, materialize_counted
 
+_POINTER_JUMPS = 3
 _STEPS_PER_PASS = 12
 
 
@@ -30,42 +32,55 @@ def fewest_hops(edges: DataFrame) -> DataFrame:
             return paths
 
 
-def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    found = lookup(df, leaders.select("node", "leader").toDF(column, "_leader"), [column])
-    return found.withColumn(column, F.coalesce("_leader", column)).select(df.columns)
+def _relabel(df: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by their leaders, where they have one."""
+    for column in columns:
+        found = lookup(df, leaders.toDF(column, "_leader"), [column])
+        df = found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return df
+
+
+def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The distinct undirected edges between different nodes, and their number."""
+    ends = ("least(source, target) AS source", "greatest(source, target) AS target")
+    return materialize_counted(edges.where("source != target").selectExpr(*ends).distinct())
+
+
+def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """A nearby ``leader`` for every ``node``, shared with as many other nodes as possible.
+
+    Every node points to its neighbour with the lowest hash. Following the pointers soon ends in
+    two nodes that point to each other, and the lower of them leads all who got there.
+    """
+    both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    favourite = F.expr(f"min_by(neighbour, xxhash64(neighbour, {seed:d}))")
+    pointers = both_ways.groupBy("node").agg(favourite).toDF("at", "next")
+    walks = pointers.selectExpr("at AS node", "next AS at")
+    for _ in range(_POINTER_JUMPS):
+        moved = lookup(walks, pointers, ["at"])
+        walks = moved.selectExpr("node", "at AS previous", "next AS at")
+    return walks.selectExpr("node", "least(previous, at) AS leader")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the lowest id connected to it, for nodes with a neighbour.
 
-    Each pass merges every node into its neighbour with the lowest hash and keeps only the edges
-    between merged nodes. Whatever the shape, a constant share of nodes goes in every pass, so
-    long chains take logarithmic time. See Bögeholz, Brand and Todor, "In-database connected
+    Each pass merges nodes into their leaders and keeps only the edges between leaders. A star
+    collapses at once and a chain shrinks by a constant factor, so passes are logarithmically
+    few. This is randomised contraction: see Bögeholz, Brand and Todor, "In-database connected
     component analysis" (2020).
     """
-
-    def between_nodes(pairs: DataFrame) -> tuple[DataFrame, int]:
-        ends = ("least(source, target) AS source", "greatest(source, target) AS target")
-        return materialize_counted(pairs.where("source != target").selectExpr(*ends).distinct())
-
-    edges, remaining = between_nodes(edges)
+    edges, remaining = _store_edges(edges)
     merges = []
     while remaining:
-        choices = edges.selectExpr(
-            "stack(4, source, source, source, target, target, source, target, target)"
-            " AS (node, choice)"
-        )
-        leaders = choices.groupBy("node").agg(
-            F.expr(f"min_by(choice, xxhash64(choice, {len(merges)})) AS leader")
-        )
-        leaders = materialize(_relabel(_relabel(leaders, "leader", leaders), "leader", leaders))
-        merges.append(leaders)
-        edges, remaining = between_nodes(_relabel(_relabel(edges, "source", leaders), "target", leaders))
-
-    labels = edges.toDF("node", "leader")
-    for leaders in reversed(merges):
-        labels = _relabel(leaders, "leader", labels)
+        merges.append(materialize(_elect_leaders(edges, seed=len(merges))))
+        edges, remaining = _store_edges(_relabel(edges, merges[-1], "source", "target"))
+    if not merges:
+        return edges.toDF("node", "component")
+
+    labels = merges.pop()
+    while merges:
+        labels = _relabel(merges.pop(), labels, "leader")
     labels = materialize(labels)
     lowest = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return lookup(labels, lowest, ["leader"]).select("node", "component")
@@ -89,48 +104,40 @@ def _random_walk(edges: DataFrame, damping: float) -> tuple[DataFrame, int]:
     return materialize(follow.union(extra).union(hub)), size
 
 
-def _extrapolation(history: DataFrame, steps: list[str]) -> tuple[np.ndarray, float]:
-    """The mix of ``steps[1:]`` that one more step would change least, and the last change."""
-    changes = [f"({after} - {before})" for before, after in zip(steps, steps[1:])]
-    pairs = list(combinations_with_replacement(range(len(changes)), 2))
-    products = ", ".join(f"sum({changes[i]} * {changes[j]})" for i, j in pairs)
-    sums, last = history.selectExpr(f"array({products})", f"sum(abs{changes[-1]})").first()
-    gram = np.zeros((len(changes), len(changes)))
-    for (i, j), value in zip(pairs, sums):
-        gram[i, j] = gram[j, i] = value
-    steadied = gram / (gram.trace() or 1.0) + 1e-15 * np.eye(len(changes))
-    weights = np.linalg.solve(steadied, np.ones(len(changes)))
-    return weights / weights.sum(), last
+def _best_mix(history: DataFrame) -> tuple[np.ndarray, float]:
+    """Weights for the mix of a pass's steps that moves least in one more, and by how much."""
+    moves = [f"(steps[{step + 1}] - steps[{step}])" for step in range(_STEPS_PER_PASS)]
+    gram = cross_products(history, moves)
+    if not gram.any():
+        return np.full(len(moves), 1 / len(moves)), 0.0
+    steadied = gram + 1e-15 * gram.trace() * np.eye(len(moves))
+    weights = np.linalg.solve(steadied, np.ones(len(moves)))
+    return weights / weights.sum(), abs(weights.sum()) ** -0.5
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """``node`` and its PageRank ``score``, for edges with a positive ``weight``.
 
-    A node without outgoing edges passes its score to all nodes alike. Iteration ends when a step
-    moves less than ``tolerance`` in total. Each pass starts from the best mix of the previous
-    pass's steps (reduced-rank extrapolation), which saves about two thirds of the shuffles.
+    A node without outgoing edges passes its score to all nodes alike. After each pass its steps
+    are mixed into a better estimate (reduced-rank extrapolation), which saves about two thirds
+    of the shuffles. Iteration ends when a step would move that estimate less than ``tolerance``.
     """
     walk, size = _random_walk(edges, damping)
-    if not size:
-        return edges.selectExpr("source AS node", "double(weight) AS score")
-    steps = [f"step{index}" for index in range(_STEPS_PER_PASS + 1)]
-    unused = [f"double(NULL) AS {step}" for step in steps[:-1]]
-    shift = [F.expr(f"max(if(node <=> target, {b}, NULL)) AS {a}") for a, b in zip(steps, steps[1:])]
-    move = F.expr(f"sum({steps[-1]} * chance) AS {steps[-1]}")
+    past = "any_value(if(node <=> target, steps, NULL), true)"
+    step = F.expr(f"array_append({past}, sum(element_at(steps, -1) * chance)) AS steps")
     arrival = F.col("target").alias("node")
 
-    history, start = walk.select("node").distinct(), f"1D / {size + 1}"
-    while True:
-        history = history.selectExpr("node", *unused, f"{start} AS {steps[-1]}")
+    scores = walk.select("node").distinct().withColumn("score", F.lit(1 / (size + 1)))
+    movement = 1.0 if size else 0.0
+    while movement >= tolerance:
+        history = scores.selectExpr("node", "array(score) AS steps")
         for _ in range(_STEPS_PER_PASS):
             moves = lookup(walk, history, ["node"], "inner", nulls_match=True)
-            history = moves.groupBy(arrival).agg(*shift, move)
+            history = moves.groupBy(arrival).agg(step)
         history = materialize(history)
-        weights, change = _extrapolation(history, steps)
-        if change < tolerance:
-            break
-        start = " + ".join(f"{weight}D * {step}" for weight, step in zip(weights, steps[1:]))
-
-    visits = history.where("node IS NOT NULL")
-    total = visits.agg(F.sum(steps[-1])).scalar()
-    return visits.select("node", (F.col(steps[-1]) / total).alias("score"))
+        weights, movement = _best_mix(history)
+        mix = " + ".join(f"{weight}D * steps[{index}]" for index, weight in enumerate(weights, 1))
+        scores = history.selectExpr("node", f"{mix} AS score")
+
+    scores = scores.where("node IS NOT NULL")
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())

@@ -1,7 +1,6 @@
 """Logistic models: MLlib over hashed features for prediction, and an exact fit for inference."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -11,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.operators.aggregates import cross_products
 from tallyfold.sources.folders import child
 from tallyfold.sources.parquet import materialize, store
 from tallyfold.sources.reports import report
@@ -104,20 +104,18 @@ def exact_logistic_fit(
 
     Each Newton step is one aggregation, which returns just the gradient and the curvature.
     """
-    pairs = list(combinations_with_replacement(range(len(terms)), 2))
-    slopes = ", ".join(f"sum(({successes} - {trials} * _p) * {term})" for term in terms)
-    bends = ", ".join(f"sum({trials} * _p * (1 - _p) * {terms[i]} * {terms[j]})" for i, j in pairs)
     log_odds = " + ".join(f"_coefficients[{index}] * {term}" for index, term in enumerate(terms))
+    spread = f"{trials} * greatest(_p * (1 - _p), 1e-12)"
+    # Weighted by the spread, this term's products with the others are the gradient.
+    surprise = f"(({successes} - {trials} * _p) / ({spread}))"
 
     coefficients = np.zeros(len(terms))
     for _ in range(_MOST_NEWTON_STEPS):
         fitted = groups.withColumn("_coefficients", F.lit(coefficients))
         fitted = fitted.withColumn("_p", F.expr(f"1 / (1 + exp(-({log_odds})))"))
-        gradient, upper = fitted.selectExpr(f"array({slopes})", f"array({bends})").first()
-        curvature = np.zeros((len(terms), len(terms)))
-        for (i, j), value in zip(pairs, upper):
-            curvature[i, j] = curvature[j, i] = value or 0.0
-        if not np.isfinite(curvature).all() or np.linalg.matrix_rank(curvature) < len(terms):
+        sums = cross_products(fitted, [*terms, surprise], weight=spread)
+        curvature, gradient = sums[:-1, :-1], sums[-1, :-1]
+        if not np.isfinite(sums).all() or np.linalg.matrix_rank(curvature) < len(terms):
             return None
         step = np.linalg.solve(curvature, gradient)
         coefficients += step

@@ -187,10 +187,10 @@ def test_route_counts_take_each_reply_once(spark, awkward_dir, tmp_path):
 
 def test_every_flight_is_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     broken = {row.id for row in jobs.flight_validation(spark, awkward_dir, output_dir=str(tmp_path)).collect()}
-    verdicts = spark.read.parquet(str(tmp_path / "validated")).select("id", "verdict")
+    verdicts = spark.read.parquet(str(tmp_path / "validated")).select("id", "quarantined")
     ids = [row["id"] for row in table_rows(awkward_dir, "flight")]
     assert 0 < len(broken) < len(ids)
-    assert tuples(verdicts) == [(n, "quarantined" if n in broken else "accepted") for n in ids]
+    assert tuples(verdicts) == [(n, n in broken) for n in ids]
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
