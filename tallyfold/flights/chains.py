@@ -17,7 +17,7 @@ def delay_chains(flight: DataFrame) -> DataFrame:
     legs = slots.agg(F.max("id").alias("id"), *latest)
 
     day = Window.partitionBy("tail_num", "date").orderBy("crs_dep_time")
-    late = is_late("dep_delay_new")
+    late = is_late()
     late_arrival_at = F.lag(F.when(late, F.col("dest_airport_id"))).over(day)
     continues = F.coalesce(late_arrival_at == F.col("origin_airport_id"), F.lit(False))
     late_legs = legs.withColumn("continues", continues).where(late)

@@ -12,7 +12,6 @@ from tallyfold.flights.selection import (
     DAY,
     OUTLIER_PERCENT,
     delay_rates,
-    is_late,
     is_weekend,
     tally,
     with_date,
@@ -36,23 +35,19 @@ BUSY_YEAR_FLIGHTS = 10_000
 SAMPLE_SIZE = 10_000
 
 
-def _delay_counts() -> list:
-    return [F.count("*").alias("flights"), F.count_if(is_late()).alias("delayed")]
-
-
 def delay_distance_stats(flights: DataFrame) -> DataFrame:
     """Summary statistics of delay and of distance, from one scan."""
     stats = describe(flights.unpivot([], MEASURES, "measure", "value"), "value", by=["measure"])
     return with_every_key(stats, "measure", F.lit(MEASURES), zeros=["n"])
 
 
-def delay_histograms(flights: DataFrame) -> DataFrame:
-    """Ten-minute histograms of ``all`` delays, ``positive`` ones, and those ``trimmed`` too."""
+def delay_histograms(flights: DataFrame, longest: int = LONG_DELAY) -> DataFrame:
+    """Ten-minute histograms of ``all`` delays, ``positive`` ones, and ``trimmed`` positive ones."""
     delay = F.col("dep_delay")
     variants = {
         "all": (delay, Bins(0, 1990, 10)),
         "positive": (delay, Bins(1, 2001, 10)),
-        "trimmed": (F.when(delay <= LONG_DELAY, delay), Bins(1, 91, 10)),
+        "trimmed": (F.when(delay <= longest, delay), Bins(1, 91, 10)),
     }
     delays = flights.groupBy("dep_delay").count()
     histograms = {
@@ -87,7 +82,7 @@ def delay_by_calendar(flights: DataFrame) -> DataFrame:
 
 def delay_length_by_weekday(flights: DataFrame) -> DataFrame:
     """How long the delayed flights waited, per weekday and apart for overnight flights."""
-    late = flights.where(is_late() & F.col("day_of_week").isNotNull())
+    late = flights.where("is_delayed AND day_of_week IS NOT NULL")
     late = late.withColumn("overnight", F.expr("crs_arr_time < crs_dep_time"))
     return summarize(late, "dep_delay", [50, 95], by=["day_of_week", "overnight"]).selectExpr(
         "day_of_week",
@@ -107,10 +102,8 @@ def distance_delay_sample(flights: DataFrame, n: int = SAMPLE_SIZE, seed: int =
 
 def delay_by_distance_bin(flights: DataFrame, bins: Bins = DISTANCE_BINS) -> DataFrame:
     """The fraction delayed and the mean distance in every distance bin, empty ones included."""
-    binned = flights.groupBy(bins.right_closed(F.col("distance")).alias("bin_lo"))
-    rates = with_delay_rate(
-        binned.agg(*_delay_counts(), round_half_even(F.avg("distance")).alias("mean_distance"))
-    )
+    edge = bins.right_closed(F.col("distance")).alias("bin_lo")
+    rates = with_delay_rate(tally(flights, edge, mean_distance=round_half_even(F.avg("distance"))))
     counts = ["flights", "delayed", "delays"]
     return with_every_key(rates, "bin_lo", bins.lower_edges(), zeros=counts).selectExpr(
         "bin_lo", f"bin_lo + {bins.width} AS bin_hi", *counts, "mean_distance"
@@ -119,8 +112,8 @@ def delay_by_distance_bin(flights: DataFrame, bins: Bins = DISTANCE_BINS) -> Dat
 
 def delay_by_distance_group(flights: DataFrame) -> DataFrame:
     """The distances and the fraction delayed in each of the data's own distance groups."""
-    limits = F.min("distance").alias("distance_min"), F.max("distance").alias("distance_max")
-    return with_delay_rate(flights.groupBy("distance_group").agg(*limits, *_delay_counts()))
+    limits = {"distance_min": F.min("distance"), "distance_max": F.max("distance")}
+    return with_delay_rate(tally(flights, "distance_group", **limits))
 
 
 def percentile_trim(flights: DataFrame, percent: int = OUTLIER_PERCENT) -> DataFrame:

@@ -105,11 +105,13 @@ def download_manifest(
     start: dt.date = FIRST_MONTH,
     stop: dt.date = END_OF_DOWNLOAD,
     probe: dt.date | None = PROBE_MONTH,
+    airports: DataFrame | None = None,
 ) -> DataFrame:
-    """The ``state`` of the flight download for every known airport and month before ``stop``.
+    """The ``state`` of the flight download for every airport and month before ``stop``.
 
     A month has ``landed``, is ``empty``, has only ``failed`` or is ``missing``. An airport is
-    ``skipped`` if its ``probe`` month is empty.
+    ``skipped`` if its ``probe`` month is empty. The ``airport_id`` values come from
+    ``airports`` or, by default, from the replies themselves.
     """
     requests = parse_json_array(replies.where("endpoint = 'flight'"), "body", {})
     outcomes = requests.groupBy("airport_id", "request_month").agg(
@@ -117,8 +119,8 @@ def download_manifest(
         F.expr(f"bool_or(status = {OK} AND parsed IS NOT NULL) AS landed"),
         F.expr(f"bool_or(status = {NO_DATA}) AS empty"),
     )
-    airports = replies.select("airport_id").where("airport_id IS NOT NULL").distinct()
-    expected = airports.withColumn("month_start", F.explode(month_series(start, stop)))
+    wanted = (replies if airports is None else airports).select("airport_id").dropna().distinct()
+    expected = wanted.withColumn("month_start", F.explode(month_series(start, stop)))
     expected = expected.withColumn("request_month", F.date_format("month_start", "yyyy-MM"))
     state = (
         F.when(F.col("landed"), "landed")

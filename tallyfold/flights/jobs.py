@@ -24,10 +24,11 @@ from tallyfold.flights.lookups import STUDY_MEASURES
 from tallyfold.flights.selection import flown, studied, trimmed
 from tallyfold.operators import checks
 from tallyfold.operators.columns import stack_labelled
-from tallyfold.schemas import FLIGHT_KEY
+from tallyfold.schemas import FLIGHT_KEY, TABLES, without_id
 from tallyfold.sources.catalog import Namespace
 from tallyfold.sources.csv import write_csv
-from tallyfold.sources.folders import child, new_folder, unique_name
+from tallyfold.sources.files import read_json_records
+from tallyfold.sources.folders import child, job_folder, unique_name
 from tallyfold.sources.jdbc import DatabaseTable, in_process_database
 from tallyfold.sources.parquet import read_table, read_tables, store, table_path
 from tallyfold.sources.versions import VersionedTables
@@ -76,7 +77,7 @@ def airport_list_ingest(
 ) -> DataFrame:
     """Write the raw airport list from the replies, without errors and incomplete airports."""
     replies = read_table(spark, data_dir, "api_replies")
-    return ingest.ingest_airports(replies, output_dir or new_folder(spark, "ingest"))
+    return ingest.ingest_airports(replies, job_folder(spark, output_dir))
 
 
 def weather_ingest(
@@ -84,7 +85,7 @@ def weather_ingest(
 ) -> DataFrame:
     """Unite the monthly weather replies, whose fields differ, into typed raw weather files."""
     replies = read_table(spark, data_dir, "api_replies")
-    output_dir = output_dir or new_folder(spark, "ingest")
+    output_dir = job_folder(spark, output_dir)
     return ingest.ingest_records(replies, "airport_weather", output_dir)
 
 
@@ -93,7 +94,7 @@ def aircraft_ingest(
 ) -> DataFrame:
     """Write the records of the aircraft replies as typed raw files."""
     replies = read_table(spark, data_dir, "api_replies")
-    return ingest.ingest_records(replies, "aircraft", output_dir or new_folder(spark, "ingest"))
+    return ingest.ingest_records(replies, "aircraft", job_folder(spark, output_dir))
 
 
 def flight_ingest(
@@ -101,20 +102,38 @@ def flight_ingest(
 ) -> DataFrame:
     """Write the records of the flight replies as typed raw files; set unreadable replies aside."""
     replies = read_table(spark, data_dir, "api_replies")
-    return ingest.ingest_records(replies, "flight", output_dir or new_folder(spark, "ingest"))
+    return ingest.ingest_records(replies, "flight", job_folder(spark, output_dir))
 
 
 def download_manifest(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """List the state of every airport and month of the download, and write what is left to do."""
-    output_dir = output_dir or new_folder(spark, "manifest")
+    output_dir = job_folder(spark, output_dir)
     replies = read_table(spark, data_dir, "api_replies")
     manifest = store(ingest.download_manifest(replies), child(output_dir, "manifest"))
     write_csv(ingest.resume_list(manifest), child(output_dir, "resume"))
     return manifest
 
 
+def record_files_read(spark: SparkSession, data_dir: str, *, table: str = "flight") -> DataFrame:
+    """Read a table's typed records from replies that were saved as JSON files in ``data_dir``."""
+    return read_json_records(spark, data_dir, without_id(TABLES[table]))
+
+
+def warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Load the four typed tables from the raw CSV in ``data_dir``, and describe their columns."""
+    folder = child(job_folder(spark, output_dir), "warehouse")
+    schema = Namespace(spark, namespace or unique_name("warehouse"), folder)
+    return warehouse.load_warehouse(schema, data_dir)
+
+
 def database_round_trip(spark: SparkSession, data_dir: str, *, url: str | None = None) -> DataFrame:
     """Copy the aircraft into the database at ``url``, or an in-process one, and read them back."""
     table = DatabaseTable(url or in_process_database(spark), "aircraft")
@@ -126,7 +145,7 @@ def flight_upsert(
 ) -> DataFrame:
     """Merge a later download into the flights, and say what happened to each flight."""
     flight, replies = read_tables(spark, data_dir, "flight", "api_replies")
-    merged = merge.upsert_flights(flight, replies, output_dir or new_folder(spark, "upsert"))
+    merged = merge.upsert_flights(flight, replies, job_folder(spark, output_dir))
     shown = ("tail_num", "dest_airport_id", "dep_delay_new", "cancelled")
     return merged.select(*FLIGHT_KEY, *shown, "action")
 
@@ -136,7 +155,7 @@ def weather_upsert(
 ) -> DataFrame:
     """Merge a later download into the weather, and say what happened to each station's day."""
     weather, replies = read_tables(spark, data_dir, "airport_weather", "api_replies")
-    merged = merge.upsert_weather(weather, replies, output_dir or new_folder(spark, "upsert"))
+    merged = merge.upsert_weather(weather, replies, job_folder(spark, output_dir))
     return merged.selectExpr("station", "day AS date", "name", *STUDY_MEASURES, "action")
 
 
@@ -151,7 +170,7 @@ def reporting_build(
     namespace: str | None = None,
 ) -> DataFrame:
     """Build the reporting tables and views, and return the flights through their view."""
-    folder = child(output_dir or new_folder(spark, "reporting"), "reporting")
+    folder = child(job_folder(spark, output_dir), "reporting")
     schema = Namespace(spark, namespace or unique_name("reporting"), folder)
     reporting.build_tables(schema, *read_tables(spark, data_dir, "flight", "airport_list"))
     reporting.publish_views(schema)
@@ -187,7 +206,7 @@ def route_counts_refresh(
 ) -> DataFrame:
     """Add newly downloaded flights to the stored route counts, counting each reply once."""
     flight, replies = read_tables(spark, data_dir, "flight", "api_replies")
-    folder = child(output_dir or new_folder(spark, "refresh"), "route_counts")
+    folder = child(job_folder(spark, output_dir), "route_counts")
     tables = VersionedTables(spark, folder)
     merge.start_route_counts(tables, flight)
     return merge.refresh_route_counts(tables, replies)
@@ -200,7 +219,7 @@ def flights_clean_stage(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Save the study's flights with delay, weekend and distance labels, and show the labels."""
-    path = child(output_dir or new_folder(spark, "stage"), "flights_clean_stage")
+    path = child(job_folder(spark, output_dir), "flights_clean_stage")
     stage = stages.save_clean_stage(_trimmed(spark, data_dir), path)
     labels = ("is_delayed", "is_weekend", "distance_agg")
     return stage.select("id", "year", "month", "day_of_week", "distance", "dep_delay", *labels)
@@ -210,7 +229,7 @@ def flights_aircraft_stage(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Save the study's flights with their aircraft's manufacture year, and show that year."""
-    path = child(output_dir or new_folder(spark, "stage"), "flights_aircraft_stage")
+    path = child(job_folder(spark, output_dir), "flights_aircraft_stage")
     aircraft = read_table(spark, data_dir, "aircraft")
     stage = stages.save_aircraft_stage(_trimmed(spark, data_dir), aircraft, path)
     return stage.select("id", "tail_num", "manufacture_year", "manufacture_year_agg")
@@ -220,7 +239,7 @@ def flights_airport_weather_stage(spark: SparkSession, data_dir: str) -> DataFra
     """Show both airports' names and the origin's weather for each of the study's flights."""
     airport_list, weather = read_tables(spark, data_dir, "airport_list", "airport_weather")
     stage = stages.airport_weather_stage(_trimmed(spark, data_dir), airport_list, weather)
-    return stage.drop("dep_delay")
+    return stage.drop("is_delayed")
 
 
 # Delay analyses
@@ -390,7 +409,7 @@ def flight_validation(
 ) -> DataFrame:
     """Accept or quarantine every flight, and list the rules that the quarantined ones break."""
     tables = read_tables(spark, data_dir, "flight", "airport_list", "aircraft")
-    return quality.validate_flights(*tables, output_dir or new_folder(spark, "validation"))
+    return quality.validate_flights(*tables, job_folder(spark, output_dir))
 
 
 # Estimates and models
@@ -417,7 +436,7 @@ def delay_classifier(
     """Learn and save the chance of a delay, and score the flights after each month's 21st."""
     tables = read_tables(spark, data_dir, "aircraft", "airport_list", "airport_weather")
     featured = models.delay_features(_studied(spark, data_dir), *tables)
-    return models.train_delay_classifier(featured, output_dir or new_folder(spark, "classifier"))
+    return models.train_delay_classifier(featured, job_folder(spark, output_dir))
 
 
 def delay_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:

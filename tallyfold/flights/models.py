@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.flights.lookups import with_manufacture_year, with_origin_weather
-from tallyfold.flights.selection import DAY, is_late, tally, with_date
+from tallyfold.flights.selection import DAY, tally, with_date
 from tallyfold.functions.numbers import fahrenheit_to_celsius
 from tallyfold.operators.learning import (
     exact_logistic_fit,
@@ -47,7 +47,7 @@ def train_delay_classifier(featured: DataFrame, output_dir: str) -> DataFrame:
     """Learn from each month's first days, save the ``model``, and score the held-out flights."""
     examples = featured.where("dep_delay IS NOT NULL AND day_of_month IS NOT NULL").select(
         "id",
-        is_late().cast("int").alias("label"),
+        F.col("is_delayed").cast("int").alias("label"),
         (F.col("day_of_month") > LAST_TRAINING_DAY).alias("held_out"),
         "inputs",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.concurrency import run_together
 from tallyfold.flights.lookups import with_airports
-from tallyfold.flights.selection import DAY, ROUTE, flown, with_date
+from tallyfold.flights.selection import DAY, ROUTE, flown, is_late, with_date
 from tallyfold.functions.numbers import half_up_sql
 from tallyfold.operators.aggregates import count_flagged
 from tallyfold.operators.ordering import with_dense_rank
@@ -30,9 +30,9 @@ DAILY_RELIABILITY = f"SELECT date, {RELIABILITY} AS reliability FROM {{counts}}
 COUNT_TABLES = ("route_counts", "major_routes", "daily_counts")
 
 
-def flagged_flights(flight: DataFrame) -> DataFrame:
-    """Flown flights with ``is_delayed``: 1 for any departure delay, else 0."""
-    return flown(flight).withColumn("is_delayed", F.expr("if(dep_delay_new > 0, 1, 0)"))
+def flagged_flights(flight: DataFrame, threshold: int = 0) -> DataFrame:
+    """Flown flights with ``is_delayed``: 1 for a delay above ``threshold`` minutes, else 0."""
+    return flown(flight).withColumn("is_delayed", is_late(threshold).cast("int"))
 
 
 def delay_counts(flights: DataFrame, *by: str) -> DataFrame:

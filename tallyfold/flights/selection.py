@@ -35,19 +35,31 @@ def flown(flight: DataFrame) -> DataFrame:
     return _select(flight)
 
 
-def studied(flight: DataFrame, excluded_year: int = EXCLUDED_YEAR) -> DataFrame:
-    """Flown flights outside the excluded year, with their delay named ``dep_delay``."""
+def is_late(threshold: int = DELAY_THRESHOLD) -> Column:
+    """Whether a flown flight left over ``threshold`` minutes late; false if that is unknown."""
+    return F.expr(f"coalesce(dep_delay_new > {threshold:d}, false)")
+
+
+def studied(
+    flight: DataFrame, excluded_year: int = EXCLUDED_YEAR, threshold: int = DELAY_THRESHOLD
+) -> DataFrame:
+    """Flown flights outside the excluded year, with their ``dep_delay`` and ``is_delayed``."""
     kept = _select(flight, f"(year IS NULL OR year != {excluded_year:d})")
-    return kept.withColumnRenamed("dep_delay_new", "dep_delay")
+    flagged = kept.withColumn("is_delayed", is_late(threshold))
+    return flagged.withColumnRenamed("dep_delay_new", "dep_delay")
 
 
 def trimmed(
-    flight: DataFrame, max_distance: int | None = MAX_DISTANCE, excluded_year: int = EXCLUDED_YEAR
+    flight: DataFrame,
+    max_distance: int | None = MAX_DISTANCE,
+    excluded_year: int = EXCLUDED_YEAR,
+    threshold: int = DELAY_THRESHOLD,
 ) -> DataFrame:
     """Studied flights up to ``max_distance``; None computes the limit from the flights."""
     if max_distance is None:
-        return trim_at_percentile(studied(flight, excluded_year), "distance", OUTLIER_PERCENT)
-    return studied(flight.where(F.col("distance") <= max_distance), excluded_year)
+        flights = studied(flight, excluded_year, threshold)
+        return trim_at_percentile(flights, "distance", OUTLIER_PERCENT)
+    return studied(flight.where(F.col("distance") <= max_distance), excluded_year, threshold)
 
 
 def with_date(flights: DataFrame) -> DataFrame:
@@ -61,19 +73,14 @@ def aircraft_legs(flight: DataFrame) -> DataFrame:
     return placed.where("date IS NOT NULL")
 
 
-def is_late(delay: str = "dep_delay") -> Column:
-    """Whether a flight left later than the study tolerates; null for an unknown delay."""
-    return F.col(delay) > DELAY_THRESHOLD
-
-
 def is_weekend() -> Column:
     """Whether the stored weekday, where Monday is 1, comes after Friday; false if unknown."""
     return F.expr("coalesce(day_of_week > 5, false)")
 
 
-def tally(flights: DataFrame, *by: Column | str) -> DataFrame:
-    """Count the ``flights`` and the ``delayed`` ones per group of studied flights."""
-    return count_flagged(flights, by, is_late(), "flights", "delayed")
+def tally(flights: DataFrame, *by: Column | str, **more: Column) -> DataFrame:
+    """Count the ``flights`` and the ``delayed`` ones per group, beside any ``more`` aggregates."""
+    return count_flagged(flights, by, F.col("is_delayed"), "flights", "delayed", **more)
 
 
 def delay_rates(tallies: DataFrame, *by: Column | str) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyfold.flights.lookups import (
     with_manufacture_year,
     with_origin_weather,
 )
-from tallyfold.flights.selection import is_late, is_weekend, with_date
+from tallyfold.flights.selection import is_weekend, with_date
 from tallyfold.functions.bins import Bins
 from tallyfold.operators.checks import check_unique, require_same_count
 from tallyfold.sources.parquet import store
@@ -25,11 +25,7 @@ MANUFACTURE_PERIODS = Bins(1987, 2017, 3)
 
 def save_clean_stage(flights: DataFrame, path: str) -> DataFrame:
     """Save trimmed flights with their delay, weekend and distance labels."""
-    labels = {
-        "is_delayed": F.coalesce(is_late(), F.lit(False)),
-        "is_weekend": is_weekend(),
-        "distance_agg": DISTANCE_BINS.label(F.col("distance")),
-    }
+    labels = {"is_weekend": is_weekend(), "distance_agg": DISTANCE_BINS.label(F.col("distance"))}
     return store(flights.withColumns(labels), path)
 
 
@@ -45,7 +41,7 @@ def save_aircraft_stage(flights: DataFrame, aircraft: DataFrame, path: str) -> D
 def airport_weather_stage(
     flights: DataFrame, airport_list: DataFrame, weather: DataFrame
 ) -> DataFrame:
-    """Each flight's delay, date, airport names and origin weather; warns of repeated airports."""
+    """Each flight's delay flag, date, airport names and weather; warns of repeated airports."""
     repeated = check_unique(airport_list, ["origin_airport_id"]).first().repeated_keys
     if repeated:
         logger.warning("%d airports are listed more than once; their last rows are used", repeated)
@@ -64,5 +60,5 @@ def airport_weather_stage(
     reading = ["station", *STUDY_MEASURES]
     added = [name for name in named.columns if name not in flights.columns]
     return with_origin_weather(named, airport_list, weather, reading).select(
-        "id", "dep_delay", *added, *reading
+        "id", "is_delayed", *added, *reading
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfold.loans import clients, districts, model, portfolio
 from tallyfold.operators.learning import train_and_score
 from tallyfold.sources.catalog import Namespace
-from tallyfold.sources.folders import new_folder, unique_name
+from tallyfold.sources.folders import job_folder, unique_name
 from tallyfold.sources.parquet import read_table, read_tables
 
 
@@ -74,7 +74,7 @@ def cards_expired_refresh(
     namespace: str | None = None,
 ) -> DataFrame:
     """Rebuild the table of the cards that have expired by a date, with their holders' address."""
-    bank = Namespace(spark, namespace or unique_name("bank"), output_dir or new_folder(spark, "bank"))
+    bank = Namespace(spark, namespace or unique_name("bank"), job_folder(spark, output_dir))
     disp, client = read_tables(spark, data_dir, "disp", "bank_client")
     return clients.refresh_expired_cards(bank, disp, client, as_of)
 
@@ -89,4 +89,4 @@ def loan_default_model(
 ) -> DataFrame:
     """Learn from loans before 2018 which ones go unpaid, and score the later ones."""
     examples = model.default_examples(*_bank(spark, data_dir))
-    return train_and_score(examples, "loan_id", output_dir or new_folder(spark, "default_model"))
+    return train_and_score(examples, "loan_id", job_folder(spark, output_dir))

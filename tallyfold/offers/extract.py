@@ -1,15 +1,17 @@
 """Reading the listings out of saved result pages, and cleaning them."""
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import parse_money_range, recode
-from tallyfold.operators.columns import flatten_structs
+from tallyfold.operators.columns import flatten_structs, with_surrogate_id
 from tallyfold.operators.html_records import Element, RecordLayout, extract_html_records
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.partitioning import spread
+from tallyfold.schemas import OFFER_PAGES
 from tallyfold.sources.parquet import materialize
 
 # Where the job board's markup keeps a listing and its fields.
@@ -35,6 +37,12 @@ def _with_records(pages: DataFrame) -> DataFrame:
     return extract_html_records(spread(pages, F.expr("page_id div 8")), "html", LISTING)
 
 
+def as_page_table(files: DataFrame, run_date: dt.date) -> DataFrame:
+    """Give pages read from files an id and their run date; loose ones count as search 0."""
+    pages = with_surrogate_id(files).withColumnRenamed("id", "page_id").fillna({"search_id": 0})
+    return pages.withColumn("run_date", F.lit(run_date)).select(*OFFER_PAGES)
+
+
 def page_digests(pages: DataFrame) -> DataFrame:
     """Each page's length and SHA-256 digest, to compare two copies of a crawl."""
     return pages.selectExpr(
@@ -43,13 +51,14 @@ def page_digests(pages: DataFrame) -> DataFrame:
 
 
 def search_ends(pages: DataFrame) -> DataFrame:
-    """Flag the pages that have a listing container and keep those before a search's first without."""
+    """Flag the pages with a listing container; a search is kept up to its first page without."""
+    search = ["search_id", "job"]
     has_container = F.col("records").isNotNull().alias("has_container")
     # Stored, so that the two uses below do not each read the HTML.
-    flags = materialize(_with_records(pages).select("page_id", "search_id", "job", "page", has_container))
-    search = ["search_id", "job"]
+    flags = materialize(_with_records(pages).select("page_id", *search, "page", has_container))
     ends = flags.where("NOT has_container").groupBy(search).agg(F.min("page").alias("end_page"))
-    return lookup(flags, ends, search).withColumn("kept", F.expr("end_page IS NULL OR page < end_page"))
+    kept = F.expr("end_page IS NULL OR page < end_page")
+    return lookup(flags, ends, search).withColumn("kept", kept)
 
 
 def extract_offers(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
@@ -59,7 +68,7 @@ def extract_offers(pages: DataFrame, keep_empty_pages: bool = False) -> DataFram
     """
     explode = F.posexplode_outer if keep_empty_pages else F.posexplode
     page_columns = pages.drop("html").columns
-    listings = _with_records(pages).select(*page_columns, explode("records").alias("index", "listing"))
+    listings = _with_records(pages).select("*", explode("records").alias("index", "listing"))
     offers = listings.selectExpr(*page_columns, "index + 1 AS position", "listing.*")
     return flatten_structs(offers.withColumn("salary", parse_money_range(F.col("salary"))))
 

@@ -3,11 +3,14 @@
 Jobs that write take an ``output_dir``; without one they use a new folder in the shared folder.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.offers import extract, market, model, snapshots
-from tallyfold.sources.folders import child, new_folder
+from tallyfold.sources.files import read_html_pages
+from tallyfold.sources.folders import child, job_folder
 from tallyfold.sources.parquet import materialize, read_table, store
 from tallyfold.sources.reports import report
 from tallyfold.sources.versions import VersionedTables
@@ -21,6 +24,18 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.clean_offers(_extracted(spark, data_dir))
 
 
+def offer_page_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the length and digest of each saved HTML page in the folder tree ``data_dir``."""
+    return extract.page_digests(read_html_pages(spark, data_dir))
+
+
+def offer_page_files_import(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None
+) -> DataFrame:
+    """Turn the saved HTML pages of one day, by default today, into rows of the page table."""
+    return extract.as_page_table(read_html_pages(spark, data_dir), run_date or dt.date.today())
+
+
 def offer_pages_with_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each search ends, and which pages lie before that end."""
     return extract.search_ends(read_table(spark, data_dir, "offer_pages"))
@@ -30,7 +45,7 @@ def offers_extract(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Extract every listing into the interim snapshot of its run date, and return the snapshots."""
-    output_dir = output_dir or new_folder(spark, "offers")
+    output_dir = job_folder(spark, output_dir)
     interim, extracted = snapshots.interim(output_dir), Observation()
     interim.write(_extracted(spark, data_dir).observe(extracted, F.count("*").alias("records")))
     report(spark, output_dir, "offers_extract", extracted.get)
@@ -39,7 +54,7 @@ def offers_extract(
 
 def offers_clean(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the cleaned PLN offers as one snapshot per run date, and return the snapshots."""
-    processed = snapshots.processed(output_dir or new_folder(spark, "offers"))
+    processed = snapshots.processed(job_folder(spark, output_dir))
     processed.write(_cleaned(spark, data_dir))
     return processed.read(spark)
 
@@ -55,7 +70,7 @@ def offers_history_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Store the history of distinct offers before the latest run date, then merge that date in."""
-    tables = VersionedTables(spark, child(output_dir or new_folder(spark, "offers"), "history"))
+    tables = VersionedTables(spark, child(job_folder(spark, output_dir), "history"))
     offers = materialize(_cleaned(spark, data_dir))
     is_latest = F.col("run_date") == F.lit(offers.agg(F.max("run_date")).first()[0])
     snapshots.merge_into_history(tables, offers.where(~is_latest))
@@ -112,7 +127,7 @@ def offer_salary_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate every offer's pay from its title, search term, city, technology and company."""
-    output_dir = output_dir or new_folder(spark, "salary_model")
+    output_dir = job_folder(spark, output_dir)
     estimates = model.estimate_salaries(_extracted(spark, data_dir))
     estimates = store(estimates, child(output_dir, "estimates"))
     report(spark, output_dir, "held_out_error", model.held_out_error(estimates))

@@ -10,14 +10,15 @@ from tallyfold.functions.numbers import percent_of
 
 
 def count_flagged(
-    df: DataFrame, by: Sequence[Column | str], flag: Column, rows: str, flagged: str
+    df: DataFrame, by: Sequence[Column | str], flag: Column, rows: str, flagged: str, **more: Column
 ) -> DataFrame:
     """Per group, count all rows as ``rows`` and those where ``flag`` is true as ``flagged``.
 
     These are the two halves of a rate. Unlike rates they can be added up again, so facts can be
     reduced to counts before they are joined to anything.
     """
-    return df.groupBy(*by).agg(F.count("*").alias(rows), F.count_if(flag).alias(flagged))
+    figures = {**more, rows: F.count("*"), flagged: F.count_if(flag)}
+    return df.groupBy(*by).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def with_share_of_total(df: DataFrame, column: str, name: str) -> DataFrame:

@@ -58,7 +58,7 @@ def role_join(
     return facts
 
 
-def with_every_key(df: DataFrame, key: str, values: Column, zeros: Sequence[str] = ()) -> DataFrame:
+def with_every_key(df: DataFrame, key: str, values: Column, zeros: Sequence[str]) -> DataFrame:
     """One row of a summary for each of a constant array of keys, whether it occurs or not.
 
     In added rows the columns named in ``zeros`` are 0 and the others null.

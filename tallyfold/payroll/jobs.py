@@ -12,7 +12,7 @@ from tallyfold.functions.dates import last_day_of_month
 from tallyfold.payroll import history, report
 from tallyfold.payroll.report import REPORT_DATE, REPORT_TABLE
 from tallyfold.sources.catalog import Namespace
-from tallyfold.sources.folders import child, new_folder, unique_name
+from tallyfold.sources.folders import child, job_folder, unique_name
 from tallyfold.sources.parquet import read_table, read_tables
 
 
@@ -36,7 +36,8 @@ def payroll_department_avg(
     spark: SparkSession, data_dir: str, *, as_of: dt.date = REPORT_DATE, strict: bool = False
 ) -> DataFrame:
     """Each department's head count and mean salary, the yardstick of the pay report."""
-    return report.department_averages(report.staff(*_histories(spark, data_dir), as_of, strict))
+    totals = report.staff_totals(*_histories(spark, data_dir), as_of, strict)
+    return report.department_averages(totals)
 
 
 def payroll_report(
@@ -49,14 +50,22 @@ def payroll_report(
     namespace: str | None = None,
 ) -> DataFrame:
     """Store a date's pay report in the report table, replacing only its own month."""
-    rows = report.pay_report(report.staff(*_histories(spark, data_dir), as_of, strict), as_of)
-    folder = output_dir or new_folder(spark, "payroll")
-    payroll = Namespace(spark, namespace or unique_name("payroll"), folder)
+    totals = report.staff_totals(*_histories(spark, data_dir), as_of, strict)
+    rows = report.pay_report(totals, as_of)
+    payroll = Namespace(spark, namespace or unique_name("payroll"), job_folder(spark, output_dir))
     month = last_day_of_month(as_of)
     payroll.replace_date(REPORT_TABLE, rows, "report_date", month)
     return payroll.read(REPORT_TABLE).where(F.col("report_date") == month).select(rows.columns)
 
 
+def payroll_employed_report(
+    spark: SparkSession, data_dir: str, *, as_of: dt.date = REPORT_DATE
+) -> DataFrame:
+    """Pay by gender and department of just the people employed there on a date; stores nothing."""
+    totals = report.staff_totals(*_histories(spark, data_dir), as_of, strict=True)
+    return report.pay_report(totals, as_of).drop("report_date", "report_generation_date")
+
+
 def payroll_monthly_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -66,5 +75,5 @@ def payroll_monthly_backfill(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the report for every month's end of a period, counting those employed on that day."""
-    path = child(output_dir or new_folder(spark, "payroll"), "monthly_report")
+    path = child(job_folder(spark, output_dir), "monthly_report")
     return report.backfill(*_histories(spark, data_dir), path, first, last)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfold.functions.dates import month_end, month_number, run_clock
 from tallyfold.operators.aggregates import mean_vs_parent
 from tallyfold.operators.intervals import intersect, resolve_overlaps, totals_per_step
+from tallyfold.operators.joins import lookup
 from tallyfold.payroll.history import current_salaries, holding_on
 from tallyfold.sources.folders import partition_values
 from tallyfold.sources.parquet import store_partitions
@@ -18,18 +19,20 @@ FIRST_MONTH_END = dt.date(1985, 1, 31)
 LAST_MONTH_END = dt.date(2002, 12, 31)
 
 GROUP = ("gender", "dept_name")
+# Salaries are added up in this type, in which no sum overflows or loses a digit.
+EXACT_PAY = "decimal(19,0)"
 
 
 def _named(dept_emp: DataFrame) -> DataFrame:
     return dept_emp.where("dept_name IS NOT NULL")
 
 
-def staff(
+def staff_totals(
     salaries: DataFrame, dept_emp: DataFrame, as_of: dt.date, strict: bool = False
 ) -> DataFrame:
-    """One row per salary that counts on ``as_of`` and named department that it counts in.
+    """Per gender and department: the ``count`` of salaries, the ``known`` ones and their ``pay``.
 
-    By default that is everyone whose pay has not ended, later hires included, in every
+    By default everyone counts whose pay has not ended on ``as_of``, later hires included, in every
     department they ever belong to. ``strict`` counts only the pay and stays that hold on the day.
     """
     if strict:
@@ -38,7 +41,13 @@ def staff(
         dept_emp = holding_on(dept_emp, as_of)
     else:
         paid = current_salaries(salaries, as_of)
-    return paid.join(_named(dept_emp), "emp_no").select(*GROUP, "salary")
+    employees = paid.groupBy("emp_no").agg(
+        F.count("*").alias("count"),
+        F.count("salary").alias("known"),
+        F.sum(F.col("salary").cast(EXACT_PAY)).alias("pay"),
+    )
+    stays = lookup(_named(dept_emp), employees, ["emp_no"], "inner")
+    return stays.groupBy(*GROUP).agg(*(F.sum(n).alias(n) for n in ("count", "known", "pay")))
 
 
 def _figures(totals: DataFrame, *period: str) -> DataFrame:
@@ -52,23 +61,19 @@ def _figures(totals: DataFrame, *period: str) -> DataFrame:
     )
 
 
-def department_averages(people: DataFrame) -> DataFrame:
-    """The head count and mean salary of the :func:`staff` per department."""
-    return people.groupBy("dept_name").agg(
-        F.count("*").alias("amount"), F.avg("salary").alias("avg_salary")
+def department_averages(totals: DataFrame) -> DataFrame:
+    """The head count and mean salary per department, from :func:`staff_totals`."""
+    return totals.groupBy("dept_name").agg(
+        F.sum("count").alias("amount"),
+        F.expr("try_divide(double(sum(pay)), sum(known)) AS avg_salary"),
     )
 
 
-def pay_report(people: DataFrame, as_of: dt.date, now: dt.datetime | None = None) -> DataFrame:
-    """The report on the :func:`staff` of one date, filed under the end of that date's month.
+def pay_report(totals: DataFrame, as_of: dt.date, now: dt.datetime | None = None) -> DataFrame:
+    """The report on one date's :func:`staff_totals`, filed under the end of that date's month.
 
     ``diff`` is a group's mean salary as a percentage of its department's.
     """
-    totals = people.groupBy(*GROUP).agg(
-        F.count("*").alias("count"),
-        F.count("salary").alias("known"),
-        F.sum(F.col("salary").cast("decimal(19,0)")).alias("pay"),
-    )
     dates = {"report_date": F.last_day(F.lit(as_of)), "report_generation_date": run_clock(now)}
     return _figures(totals).withColumns(dates)
 
@@ -93,7 +98,7 @@ def monthly_reports(
     stays = in_months(_named(dept_emp)).select("emp_no", *GROUP, "start", "stop")
     amounts = {
         "known": F.expr("int(salary IS NOT NULL)"),
-        "pay": F.expr("CAST(coalesce(salary, 0) AS decimal(19,0))"),
+        "pay": F.expr("coalesce(salary, 0)").cast(EXACT_PAY),
     }
     employed = intersect(pay, stays, "emp_no").withColumns(amounts)
     months = totals_per_step(employed, GROUP, list(amounts))

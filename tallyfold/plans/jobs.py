@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfold.loans.clients import CARD_DATE
 from tallyfold.loans.portfolio import RUN_YEAR
 from tallyfold.plans import delay_study, end_to_end, loan_study
-from tallyfold.sources.folders import new_folder, unique_name
+from tallyfold.sources.folders import job_folder, unique_name
 from tallyfold.sources.parquet import read_table, read_tables
 
 
@@ -24,7 +24,7 @@ def flights_end_to_end(
 ) -> DataFrame:
     """Go from landed replies through raw files and typed tables to the reporting schema."""
     replies = read_table(spark, data_dir, "api_replies")
-    output_dir = output_dir or new_folder(spark, "flights")
+    output_dir = job_folder(spark, output_dir)
     return end_to_end.run_flights(replies, output_dir, namespace or unique_name("flights"))
 
 
@@ -33,7 +33,7 @@ def delay_study_run(
 ) -> DataFrame:
     """Run and store the delay study's three stages and all its results."""
     tables = read_tables(spark, data_dir, "flight", "aircraft", "airport_list", "airport_weather")
-    return delay_study.run_delay_study(*tables, output_dir or new_folder(spark, "delay_study"))
+    return delay_study.run_delay_study(*tables, job_folder(spark, output_dir))
 
 
 def loan_study_run(
@@ -46,5 +46,5 @@ def loan_study_run(
 ) -> DataFrame:
     """Run and store all results of the loan study, and report an unbalanced control total."""
     tables = read_tables(spark, data_dir, "loan", "disp", "bank_client")
-    output_dir = output_dir or new_folder(spark, "loan_study")
+    output_dir = job_folder(spark, output_dir)
     return loan_study.run_loan_study(*tables, run_year, card_date, output_dir)

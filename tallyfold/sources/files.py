@@ -7,7 +7,7 @@ from tallyfold.operators.json_records import json_records
 from tallyfold.schemas import Columns
 
 # A saved result page lies at <search id>/<search term>_<page number>.html.
-PAGE_PATH = r"/(-?[0-9]+)/([^/]+)_(-?[0-9]+)\.html\z"
+PAGE_PATH = r"([^/]*)/([^/]+)_(-?[0-9]+)\.html\z"
 
 
 def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
@@ -18,7 +18,10 @@ def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFram
 
 
 def read_html_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Read saved result pages as ``search_id``, ``job``, ``page`` and ``html``."""
+    """Read saved result pages as ``search_id``, ``job``, ``page`` and ``html``.
+
+    The ``search_id`` is null where a page's folder is not named by a number.
+    """
     search_id, job, page = (F.regexp_extract("path", PAGE_PATH, group) for group in (1, 2, 3))
     files = read_whole_files(spark, folder, "*.html").where(F.col("path").rlike(PAGE_PATH))
     return files.select(
@@ -31,4 +34,5 @@ def read_html_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_json_records(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:
     """Read files that each hold a JSON array: ``path`` and what :func:`json_records` adds."""
-    return json_records(read_whole_files(spark, folder, "*.json"), "text", columns)
+    files = read_whole_files(spark, folder, "*.json").withColumnRenamed("text", "body")
+    return json_records(files, "body", columns)

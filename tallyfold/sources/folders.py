@@ -1,5 +1,6 @@
 """Folders on whatever file system the cluster uses, and the shared folder for working data."""
 
+import logging
 import posixpath
 import tempfile
 import threading
@@ -8,6 +9,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMPLETION_MARKER = "_SUCCESS"
 
@@ -46,6 +49,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "tallyfold", unique_name(purpose))
 
 
+def job_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder for a job's output: the one given, or else a new one, whose path is logged."""
+    if not output_dir:
+        output_dir = new_folder(spark, "output")
+        logger.info("writing to %s", output_dir)
+    return output_dir
+
+
+def work_folder(spark: SparkSession) -> str:
+    """A new folder for data that only this session needs; it is removed when the session ends."""
+    folder = new_folder(spark, "work")
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.schemas import TABLES, ddl
-from tallyfold.sources.folders import child, new_folder
+from tallyfold.sources.folders import child, exists, work_folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,6 +24,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the input tables found in ``data_dir`` available to ``spark.sql`` by name."""
+    for name in TABLES:
+        if exists(spark, table_path(data_dir, name)):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as the new content of the table at ``path`` and return that table."""
     df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
@@ -48,7 +55,7 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows outlive any executor. Unlike a checkpoint they are compressed, later readers fetch
     only the columns they need, and Spark chooses joins by their real size.
     """
-    return store(df, new_folder(df.sparkSession, "work"))
+    return store(df, work_folder(df.sparkSession))
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -9,26 +9,26 @@ from tallyfold.schemas import FLIGHT, ddl, without_id
 from tallyfold.streaming.runner import StreamRun
 
 RECORD = without_id(FLIGHT)
-# The copies of one reply are first divided among this many tasks.
-COPY_GROUPS = 64
+# The kinds of reply and the condition for each.
+OUTCOMES = {"replies": "true", "ok": f"status = {OK}", "no_data": f"status = {NO_DATA}"}
 
 
-def download_health(replies: DataFrame) -> DataFrame:
+def watch_download(replies: DataFrame, run: StreamRun) -> DataFrame:
     """Replies, empty answers and failures per endpoint and hour, with each reply counted once.
 
-    Spark does not thin out a stream's copies before the shuffle. So they are dropped in two
-    steps, and a reply that is redelivered without end does not pile up in one task.
+    The stream's state has one bit per reply, in words of 64 consecutive ids. Setting a bit twice
+    changes nothing, and unlike ``dropDuplicates`` this thins out copies before the shuffle.
     """
-    seen = replies.selectExpr("reply_id", "endpoint", "status", "fetched_at")
-    seen = seen.withColumn("_group", F.spark_partition_id() % COPY_GROUPS)
-    once = seen.dropDuplicates(["reply_id", "_group"]).dropDuplicates(["reply_id"])
     # date_trunc would pass through the session's time zone.
-    hour = F.expr("timestampadd(HOUR, hour(fetched_at), CAST(date(fetched_at) AS timestamp_ntz))")
-    hours = once.groupBy("endpoint", hour.alias("hour_start")).agg(
-        F.count("*").alias("replies"),
-        F.count_if(F.col("status") == OK).alias("ok"),
-        F.count_if(F.col("status") == NO_DATA).alias("no_data"),
+    hour = F.expr("CAST(date(fetched_at) AS timestamp_ntz) + make_dt_interval(0, hour(fetched_at))")
+    placed = replies.withColumns({"hour_start": hour, "word": F.expr("reply_id >> 6")})
+    key = ["endpoint", "hour_start", "word"]
+    counts = (
+        F.expr(f"bit_count(bit_or(if({condition}, 1L << int(reply_id & 63), 0L))) AS {name}")
+        for name, condition in OUTCOMES.items()
     )
+    words = run.keep_current(placed.groupBy(key).agg(*counts), "replies", key)
+    hours = words.groupBy("endpoint", "hour_start").agg(*(F.sum(n).alias(n) for n in OUTCOMES))
     return hours.withColumn("failed", F.expr("replies - ok - no_data"))
 
 
@@ -42,7 +42,7 @@ def _append_unseen(rows: DataFrame, path: str, narrowed_by: list[str]) -> None:
     limits = rows.select(*(F.array(F.min(name), F.max(name)) for name in narrowed_by)).first()
     for name, (lowest, highest) in zip(narrowed_by, limits):
         stored = stored.where(F.col(name).isNull() | F.col(name).between(lowest, highest))
-    rows.subtract(stored).write.parquet(path, mode="append")
+    rows.distinct().subtract(stored).write.parquet(path, mode="append")
 
 
 def load_flight_records(replies: DataFrame, run: StreamRun) -> DataFrame:

@@ -27,7 +27,7 @@ def aircraft_status(flight: DataFrame) -> DataFrame:
     leg = F.struct("date", "crs_dep_time", "id", "dest_airport_id", "dep_delay_new")
     aircraft = aircraft_legs(flight).groupBy("tail_num").agg(
         F.count("*").alias("flights"),
-        F.count_if(is_late("dep_delay_new")).alias("delayed"),
+        F.count_if(is_late()).alias("delayed"),
         F.max(leg).alias("last"),
     )
     return aircraft.selectExpr(
@@ -43,7 +43,7 @@ def aircraft_status(flight: DataFrame) -> DataFrame:
 
 def delay_alerts(flight: DataFrame, airport_list: DataFrame, weather: DataFrame) -> DataFrame:
     """Every delayed departure with its airport's name and the day's weather; needs no state."""
-    late = with_date(flown(flight).where(is_late("dep_delay_new")))
+    late = with_date(flown(flight).where(is_late()))
     named = with_airports(
         late, airport_list, origin_airport_id={"display_airport_name": "airport_name"}
     )

@@ -6,14 +6,14 @@ Run a job again with the same ``output_dir`` to go on where it stopped, or give
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.sources.folders import child, new_folder
+from tallyfold.sources.folders import child, job_folder
 from tallyfold.sources.parquet import read_tables
 from tallyfold.streaming import downloads, flights, offers
 from tallyfold.streaming.runner import StreamRun, read_stream
 
 
 def _run(spark: SparkSession, name: str, output_dir: str | None, every: str | None) -> StreamRun:
-    return StreamRun(child(output_dir or new_folder(spark, "stream"), name), every)
+    return StreamRun(child(job_folder(spark, output_dir), name), every)
 
 
 def stream_flight_ingest(
@@ -29,9 +29,8 @@ def stream_download_health(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Watch a download: replies, empty answers and failures per endpoint and hour."""
-    hours = downloads.download_health(read_stream(spark, data_dir, "api_replies"))
     run = _run(spark, "download_health", output_dir, every)
-    return run.keep_current(hours, "hours", ["endpoint", "hour_start"])
+    return downloads.watch_download(read_stream(spark, data_dir, "api_replies"), run)
 
 
 def stream_daily_reliability(

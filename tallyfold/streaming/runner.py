@@ -69,7 +69,8 @@ class StreamRun:
             changed.write.parquet(child(path, f"batch={batch}"), mode="overwrite")
 
         self.for_each_batch(totals, write)
-        return current_rows(spark.read.schema(f"{totals.schema.toDDL()}, batch bigint").parquet(path), key)
+        changes = spark.read.schema(f"{totals.schema.toDDL()}, batch bigint").parquet(path)
+        return current_rows(changes, key)
 
 
 def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:

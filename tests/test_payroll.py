@@ -34,9 +34,9 @@ def test_pay_report(spark, request, tables):
 
 
 def test_the_time_of_the_run_can_be_fixed(spark, awkward_dir):
-    people = report.staff(*read_tables(spark, awkward_dir, "salaries", "dept_emp"), OCTOBER_END)
+    totals = report.staff_totals(*read_tables(spark, awkward_dir, "salaries", "dept_emp"), OCTOBER_END)
     now = dt.datetime(2023, 6, 4, 12)
-    assert report.pay_report(people, OCTOBER_END, now).first().report_generation_date == now
+    assert report.pay_report(totals, OCTOBER_END, now).first().report_generation_date == now
 
 
 def test_a_rerun_replaces_only_its_own_month(spark, awkward_dir, tmp_path):
