@@ -31,11 +31,14 @@ def all_jobs() -> dict[str, Job]:
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     flag = "--" + parameter.name.replace("_", "-")
-    shown = {"default": parameter.default, "help": "default: %(default)s"}
+    if parameter.default is parameter.empty:
+        usage = {"required": True}
+    else:
+        usage = {"default": parameter.default, "help": "default: %(default)s"}
     if kind is bool:
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, **shown)
+        parser.add_argument(flag, action=argparse.BooleanOptionalAction, **usage)
     else:
-        parser.add_argument(flag, type=dt.date.fromisoformat if kind is dt.date else kind, **shown)
+        parser.add_argument(flag, type=dt.date.fromisoformat if kind is dt.date else kind, **usage)
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -47,7 +50,7 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
             name, help=job.__doc__.replace("%", "%%"), description=job.__doc__
         )
         command.add_argument("data_dir", help="the folder with the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
+        command.add_argument("--save", metavar="PATH", help="a new Parquet table for the result")
         command.add_argument("--show", type=int, default=20, help="rows to print without --save")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY:

@@ -58,7 +58,9 @@ def busy_routes(flights: DataFrame, share: float = 0.005) -> DataFrame:
         F.sum("flights").alias("total"),
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_ROUTES}) AS sketch"),
     )
-    counters = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_ROUTES}))", "total")
+    counters = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {TRACKED_ROUTES}))", "total"
+    )
     return counters.where(F.col("count") >= least * F.col("total")).selectExpr(
         "bigint(split_part(item, ' ', 1)) AS origin_airport_id",
         "bigint(split_part(item, ' ', 2)) AS dest_airport_id",

@@ -91,7 +91,9 @@ def ingest_airports(replies: DataFrame, output_dir: str) -> DataFrame:
     )
     latest = materialize(keep_latest(readable, ["origin_airport_id"], ["fetched_at", "reply_id"]))
     airports = latest.where("error IS NULL").select("origin_airport_id", *AIRPORT_FIELDS).dropna()
-    errors = latest.where("error IS NOT NULL").selectExpr("origin_airport_id AS airport_id", "error")
+    errors = latest.where("error IS NOT NULL").selectExpr(
+        "origin_airport_id AS airport_id", "error"
+    )
     run_together(
         replies.sparkSession,
         lambda: write_csv(airports, raw_path(output_dir, "airport_list")),

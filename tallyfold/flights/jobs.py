@@ -21,7 +21,7 @@ from tallyfold.flights import (
     warehouse,
 )
 from tallyfold.flights.lookups import STUDY_MEASURES
-from tallyfold.flights.selection import flown, studied, trimmed
+from tallyfold.flights.selection import MAX_DISTANCE, flown, studied, trimmed
 from tallyfold.operators import checks
 from tallyfold.operators.columns import stack_labelled
 from tallyfold.schemas import FLIGHT_KEY, TABLES, without_id
@@ -272,9 +272,12 @@ def distance_delay_sample(
     return delays.distance_delay_sample(_studied(spark, data_dir), size, seed)
 
 
-def delay_by_distance_bin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraction of delayed flights per 100 miles of distance."""
-    return delays.delay_by_distance_bin(_trimmed(spark, data_dir))
+def delay_by_distance_bin(
+    spark: SparkSession, data_dir: str, *, computed_limit: bool = False
+) -> DataFrame:
+    """The fraction of delayed flights per 100 miles, up to a fixed or computed distance limit."""
+    flight = read_table(spark, data_dir, "flight")
+    return delays.delay_by_distance_bin(trimmed(flight, None if computed_limit else MAX_DISTANCE))
 
 
 def delay_by_distance_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,6 +442,13 @@ def delay_classifier(
     return models.train_delay_classifier(featured, job_folder(spark, output_dir))
 
 
+def delay_forecast(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
+    """Give every scheduled flight its chance of a delay, from a model that was saved earlier."""
+    tables = read_tables(spark, data_dir, "flight", "aircraft", "airport_list", "airport_weather")
+    scored = models.score_flights(models.delay_features(*tables), model_dir)
+    return scored.select("id", "probability")
+
+
 def delay_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How temperature changes the odds of a delay, given rain, wind and distance."""
     airport_list, weather = read_tables(spark, data_dir, "airport_list", "airport_weather")

@@ -7,6 +7,7 @@ from tallyfold.concurrency import run_together
 from tallyfold.flights.ingest import answers, parse_replies, records_of
 from tallyfold.flights.reporting import ROUTE_YEAR, flagged_flights, route_counts
 from tallyfold.functions.dates import parse_date
+from tallyfold.operators.aggregates import sums
 from tallyfold.operators.columns import nan_to_null
 from tallyfold.operators.dedup import upsert
 from tallyfold.operators.joins import lookup
@@ -64,9 +65,8 @@ def refresh_route_counts(tables: VersionedTables, replies: DataFrame) -> DataFra
     fresh = lookup(answers(replies, "flight"), counted, ["reply_id"], "left_anti")
     increment = route_counts(flagged_flights(records_of(parse_replies(fresh, "flight"))))
     both = tables.read("counts").unionByName(increment.withColumn("added", F.col("cnt")))
-    sums = (F.sum(name).alias(name) for name in ("cnt", "delays", "added"))
     tables.commit(
-        counts=both.groupBy(*ROUTE_YEAR).agg(*sums),
+        counts=both.groupBy(*ROUTE_YEAR).agg(*sums("cnt", "delays", "added")),
         counted_replies=counted.union(fresh.select("reply_id").distinct()),
     )
     return tables.read("counts")

@@ -29,18 +29,18 @@ def delay_features(
     hour = F.expr("crs_dep_time div 100 + crs_dep_time % 100 / 60")
     built = F.expr("nullif(manufacture_year, 0)")
     tmax = F.col("tmax")
-    inputs = {
-        **{name: F.col(name).cast("string") for name in CATEGORIES},
-        "hour": scaled(hour, 0, 24, typical=13, unit=5),
-        "distance": scaled(F.col("distance"), 0, 5000, typical=800, unit=1000),
-        "built": scaled(built, 1970, 2030, typical=2006, unit=10),
-        "rain": scaled(F.col("prcp"), 0, 3, typical=0, unit=0.5),
-        "snow": scaled(F.col("snow"), 0, 10, typical=0, unit=1),
-        "wind": scaled(F.col("awnd"), 0, 40, typical=8, unit=5),
-        "cold": scaled(tmax, -40, 40, typical=40, unit=10),
-        "heat": scaled(tmax, 80, 130, typical=80, unit=10),
-    }
-    return known.select(*flights.columns, F.struct(*(c.alias(n) for n, c in inputs.items())).alias("inputs"))
+    inputs = F.struct(
+        *(F.col(name).cast("string").alias(name) for name in CATEGORIES),
+        scaled(hour, 0, 24, typical=13, unit=5).alias("hour"),
+        scaled(F.col("distance"), 0, 5000, typical=800, unit=1000).alias("distance"),
+        scaled(built, 1970, 2030, typical=2006, unit=10).alias("built"),
+        scaled(F.col("prcp"), 0, 3, typical=0, unit=0.5).alias("rain"),
+        scaled(F.col("snow"), 0, 10, typical=0, unit=1).alias("snow"),
+        scaled(F.col("awnd"), 0, 40, typical=8, unit=5).alias("wind"),
+        scaled(tmax, -40, 40, typical=40, unit=10).alias("cold"),
+        scaled(tmax, 80, 130, typical=80, unit=10).alias("heat"),
+    )
+    return known.select(*flights.columns, inputs.alias("inputs"))
 
 
 def train_delay_classifier(featured: DataFrame, output_dir: str) -> DataFrame:
@@ -59,7 +59,9 @@ def score_flights(featured: DataFrame, model_dir: str) -> DataFrame:
     return with_probability(featured, PipelineModel.load(model_dir))
 
 
-def weather_regression(flights: DataFrame, airport_list: DataFrame, weather: DataFrame) -> DataFrame:
+def weather_regression(
+    flights: DataFrame, airport_list: DataFrame, weather: DataFrame
+) -> DataFrame:
     """The odds ratios of a delay per °C, inch of rain, mph of wind and 1,000 miles.
 
     Flights with the same origin, day and distance have the same inputs, so the fit runs on their

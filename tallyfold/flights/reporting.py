@@ -85,7 +85,8 @@ def year_weekday(flights: DataFrame) -> DataFrame:
 
 def daily_reliability(flights: DataFrame) -> DataFrame:
     """Reliability per date; flagged flights without a valid date share one row."""
-    return flights.sparkSession.sql(DAILY_RELIABILITY, counts=with_date(delay_counts(flights, *DAY)))
+    counts = with_date(delay_counts(flights, *DAY))
+    return flights.sparkSession.sql(DAILY_RELIABILITY, counts=counts)
 
 
 def build_tables(namespace: Namespace, flight: DataFrame, airport_list: DataFrame) -> None:
@@ -113,9 +114,9 @@ def attach_tables(namespace: Namespace) -> None:
 
 def publish_views(namespace: Namespace) -> None:
     """Publish ``flown_flights`` and the four reports, which read only the small count tables."""
-    flight, major_routes, days = map(namespace.qualified, ("flight", "major_routes", "daily_counts"))
+    flight, routes, days = map(namespace.qualified, ("flight", "major_routes", "daily_counts"))
     namespace.publish_view("flown_flights", f"SELECT {', '.join(FLIGHT)}, is_delayed FROM {flight}")
-    namespace.publish_view("route_reliability", f"SELECT * FROM {major_routes}")
+    namespace.publish_view("route_reliability", f"SELECT * FROM {routes}")
     namespace.publish_view("year_month", YEAR_MONTH.format(counts=days))
     namespace.publish_view("year_weekday", YEAR_WEEKDAY.format(counts=days))
     namespace.publish_view("daily_reliability", DAILY_RELIABILITY.format(counts=days))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import date_from_parts
 from tallyfold.functions.numbers import round_half_even
-from tallyfold.operators.aggregates import count_flagged
+from tallyfold.operators.aggregates import count_flagged, sums
 from tallyfold.operators.columns import nan_to_null
 from tallyfold.operators.distribution import trim_at_percentile
 
@@ -85,8 +85,7 @@ def tally(flights: DataFrame, *by: Column | str, **more: Column) -> DataFrame:
 
 def delay_rates(tallies: DataFrame, *by: Column | str) -> DataFrame:
     """Add up :func:`tally` rows per group, with the fraction delayed."""
-    sums = tallies.groupBy(*by).agg(*(F.sum(name).alias(name) for name in ("flights", "delayed")))
-    return with_delay_rate(sums)
+    return with_delay_rate(tallies.groupBy(*by).agg(*sums("flights", "delayed")))
 
 
 def with_delay_rate(tallies: DataFrame) -> DataFrame:

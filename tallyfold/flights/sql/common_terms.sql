@@ -31,7 +31,9 @@ airport_days AS (
     FROM airports a JOIN readings r USING (name)
     QUALIFY r.id = max(r.id) OVER (PARTITION BY r.name, r.date)
 ),
-trimmed_with_weather AS (SELECT * FROM trimmed LEFT JOIN airport_days USING (origin_airport_id, date)),
+trimmed_with_weather AS (
+    SELECT * FROM trimmed LEFT JOIN airport_days USING (origin_airport_id, date)
+),
 trimmed_with_aircraft AS (
     SELECT *, (SELECT max(a.manufacture_year) FROM aircraft a WHERE a.tail_num = f.tail_num)
               AS manufacture_year
@@ -120,7 +122,8 @@ downloaded_airports AS (
                object ->> 'ORIGIN_CITY_NAME' AS origin_city_name, object ->> 'NAME' AS name
         FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS object FROM replies)
         WHERE endpoint = 'airport' AND status = 200 AND json_type(object) = 'OBJECT'
-        QUALIFY row_number() OVER (PARTITION BY airport_id ORDER BY fetched_at DESC, reply_id DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY airport_id ORDER BY fetched_at DESC, reply_id DESC) = 1
             AND (object ->> 'error') IS NULL
     )
     WHERE COLUMNS(*) IS NOT NULL

@@ -1,6 +1,7 @@
 WITH months AS (
     SELECT airport_id,
-           unnest(range(DATE '2019-01-01', DATE '2020-04-01', INTERVAL 1 MONTH))::DATE AS month_start
+           unnest(range(DATE '2019-01-01', DATE '2020-04-01', INTERVAL 1 MONTH))::DATE
+           AS month_start
     FROM (SELECT DISTINCT airport_id FROM api_replies WHERE airport_id IS NOT NULL)
 ),
 states AS (

@@ -33,7 +33,9 @@ def save_aircraft_stage(flights: DataFrame, aircraft: DataFrame, path: str) -> D
     """Save flights with their manufacture year and its period, checking that none multiplied."""
     period = MANUFACTURE_PERIODS.label(F.col("manufacture_year"))
     enriched = with_manufacture_year(flights, aircraft).withColumn("manufacture_year_agg", period)
-    stage, expected = run_together(flights.sparkSession, lambda: store(enriched, path), flights.count)
+    stage, expected = run_together(
+        flights.sparkSession, lambda: store(enriched, path), flights.count
+    )
     require_same_count("adding aircraft", expected, stage.count())
     return stage
 

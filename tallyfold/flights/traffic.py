@@ -14,7 +14,8 @@ from tallyfold.operators.ordering import head_per_group, number_rows, summary_po
 # A route competes for least or most delayed with more flights than this.
 COMPETING_ROUTE_FLIGHTS = 500
 
-_ROUTE_COLUMNS = (*ROUTE, "origin_city_name", "destination_city_name", "flights", "delayed", "delays")
+_CITIES = ("origin_city_name", "destination_city_name")
+_ROUTE_COLUMNS = (*ROUTE, *_CITIES, "flights", "delayed", "delays")
 
 
 def airport_traffic(flights: DataFrame, airport_list: DataFrame) -> DataFrame:

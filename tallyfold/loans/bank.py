@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import is_code
+from tallyfold.operators.aggregates import sums
 from tallyfold.operators.joins import lookup
 
 REPAID = ("A", "C")
@@ -29,7 +30,8 @@ def totals_by_client(
     Loans are added up per account first, so that an account with many loans and many clients
     never yields their product. Clients without a loan are left out.
     """
-    accounts = loan.groupBy("account_id").agg(*(total.alias(name) for name, total in totals.items()))
+    named = (total.alias(name) for name, total in totals.items())
+    accounts = loan.groupBy("account_id").agg(*named)
     held = lookup(rights.select("client_id", "account_id"), accounts, ["account_id"], "inner")
-    clients = held.groupBy("client_id").agg(*(F.sum(name).alias(name) for name in totals))
+    clients = held.groupBy("client_id").agg(*sums(*totals))
     return clients.join(client, "client_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import add_years
 from tallyfold.loans.bank import totals_by_client
+from tallyfold.operators.aggregates import sums
 from tallyfold.operators.graph import connected_components
 from tallyfold.operators.joins import lookup
 from tallyfold.schemas import MONEY_TOTAL
@@ -63,16 +64,16 @@ def linked_groups(disp: DataFrame, loan: DataFrame) -> DataFrame:
     accounts = rights.groupBy("account_id").agg(F.min("client_id").alias("first_client"))
     links = lookup(rights, accounts, ["account_id"], "inner").select("client_id", "first_client")
     groups = connected_components(links.toDF("source", "target")).toDF("client_id", "group_id")
+    members = rights.select("client_id").distinct().join(groups, "client_id", "left")
+    members = members.withColumn("group_id", F.coalesce("group_id", "client_id"))
 
     loans = loan.groupBy("account_id").agg(
         F.count("*").alias("loans"), F.sum("amount").alias("amount")
     )
-    carried = accounts.join(loans, "account_id", "left").groupBy("first_client").agg(
-        F.count("*").alias("accounts"), F.sum("loans").alias("loans"), F.sum("amount").alias("amount")
-    )
-    members = rights.select("client_id").distinct().join(groups, "client_id", "left")
-    members = members.withColumn("group_id", F.coalesce("group_id", "client_id"))
-    totals = members.join(carried, F.expr("client_id = first_client"), "left").groupBy("group_id").agg(
+    by_first_client = accounts.join(loans, "account_id", "left").groupBy("first_client")
+    carried = by_first_client.agg(F.count("*").alias("accounts"), *sums("loans", "amount"))
+    carriers = members.join(carried, F.expr("client_id = first_client"), "left")
+    totals = carriers.groupBy("group_id").agg(
         F.count("*").alias("group_clients"),
         F.sum("accounts").alias("group_accounts"),
         F.expr("coalesce(sum(loans), 0) AS group_loans"),

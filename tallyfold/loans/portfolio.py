@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import half_up_sql
 from tallyfold.loans.bank import REPAID, UNPAID, has_status, owners, totals_by_client
+from tallyfold.operators.aggregates import sums
 from tallyfold.operators.joins import lookup, with_every_key
 from tallyfold.operators.ordering import number_rows
 from tallyfold.schemas import MONEY_TOTAL
@@ -60,9 +61,7 @@ def repayment_by_gender(loan: DataFrame, disp: DataFrame, client: DataFrame) ->
         repaid=F.count_if(has_status(*REPAID)),
         unpaid=F.count_if(has_status(*UNPAID)),
     )
-    genders = borrowers.groupBy("gender").agg(
-        F.sum("repaid").alias("repaid"), F.sum("unpaid").alias("unpaid")
-    )
+    genders = borrowers.groupBy("gender").agg(*sums("repaid", "unpaid"))
     return genders.withColumn("repaid_pct", F.expr(half_up_sql("100 * repaid", "repaid + unpaid")))
 
 
@@ -79,7 +78,8 @@ def control_total(loan: DataFrame, disp: DataFrame, client: DataFrame) -> DataFr
     )
     classes = ["repaid", "unpaid"]
     counted = accounts.join(owner_counts, "account_id", "left").fillna(0, ["owners"])
-    totals = counted.unpivot("owners", classes, "status_class", "count").groupBy("status_class").agg(
+    by_class = counted.unpivot("owners", classes, "status_class", "count")
+    totals = by_class.groupBy("status_class").agg(
         F.expr("sum(count) AS loans"),
         F.expr("sum(count * owners) AS joined"),
         F.expr("sum(if(owners = 0, count, 0)) AS lost"),

@@ -45,9 +45,8 @@ def as_page_table(files: DataFrame, run_date: dt.date) -> DataFrame:
 
 def page_digests(pages: DataFrame) -> DataFrame:
     """Each page's length and SHA-256 digest, to compare two copies of a crawl."""
-    return pages.selectExpr(
-        "search_id", "job", "page", "bigint(length(html)) AS characters", "sha2(html, 256) AS sha256"
-    )
+    digests = ("bigint(length(html)) AS characters", "sha2(html, 256) AS sha256")
+    return pages.selectExpr("search_id", "job", "page", *digests)
 
 
 def search_ends(pages: DataFrame) -> DataFrame:

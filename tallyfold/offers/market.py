@@ -21,8 +21,8 @@ TEAM = {
     "data engineer": "engineer_low",
     "data scientist": "scientist_low",
 }
-# Pay at or below this is taken to be a rate per hour or day rather than per month.
-LOWEST_MONTHLY_PAY = 5000
+# Offers that pay this much or less are left out of the count per search term.
+LOW_PAY = 5000
 SALARY_BINS = Bins(5000, 29500, 500)
 
 SOURCE_ORDER = ("search_id", "page", "page_id", "position")
@@ -33,7 +33,7 @@ def _on_site(offers: DataFrame) -> DataFrame:
     return offers.where(F.col("location") != REMOTE)
 
 
-def count_by_job(offers: DataFrame, above: int = LOWEST_MONTHLY_PAY) -> DataFrame:
+def count_by_job(offers: DataFrame, above: int = LOW_PAY) -> DataFrame:
     """The offers whose mean pay is ``above`` a limit, per snapshot and search term."""
     paid = offers.where(F.col("salary_avg") > above)
     return paid.groupBy("run_date", "job").agg(F.count("*").alias("offers"))
@@ -46,7 +46,8 @@ def count_by_city(offers: DataFrame) -> DataFrame:
 
 def first_per_job(offers: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` offers of each snapshot and search term, in source order."""
-    return head_per_group(offers, ["run_date", "job"], SOURCE_ORDER, n, "place").select(*_SHOWN, "place")
+    heads = head_per_group(offers, ["run_date", "job"], SOURCE_ORDER, n, "place")
+    return heads.select(*_SHOWN, "place")
 
 
 def salary_histogram(offers: DataFrame, bins: Bins = SALARY_BINS) -> DataFrame:
@@ -88,7 +89,7 @@ def salary_bands(offers: DataFrame) -> DataFrame:
 
 
 def full_team_cities(offers: DataFrame, team: Mapping[str, str] = TEAM) -> DataFrame:
-    """The cities with an offer for every role in a snapshot, and how many offers they have for them."""
+    """Each snapshot's cities with an offer for every role, and their number of such offers."""
     cities = groups_covering(_on_site(offers), ["run_date", "location"], "job", list(team))
     return cities.withColumnRenamed("count", "offers")
 
@@ -97,4 +98,5 @@ def team_cost(offers: DataFrame, team: Mapping[str, str] = TEAM) -> DataFrame:
     """The least that a whole team costs in each such city, ranked within the snapshot."""
     place = ["run_date", "location"]
     costs = cheapest_bundle(_on_site(offers), place, "job", "salary_low", team, "team_cost")
-    return costs.withColumn("position", summary_position(["team_cost", "location"], by=["run_date"]))
+    position = summary_position(["team_cost", "location"], by=["run_date"])
+    return costs.withColumn("position", position)

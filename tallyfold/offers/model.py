@@ -44,7 +44,9 @@ def estimate_salaries(offers: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS)
     examples = hashing.transform(materialize(_examples(offers)))
     train = examples.where("split = 'train'").withColumn("label", F.log1p("salary_avg"))
-    rows, lowest, highest = train.selectExpr("count(*)", "min(salary_avg)", "max(salary_avg)").first()
+    rows, lowest, highest = train.selectExpr(
+        "count(*)", "min(salary_avg)", "max(salary_avg)"
+    ).first()
     predicted = F.lit(None).cast("double")
     if rows:
         regression = LinearRegression(
@@ -52,7 +54,9 @@ def estimate_salaries(offers: DataFrame) -> DataFrame:
         )
         examples = regression.fit(train).transform(examples)
         predicted = F.least(F.greatest(F.expm1("prediction"), F.lit(lowest)), F.lit(highest))
-    return examples.select("page_id", "position", "split", "salary_avg", predicted.alias("predicted"))
+    return examples.select(
+        "page_id", "position", "split", "salary_avg", predicted.alias("predicted")
+    )
 
 
 def held_out_error(estimates: DataFrame) -> dict[str, float | None]:

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from tallyfold.functions.numbers import percent_of
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under the column's own name, for adding up partial totals."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def count_flagged(
     df: DataFrame, by: Sequence[Column | str], flag: Column, rows: str, flagged: str, **more: Column
 ) -> DataFrame:
@@ -40,9 +45,9 @@ def mean_vs_parent(total: str, count: str, parent: Sequence[str]) -> Column:
 def cross_products(df: DataFrame, terms: Sequence[str], weight: str = "1") -> np.ndarray:
     """The small symmetric matrix of ``sum(weight * a * b)`` over a few SQL expressions."""
     upper = np.triu_indices(len(terms))
-    sums = (f"coalesce(sum({weight} * {terms[i]} * {terms[j]}), 0D)" for i, j in zip(*upper))
+    cells = (f"coalesce(sum({weight} * {terms[i]} * {terms[j]}), 0D)" for i, j in zip(*upper))
     matrix = np.zeros((len(terms), len(terms)))
-    matrix[upper] = matrix.T[upper] = df.selectExpr(f"array({', '.join(sums)})").first()[0]
+    matrix[upper] = matrix.T[upper] = df.selectExpr(f"array({', '.join(cells)})").first()[0]
     return matrix
 
 

@@ -55,7 +55,9 @@ def json_records(df: DataFrame, body: str, columns: Columns) -> DataFrame:
     ``position``. On that row ``readable`` tells an empty array from a broken body, which is
     kept in ``body``; everywhere else ``body`` is null.
     """
-    fields = {name.upper(): "double" if kind == "bigint" else kind for name, kind in columns.items()}
+    fields = {
+        name.upper(): "double" if kind == "bigint" else kind for name, kind in columns.items()
+    }
     kept = [quoted(name) for name in df.columns if name != body]
     elements = parse_json_array(df, body, fields).selectExpr(
         *kept,

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfold.operators.aggregates import sums
 from tallyfold.operators.joins import lookup
 from tallyfold.sources.parquet import materialize
 
@@ -26,7 +27,8 @@ def number_rows(df: DataFrame, order: Order, name: str, by: Sequence[str] = ())
         return counted.select(*df.columns, F.col("_one_so_far").alias(name))
 
     row = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) + 1
-    rows = materialize(df.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: row}))
+    sliced = df.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), name: row})
+    rows = materialize(sliced)
     earlier = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
     # One row per slice, so at most as many as there are shuffle partitions.
     offsets = F.broadcast(rows.groupBy("_slice").count().select("_slice", earlier.alias("_offset")))
@@ -52,19 +54,19 @@ def running_totals(
     for amount in amounts:
         carried[f"_{amount}_before"] = F.sum(amount).over(earlier_slices)
         carried[f"_{amount}_overall"] = F.sum(amount).over(group)
-    pieces = rows.groupBy(piece).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    pieces = rows.groupBy(piece).agg(*sums(*amounts))
     # Only a slice's first and last group reach into another one: two rows per slice at most.
     borders = F.broadcast(pieces.withColumns(carried).where("_pieces > 1").drop(*amounts))
 
     within = Window.partitionBy(piece).orderBy(*order)
     up_to_row = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     all_rows = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = []
+    added = []
     for amount in amounts:
         so_far = F.sum(amount).over(up_to_row) + F.coalesce(f"_{amount}_before", F.lit(0))
         total = F.coalesce(f"_{amount}_overall", F.sum(amount).over(all_rows))
-        sums += [so_far.alias(f"{amount}_so_far"), total.alias(f"{amount}_total")]
-    return lookup(rows, borders, piece, nulls_match=True).select(*df.columns, *sums)
+        added += [so_far.alias(f"{amount}_so_far"), total.alias(f"{amount}_total")]
+    return lookup(rows, borders, piece, nulls_match=True).select(*df.columns, *added)
 
 
 def summary_position(order: Order, by: Sequence[str] = ()) -> Column:

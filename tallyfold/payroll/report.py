@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import month_end, month_number, run_clock
-from tallyfold.operators.aggregates import mean_vs_parent
+from tallyfold.operators.aggregates import mean_vs_parent, sums
 from tallyfold.operators.intervals import intersect, resolve_overlaps, totals_per_step
 from tallyfold.operators.joins import lookup
 from tallyfold.payroll.history import current_salaries, holding_on
@@ -47,7 +47,7 @@ def staff_totals(
         F.sum(F.col("salary").cast(EXACT_PAY)).alias("pay"),
     )
     stays = lookup(_named(dept_emp), employees, ["emp_no"], "inner")
-    return stays.groupBy(*GROUP).agg(*(F.sum(n).alias(n) for n in ("count", "known", "pay")))
+    return stays.groupBy(*GROUP).agg(*sums("count", "known", "pay"))
 
 
 def _figures(totals: DataFrame, *period: str) -> DataFrame:

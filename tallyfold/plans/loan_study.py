@@ -46,7 +46,9 @@ def run_loan_study(
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return store(build(), child(output_dir, name))
 
-    counts = row_counts(spark, {name: partial(stored, name, build) for name, build in analyses.items()})
+    counts = row_counts(
+        spark, {name: partial(stored, name, build) for name, build in analyses.items()}
+    )
 
     control = spark.read.parquet(child(output_dir, "loans_control_total"))
     # The control total has two rows.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.concurrency import run_together
 from tallyfold.flights.ingest import NO_DATA, OK, parse_replies, records_of, unreadable_of
+from tallyfold.operators.aggregates import sums
 from tallyfold.schemas import FLIGHT, ddl, without_id
 from tallyfold.streaming.runner import StreamRun
 
@@ -28,7 +29,7 @@ def watch_download(replies: DataFrame, run: StreamRun) -> DataFrame:
         for name, condition in OUTCOMES.items()
     )
     words = run.keep_current(placed.groupBy(key).agg(*counts), "replies", key)
-    hours = words.groupBy("endpoint", "hour_start").agg(*(F.sum(n).alias(n) for n in OUTCOMES))
+    hours = words.groupBy("endpoint", "hour_start").agg(*sums(*OUTCOMES))
     return hours.withColumn("failed", F.expr("replies - ok - no_data"))
 
 

@@ -78,8 +78,13 @@ CLIENT_VALUES = {
     "a3": TEXTS,
 }
 CAREER_DAYS = [
-    dt.date.fromisoformat(day)
-    for day in "1999-12-31 2000-01-01 2000-02-29 2000-10-11 2000-10-12 2001-03-31 2003-05-05".split()
+    dt.date(1999, 12, 31),
+    dt.date(2000, 1, 1),
+    dt.date(2000, 2, 29),
+    dt.date(2000, 10, 11),
+    dt.date(2000, 10, 12),
+    dt.date(2001, 3, 31),
+    dt.date(2003, 5, 5),
 ]
 CAREER_ENDS = [*CAREER_DAYS, dt.date(9999, 1, 1), None]
 BROKEN_BODIES = ['[{"YEAR": 2019}, {"YE', '{"error": "busy"}', "[]", "[1]", "[{}] x", "", None]
@@ -131,7 +136,9 @@ def _body(draw, endpoint):
         return "NaN" if value is NAN else value
 
     records = [{k.upper(): spell(v) for k, v in row.items()} for row in _rows(draw, 10, values)]
-    return json.dumps(records[0] if endpoint == "airport" else records, indent=draw.choice([None, 1]))
+    return json.dumps(
+        records[0] if endpoint == "airport" else records, indent=draw.choice([None, 1])
+    )
 
 
 def _replies(draw):
@@ -145,7 +152,7 @@ def _replies(draw):
                 "airport_id": draw.choice([*range(1, 12), None]),
                 "request_month": draw.choice(["2019-02", "2019-02", "2020-03", "2019-2", None]),
                 "status": draw.choice([200] * 6 + [204, 204, 500, None]),
-                "fetched_at": dt.datetime(2023, 3, 26, draw.choice([1, 2, 3]), draw.choice([0, 59])),
+                "fetched_at": dt.datetime(2023, 3, 26, draw.randint(1, 3), draw.choice([0, 59])),
                 "body": _body(draw, endpoint),
             }
         )
@@ -169,7 +176,9 @@ def _page(draw):
         return listing_html(draw.choice(TITLES), draw.choice(SALARY_TEXTS), draw.choice(CITIES))
 
     def container():
-        listings = [draw.choice([listing(), listing(), "<a></a>"]) for _ in range(draw.randrange(9))]
+        listings = [
+            draw.choice([listing(), listing(), "<a></a>"]) for _ in range(draw.randrange(9))
+        ]
         return f'<div class="x list-container">{"".join(listings)}<div>{listing()}</div></div>'
 
     pieces = [

@@ -78,7 +78,9 @@ def _sort_key(values):
 
 def assert_same_rows(actual, expected):
     """Both hold the same rows in any order; doubles may differ in their last digits."""
-    actual, expected = (rows if isinstance(rows, list) else dicts(rows) for rows in (actual, expected))
+    actual, expected = (
+        rows if isinstance(rows, list) else dicts(rows) for rows in (actual, expected)
+    )
     assert len(actual) == len(expected)
 
     def in_order(rows):

@@ -17,7 +17,9 @@ def test_help_lists_every_job():
 
 def test_options_reach_the_job(spark, awkward_dir, tmp_path):
     path = str(tmp_path / "result")
-    main(["payroll_department_avg", awkward_dir, "--as-of", "2001-01-01", "--strict", "--save", path])
+    main(
+        ["payroll_department_avg", awkward_dir, "--as-of", "2001-01-01", "--strict", "--save", path]
+    )
     expected = payroll_department_avg(spark, awkward_dir, as_of=dt.date(2001, 1, 1), strict=True)
     assert_same_rows(spark.read.parquet(path), expected)
 

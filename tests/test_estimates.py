@@ -8,12 +8,11 @@ import pandas as pd
 import pytest
 
 from tallyfold.definitions import sql_definitions
-from tallyfold.flights import jobs, models
-from tallyfold.flights.selection import studied
+from tallyfold.flights import jobs
 from tallyfold.loans.jobs import loan_default_model
 from tallyfold.operators.learning import exact_logistic_fit, train_and_score
 from tallyfold.revenue.jobs import approx_revenue_cutoff
-from tallyfold.sources.parquet import read_tables
+from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, frame, query, table_rows
 
 
@@ -31,7 +30,8 @@ def flown_values(data_dir, *names, skip_year=0):
 
 def test_delay_percentiles(spark, data_dir):
     delays = defaultdict(list)
-    for airport, delay in flown_values(data_dir, "origin_airport_id", "dep_delay_new", skip_year=2020):
+    flights = flown_values(data_dir, "origin_airport_id", "dep_delay_new", skip_year=2020)
+    for airport, delay in flights:
         delays[airport].append(delay)
     rows = jobs.approx_delay_percentiles(spark, data_dir).collect()
     assert len(rows) == len(delays)
@@ -46,7 +46,8 @@ def test_delay_percentiles(spark, data_dir):
 
 def test_distinct_aircraft(spark, as_if_large, data_dir):
     tails = defaultdict(list)
-    for airport, year, month, tail in flown_values(data_dir, "origin_airport_id", "year", "month", "tail_num"):
+    flights = flown_values(data_dir, "origin_airport_id", "year", "month", "tail_num")
+    for airport, year, month, tail in flights:
         tails["month", airport, year, month].append(tail)
         tails["all", airport, None, None].append(tail)
     rows = jobs.approx_distinct_aircraft(spark, data_dir).collect()
@@ -92,7 +93,8 @@ def test_the_sample_resembles_all_flights(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "job, least_area, most_bias", [(jobs.delay_classifier, 0.66, 0.03), (loan_default_model, 0.65, 0.05)]
+    "job, least_area, most_bias",
+    [(jobs.delay_classifier, 0.66, 0.03), (loan_default_model, 0.65, 0.05)],
 )
 def test_classifiers_rank_held_out_rows(spark, sample_dir, tmp_path, job, least_area, most_bias):
     scores = job(spark, sample_dir, output_dir=str(tmp_path)).toPandas()
@@ -107,7 +109,9 @@ def test_classifiers_rank_held_out_rows(spark, sample_dir, tmp_path, job, least_
 def test_every_held_out_flight_is_scored(spark, data_dir):
     flights = flown_values(data_dir, "id", "dep_delay_new", "day_of_month", skip_year=2020)
     scores = jobs.delay_classifier(spark, data_dir).collect()
-    assert sorted(row[:2] for row in scores) == sorted((n, delay > 15) for n, delay, day in flights if day > 21)
+    assert sorted(row[:2] for row in scores) == sorted(
+        (n, delay > 15) for n, delay, day in flights if day > 21
+    )
     assert all(0 <= row.probability <= 1 for row in scores)
 
 
@@ -123,16 +127,22 @@ def test_every_later_loan_is_scored(spark, data_dir):
 
 def test_a_saved_model_scores_flights_that_have_not_left_yet(spark, awkward_dir, tmp_path):
     scores = jobs.delay_classifier(spark, awkward_dir, output_dir=str(tmp_path))
-    flight, *lookups = read_tables(spark, awkward_dir, "flight", "aircraft", "airport_list", "airport_weather")
-    outcomes = [name for name in studied(flight).columns if "delay" in name]
-    planned = studied(flight).drop(*outcomes, "dep_time", "arr_time", "actual_elapsed_time")
-    again = models.score_flights(models.delay_features(planned, *lookups), str(tmp_path / "model"))
-    assert_same_rows(again.join(scores, "id", "semi").select("id", "probability"), scores.drop("label"))
+    tables = awkward_tables()
+    outcome = dict.fromkeys(["dep_delay_new", "nas_delay", "cancelled"])
+    tables["flight"] = [flight | outcome for flight in tables["flight"]]
+    planned = write_tables(tmp_path / "planned", **tables)
+    again = jobs.delay_forecast(spark, planned, model_dir=str(tmp_path / "model"))
+    assert again.where("probability BETWEEN 0 AND 1").count() == len(tables["flight"])
+    assert_same_rows(again.join(scores, "id", "semi"), scores.drop("label"))
 
 
-@pytest.mark.parametrize("label, held_out, chance", [(0, "id > 5", 0), (1, "id > 5", 1), (1, "true", 0.5)])
+@pytest.mark.parametrize(
+    "label, held_out, chance", [(0, "id > 5", 0), (1, "id > 5", 1), (1, "true", 0.5)]
+)
 def test_training_on_one_class_or_none(spark, tmp_path, label, held_out, chance):
-    examples = spark.range(9).selectExpr("id", f"{label} AS label", f"{held_out} AS held_out", "struct(id AS x) AS inputs")
+    examples = spark.range(9).selectExpr(
+        "id", f"{label} AS label", f"{held_out} AS held_out", "struct(id AS x) AS inputs"
+    )
     scores = train_and_score(examples, "id", str(tmp_path)).collect()
     assert scores and all(row.probability == pytest.approx(chance, abs=0.1) for row in scores)
 
@@ -157,11 +167,14 @@ def test_weather_regression_maximises_the_likelihood(spark, request, tables):
 
 
 def test_weather_regression_without_flights(spark, empty_dir):
-    assert [row[1:] for row in jobs.delay_weather_regression(spark, empty_dir).collect()] == [(None, 0)] * 5
+    fit = jobs.delay_weather_regression(spark, empty_dir)
+    assert fit.select("odds_ratio", "n").collect() == [(None, 0)] * 5
 
 
 @pytest.mark.parametrize(
-    "groups", [[(1, 2, 5, 1), (1, 2, 5, 3)], [(1, -1, 5, 0), (1, 1, 5, 5)]], ids=["constant", "separable"]
+    "groups",
+    [[(1, 2, 5, 1), (1, 2, 5, 3)], [(1, -1, 5, 0), (1, 1, 5, 5)]],
+    ids=["constant", "separable"],
 )
 def test_no_fit_where_none_is_unique_and_finite(spark, groups):
     rows = frame(spark, groups, one="double", x="double", n="int", k="int")

@@ -5,8 +5,8 @@ import json
 
 import pytest
 
-from tallyfold.flights import jobs, merge
-from tallyfold.flights.selection import trimmed
+from tallyfold.flights import ingest, jobs, merge
+from tallyfold.flights.selection import studied, tally, trimmed
 from tallyfold.flights.warehouse import load_warehouse
 from tallyfold.schemas import FLIGHT, FLIGHT_KEY, TABLES, without_id
 from tallyfold.sources.catalog import Namespace
@@ -14,7 +14,7 @@ from tallyfold.sources.csv import read_csv
 from tallyfold.sources.folders import unique_name
 from tallyfold.sources.parquet import read_table, read_tables
 from tallyfold.sources.versions import VersionedTables
-from tests.support import assert_same_rows, query, table_rows, tuples, write_tables
+from tests.support import assert_same_rows, frame, query, table_rows, tuples, write_tables
 
 
 def is_missing(value):
@@ -24,10 +24,12 @@ def is_missing(value):
 @pytest.fixture(scope="module")
 def busy_dir(tmp_path_factory):
     """Routes from airport 1 on both sides of every limit, each flown by its own aircraft."""
-    routes = {2: (10_001, 2500), 3: (10_000, 5750), 4: (9_999, 0), 5: (501, 501), 6: (500, 0), 7: (40, 23)}
+    routes = {
+        2: (10_001, 2500), 3: (10_000, 5750), 4: (9_999, 0), 5: (501, 501), 6: (500, 0), 7: (40, 23)
+    }
     usual = {"year": 2019, "cancelled": 0.0, "distance": 100.0, "origin_airport_id": 1}
     flights = [
-        usual | {"dest_airport_id": dest, "tail_num": f"N{dest}", "dep_delay_new": 20.0 * (n < late)}
+        dict(usual, dest_airport_id=dest, tail_num=f"N{dest}", dep_delay_new=20.0 * (n < late))
         for dest, (count, late) in routes.items()
         for n in range(count)
     ]
@@ -64,7 +66,9 @@ def test_busy_years_need_more_than_the_limit(spark, busy_dir):
 
 
 def test_only_busy_routes_compete(spark, busy_dir):
-    extremes = jobs.route_delay_extremes(spark, busy_dir).select("kind", "position", "dest_airport_id")
+    extremes = jobs.route_delay_extremes(spark, busy_dir).select(
+        "kind", "position", "dest_airport_id"
+    )
     assert [dest for _, _, dest in tuples(extremes)] == [4, 2, 3, 5, 5, 3, 2, 4]
 
 
@@ -100,7 +104,8 @@ def test_ingest_writes_records_rejects_and_counts(spark, awkward_dir, tmp_path):
     used = {row.reply_id for row in records.collect()}
     answered = query(
         awkward_dir,
-        "SELECT DISTINCT reply_id, body FROM api_replies WHERE endpoint = 'flight' AND status = 200",
+        """SELECT DISTINCT reply_id, body FROM api_replies
+           WHERE endpoint = 'flight' AND status = 200""",
     )
     broken = [row for row in answered if row["reply_id"] not in used and row["body"] != "[]"]
     assert broken
@@ -114,32 +119,58 @@ def test_ingest_writes_records_rejects_and_counts(spark, awkward_dir, tmp_path):
 
 def test_airports_answered_with_an_error_are_reported(spark, sample_dir, tmp_path):
     airports = jobs.airport_list_ingest(spark, sample_dir, output_dir=str(tmp_path))
-    assert_same_rows(read_csv(spark, str(tmp_path / "raw" / "airport_list"), dict(airports.dtypes)), airports)
+    assert_same_rows(
+        read_csv(spark, str(tmp_path / "raw" / "airport_list"), dict(airports.dtypes)), airports
+    )
     errors = tuples(read_csv(spark, str(tmp_path / "airport_errors"), {"airport_id": "bigint"}))
     assert errors and not set(errors) & set(tuples(airports.select("origin_airport_id")))
 
 
 def test_the_resume_list_leaves_out_skipped_airports(spark, awkward_dir, tmp_path):
     manifest = jobs.download_manifest(spark, awkward_dir, output_dir=str(tmp_path)).collect()
-    resume = read_csv(spark, str(tmp_path / "resume"), {"airport_id": "bigint", "month_start": "date"})
+    resume = read_csv(
+        spark, str(tmp_path / "resume"), {"airport_id": "bigint", "month_start": "date"}
+    )
     assert any(row.skipped for row in manifest)
     left = [row[:2] for row in manifest if row.state in ("failed", "missing") and not row.skipped]
     assert tuples(resume) == sorted(left)
 
 
+def test_a_manifest_for_chosen_airports_without_a_probe(spark, awkward_dir):
+    replies = read_table(spark, awkward_dir, "api_replies")
+    chosen = frame(spark, [(99,), (1000,)], airport_id="bigint")
+    manifest = ingest.download_manifest(replies, probe=None, airports=chosen)
+    states = tuples(manifest.groupBy("airport_id", "state", "skipped").count())
+    assert states == [
+        (99, "empty", False, 1), (99, "missing", False, 14), (1000, "missing", False, 15)
+    ]
+
+
+@pytest.mark.parametrize("threshold, delayed", [(0, 3), (15, 1)])
+def test_the_delay_threshold_is_exclusive(spark, threshold, delayed):
+    rows = [(0, None, delay) for delay in (None, float("nan"), 0, 1, 15, 16)]
+    flight = frame(spark, rows, cancelled="double", year="bigint", dep_delay_new="double")
+    assert tuples(tally(studied(flight, threshold=threshold))) == [(6, delayed)]
+
+
 def test_loading_twice_keeps_every_value_once(spark, awkward_dir, tmp_path):
     expected = {}
     for table in ("flight", "aircraft", "airport_list", "airport_weather"):
         names = sorted(without_id(TABLES[table]))
         expected[table] = [
-            {name: None if is_missing(row[name]) or row[name] == "" else row[name] for name in names}
+            {
+                name: None if is_missing(row[name]) or row[name] == "" else row[name]
+                for name in names
+            }
             for row in table_rows(awkward_dir, table)
         ]
         with open(tmp_path / table, "w", newline="", encoding="utf-8") as file:
             writer = csv.writer(file, lineterminator="\n")
             writer.writerow(["", *map(str.upper, names)])
             for number, row in enumerate(expected[table]):
-                writer.writerow([number, *(float(v) if isinstance(v, int) else v for v in row.values())])
+                writer.writerow(
+                    [number, *(float(v) if isinstance(v, int) else v for v in row.values())]
+                )
 
     namespace = Namespace(spark, unique_name("loaded"), str(tmp_path / "tables"))
     load_warehouse(namespace, str(tmp_path))
@@ -186,7 +217,10 @@ def test_route_counts_take_each_reply_once(spark, awkward_dir, tmp_path):
 
 
 def test_every_flight_is_accepted_or_quarantined(spark, awkward_dir, tmp_path):
-    broken = {row.id for row in jobs.flight_validation(spark, awkward_dir, output_dir=str(tmp_path)).collect()}
+    broken = {
+        row.id
+        for row in jobs.flight_validation(spark, awkward_dir, output_dir=str(tmp_path)).collect()
+    }
     verdicts = spark.read.parquet(str(tmp_path / "validated")).select("id", "quarantined")
     ids = [row["id"] for row in table_rows(awkward_dir, "flight")]
     assert 0 < len(broken) < len(ids)

@@ -26,17 +26,21 @@ def evaluate(spark, expression, values, kind):
 
 def test_half_even_rounding_matches_numpy(spark):
     ratios = [k / n for k, n in FRACTIONS]
-    assert evaluate(spark, round_half_even(F.col("x"), 2), ratios, "double") == list(np.round(ratios, 2))
+    found = evaluate(spark, round_half_even(F.col("x"), 2), ratios, "double")
+    assert found == list(np.round(ratios, 2))
 
 
 def test_half_up_rounding_is_exact(spark):
     rows = frame(spark, [*FRACTIONS, (0, 0)], k="bigint", n="bigint")
     rounded = [row[0] for row in rows.selectExpr(half_up_sql("100 * k", "n")).collect()]
-    assert rounded == [*(math.floor(Fraction(100 * k, n) + Fraction(1, 2)) for k, n in FRACTIONS), None]
+    assert rounded == [
+        *(math.floor(Fraction(100 * k, n) + Fraction(1, 2)) for k, n in FRACTIONS), None
+    ]
 
 
 def test_percent_of_nothing_is_null(spark):
-    assert evaluate(spark, percent_of(F.lit(1), F.col("x")), [4, 0, None], "int") == [25, None, None]
+    found = evaluate(spark, percent_of(F.lit(1), F.col("x")), [4, 0, None], "int")
+    assert found == [25, None, None]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -58,8 +62,12 @@ def test_date_from_parts_never_rolls_over(spark, configure, tmp_path, ansi):
 
 
 def test_parse_date_takes_only_year_month_day(spark):
-    bad = ["2019-02-29", "2019", "2019-03", " 2019-03-07", "2019-03-07\n", "2019-03-07T00", "", None]
-    parsed = evaluate(spark, dates.parse_date(F.col("x")), ["2019-03-07", "2019-3-7", *bad], "string")
+    bad = [
+        "2019-02-29", "2019", "2019-03", " 2019-03-07", "2019-03-07\n", "2019-03-07T00", "", None
+    ]
+    parsed = evaluate(
+        spark, dates.parse_date(F.col("x")), ["2019-03-07", "2019-3-7", *bad], "string"
+    )
     assert parsed == [dt.date(2019, 3, 7)] * 2 + [None] * len(bad)
 
 
@@ -84,7 +92,9 @@ def test_month_series_leaves_out_its_stop(spark):
 
 def test_calendar_labels_start_on_monday(spark):
     label = dates.calendar_label(F.col("x"), dates.WEEKDAY_NAMES)
-    assert evaluate(spark, label, [1, 7, 0, -1, None], "bigint") == ["Monday", "Sunday", "0", "-1", None]
+    assert evaluate(spark, label, [1, 7, 0, -1, None], "bigint") == [
+        "Monday", "Sunday", "0", "-1", None
+    ]
 
 
 def test_right_closed_bins_match_pandas(spark):
@@ -95,7 +105,9 @@ def test_right_closed_bins_match_pandas(spark):
 
 
 def test_last_left_closed_bin_takes_its_upper_edge(spark):
-    edges = evaluate(spark, Bins(0, 20, 10).left_closed(F.col("x")), [-1, 0, 10, 20, 21, None], "int")
+    edges = evaluate(
+        spark, Bins(0, 20, 10).left_closed(F.col("x")), [-1, 0, 10, 20, 21, None], "int"
+    )
     assert edges == [None, 0, 10, 10, None, None]
 
 
@@ -114,7 +126,8 @@ def test_money_ranges(spark):
 
 def test_recode_replaces_only_whole_values(spark):
     values = ["old", "older", None]
-    assert evaluate(spark, recode(F.col("x"), {"old": "new"}), values, "string") == ["new", "older", None]
+    found = evaluate(spark, recode(F.col("x"), {"old": "new"}), values, "string")
+    assert found == ["new", "older", None]
     assert evaluate(spark, recode(F.col("x"), {}), values, "string") == values
 
 

@@ -28,9 +28,13 @@ def solved_pagerank(weights):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     ids = random.Random(5).sample(range(-5000, 5000), 1202)
     chain, star, pair = ids[:800], ids[800:1200], ids[1200:]
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1], (7000, 7000)]
+    edges = [
+        *zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), pair, pair[::-1], (7000, 7000)
+    ]
     found = connected_components(frame(spark, edges, source="bigint", target="bigint"))
-    assert tuples(found) == sorted((node, min(part)) for part in (chain, star, pair) for node in part)
+    assert tuples(found) == sorted(
+        (node, min(part)) for part in (chain, star, pair) for node in part
+    )
 
 
 def test_fewest_hops_around_a_one_way_ring(spark):

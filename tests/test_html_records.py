@@ -50,7 +50,9 @@ def test_a_listing_never_borrows_its_neighbours_fields():
     assert list(second.values()) == ["Analyst", "Acme", "SQL", "Łódź", "9 PLN"]
 
 
-@pytest.mark.parametrize("hiding", ["<SCRIPT a='>'>{}</script >", "<style>{}</style>", "<!--{}", "<script>{}"])
+@pytest.mark.parametrize(
+    "hiding", ["<SCRIPT a='>'>{}</script >", "<style>{}</style>", "<!--{}", "<script>{}"]
+)
 def test_scripts_and_comments_hold_no_elements(hiding):
     assert records(hiding.format(f"{CONTAINER}<a></a></div>")) is None
 

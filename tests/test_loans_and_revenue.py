@@ -27,13 +27,16 @@ def shared_account_dir(tmp_path_factory):
 
 def test_a_user_is_screened_but_is_no_borrower(spark, shared_account_dir):
     assert tuples(loans.loans_repayment_by_gender(spark, shared_account_dir)) == [("F", 6, 0, 100)]
-    assert tuples(loans.loans_borrower_age(spark, shared_account_dir, run_year=2030)) == [("F", 6, 40)]
+    found = loans.loans_borrower_age(spark, shared_account_dir, run_year=2030)
+    assert tuples(found) == [("F", 6, 40)]
     assert tuples(loans.clients_screen(spark, shared_account_dir)) == [(2, 6, 1140)]
 
 
 def test_the_card_table_holds_only_the_latest_run(spark, shared_account_dir, tmp_path):
     place = {"output_dir": str(tmp_path), "namespace": unique_name("bank")}
-    expired = loans.cards_expired_refresh(spark, shared_account_dir, as_of=dt.date(1999, 3, 1), **place)
+    expired = loans.cards_expired_refresh(
+        spark, shared_account_dir, as_of=dt.date(1999, 3, 1), **place
+    )
     assert tuples(expired) == [(1, 7, dt.date(1999, 2, 28), "north")]
     loans.cards_expired_refresh(spark, shared_account_dir, as_of=dt.date(1999, 2, 28), **place)
     assert spark.table(f"{place['namespace']}.cards_at_expiration").isEmpty()
@@ -42,7 +45,9 @@ def test_the_card_table_holds_only_the_latest_run(spark, shared_account_dir, tmp
 def test_means_that_are_equal_as_doubles_are_told_apart(spark, tmp_path):
     large = Decimal("9000000000000000.00")
     amounts = [(1, large), (1, Decimal("0.01")), (2, large), (2, Decimal("0.00"))]
-    rows = [(n, account, None, amount, None, "A", None) for n, (account, amount) in enumerate(amounts)]
+    rows = [
+        (n, account, None, amount, None, "A", None) for n, (account, amount) in enumerate(amounts)
+    ]
     ranking = loans.loans_account_ranking(spark, write_tables(tmp_path, loan=rows))
     assert tuples(ranking.select("position", "loan_id")) == [(1, 2), (2, 0), (3, 1), (4, 3)]
 

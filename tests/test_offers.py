@@ -15,7 +15,8 @@ from tallyfold.sources.parquet import materialize, read_table
 from tallyfold.sources.versions import VersionedTables
 from tallyfold.streaming.jobs import stream_offer_counts
 from tests import html_tree
-from tests.support import assert_same_rows, land_file, table_rows, write_tables
+from tests.awkward import listing_html
+from tests.support import assert_same_rows, land_file, table_rows, tuples, write_tables
 
 ROLES = ["data analyst", "data engineer", "data scientist"]
 SHOWN = "page_id position run_date job name company location salary_low salary_high"
@@ -34,7 +35,10 @@ def cleaned(offer):
 @pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def board(request):
     folder = request.getfixturevalue(request.param)
-    pages = [page | {"listings": html_tree.listings(page["html"])} for page in table_rows(folder, "offer_pages")]
+    pages = [
+        page | {"listings": html_tree.listings(page["html"])}
+        for page in table_rows(folder, "offer_pages")
+    ]
     extracted = [
         page | listing | html_tree.salary(listing["salary"]) | {"position": position}
         for page in pages
@@ -43,7 +47,9 @@ def board(request):
     offers = [cleaned(offer) for offer in extracted if offer["salary_currency"] == "PLN"]
     offers.sort(key=lambda offer: [offer[name] for name in ("search_id", "page", "page_id")])
     on_site = [offer for offer in offers if offer["location"] not in (None, "zdalnie")]
-    return SimpleNamespace(dir=folder, pages=pages, extracted=extracted, offers=offers, on_site=on_site)
+    return SimpleNamespace(
+        dir=folder, pages=pages, extracted=extracted, offers=offers, on_site=on_site
+    )
 
 
 def pick(row, names, **more):
@@ -75,7 +81,9 @@ def test_clean(spark, board):
 
 def test_foreign_currency(spark, board):
     names = "page_id position job name location salary_low salary_high salary_currency"
-    expected = [pick(offer, names) for offer in board.extracted if offer["salary_currency"] != "PLN"]
+    expected = [
+        pick(offer, names) for offer in board.extracted if offer["salary_currency"] != "PLN"
+    ]
     assert_same_rows(jobs.offers_foreign_currency(spark, board.dir), expected)
 
 
@@ -85,14 +93,18 @@ def test_search_ends(spark, board):
         end = min((page["page"] for page in pages if page["listings"] is None), default=None)
         for page in pages:
             flags = {"has_container": page["listings"] is not None, "end_page": end}
-            expected.append(search | pick(page, "page_id page", kept=not end or page["page"] < end) | flags)
+            expected.append(
+                search | pick(page, "page_id page", kept=not end or page["page"] < end) | flags
+            )
     assert_same_rows(jobs.offer_pages_with_listings(spark, board.dir), expected)
 
 
 def test_counts(spark, board):
     paid = [offer for offer in board.offers if offer["salary_avg"] > 5000]
     by_job = [key | {"offers": len(offers)} for key, offers in grouped(paid, "run_date job")]
-    by_city = [key | {"offers": len(offers)} for key, offers in grouped(board.on_site, "run_date location")]
+    by_city = [
+        key | {"offers": len(offers)} for key, offers in grouped(board.on_site, "run_date location")
+    ]
     assert_same_rows(jobs.offers_count_by_job(spark, board.dir), by_job)
     assert_same_rows(jobs.offers_count_by_city(spark, board.dir), by_city)
 
@@ -102,7 +114,11 @@ def test_histogram(spark, board):
         return lo <= pay < lo + 500 or pay == lo + 500 == 29500
 
     expected = [
-        job | {"bin_lo": lo, "bin_hi": lo + 500, "offers": sum(inside(offer["salary_avg"], lo) for offer in offers)}
+        job | {
+            "bin_lo": lo,
+            "bin_hi": lo + 500,
+            "offers": sum(inside(offer["salary_avg"], lo) for offer in offers),
+        }
         for job, offers in grouped(board.offers, "job")
         for lo in range(5000, 29500, 500)
     ]
@@ -110,7 +126,9 @@ def test_histogram(spark, board):
 
 
 def test_pay_extremes(spark, board):
-    kinds = [("highest", "run_date", "salary_high", max), ("cheapest", "run_date job", "salary_low", min)]
+    kinds = [
+        ("highest", "run_date", "salary_high", max), ("cheapest", "run_date job", "salary_low", min)
+    ]
     expected = [
         pick(offer, SHOWN, kind=kind)
         for kind, key, pay, extreme in kinds
@@ -122,8 +140,12 @@ def test_pay_extremes(spark, board):
 
 
 def test_source_order(spark, as_if_large, board):
-    numbered = [pair for _, offers in grouped(board.offers, "run_date job") for pair in enumerate(offers)]
-    series = [pick(offer, "run_date job page_id position salary_avg", seq=n) for n, offer in numbered]
+    numbered = [
+        pair for _, offers in grouped(board.offers, "run_date job") for pair in enumerate(offers)
+    ]
+    series = [
+        pick(offer, "run_date job page_id position salary_avg", seq=n) for n, offer in numbered
+    ]
     heads = [pick(offer, SHOWN, place=n + 1) for n, offer in numbered if n < 5]
     assert_same_rows(jobs.offers_salary_series(spark, board.dir), series)
     assert_same_rows(jobs.offers_first_per_job(spark, board.dir), heads)
@@ -156,7 +178,11 @@ def test_teams(spark, board):
             cities.append(city | {"offers": sum(map(len, lows))})
             costs.append(city | cheapest | {"team_cost": sum(cheapest.values())})
     costs.sort(key=lambda city: (city["team_cost"], city["location"]))
-    ranked = [city | {"position": n} for _, day in grouped(costs, "run_date") for n, city in enumerate(day, 1)]
+    ranked = [
+        city | {"position": n}
+        for _, day in grouped(costs, "run_date")
+        for n, city in enumerate(day, 1)
+    ]
     assert_same_rows(jobs.offers_full_team_cities(spark, board.dir), cities)
     assert_same_rows(jobs.offers_team_cost(spark, board.dir), ranked)
 
@@ -165,7 +191,9 @@ def test_history(spark, board):
     expected = []
     for identity, offers in grouped(board.offers, "job name company location"):
         days = set(values(offers, "run_date"))
-        latest = max(offers, key=lambda offer: (offer["run_date"], offer["page_id"], offer["position"]))
+        latest = max(
+            offers, key=lambda offer: (offer["run_date"], offer["page_id"], offer["position"])
+        )
         seen = {"first_seen": min(days), "last_seen": max(days), "days_seen": len(days)}
         expected.append(identity | seen | pick(latest, "salary_low salary_high"))
     assert_same_rows(jobs.offers_history_merge(spark, board.dir), expected)
@@ -190,7 +218,9 @@ def test_counts_of_a_stream_that_is_restarted(spark, board, tmp_path):
 
 
 def test_history_is_the_same_in_any_order_of_dates(spark, awkward_dir, tmp_path):
-    offers = materialize(clean_offers(extract_offers(read_table(spark, awkward_dir, "offer_pages"))))
+    offers = materialize(
+        clean_offers(extract_offers(read_table(spark, awkward_dir, "offer_pages")))
+    )
     tables = VersionedTables(spark, str(tmp_path))
     for day in (21, 19, 20, 19):
         snapshots.merge_into_history(tables, offers.where(f"day(run_date) = {day}"))
@@ -202,8 +232,23 @@ def test_a_rerun_replaces_only_its_own_snapshots(spark, awkward_dir, tmp_path):
     again = [page for page in pages if page["run_date"] == dt.date(2023, 5, 20)][::2]
     others = [page for page in pages if page["run_date"] != dt.date(2023, 5, 20)]
     jobs.offers_clean(spark, awkward_dir, output_dir=output)
-    rerun = jobs.offers_clean(spark, write_tables(tmp_path / "a", offer_pages=again), output_dir=output)
-    assert_same_rows(rerun, jobs.offers_clean(spark, write_tables(tmp_path / "b", offer_pages=again + others)))
+    rerun = jobs.offers_clean(
+        spark, write_tables(tmp_path / "a", offer_pages=again), output_dir=output
+    )
+    assert_same_rows(
+        rerun, jobs.offers_clean(spark, write_tables(tmp_path / "b", offer_pages=again + others))
+    )
+
+
+def test_loose_page_files_become_a_page_table(spark, tmp_path):
+    # A made-up page with one listing.
+    page = f'<div class="list-container">{listing_html("Analyst", "9 000 PLN", "Warsaw")}</div>'
+    for number in (1, 2):
+        (tmp_path / f"data analyst_{number}.html").write_text(page, encoding="utf-8")
+    day = dt.date(2023, 5, 5)
+    pages = jobs.offer_page_files_import(spark, str(tmp_path), run_date=day)
+    pages.write.parquet(str(tmp_path / "offer_pages.parquet"))
+    assert tuples(jobs.offers_count_by_city(spark, str(tmp_path))) == [(day, "warszawa", 2)]
 
 
 def test_every_offer_gets_a_finite_estimate(spark, board):

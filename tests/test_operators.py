@@ -37,12 +37,18 @@ def known_values(members):
 
 def test_number_all_rows(rows):
     numbered = ordering.number_rows(rows, [F.desc("x"), "id"], "n")
-    assert tuples(numbered.select("n", "id")) == [(n, row[0]) for n, row in enumerate(highest_first(ROWS), 1)]
+    assert tuples(numbered.select("n", "id")) == [
+        (n, row[0]) for n, row in enumerate(highest_first(ROWS), 1)
+    ]
 
 
 def test_number_rows_within_groups(rows):
     numbered = ordering.number_rows(rows, [F.desc("x"), "id"], "n", by=["group"])
-    expected = {row[0]: n for members in groups().values() for n, row in enumerate(highest_first(members), 1)}
+    expected = {
+        row[0]: n
+        for members in groups().values()
+        for n, row in enumerate(highest_first(members), 1)
+    }
     assert dict(tuples(numbered.select("id", "n"))) == expected
 
 
@@ -59,7 +65,11 @@ def test_running_totals_carry_over_slices(rows):
 def test_head_per_group_on_both_sides_of_sparks_limit(rows, configure, threshold):
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": threshold})
     heads = ordering.head_per_group(rows, ["group"], [F.desc("x"), "id"], 3)
-    expected = [(row[0], n) for members in groups().values() for n, row in enumerate(highest_first(members)[:3], 1)]
+    expected = [
+        (row[0], n)
+        for members in groups().values()
+        for n, row in enumerate(highest_first(members)[:3], 1)
+    ]
     assert tuples(heads.select("id", "position")) == sorted(expected)
 
 
@@ -144,7 +154,8 @@ def test_lookup_matches_nulls_only_on_request(spark):
     facts = frame(spark, [(1,), (None,)], key="int")
     table = frame(spark, [(1, "one"), (None, "none")], key="int", name="string")
     assert tuples(joins.lookup(facts, table, ["key"])) == [(None, None), (1, "one")]
-    assert tuples(joins.lookup(facts, table, ["key"], nulls_match=True)) == [(None, "none"), (1, "one")]
+    found = joins.lookup(facts, table, ["key"], nulls_match=True)
+    assert tuples(found) == [(None, "none"), (1, "one")]
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark, configure):
@@ -156,21 +167,30 @@ def test_lookup_lets_spark_split_a_hot_key(spark, configure):
             "spark.sql.shuffle.partitions": "40",
         }
     )
-    facts = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 999) AS key")
+    facts = spark.range(90_000, numPartitions=8).selectExpr(
+        "id", "if(id % 3 = 0, 0, id % 999) AS key"
+    )
     sizes = facts.groupBy("key").count()
     assert "skew=true" not in executed_plan(facts.join(sizes, "key", "left"))
     assert "skew=true" in executed_plan(joins.lookup(facts, sizes, ["key"]))
 
 
 def test_parent_mean_is_not_a_mean_of_means(spark):
-    pay = frame(spark, [("d", "F", 100, 1), ("d", "M", 500, 2)], d="string", g="string", s="int", n="int")
-    assert tuples(pay.select("g", aggregates.mean_vs_parent("s", "n", ["d"]))) == [("F", 50), ("M", 125)]
+    pay = frame(
+        spark, [("d", "F", 100, 1), ("d", "M", 500, 2)], d="string", g="string", s="int", n="int"
+    )
+    found = pay.select("g", aggregates.mean_vs_parent("s", "n", ["d"]))
+    assert tuples(found) == [("F", 50), ("M", 125)]
 
 
 def test_only_complete_bundles_are_priced(spark):
-    offered = [("A", "x", 8), ("A", "x", 9), ("A", "y", 12), ("A", "z", 1), ("B", "x", 1), ("B", "x", 2)]
+    offered = [
+        ("A", "x", 8), ("A", "x", 9), ("A", "y", 12), ("A", "z", 1), ("B", "x", 1), ("B", "x", 2)
+    ]
     prices = frame(spark, offered, city="string", role="string", pay="int")
-    bundles = aggregates.cheapest_bundle(prices, ["city"], "role", "pay", {"x": "x", "y": "y"}, "cost")
+    bundles = aggregates.cheapest_bundle(
+        prices, ["city"], "role", "pay", {"x": "x", "y": "y"}, "cost"
+    )
     assert tuples(bundles) == [("A", 8, 12, 20)]
     assert tuples(aggregates.groups_covering(prices, ["city"], "role", ["x", "y"])) == [("A", 3)]
 

@@ -34,7 +34,9 @@ def test_pay_report(spark, request, tables):
 
 
 def test_the_time_of_the_run_can_be_fixed(spark, awkward_dir):
-    totals = report.staff_totals(*read_tables(spark, awkward_dir, "salaries", "dept_emp"), OCTOBER_END)
+    totals = report.staff_totals(
+        *read_tables(spark, awkward_dir, "salaries", "dept_emp"), OCTOBER_END
+    )
     now = dt.datetime(2023, 6, 4, 12)
     assert report.pay_report(totals, OCTOBER_END, now).first().report_generation_date == now
 
@@ -43,7 +45,9 @@ def test_a_rerun_replaces_only_its_own_month(spark, awkward_dir, tmp_path):
     def run(**options):
         # A new namespace stands for a new session, whose catalog is empty.
         name = unique_name("payroll")
-        rows = jobs.payroll_report(spark, awkward_dir, output_dir=str(tmp_path), namespace=name, **options)
+        rows = jobs.payroll_report(
+            spark, awkward_dir, output_dir=str(tmp_path), namespace=name, **options
+        )
         return dicts(rows), spark.table(f"{name}.payment_report")
 
     run()
@@ -55,7 +59,9 @@ def test_a_rerun_replaces_only_its_own_month(spark, awkward_dir, tmp_path):
 
 def test_the_strict_report_is_a_month_of_the_backfill(spark, awkward_dir):
     strict = jobs.payroll_report(spark, awkward_dir, as_of=OCTOBER_END, strict=True)
-    month = jobs.payroll_monthly_backfill(spark, awkward_dir, first=dt.date(2000, 10, 2), last=dt.date(2000, 11, 29))
+    month = jobs.payroll_monthly_backfill(
+        spark, awkward_dir, first=dt.date(2000, 10, 2), last=dt.date(2000, 11, 29)
+    )
     assert not month.isEmpty()
     assert_same_rows(strict.drop("report_generation_date"), month)
 

@@ -70,7 +70,9 @@ def test_end_to_end_resumes_after_every_step(spark, awkward_dir, tmp_path, monke
         name = unique_name("flights")
         return jobs.flights_end_to_end(spark, awkward_dir, output_dir=str(tmp_path), namespace=name)
 
-    stops = [(ingest, "report"), (warehouse, "require_same_count"), (reporting, "route_reliability")]
+    stops = [
+        (ingest, "report"), (warehouse, "require_same_count"), (reporting, "route_reliability")
+    ]
     for module, function in stops:
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(module, function, stop)

@@ -33,9 +33,13 @@ def test_flights_are_scanned_once(spark, sample_dir, name):
 def test_filters_and_columns_reach_the_scan(spark, configure, sample_dir):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(JOBS["delay_by_distance_bin"](spark, sample_dir))
-    for pushed in ("EqualTo(cancelled,0.0)", "LessThanOrEqual(distance,2475.0)", "EqualTo(year,2020)"):
+    for pushed in (
+        "EqualTo(cancelled,0.0)", "LessThanOrEqual(distance,2475.0)", "EqualTo(year,2020)"
+    ):
         assert pushed in plan
-    assert re.findall(r"(\w+)#", flight_scans(plan)[0]) == ["dep_delay_new", "cancelled", "distance", "year"]
+    assert re.findall(r"(\w+)#", flight_scans(plan)[0]) == [
+        "dep_delay_new", "cancelled", "distance", "year"
+    ]
 
 
 def test_airports_are_cut_to_their_worst_delays_before_the_shuffle(spark, sample_dir):
@@ -43,7 +47,9 @@ def test_airports_are_cut_to_their_worst_delays_before_the_shuffle(spark, sample
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
-@pytest.mark.parametrize("name", ["flights_airport_weather_stage", "clients_screen", "revenue_share"])
+@pytest.mark.parametrize(
+    "name", ["flights_airport_weather_stage", "clients_screen", "revenue_share"]
+)
 def test_growing_tables_are_never_forced_into_a_broadcast(spark, as_if_large, sample_dir, name):
     plan = executed_plan(JOBS[name](spark, sample_dir))
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)

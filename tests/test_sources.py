@@ -13,10 +13,10 @@ from tallyfold.sources.catalog import Namespace
 from tallyfold.sources.csv import read_csv, write_csv
 from tallyfold.sources.files import read_html_pages, read_json_records
 from tallyfold.sources.jdbc import DatabaseTable, in_process_database
-from tallyfold.sources.parquet import materialize
+from tallyfold.sources.parquet import materialize, register_views
 from tallyfold.sources.snapshots import DatedSnapshots
 from tallyfold.sources.versions import VersionedTables
-from tests.support import frame, tuples
+from tests.support import frame, tuples, write_tables
 
 PIECES = ["", " ", ",", ";", '"', "\\", "\n", "\r", "\t", "#", "NA", "ł🛫"]
 TEXTS = list(enumerate([None, *sorted({"".join(p) for p in itertools.product(PIECES, repeat=3)})]))
@@ -31,10 +31,18 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 
 def test_csv_is_read_by_header_name(spark, tmp_path):
-    lines = [",YEAR,Extra,SEATS", "0,1990.0,x,NaN", "1,1990,,1.5", "2,1.5,,many", "3,9007199254740993.00,,"]
+    lines = [
+        ",YEAR,Extra,SEATS",
+        "0,1990.0,x,NaN",
+        "1,1990,,1.5",
+        "2,1.5,,many",
+        "3,9007199254740993.00,,",
+    ]
     (tmp_path / "raw.csv").write_bytes("\r\n".join(lines).encode())
     found = read_csv(spark, str(tmp_path), {"seats": "double", "year": "bigint", "tail": "string"})
-    assert found.collect() == [(None, 1990, None), (1.5, 1990, None), (None,) * 3, (None, 2**53 + 1, None)]
+    assert found.collect() == [
+        (None, 1990, None), (1.5, 1990, None), (None,) * 3, (None, 2**53 + 1, None)
+    ]
 
 
 def test_csv_files_with_different_headers_are_refused(spark, tmp_path):
@@ -61,7 +69,9 @@ def parsed(spark, bodies):
 
 def test_only_one_whole_array_of_objects_is_readable(spark):
     # Broken on purpose; all of these are made up for the test.
-    bodies = ['[{"N":1},{"N":', '[{"N":1}] x', "[{}][]", "[{}],[{}]", "[{}]]", '[{}],"a":1', "[{},]"]
+    bodies = [
+        '[{"N":1},{"N":', '[{"N":1}] x', "[{}][]", "[{}],[{}]", "[{}]]", '[{}],"a":1', "[{},]"
+    ]
     bodies += ['{"N":1}', "[{},3]", "[{},null]", "[[{}]]", "null", "", " ", None, "[{'N':1}]"]
     bodies += ['[{"X":NaN}]', '[{"N":01}]', '[{"S":"a\nb"}]', '[{"S":"a\n}]', '[{"N":tru}]']
     found = parsed(spark, bodies).select("id", "readable", "body", "position")
@@ -74,7 +84,9 @@ def test_a_value_of_the_wrong_type_spoils_nothing_else(spark):
                  {"N": 1e300, "X": "NaN", "S": null} ] """
     found = parsed(spark, [body, "[]"]).where("readable").select("position", "n", "x", "s")
     nulls = (None, None, None)
-    assert tuples(found) == [(None, *nulls), (1, 7, 100, "Ł\n"), (2, None, None, ""), (3, *nulls), (4, *nulls)]
+    assert tuples(found) == [
+        (None, *nulls), (1, 7, 100, "Ł\n"), (2, None, None, ""), (3, *nulls), (4, *nulls)
+    ]
 
 
 def test_json_files_are_read_whole(spark, tmp_path):
@@ -85,7 +97,7 @@ def test_json_files_are_read_whole(spark, tmp_path):
 
 
 def test_page_files_are_named_by_term_and_number(spark, tmp_path):
-    pages = [(7, "c++ dev_2", 10, "﻿<p>a\r\nb\n"), (8, "inżynier ml", 1, "ż🛫")]
+    pages = [(7, "c++ dev_2", 10, "\ufeff<p>a\r\nb\n"), (8, "inżynier ml", 1, "ż🛫")]
     for search_id, job, page, html in pages:
         (tmp_path / str(search_id)).mkdir()
         (tmp_path / str(search_id) / f"{job}_{page}.html").write_bytes(html.encode())
@@ -123,12 +135,21 @@ def test_a_half_written_version_does_not_count(spark, tmp_path):
     assert tables.current_version() == 0
     tables.commit(a=spark.range(1), b=spark.range(1))
     with pytest.raises(Exception, match="stopped"):
-        tables.commit(a=spark.range(2), b=spark.range(1).selectExpr("id + int(raise_error('stopped')) AS id"))
+        tables.commit(
+            a=spark.range(2), b=spark.range(1).selectExpr("id + int(raise_error('stopped')) AS id")
+        )
     assert (tables.current_version(), tables.read("a").count()) == (1, 1)
     tables.commit(a=spark.range(3), b=spark.range(3))
     assert (tables.current_version(), tables.read("a").count()) == (2, 3)
 
 
+def test_tables_can_be_queried_by_name(spark, tmp_path):
+    register_views(spark, write_tables(tmp_path, salaries=[(1, 100, MONDAY, TUESDAY)]))
+    paid = spark.sql("SELECT salary FROM salaries WHERE to_date > :day", args={"day": MONDAY})
+    assert tuples(paid) == [(100,)]
+    assert not spark.catalog.tableExists("loan")
+
+
 def test_working_data_lies_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
