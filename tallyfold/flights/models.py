@@ -9,7 +9,7 @@ from tallyfold.flights.selection import DAY, tally, with_date
 from tallyfold.functions.numbers import fahrenheit_to_celsius
 from tallyfold.operators.learning import (
     exact_logistic_fit,
-    scaled,
+    in_steps,
     train_and_score,
     with_probability,
 )
@@ -26,19 +26,17 @@ def delay_features(
     """Add ``inputs``: what is known of a flight's schedule, aircraft and weather beforehand."""
     known = with_manufacture_year(with_date(flights), aircraft)
     known = with_origin_weather(known, airport_list, weather, ["prcp", "snow", "awnd", "tmax"])
-    hour = F.expr("crs_dep_time div 100 + crs_dep_time % 100 / 60")
     built = F.expr("nullif(manufacture_year, 0)")
-    tmax = F.col("tmax")
     inputs = F.struct(
         *(F.col(name).cast("string").alias(name) for name in CATEGORIES),
-        scaled(hour, 0, 24, typical=13, unit=5).alias("hour"),
-        scaled(F.col("distance"), 0, 5000, typical=800, unit=1000).alias("distance"),
-        scaled(built, 1970, 2030, typical=2006, unit=10).alias("built"),
-        scaled(F.col("prcp"), 0, 3, typical=0, unit=0.5).alias("rain"),
-        scaled(F.col("snow"), 0, 10, typical=0, unit=1).alias("snow"),
-        scaled(F.col("awnd"), 0, 40, typical=8, unit=5).alias("wind"),
-        scaled(tmax, -40, 40, typical=40, unit=10).alias("cold"),
-        scaled(tmax, 80, 130, typical=80, unit=10).alias("heat"),
+        in_steps(F.expr("crs_dep_time div 100"), 0, 24, typical=13, step=1).alias("hour"),
+        in_steps(F.col("distance"), 0, 3000, typical=800, step=1500).alias("distance"),
+        in_steps(built, 1970, 2030, typical=2006, step=12).alias("built"),
+        in_steps(F.col("prcp"), 0, 3, typical=0, step=0.2).alias("rain"),
+        in_steps(F.col("snow"), 0, 10, typical=0, step=1).alias("snow"),
+        in_steps(F.col("awnd"), 0, 40, typical=8, step=5).alias("wind"),
+        in_steps(F.col("tmax"), -40, 40, typical=40, step=10).alias("cold"),
+        in_steps(F.col("tmax"), 80, 130, typical=80, step=10).alias("heat"),
     )
     return known.select(*flights.columns, inputs.alias("inputs"))
 

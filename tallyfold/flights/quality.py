@@ -72,8 +72,11 @@ def with_broken_rules(flight: DataFrame, airport_list: DataFrame, aircraft: Data
 def validate_flights(
     flight: DataFrame, airport_list: DataFrame, aircraft: DataFrame, output_dir: str
 ) -> DataFrame:
-    """Write every flight as accepted or quarantined, in one pass, and return the broken rules."""
+    """Write every flight with its broken rules, in one pass, and return those rules.
+
+    Accepted flights go to ``validated/quarantined=0`` and the others to ``quarantined=1``.
+    """
     judged = with_broken_rules(flight, airport_list, aircraft)
-    judged = judged.withColumn("quarantined", F.size("broken_rules") > 0)
+    judged = judged.withColumn("quarantined", F.expr("int(size(broken_rules) > 0)"))
     stored = store(judged, child(output_dir, "validated"), partition_by=["quarantined"])
-    return stored.where("quarantined").selectExpr("id", "explode(broken_rules) AS rule")
+    return stored.where("quarantined = 1").selectExpr("id", "explode(broken_rules) AS rule")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.loans.bank import REPAID, UNPAID, has_status, owners
 from tallyfold.operators.joins import lookup
-from tallyfold.operators.learning import scaled
+from tallyfold.operators.learning import in_steps
 
 # The model learns from loans granted before this day and is judged on the later ones.
 FIRST_HELD_OUT_DAY = dt.date(2018, 1, 1)
@@ -22,9 +22,9 @@ def default_examples(loan: DataFrame, disp: DataFrame, client: DataFrame) -> Dat
     accounts = births.groupBy("account_id").agg(F.avg(F.year("birth_date")).alias("birth_year"))
     settled = loan.where(has_status(*REPAID, *UNPAID) & F.col("date").isNotNull())
     inputs = F.struct(
-        scaled(F.log("amount"), 5, 18, typical=11.5, unit=0.5).alias("log_amount"),
-        scaled(F.log("payments"), 2, 15, typical=8, unit=0.5).alias("log_payments"),
-        scaled(F.expr("year(date) - birth_year"), 15, 100, typical=40, unit=10).alias("age"),
+        in_steps(F.log("amount"), 5, 18, typical=11.5, step=0.25).alias("log_amount"),
+        in_steps(F.log("payments"), 2, 15, typical=8, step=0.25).alias("log_payments"),
+        in_steps(F.expr("year(date) - birth_year"), 15, 100, typical=40, step=5).alias("age"),
         F.col("account_district_id").cast("string").alias("district"),
     )
     return lookup(settled, accounts, ["account_id"]).select(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -39,24 +40,28 @@ def _examples(offers: DataFrame) -> DataFrame:
 def estimate_salaries(offers: DataFrame) -> DataFrame:
     """The ``predicted`` mean pay of every extracted offer; null if there is none to learn from.
 
-    Seniority, role and city multiply pay, so a linear model is fitted to its logarithm.
+    Seniority, role and city multiply pay, so a linear model is fitted to its logarithm. An offer
+    that comes back in many searches is one weighted row.
     """
+    examples = materialize(_examples(offers))
+    shown = ("page_id", "position", "split", "salary_avg")
+    train = examples.where("split = 'train'").withColumn("log_pay", F.log1p("salary_avg"))
+    rows, lowest, highest = train.selectExpr("count(*)", "min(log_pay)", "max(log_pay)").first()
+    if not rows:
+        return examples.selectExpr(*shown, "double(NULL) AS predicted")
+
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS)
-    examples = hashing.transform(materialize(_examples(offers)))
-    train = examples.where("split = 'train'").withColumn("label", F.log1p("salary_avg"))
-    rows, lowest, highest = train.selectExpr(
-        "count(*)", "min(salary_avg)", "max(salary_avg)"
-    ).first()
-    predicted = F.lit(None).cast("double")
-    if rows:
-        regression = LinearRegression(
-            regParam=PRIOR_STRENGTH / rows, standardization=False, maxIter=25, tol=1e-4
-        )
-        examples = regression.fit(train).transform(examples)
-        predicted = F.least(F.greatest(F.expm1("prediction"), F.lit(lowest)), F.lit(highest))
-    return examples.select(
-        "page_id", "position", "split", "salary_avg", predicted.alias("predicted")
+    regression = LinearRegression(
+        weightCol="count",
+        regParam=PRIOR_STRENGTH / rows,
+        standardization=False,
+        maxIter=25,
+        tol=1e-4,
     )
+    alike = train.groupBy("terms").agg(F.avg("log_pay").alias("label"), F.count("*").alias("count"))
+    model = Pipeline(stages=[hashing, regression]).fit(materialize(alike))
+    log_pay = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    return model.transform(examples).select(*shown, F.expm1(log_pay).alias("predicted"))
 
 
 def held_out_error(estimates: DataFrame) -> dict[str, float | None]:

@@ -33,7 +33,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 
 class Element(NamedTuple):
-    """Which elements are meant; every condition that is given must hold."""
+    """The elements with a tag, a class or both; optionally only under a parent or ancestor tag."""
 
     tag: str | None = None
     css_class: str | None = None
@@ -65,45 +65,46 @@ class _Page:
     def __init__(self, markup: str) -> None:
         parts = _MARKUP.split(markup)
         self.texts, _, *tags = (parts[group::5] for group in range(5))
-        self.tags, self.attributes, self.parents, self.ends = {}, {}, {}, {}
-        path, open_count = [0], defaultdict(int)
-        for number, (tag, attributes, closes_itself) in enumerate(zip(*tags), start=1):
-            if tag is None:
+        size = len(self.texts)
+        self.names, self.parents, self.ends = [None] * size, [0] * size, [size] * size
+        self.by_name, self.by_attributes = defaultdict(list), defaultdict(list)
+        current, open_count = 0, defaultdict(int)
+        for number, (name, attributes, closes_itself) in enumerate(zip(*tags), start=1):
+            if name is None:
                 continue
-            tag = tag.lower()
-            if tag[0] == "/":
-                tag, closed = tag[1:], None
-                while closed != tag and open_count[tag]:
-                    element = path.pop()
-                    closed, self.ends[element] = self.tags[element], number
+            name = name.lower()
+            if name[0] == "/":
+                name, closed = name[1:], None
+                while closed != name and open_count[name]:
+                    closed, self.ends[current] = self.names[current], number
                     open_count[closed] -= 1
+                    current = self.parents[current]
                 continue
-            self.tags[number], self.parents[number] = tag, path[-1]
+            self.names[number], self.parents[number] = name, current
+            self.by_name[name].append(number)
             if attributes:
-                self.attributes[number] = attributes
-            if closes_itself or tag in VOID_TAGS:
+                self.by_attributes[attributes].append(number)
+            if closes_itself or name in VOID_TAGS:
                 self.ends[number] = number
             else:
-                path.append(number)
-                open_count[tag] += 1
-        self.ends.update(dict.fromkeys(path, len(self.texts)))
+                current = number
+                open_count[name] += 1
 
     def find(self, wanted: Element) -> list[int]:
         """The elements that fit, in source order."""
-        found = self.tags
+        found = self.by_name[wanted.tag]
         if wanted.css_class:
-            likely = {n: text for n, text in self.attributes.items() if wanted.css_class in text}
-            sure = {text for text in set(likely.values()) if wanted.css_class in _classes(text)}
-            found = [n for n, text in likely.items() if text in sure]
-        if wanted.tag:
-            found = [n for n in found if self.tags[n] == wanted.tag]
+            likely = [text for text in self.by_attributes if wanted.css_class in text]
+            sure = (text for text in likely if wanted.css_class in _classes(text))
+            in_class = sorted(n for text in sure for n in self.by_attributes[text])
+            found = [n for n in in_class if wanted.tag in (None, self.names[n])]
         if wanted.parent:
-            found = [n for n in found if self.tags.get(self.parents[n]) == wanted.parent]
+            found = [n for n in found if self.names[self.parents[n]] == wanted.parent]
         if wanted.ancestor:
-            starts = self.find(Element(wanted.ancestor))
+            starts = self.by_name[wanted.ancestor]
             open_until = [0, *accumulate((self.ends[n] for n in starts), max)]
             found = [n for n in found if n < open_until[bisect_left(starts, n)]]
-        return list(found)
+        return found
 
     def first_text(self, candidates: list[int], inside: int) -> str | None:
         """The whole text of the first candidate inside an element; None if there is no text."""

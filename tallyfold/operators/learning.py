@@ -22,33 +22,35 @@ _SCORE_STEPS = 10_000
 _MOST_NEWTON_STEPS = 40
 
 
-def scaled(value: Column, lowest: float, highest: float, typical: float, unit: float) -> Column:
-    """A value cut to a range, in ``unit``s from its ``typical`` one; 0 where it is missing."""
-    within = F.least(F.greatest(F.coalesce(value, F.lit(typical)), F.lit(lowest)), F.lit(highest))
-    return (within.cast("double") - typical) / unit
+def in_steps(value: Column, lowest: float, highest: float, typical: float, step: float) -> Column:
+    """A value cut to a range, in whole steps from its ``typical`` one; 0 where it is missing."""
+    known = F.coalesce(F.nanvl(value, F.lit(None)), F.lit(typical))
+    within = F.least(F.greatest(known, F.lit(lowest)), F.lit(highest))
+    return F.rint((within - typical) / step).cast("int")
 
 
 def fit_classifier(examples: DataFrame) -> PipelineModel | None:
     """Fit ``label`` to the numbers and texts in the struct ``inputs``; None without rows.
 
-    Hashing needs no pass to collect categories and takes missing and unseen ones in its stride.
+    Equal examples become one weighted row, so with inputs :func:`in_steps` the data that every
+    iteration reads stop growing with the table. Hashing needs no pass to collect categories and
+    takes missing and unseen ones in its stride.
     """
-    rows = examples.count()
+    inputs = examples.schema["inputs"].dataType.names
+    counts = materialize(examples.select("label", "inputs.*").groupBy("label", *inputs).count())
+    rows = counts.agg(F.sum("count")).first()[0]
     if not rows:
         return None
-    hasher = FeatureHasher(
-        inputCols=examples.schema["inputs"].dataType.names,
-        outputCol="features",
-        numFeatures=HASHED_FEATURES,
-    )
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
         family="binomial",
+        weightCol="count",
         regParam=PRIOR_STRENGTH / rows,
         standardization=False,
         maxIter=25,
         tol=1e-4,
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples.select("label", "inputs.*"))
+    return Pipeline(stages=[hasher, regression]).fit(counts)
 
 
 def with_probability(df: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -85,7 +87,6 @@ def train_and_score(examples: DataFrame, key: str, output_dir: str) -> DataFrame
 
     The ``model``, the ``scores`` and a report of their quality are kept in ``output_dir``.
     """
-    examples = materialize(examples)
     model = fit_classifier(examples.where("NOT held_out"))
     if model is not None:
         model.write().overwrite().save(child(output_dir, "model"))

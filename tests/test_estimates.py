@@ -13,7 +13,7 @@ from tallyfold.loans.jobs import loan_default_model
 from tallyfold.operators.learning import exact_logistic_fit, train_and_score
 from tallyfold.revenue.jobs import approx_revenue_cutoff
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, frame, query, table_rows
+from tests.support import assert_same_rows, frame, query, table_rows, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])

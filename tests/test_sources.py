@@ -18,7 +18,7 @@ from tallyfold.sources.snapshots import DatedSnapshots
 from tallyfold.sources.versions import VersionedTables
 from tests.support import frame, tuples, write_tables
 
-PIECES = ["", " ", ",", ";", '"', "\\", "\n", "\r", "\t", "#", "NA", "ł🛫"]
+PIECES = ["", " ", ",", ";", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "NA", "ł🛫"]
 TEXTS = list(enumerate([None, *sorted({"".join(p) for p in itertools.product(PIECES, repeat=3)})]))
 MONDAY, TUESDAY = dt.date(2023, 5, 1), dt.date(2023, 5, 2)
 
