@@ -442,11 +442,10 @@ def delay_classifier(
     return models.train_delay_classifier(featured, job_folder(spark, output_dir))
 
 
-def delay_forecast(spark: SparkSession, data_dir: str, *, model_dir: str) -> DataFrame:
+def delay_forecast(spark: SparkSession, data_dir: str, *, model_path: str) -> DataFrame:
     """Give every scheduled flight its chance of a delay, from a model that was saved earlier."""
     tables = read_tables(spark, data_dir, "flight", "aircraft", "airport_list", "airport_weather")
-    scored = models.score_flights(models.delay_features(*tables), model_dir)
-    return scored.select("id", "probability")
+    return models.score_flights(models.delay_features(*tables), model_path)
 
 
 def delay_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,60 +1,55 @@
 """Models of the chance that a flight leaves late."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.flights.lookups import with_manufacture_year, with_origin_weather
 from tallyfold.flights.selection import DAY, tally, with_date
 from tallyfold.functions.numbers import fahrenheit_to_celsius
-from tallyfold.operators.learning import (
-    exact_logistic_fit,
-    in_steps,
-    train_and_score,
-    with_probability,
-)
+from tallyfold.operators.learning import TermModel, band, exact_logistic_fit, terms, train_and_score
 from tallyfold.sources.parquet import materialize
 
 # The classifier learns from the days of each month up to this one and is judged on the rest.
 LAST_TRAINING_DAY = 21
-CATEGORIES = ("month", "day_of_week", "op_unique_carrier", "origin_airport_id")
 
 
 def delay_features(
     flights: DataFrame, aircraft: DataFrame, airport_list: DataFrame, weather: DataFrame
 ) -> DataFrame:
-    """Add ``inputs``: what is known of a flight's schedule, aircraft and weather beforehand."""
+    """Add ``terms``: what is known of a flight's schedule, aircraft and weather beforehand."""
     known = with_manufacture_year(with_date(flights), aircraft)
     known = with_origin_weather(known, airport_list, weather, ["prcp", "snow", "awnd", "tmax"])
-    built = F.expr("nullif(manufacture_year, 0)")
-    inputs = F.struct(
-        *(F.col(name).cast("string").alias(name) for name in CATEGORIES),
-        in_steps(F.expr("crs_dep_time div 100"), 0, 24, typical=13, step=1).alias("hour"),
-        in_steps(F.col("distance"), 0, 3000, typical=800, step=1500).alias("distance"),
-        in_steps(built, 1970, 2030, typical=2006, step=12).alias("built"),
-        in_steps(F.col("prcp"), 0, 3, typical=0, step=0.2).alias("rain"),
-        in_steps(F.col("snow"), 0, 10, typical=0, step=1).alias("snow"),
-        in_steps(F.col("awnd"), 0, 40, typical=8, step=5).alias("wind"),
-        in_steps(F.col("tmax"), -40, 40, typical=40, step=10).alias("cold"),
-        in_steps(F.col("tmax"), 80, 130, typical=80, step=10).alias("heat"),
+    facts = terms(
+        month="month",
+        weekday="day_of_week",
+        carrier="op_unique_carrier",
+        origin="origin_airport_id",
+        hour=band(F.col("crs_dep_time"), 0, 2400, width=100),
+        part_of_day=band(F.col("crs_dep_time"), 0, 2400, width=400),
+        distance=band(F.col("distance"), 0, 3000, width=1500),
+        built=band(F.col("manufacture_year"), 1980, 2030, width=10),
+        rain=band(F.col("prcp"), 0, 2, width=0.25),
+        snow=band(F.col("snow"), 0, 6, width=2),
+        wind=band(F.col("awnd"), 0, 25, width=5),
+        warmth=band(F.col("tmax"), 15, 105, width=15),
     )
-    return known.select(*flights.columns, inputs.alias("inputs"))
+    return known.select(*flights.columns, facts)
 
 
 def train_delay_classifier(featured: DataFrame, output_dir: str) -> DataFrame:
-    """Learn from each month's first days, save the ``model``, and score the held-out flights."""
+    """Learn from each month's first days, save the model, and score the held-out flights."""
     examples = featured.where("dep_delay IS NOT NULL AND day_of_month IS NOT NULL").select(
         "id",
         F.col("is_delayed").cast("int").alias("label"),
         (F.col("day_of_month") > LAST_TRAINING_DAY).alias("held_out"),
-        "inputs",
+        "terms",
     )
     return train_and_score(examples, "id", output_dir)
 
 
-def score_flights(featured: DataFrame, model_dir: str) -> DataFrame:
-    """Add the ``probability`` of a delay to any flights, from a saved model."""
-    return with_probability(featured, PipelineModel.load(model_dir))
+def score_flights(featured: DataFrame, model_path: str) -> DataFrame:
+    """The ``probability`` of a delay for any flights, from a saved model."""
+    return featured.select("id", TermModel.load(featured.sparkSession, model_path).probability())
 
 
 def weather_regression(
@@ -67,7 +62,7 @@ def weather_regression(
     """
     measures = ["tmax", "prcp", "awnd"]
     days = with_date(tally(flights, "origin_airport_id", *DAY, "distance"))
-    terms = {
+    inputs = {
         "intercept": F.lit(1.0),
         "tmax_celsius": fahrenheit_to_celsius(F.col("tmax")),
         "prcp": F.col("prcp"),
@@ -75,11 +70,11 @@ def weather_regression(
         "distance_1000": F.col("distance") / 1000,
     }
     known = with_origin_weather(days, airport_list, weather, measures).dropna(subset=measures)
-    groups = materialize(known.withColumns(terms).select(*terms, "flights", "delayed"))
-    coefficients = exact_logistic_fit(groups, list(terms), trials="flights", successes="delayed")
+    groups = materialize(known.withColumns(inputs).select(*inputs, "flights", "delayed"))
+    coefficients = exact_logistic_fit(groups, list(inputs), trials="flights", successes="delayed")
     rows = (
         F.struct(F.lit(term).alias("term"), F.exp(F.lit(coefficient)).alias("odds_ratio"))
-        for term, coefficient in zip(terms, coefficients or [None] * len(terms))
+        for term, coefficient in zip(inputs, coefficients or [None] * len(inputs))
     )
     total = groups.selectExpr("coalesce(sum(flights), 0) AS n")
     return total.select(F.inline(F.array(*rows)), "n")

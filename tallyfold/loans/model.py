@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.loans.bank import REPAID, UNPAID, has_status, owners
 from tallyfold.operators.joins import lookup
-from tallyfold.operators.learning import in_steps
+from tallyfold.operators.learning import band, terms
 
 # The model learns from loans granted before this day and is judged on the later ones.
 FIRST_HELD_OUT_DAY = dt.date(2018, 1, 1)
@@ -16,20 +16,21 @@ FIRST_HELD_OUT_DAY = dt.date(2018, 1, 1)
 def default_examples(loan: DataFrame, disp: DataFrame, client: DataFrame) -> DataFrame:
     """One labelled example per dated loan with a known outcome.
 
-    The inputs are its size, its district and its owner's age; several owners give their mean age.
+    Its terms are its size, its district and its owner's age; several owners give their mean age.
     """
     births = lookup(owners(disp), client.select("client_id", "birth_date"), ["client_id"], "inner")
     accounts = births.groupBy("account_id").agg(F.avg(F.year("birth_date")).alias("birth_year"))
     settled = loan.where(has_status(*REPAID, *UNPAID) & F.col("date").isNotNull())
-    inputs = F.struct(
-        in_steps(F.log("amount"), 5, 18, typical=11.5, step=0.25).alias("log_amount"),
-        in_steps(F.log("payments"), 2, 15, typical=8, step=0.25).alias("log_payments"),
-        in_steps(F.expr("year(date) - birth_year"), 15, 100, typical=40, step=5).alias("age"),
-        F.col("account_district_id").cast("string").alias("district"),
+    facts = terms(
+        amount=band(F.log("amount"), 9, 14, width=0.5),
+        payments=band(F.log("payments"), 5, 11, width=0.25),
+        payment_class=band(F.log("payments"), 5, 11, width=1),
+        age=band(F.expr("year(date) - birth_year"), 20, 80, width=10),
+        district="account_district_id",
     )
     return lookup(settled, accounts, ["account_id"]).select(
         "loan_id",
         has_status(*UNPAID).cast("int").alias("label"),
         (F.col("date") >= FIRST_HELD_OUT_DAY).alias("held_out"),
-        inputs.alias("inputs"),
+        facts,
     )

@@ -2,20 +2,18 @@
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.offers.extract import HOME_CURRENCY, clean_offers
+from tallyfold.operators.learning import TermModel
 from tallyfold.sources.parquet import materialize
 
 # The model learns from snapshots up to this day and is judged on the later ones.
 LAST_TRAINING_DAY = dt.date(2023, 5, 20)
-HASHED_TERMS = 2**14
-# The pull of every coefficient towards zero, in offers' worth of evidence.
-PRIOR_STRENGTH = 0.5
+# No listing can state more than this, so no estimate does either.
+HIGHEST_PAY = 1e15
 
 
 def _examples(offers: DataFrame) -> DataFrame:
@@ -33,7 +31,7 @@ def _examples(offers: DataFrame) -> DataFrame:
         "position",
         split.alias("split"),
         F.when(priced, F.col("salary_avg")).alias("salary_avg"),
-        F.array_union(words, facts).alias("terms"),
+        F.transform(F.array_union(words, facts), lambda term: F.xxhash64(term)).alias("terms"),
     )
 
 
@@ -46,22 +44,12 @@ def estimate_salaries(offers: DataFrame) -> DataFrame:
     examples = materialize(_examples(offers))
     shown = ("page_id", "position", "split", "salary_avg")
     train = examples.where("split = 'train'").withColumn("log_pay", F.log1p("salary_avg"))
-    rows, lowest, highest = train.selectExpr("count(*)", "min(log_pay)", "max(log_pay)").first()
-    if not rows:
-        return examples.selectExpr(*shown, "double(NULL) AS predicted")
-
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS)
-    regression = LinearRegression(
-        weightCol="count",
-        regParam=PRIOR_STRENGTH / rows,
-        standardization=False,
-        maxIter=25,
-        tol=1e-4,
-    )
     alike = train.groupBy("terms").agg(F.avg("log_pay").alias("label"), F.count("*").alias("count"))
-    model = Pipeline(stages=[hashing, regression]).fit(materialize(alike))
-    log_pay = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    return model.transform(examples).select(*shown, F.expm1(log_pay).alias("predicted"))
+    model = TermModel.fit(alike, LinearRegression(), prior=0.5)
+    if model is None:
+        return examples.selectExpr(*shown, "double(NULL) AS predicted")
+    pay = F.least(F.greatest(F.expm1(model.score()), F.lit(0.0)), F.lit(HIGHEST_PAY))
+    return examples.select(*shown, pay.alias("predicted"))
 
 
 def held_out_error(estimates: DataFrame) -> dict[str, float | None]:

@@ -1,65 +1,95 @@
-"""Logistic models: MLlib over hashed features for prediction, and an exact fit for inference."""
+"""Linear models: MLlib over hashed terms for prediction, and an exact fit for inference.
 
+An example's ``terms`` are an array of hashed facts, such as "carrier is NA" or "hour is 17". That
+needs no pass to collect categories, and a missing or unseen value is just another fact.
+"""
+
+import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyfold.operators.aggregates import cross_products
-from tallyfold.sources.folders import child
+from tallyfold.sources.folders import child, write_text
 from tallyfold.sources.parquet import materialize, store
 from tallyfold.sources.reports import report
 
-HASHED_FEATURES = 2**13
-# The pull of every coefficient towards zero, in rows' worth of evidence; it tames rare values.
-PRIOR_STRENGTH = 20.0
+TERM_SLOTS = 2**14
 _SCORE_STEPS = 10_000
 _MOST_NEWTON_STEPS = 40
 
 
-def in_steps(value: Column, lowest: float, highest: float, typical: float, step: float) -> Column:
-    """A value cut to a range, in whole steps from its ``typical`` one; 0 where it is missing."""
-    known = F.coalesce(F.nanvl(value, F.lit(None)), F.lit(typical))
-    within = F.least(F.greatest(known, F.lit(lowest)), F.lit(highest))
-    return F.rint((within - typical) / step).cast("int")
+def terms(**facts: Column | str) -> Column:
+    """The ``terms`` of an example: one for each named value."""
+    return F.array(
+        *(F.xxhash64(F.lit(name), value) for name, value in facts.items())
+    ).alias("terms")
 
 
-def fit_classifier(examples: DataFrame) -> PipelineModel | None:
-    """Fit ``label`` to the numbers and texts in the struct ``inputs``; None without rows.
+def band(value: Column, lowest: float, highest: float, width: float) -> Column:
+    """The number of the band that a value falls in, after it is cut to a range; null for NaN."""
+    within = F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+    return F.when(value.isNotNull() & ~F.isnan(value), F.ceil(within / width))
 
-    Equal examples become one weighted row, so with inputs :func:`in_steps` the data that every
-    iteration reads stop growing with the table. Hashing needs no pass to collect categories and
-    takes missing and unseen ones in its stride.
-    """
-    inputs = examples.schema["inputs"].dataType.names
-    counts = materialize(examples.select("label", "inputs.*").groupBy("label", *inputs).count())
-    rows = counts.agg(F.sum("count")).first()[0]
-    if not rows:
-        return None
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
-    regression = LogisticRegression(
-        family="binomial",
-        weightCol="count",
-        regParam=PRIOR_STRENGTH / rows,
-        standardization=False,
-        maxIter=25,
-        tol=1e-4,
-    )
-    return Pipeline(stages=[hasher, regression]).fit(counts)
 
+@dataclass(frozen=True)
+class TermModel:
+    """An intercept and one weight for each of the slots that terms are hashed into."""
+
+    intercept: float
+    weights: list[float]
+
+    @classmethod
+    def fit(
+        cls, examples: DataFrame, learner: LogisticRegression | LinearRegression, prior: float
+    ) -> Self | None:
+        """Fit ``label`` to ``terms``, where a row stands for ``count`` examples; None without any.
+
+        ``prior`` pulls every weight towards zero as hard as that many examples would, which
+        keeps rare terms from being taken too seriously.
+        """
+        examples = materialize(examples)
+        total = examples.agg(F.sum("count")).first()[0]
+        if not total:
+            return None
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS)
+        learner.setParams(
+            weightCol="count", regParam=prior / total, standardization=False, maxIter=25, tol=1e-4
+        )
+        fitted = learner.fit(hashing.transform(examples))
+        return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
+
+    def score(self) -> Column:
+        """The intercept plus the weights of a row's ``terms``.
+
+        This is plain SQL and builds no vector per row; ``hash`` is the one ``HashingTF`` uses.
+        """
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+
+        def add_weight(score: Column, term: Column) -> Column:
+            return score + weights[F.pmod(F.hash(term), len(self.weights))]
+
+        return F.aggregate("terms", F.lit(self.intercept), add_weight)
+
+    def probability(self) -> Column:
+        """The chance of label 1, for a model whose score is the logarithm of the odds."""
+        return (1 / (1 + F.exp(-self.score()))).alias("probability")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        write_text(spark, path, json.dumps(asdict(self)))
 
-def with_probability(df: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Replace ``inputs`` by the ``probability`` of label 1; even odds if there is no model."""
-    if model is None:
-        return df.drop("inputs").withColumn("probability", F.lit(0.5))
-    unpacked = df.select(F.struct(df.drop("inputs").columns).alias("_row"), "inputs.*")
-    chance = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(unpacked).select("_row.*", chance)
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that :meth:`save` wrote."""
+        return cls(**json.loads(spark.read.text(path).first().value))
 
 
 def classifier_quality(scored: DataFrame) -> dict[str, float | None]:
@@ -85,38 +115,40 @@ def classifier_quality(scored: DataFrame) -> dict[str, float | None]:
 def train_and_score(examples: DataFrame, key: str, output_dir: str) -> DataFrame:
     """Learn from the examples that are not ``held_out`` and return the scores of the others.
 
-    The ``model``, the ``scores`` and a report of their quality are kept in ``output_dir``.
+    Equal examples become one weighted row, so with banded terms the data that every iteration
+    reads stop growing with the table. With nothing to learn from, all odds are even. The
+    ``model.json``, the ``scores`` and a report of their quality are kept in ``output_dir``.
     """
-    model = fit_classifier(examples.where("NOT held_out"))
-    if model is not None:
-        model.write().overwrite().save(child(output_dir, "model"))
-        # A model fresh from training holds on to its session, which tasks cannot be sent.
-        model = PipelineModel.load(child(output_dir, "model"))
-    held_out = examples.where("held_out").select(key, "label", "inputs")
-    scores = store(with_probability(held_out, model), child(output_dir, "scores"))
-    report(examples.sparkSession, output_dir, "held_out_quality", classifier_quality(scores))
+    spark = examples.sparkSession
+    counts = examples.where("NOT held_out").groupBy("label", "terms").count()
+    model = TermModel.fit(counts, LogisticRegression(family="binomial"), prior=20.0)
+    model = model or TermModel(intercept=0.0, weights=[0.0])
+    model.save(spark, child(output_dir, "model.json"))
+    held_out = examples.where("held_out").select(key, "label", model.probability())
+    scores = store(held_out, child(output_dir, "scores"))
+    report(spark, output_dir, "held_out_quality", classifier_quality(scores))
     return scores
 
 
 def exact_logistic_fit(
-    groups: DataFrame, terms: Sequence[str], trials: str, successes: str
+    groups: DataFrame, inputs: Sequence[str], trials: str, successes: str
 ) -> list[float] | None:
-    """Maximum-likelihood coefficients for a few ``terms``; None if no unique finite fit exists.
+    """Maximum-likelihood coefficients for a few ``inputs``; None if no unique finite fit exists.
 
     Each Newton step is one aggregation, which returns just the gradient and the curvature.
     """
-    log_odds = " + ".join(f"_coefficients[{index}] * {term}" for index, term in enumerate(terms))
+    log_odds = " + ".join(f"_coefficients[{index}] * {name}" for index, name in enumerate(inputs))
     spread = f"{trials} * greatest(_p * (1 - _p), 1e-12)"
-    # Weighted by the spread, this term's products with the others are the gradient.
+    # Weighted by the spread, this column's products with the others are the gradient.
     surprise = f"(({successes} - {trials} * _p) / ({spread}))"
 
-    coefficients = np.zeros(len(terms))
+    coefficients = np.zeros(len(inputs))
     for _ in range(_MOST_NEWTON_STEPS):
         fitted = groups.withColumn("_coefficients", F.lit(coefficients))
         fitted = fitted.withColumn("_p", F.expr(f"1 / (1 + exp(-({log_odds})))"))
-        sums = cross_products(fitted, [*terms, surprise], weight=spread)
+        sums = cross_products(fitted, [*inputs, surprise], weight=spread)
         curvature, gradient = sums[:-1, :-1], sums[-1, :-1]
-        if not np.isfinite(sums).all() or np.linalg.matrix_rank(curvature) < len(terms):
+        if not np.isfinite(sums).all() or np.linalg.matrix_rank(curvature) < len(inputs):
             return None
         step = np.linalg.solve(curvature, gradient)
         coefficients += step

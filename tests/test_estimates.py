@@ -6,11 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import HashingTF
 
 from tallyfold.definitions import sql_definitions
 from tallyfold.flights import jobs
 from tallyfold.loans.jobs import loan_default_model
-from tallyfold.operators.learning import exact_logistic_fit, train_and_score
+from tallyfold.operators.learning import TermModel, exact_logistic_fit, terms, train_and_score
 from tallyfold.revenue.jobs import approx_revenue_cutoff
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, frame, query, table_rows, write_tables
@@ -106,6 +107,15 @@ def test_classifiers_rank_held_out_rows(spark, sample_dir, tmp_path, job, least_
     assert reported["roc_area"] == pytest.approx(area, abs=0.001)
 
 
+def test_scoring_in_sql_finds_the_slots_that_training_used(spark):
+    model = TermModel(0.5, [float(slot**2) for slot in range(64)])
+    rows = spark.range(200).selectExpr("id", "nullif(id % 3, 0) AS kind")
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=64)
+    hashed = hashing.transform(rows.select(terms(id="id", kind="kind")))
+    for features, score in hashed.select("features", model.score()).collect():
+        assert score == 0.5 + features.dot(np.array(model.weights))
+
+
 def test_every_held_out_flight_is_scored(spark, data_dir):
     flights = flown_values(data_dir, "id", "dep_delay_new", "day_of_month", skip_year=2020)
     scores = jobs.delay_classifier(spark, data_dir).collect()
@@ -131,7 +141,7 @@ def test_a_saved_model_scores_flights_that_have_not_left_yet(spark, awkward_dir,
     outcome = dict.fromkeys(["dep_delay_new", "nas_delay", "cancelled"])
     tables["flight"] = [flight | outcome for flight in tables["flight"]]
     planned = write_tables(tmp_path / "planned", **tables)
-    again = jobs.delay_forecast(spark, planned, model_dir=str(tmp_path / "model"))
+    again = jobs.delay_forecast(spark, planned, model_path=str(tmp_path / "model.json"))
     assert again.where("probability BETWEEN 0 AND 1").count() == len(tables["flight"])
     assert_same_rows(again.join(scores, "id", "semi"), scores.drop("label"))
 
@@ -141,7 +151,7 @@ def test_a_saved_model_scores_flights_that_have_not_left_yet(spark, awkward_dir,
 )
 def test_training_on_one_class_or_none(spark, tmp_path, label, held_out, chance):
     examples = spark.range(9).selectExpr(
-        "id", f"{label} AS label", f"{held_out} AS held_out", "struct(id AS x) AS inputs"
+        "id", f"{label} AS label", f"{held_out} AS held_out", "array(id) AS terms"
     )
     scores = train_and_score(examples, "id", str(tmp_path)).collect()
     assert scores and all(row.probability == pytest.approx(chance, abs=0.1) for row in scores)
