@@ -43,7 +43,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job, whose keyword parameters are its options."""
-    parser = argparse.ArgumentParser(prog="tallyfold", description=__doc__)
+    parser = argparse.ArgumentParser(prog="tallyfold", description="Run a job on a table folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         command = commands.add_parser(

@@ -60,7 +60,7 @@ def with_origin_weather(
 ) -> DataFrame:
     """Add ``columns`` of the last reading for the flight's ``date`` at its origin's station.
 
-    Station and reading are looked up one after the other. Spark can judge the size of each
+    Station and reading are looked up one after the other. Spark can estimate the size of each
     table, but not that of their join, and would shuffle the flights before it found out.
     """
     readings = _readings(weather, columns)

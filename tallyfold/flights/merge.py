@@ -62,11 +62,14 @@ def refresh_route_counts(tables: VersionedTables, replies: DataFrame) -> DataFra
     batch nor a restart counts a reply twice.
     """
     counted = tables.read("counted_replies")
-    fresh = lookup(answers(replies, "flight"), counted, ["reply_id"], "left_anti")
+    landed = answers(replies, "flight").select("reply_id").distinct()
+    # Stored, so that a few new ids pick out their bodies without a shuffle of all the old ones.
+    new_ids = materialize(landed.join(counted, "reply_id", "left_anti"))
+    fresh = lookup(replies, new_ids, ["reply_id"], "left_semi")
     increment = route_counts(flagged_flights(records_of(parse_replies(fresh, "flight"))))
     both = tables.read("counts").unionByName(increment.withColumn("added", F.col("cnt")))
     tables.commit(
         counts=both.groupBy(*ROUTE_YEAR).agg(*sums("cnt", "delays", "added")),
-        counted_replies=counted.union(fresh.select("reply_id").distinct()),
+        counted_replies=counted.union(new_ids),
     )
     return tables.read("counts")

@@ -13,8 +13,11 @@ from tallyfold.operators.aggregates import cross_products
 from tallyfold.operators.joins import lookup
 from tallyfold.sources.parquet import materialize, materialize_counted
 
+# How far a node looks for its leader in one pass of finding components.
 _POINTER_JUMPS = 3
+# PageRank stores its scores once per pass, and needs three or four passes as a rule.
 _STEPS_PER_PASS = 12
+_MOST_PASSES = 100
 
 
 def fewest_hops(edges: DataFrame) -> DataFrame:
@@ -104,6 +107,17 @@ def _random_walk(edges: DataFrame, damping: float) -> tuple[DataFrame, int]:
     return materialize(follow.union(extra).union(hub)), size
 
 
+def _take_steps(walk: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each ``node``'s ``steps``: its score now and after every step of one pass."""
+    past = "any_value(if(node <=> target, steps, NULL), true)"
+    steps = F.expr(f"array_append({past}, sum(element_at(steps, -1) * chance)) AS steps")
+    history = scores.selectExpr("node", "array(score) AS steps")
+    for _ in range(_STEPS_PER_PASS):
+        moves = lookup(walk, history, ["node"], "inner", nulls_match=True)
+        history = moves.groupBy(F.expr("target AS node")).agg(steps)
+    return materialize(history)
+
+
 def _best_mix(history: DataFrame) -> tuple[np.ndarray, float]:
     """Weights for the mix of a pass's steps that moves least in one more, and by how much."""
     moves = [f"(steps[{step + 1}] - steps[{step}])" for step in range(_STEPS_PER_PASS)]
@@ -123,21 +137,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     of the shuffles. Iteration ends when a step would move that estimate less than ``tolerance``.
     """
     walk, size = _random_walk(edges, damping)
-    past = "any_value(if(node <=> target, steps, NULL), true)"
-    step = F.expr(f"array_append({past}, sum(element_at(steps, -1) * chance)) AS steps")
-    arrival = F.col("target").alias("node")
-
     scores = walk.select("node").distinct().withColumn("score", F.lit(1 / (size + 1)))
-    movement = 1.0 if size else 0.0
-    while movement >= tolerance:
-        history = scores.selectExpr("node", "array(score) AS steps")
-        for _ in range(_STEPS_PER_PASS):
-            moves = lookup(walk, history, ["node"], "inner", nulls_match=True)
-            history = moves.groupBy(arrival).agg(step)
-        history = materialize(history)
+    if not size:
+        return scores.limit(0)
+    for _ in range(_MOST_PASSES):
+        history = _take_steps(walk, scores)
         weights, movement = _best_mix(history)
         mix = " + ".join(f"{weight}D * steps[{index}]" for index, weight in enumerate(weights, 1))
         scores = history.selectExpr("node", f"{mix} AS score")
-
-    scores = scores.where("node IS NOT NULL")
-    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+        if movement < tolerance:
+            real = scores.where("node IS NOT NULL")
+            return real.withColumn("score", F.col("score") / real.agg(F.sum("score")).scalar())
+    raise RuntimeError(f"PageRank still moves by {movement} after {_MOST_PASSES} passes")

@@ -28,9 +28,8 @@ _MOST_NEWTON_STEPS = 40
 
 def terms(**facts: Column | str) -> Column:
     """The ``terms`` of an example: one for each named value."""
-    return F.array(
-        *(F.xxhash64(F.lit(name), value) for name, value in facts.items())
-    ).alias("terms")
+    hashes = (F.xxhash64(F.lit(name), value) for name, value in facts.items())
+    return F.array(*hashes).alias("terms")
 
 
 def band(value: Column, lowest: float, highest: float, width: float) -> Column:

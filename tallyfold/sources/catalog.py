@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.schemas import Columns, ddl, quoted
-from tallyfold.sources.folders import child, exists
+from tallyfold.sources.folders import absolute, child, make_folder
 
 
 class Namespace:
@@ -19,8 +19,9 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
         self.spark = spark
         self.name = name
-        self.folder = folder
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {{folder}}", folder=folder)
+        # The catalog would take a relative path to lie inside its own warehouse.
+        self.folder = absolute(spark, folder)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {{path}}", path=self.folder)
 
     def qualified(self, table: str) -> str:
         """The full SQL name of a table or view."""
@@ -68,8 +69,9 @@ class Namespace:
         layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         typed = f"({ddl(columns)})" if columns else ""
         create = f"CREATE TABLE {name} {typed} USING parquet {layout} LOCATION {{path}}"
+        make_folder(self.spark, self.path(table))
         self.spark.sql(create, path=self.path(table))
-        if partition_by and exists(self.spark, self.path(table)):
+        if partition_by:
             self.spark.catalog.recoverPartitions(name)
 
     def publish_view(self, view: str, query: str) -> None:

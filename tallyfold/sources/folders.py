@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-COMPLETION_MARKER = "_SUCCESS"
+# Spark's own _SUCCESS appears before a step's checks have run, and can be turned off.
+COMPLETION_MARKER = "_COMPLETE"
 
 _local_folder_lock = threading.Lock()
 
@@ -72,6 +73,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The full URI of a path, as Spark's readers and writers understand it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -101,7 +108,7 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` was written to the end, by Spark or before :func:`mark_complete`."""
+    """Whether ``folder`` has been marked complete since it was last written."""
     return exists(spark, child(folder, COMPLETION_MARKER))
 
 

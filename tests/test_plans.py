@@ -8,7 +8,7 @@ from tallyfold.cli import all_jobs
 from tallyfold.definitions import sql_definitions
 from tallyfold.flights import delays, ingest, reporting, warehouse
 from tallyfold.plans import jobs
-from tallyfold.sources.folders import unique_name
+from tallyfold.sources.folders import COMPLETION_MARKER, unique_name
 from tests.support import assert_same_rows, query
 
 
@@ -41,7 +41,7 @@ def test_delay_study_resumes(spark, awkward_dir, tmp_path, monkeypatch):
         patch.setattr(delays, "delay_histograms", stop)
         jobs.delay_study_run(spark, awkward_dir, output_dir=str(tmp_path))
     finished = files_in(tmp_path / "flights_clean_stage")
-    (tmp_path / "route_traffic" / "_SUCCESS").unlink()
+    (tmp_path / "route_traffic" / COMPLETION_MARKER).unlink()
     (tmp_path / "route_traffic" / "part-half.parquet").write_text("cut off")
 
     counts = jobs.delay_study_run(spark, awkward_dir, output_dir=str(tmp_path)).collect()

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import itertools
+import os
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -130,6 +132,12 @@ def test_catalog_tables_outlive_their_catalog(spark, tmp_path):
     assert tuples(second.read("v")) == [(None, "b"), (2019, "a")]
 
 
+def test_a_relative_folder_means_the_same_to_the_catalog(spark, tmp_path):
+    relative = os.path.relpath(tmp_path, urlparse(folders.absolute(spark, ".")).path)
+    Namespace(spark, folders.unique_name("relative"), relative).replace("t", spark.range(3))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 3
+
+
 def test_a_half_written_version_does_not_count(spark, tmp_path):
     tables = VersionedTables(spark, str(tmp_path / "tables"))
     assert tables.current_version() == 0
