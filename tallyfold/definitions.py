@@ -1,6 +1,6 @@
 """What the jobs compute, stated a second time in plain DuckDB SQL over the input tables.
 
-Each statement lies in its package's ``sql`` folder under the job's name and may use the named
+Each statement lies in its package's ``sql`` folder under the result's name and may use the
 subqueries of any ``common_terms.sql``. The statements are written for clarity, not for scale;
 the tests compare the jobs with them.
 """
@@ -11,7 +11,7 @@ _COMMON = "common_terms"
 
 
 def sql_definitions() -> dict[str, str]:
-    """A complete statement for every job that has one, by job name."""
+    """The complete statements by name; that of a job means the job's whole result."""
     files = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
     terms = ",\n".join(file.read_text("utf-8") for file in files if file.stem == _COMMON)
     return {

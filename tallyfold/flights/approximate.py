@@ -3,39 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.operators.aggregates import merged_sketches
+
 PERCENTS = (50, 75, 90, 95, 99)
-# A percentile's rank is off by at most the number of values divided by this.
-PERCENTILE_ACCURACY = 1000
+# With a quantile sketch of this size a rank is rarely off by more than 0.1% of the values.
+QUANTILE_SKETCH_SIZE = 4000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 REGISTER_BITS = 14
-# With this many counters a route's count is off by less than 0.05% of all flights.
+# With this many counters a route's count is off by less than this share of all flights.
 TRACKED_ROUTES = 6000
-# Route sketches are merged in this many groups first, so that no task gets one from every other.
-MERGE_GROUPS = 256
+ROUTE_ERROR = 0.0005
 
 
 def delay_percentiles(flights: DataFrame) -> DataFrame:
     """Approximate percentiles of the studied flights' delay at each origin."""
-    known = flights.where("origin_airport_id IS NOT NULL AND dep_delay IS NOT NULL")
-    fractions = [percent / 100 for percent in PERCENTS]
-    airports = known.groupBy("origin_airport_id").agg(
-        F.count("*").alias("n"),
-        F.percentile_approx("dep_delay", fractions, PERCENTILE_ACCURACY).alias("values"),
+    airports = merged_sketches(
+        flights.where("origin_airport_id IS NOT NULL AND dep_delay IS NOT NULL"),
+        by=["origin_airport_id"],
+        build=f"kll_sketch_agg_double(dep_delay, {QUANTILE_SKETCH_SIZE})",
+        merge=f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})",
+    )
+    percentiles = (
+        f"kll_sketch_get_quantile_double(sketch, {percent / 100}D) AS p{percent}"
+        for percent in PERCENTS
     )
-    percentiles = (f"values[{index}] AS p{percent}" for index, percent in enumerate(PERCENTS))
-    return airports.selectExpr("origin_airport_id", "n", *percentiles)
+    return airports.selectExpr("origin_airport_id", "count AS n", *percentiles)
 
 
 def distinct_aircraft(flights: DataFrame) -> DataFrame:
     """About how many different tails left each origin, per month and over ``all`` months."""
     month = ["origin_airport_id", "year", "month"]
-    known = flights.where(" AND ".join(["tail_num != ''", *(f"{c} IS NOT NULL" for c in month)]))
-    months = known.groupBy(month).agg(
-        F.count("*").alias("flights"), F.hll_sketch_agg("tail_num", REGISTER_BITS).alias("tails")
+    months = merged_sketches(
+        flights.where("tail_num != ''").dropna(subset=month),
+        by=month,
+        build=f"hll_sketch_agg(tail_num, {REGISTER_BITS})",
+        merge="hll_union_agg(sketch)",
     )
     periods = months.groupingSets([month, month[:1]], *month).agg(
-        F.sum("flights").alias("flights"),
-        F.hll_sketch_estimate(F.hll_union_agg("tails")).alias("aircraft"),
+        F.sum("count").alias("flights"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("aircraft"),
     )
     return periods.selectExpr("if(month IS NULL, 'all', 'month') AS period", "*")
 
@@ -43,27 +49,21 @@ def distinct_aircraft(flights: DataFrame) -> DataFrame:
 def busy_routes(flights: DataFrame, share: float = 0.005) -> DataFrame:
     """The routes with about ``share`` of all flights or more, from a frequent-items sketch.
 
-    Routes are kept from four fifths of the share, so the sketch's error cannot hide a busy one.
+    The limit is lowered by the sketch's error, so that no busy route can be missed.
     """
-    least = 0.8 * share
-    if least * TRACKED_ROUTES < 20:
+    if share <= 2 * ROUTE_ERROR:
         raise ValueError(f"a share of {share} is too small for {TRACKED_ROUTES} counters")
-    routes = flights.selectExpr("concat(origin_airport_id, ' ', dest_airport_id) AS route").dropna()
-    groups = routes.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
-        F.count("*").alias("flights"),
-        F.expr(f"approx_top_k_accumulate(route, {TRACKED_ROUTES}) AS sketch"),
-    )
-    # Spark fails to combine no sketches at all, which grouping by a constant never asks of it.
-    merged = groups.groupBy(F.lit("all")).agg(
-        F.sum("flights").alias("total"),
-        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ROUTES}) AS sketch"),
-    )
-    counters = merged.selectExpr(
-        f"inline(approx_top_k_estimate(sketch, {TRACKED_ROUTES}))", "total"
+    merged = merged_sketches(
+        flights.selectExpr("concat(origin_airport_id, ' ', dest_airport_id) AS route").dropna(),
+        by=[],
+        build=f"approx_top_k_accumulate(route, {TRACKED_ROUTES})",
+        merge=f"approx_top_k_combine(sketch, {TRACKED_ROUTES})",
     )
-    return counters.where(F.col("count") >= least * F.col("total")).selectExpr(
-        "bigint(split_part(item, ' ', 1)) AS origin_airport_id",
-        "bigint(split_part(item, ' ', 2)) AS dest_airport_id",
-        "count AS flights_estimate",
+    estimates = f"inline(approx_top_k_estimate(sketch, {TRACKED_ROUTES})) AS (route, flights)"
+    routes = merged.selectExpr(estimates, "count AS total")
+    return routes.where(F.col("flights") >= (share - ROUTE_ERROR) * F.col("total")).selectExpr(
+        "bigint(split_part(route, ' ', 1)) AS origin_airport_id",
+        "bigint(split_part(route, ' ', 2)) AS dest_airport_id",
+        "flights AS flights_estimate",
         "total",
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import percent_of
 
+_MERGE_LANES = 64
+
 
 def sums(*columns: str) -> list[Column]:
     """The sum of each column under the column's own name, for adding up partial totals."""
@@ -42,6 +44,19 @@ def mean_vs_parent(total: str, count: str, parent: Sequence[str]) -> Column:
     return percent_of(own, parents)
 
 
+def merged_sketches(df: DataFrame, by: Sequence[str], build: str, merge: str) -> DataFrame:
+    """Per group with rows: their ``count``, and the ``sketch`` that the SQL aggregates make.
+
+    Every task builds its own sketch of a group. These are merged in lanes first, so that a hot
+    group's sketches from all tasks do not meet in one.
+    """
+    lane = F.spark_partition_id() % _MERGE_LANES
+    lanes = df.groupBy(*by, lane).agg(F.count("*").alias("count"), F.expr(f"{build} AS sketch"))
+    # With a constant key an empty input gives no row; not every merge can do without sketches.
+    groups = lanes.groupBy(*by, F.lit(True).alias("_any"))
+    return groups.agg(*sums("count"), F.expr(f"{merge} AS sketch")).drop("_any")
+
+
 def cross_products(df: DataFrame, terms: Sequence[str], weight: str = "1") -> np.ndarray:
     """The small symmetric matrix of ``sum(weight * a * b)`` over a few SQL expressions."""
     upper = np.triu_indices(len(terms))

@@ -1,5 +1,7 @@
 """Shares, segments and the concentration curve of the revenue credited to actors."""
 
+from itertools import zip_longest
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from tallyfold.operators.ordering import number_rows, running_totals
 from tallyfold.schemas import MONEY_TOTAL
 
 TOP_PERCENTS = (1, 5, 10, 20, 50)
-# An estimated cutoff's rank is off by at most the number of actors divided by this.
-CUTOFF_ACCURACY = 10_000
+# An estimated cutoff's rank is off by at most this share of the actors.
+CUTOFF_ERROR = 0.0002
 
 
 def shares(actors: DataFrame) -> DataFrame:
@@ -76,10 +78,9 @@ def estimated_cutoffs(actors: DataFrame) -> DataFrame:
     """
     payload = F.col("actor_payload")
     fractions = [1 - percent / 100 for percent in TOP_PERCENTS]
-    sketch = F.percentile_approx(payload.cast("double"), fractions, CUTOFF_ACCURACY)
-    estimates = actors.agg(sketch).first()[0] or [None] * len(TOP_PERCENTS)
+    estimates = actors.approxQuantile("actor_payload", fractions, CUTOFF_ERROR)
     groups = []
-    for percent, estimate in zip(TOP_PERCENTS, estimates):
+    for percent, estimate in zip_longest(TOP_PERCENTS, estimates):
         top = F.when(payload.cast("double") >= F.lit(estimate), payload)
         groups.append(
             F.struct(

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes to only a few partitions need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Iterative jobs and whole studies generate more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than planning a small query.

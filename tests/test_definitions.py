@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, query
 JOBS = all_jobs()
 DEFINITIONS = sql_definitions()
 
-pytestmark = pytest.mark.parametrize("name", DEFINITIONS)
+pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
 
 
 def assert_matches_definition(spark, name, data_dir):

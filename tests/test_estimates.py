@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.feature import HashingTF
 
 from tallyfold.definitions import sql_definitions
-from tallyfold.flights import jobs
+from tallyfold.flights import approximate, jobs
 from tallyfold.loans.jobs import loan_default_model
 from tallyfold.operators.learning import TermModel, exact_logistic_fit, terms, train_and_score
 from tallyfold.revenue.jobs import approx_revenue_cutoff
@@ -68,6 +68,24 @@ def test_busy_routes(spark, as_if_large, data_dir):
         assert abs(row.flights_estimate - routes[route]) <= 0.001 * total
 
 
+def test_sketches_hold_when_they_overflow(spark, as_if_large):
+    # Of every 1,000 flights, 6 and 2 are on two routes; each of the others has a route of its own.
+    flights = spark.range(300_000, numPartitions=6).selectExpr(
+        "1L AS origin_airport_id",
+        "CASE WHEN id % 1000 < 6 THEN -1 WHEN id % 1000 < 8 THEN -2 ELSE id END AS dest_airport_id",
+        "2019L AS year",
+        "id % 2 AS month",
+        "string(id % 50000) AS tail_num",
+        "double(id) AS dep_delay",
+    )
+    [busy] = approximate.busy_routes(flights).collect()
+    assert busy == (1, -1, pytest.approx(1800, abs=150), 300_000)
+    aircraft = {row.month: row.aircraft for row in approximate.distinct_aircraft(flights).collect()}
+    assert aircraft == pytest.approx({0: 25_000, 1: 25_000, None: 50_000}, rel=0.03)
+    percentiles = approximate.delay_percentiles(flights).first()[2:]
+    assert percentiles == pytest.approx([3000 * p for p in approximate.PERCENTS], abs=600)
+
+
 def test_revenue_cutoffs(spark, data_dir):
     payloads = [row["actor_payload"] for row in table_rows(data_dir, "actor_analytics")]
     payloads = [payload for payload in payloads if payload is not None]
@@ -126,11 +144,12 @@ def test_every_held_out_flight_is_scored(spark, data_dir):
 
 
 def test_every_later_loan_is_scored(spark, data_dir):
-    expected = query(
-        data_dir,
-        """SELECT loan_id, (upper(status) IN ('B', 'D'))::INT AS label FROM loan
-           WHERE date >= '2018-01-01' AND upper(status) IN ('A', 'B', 'C', 'D')""",
-    )
+    labels = {"A": 0, "B": 1, "C": 0, "D": 1}
+    expected = [
+        {"loan_id": loan["loan_id"], "label": labels[loan["status"].upper()]}
+        for loan in table_rows(data_dir, "loan")
+        if loan["date"] and loan["date"].year >= 2018 and (loan["status"] or "").upper() in labels
+    ]
     scores = loan_default_model(spark, data_dir)
     assert_same_rows(scores.where("probability BETWEEN 0 AND 1").drop("probability"), expected)
 
@@ -160,15 +179,13 @@ def test_training_on_one_class_or_none(spark, tmp_path, label, held_out, chance)
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_weather_regression_maximises_the_likelihood(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    flights = pd.DataFrame(
-        query(
-            data_dir,
-            f"""SELECT 1 AS intercept, 5 * (tmax - 32) / 9 AS tmax_celsius, prcp, awnd,
-                       distance / 1000 AS distance_1000, dep_delay_new
-                FROM ({sql_definitions()["flights_airport_weather_stage"]}) JOIN flight USING (id)
-                WHERE tmax + prcp + awnd IS NOT NULL""",
-        )
-    )
+    weather = pd.DataFrame(query(data_dir, sql_definitions()["flights_airport_weather_stage"]))
+    flights = pd.DataFrame(table_rows(data_dir, "flight")).merge(weather, on="id")
+    flights = flights.assign(
+        intercept=1.0,
+        tmax_celsius=5 * (flights.tmax - 32) / 9,
+        distance_1000=flights.distance / 1000,
+    ).dropna(subset=["tmax", "prcp", "awnd"])
     fit = jobs.delay_weather_regression(spark, data_dir).toPandas()
     inputs = flights[fit.term].to_numpy()
     chances = 1 / (1 + np.exp(-inputs @ np.log(fit.odds_ratio)))

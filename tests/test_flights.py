@@ -3,6 +3,7 @@
 import csv
 import json
 
+import pandas as pd
 import pytest
 
 from tallyfold.flights import ingest, jobs, merge
@@ -14,7 +15,7 @@ from tallyfold.sources.csv import read_csv
 from tallyfold.sources.folders import unique_name
 from tallyfold.sources.parquet import read_table, read_tables
 from tallyfold.sources.versions import VersionedTables
-from tests.support import assert_same_rows, frame, query, table_rows, tuples, write_tables
+from tests.support import assert_same_rows, frame, table_rows, tuples, write_tables
 
 
 def is_missing(value):
@@ -73,13 +74,10 @@ def test_only_busy_routes_compete(spark, busy_dir):
 
 
 def test_the_distance_limit_can_be_computed(spark, sample_dir):
-    expected = query(
-        sample_dir,
-        """SELECT id FROM flight WHERE cancelled = 0 AND year IS DISTINCT FROM 2020
-           QUALIFY distance <= quantile_cont(distance, 0.95) OVER ()""",
-    )
+    rows = pd.DataFrame(table_rows(sample_dir, "flight")).query("cancelled == 0 and year != 2020")
+    expected = rows.id[rows.distance <= rows.distance.quantile(0.95)]
     flights = trimmed(read_table(spark, sample_dir, "flight"), max_distance=None)
-    assert_same_rows(flights.select("id"), expected)
+    assert sorted(row.id for row in flights.select("id").collect()) == sorted(expected)
 
 
 def test_a_rebuilt_reporting_schema_shows_the_reports(spark, awkward_dir, busy_dir, tmp_path):
@@ -102,14 +100,14 @@ def test_ingest_writes_records_rejects_and_counts(spark, awkward_dir, tmp_path):
     assert_same_rows(raw, records.replace("", None))
 
     used = {row.reply_id for row in records.collect()}
-    answered = query(
-        awkward_dir,
-        """SELECT DISTINCT reply_id, body FROM api_replies
-           WHERE endpoint = 'flight' AND status = 200""",
-    )
-    broken = [row for row in answered if row["reply_id"] not in used and row["body"] != "[]"]
+    broken = {
+        (reply["reply_id"], reply["body"])
+        for reply in table_rows(awkward_dir, "api_replies")
+        if (reply["endpoint"], reply["status"]) == ("flight", 200)
+        if reply["reply_id"] not in used and reply["body"] != "[]"
+    }
     assert broken
-    assert_same_rows(spark.read.parquet(str(tmp_path / "unreadable" / "flight")), broken)
+    assert tuples(spark.read.parquet(str(tmp_path / "unreadable" / "flight"))) == sorted(broken)
 
     reported = json.loads((tmp_path / "reports" / "flight_ingest.json").read_text())
     assert list(reported) == ["row_count", *without_id(FLIGHT)]

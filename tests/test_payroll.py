@@ -5,6 +5,7 @@ import shutil
 
 import pytest
 
+from tallyfold.definitions import sql_definitions
 from tallyfold.payroll import jobs, report
 from tallyfold.sources.folders import unique_name
 from tallyfold.sources.parquet import read_tables
@@ -12,17 +13,6 @@ from tests.support import assert_same_rows, dicts, query, tuples
 
 OCTOBER_END, MARCH_END = dt.date(2000, 10, 31), dt.date(2001, 3, 31)
 
-REPORT_WITHOUT_ITS_TIME = """
-    WITH counted AS (
-        SELECT gender, dept_name, salary, avg(salary) OVER (PARTITION BY dept_name) AS usual
-        FROM salaries s JOIN dept_emp USING (emp_no)
-        WHERE dept_name IS NOT NULL AND s.to_date = (
-            SELECT min(to_date) FROM salaries WHERE emp_no = s.emp_no AND to_date > '2000-10-11')
-    )
-    SELECT gender, dept_name, avg(salary) AS avg_salary, count(*) AS amount,
-           100 * avg_salary / nullif(any_value(usual), 0) AS diff, DATE '2000-10-31' AS report_date
-    FROM counted GROUP BY gender, dept_name"""
-
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_pay_report(spark, request, tables):
@@ -30,7 +20,7 @@ def test_pay_report(spark, request, tables):
     rows = dicts(jobs.payroll_report(spark, data_dir))
     times = {row.pop("report_generation_date") for row in rows}
     assert len(times) <= 1 and all(started <= time <= dt.datetime.now() for time in times)
-    assert_same_rows(rows, query(data_dir, REPORT_WITHOUT_ITS_TIME))
+    assert_same_rows(rows, query(data_dir, sql_definitions()["payroll_report_without_run_time"]))
 
 
 def test_the_time_of_the_run_can_be_fixed(spark, awkward_dir):
