@@ -4,6 +4,8 @@ Arguments named ``flights`` are studied or trimmed flights. Those named ``tallie
 counts per group, so that aircraft and weather are looked up per group and not per flight.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def delay_histograms(flights: DataFrame, longest: int = LONG_DELAY) -> DataFrame
     variants = {
         "all": (delay, Bins(0, 1990, 10)),
         "positive": (delay, Bins(1, 2001, 10)),
-        "trimmed": (F.when(delay <= longest, delay), Bins(1, 91, 10)),
+        "trimmed": (F.when(delay <= longest, delay), Bins(1, 1 + 10 * ceil(longest / 10), 10)),
     }
     delays = flights.groupBy("dep_delay").count()
     histograms = {
@@ -121,14 +123,14 @@ def percentile_trim(flights: DataFrame, percent: int = OUTLIER_PERCENT) -> DataF
     values = flights.unpivot("op_unique_carrier", MEASURES, "measure", "value")
     counts = materialize(values.groupBy(values.columns).count())
     cutoffs = summarize(counts, "value", [percent], by=["measure"], weight="count")
-    judged = lookup(counts, cutoffs.selectExpr("measure", f"p{percent} AS cutoff"), ["measure"])
+    assessed = lookup(counts, cutoffs.selectExpr("measure", f"p{percent} AS cutoff"), ["measure"])
     figures = (
         "sum(if(value <= cutoff, count, 0)) AS kept",
         "sum(if(value > cutoff, count, 0)) AS dropped",
         "sum(if(value IS NULL, count, 0)) AS missing",
         "sum(if(value <= cutoff, value * count, 0)) AS kept_sum",
     )
-    carriers = judged.groupBy("measure", "op_unique_carrier", "cutoff").agg(*map(F.expr, figures))
+    carriers = assessed.groupBy("measure", "op_unique_carrier", "cutoff").agg(*map(F.expr, figures))
     return carriers.withColumn("mean_kept", F.try_divide("kept_sum", "kept")).drop("kept_sum")
 
 

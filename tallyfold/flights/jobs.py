@@ -145,7 +145,8 @@ def flight_upsert(
 ) -> DataFrame:
     """Merge a later download into the flights, and say what happened to each flight."""
     flight, replies = read_tables(spark, data_dir, "flight", "api_replies")
-    merged = merge.upsert_flights(flight, replies, job_folder(spark, output_dir))
+    tables = VersionedTables(spark, child(job_folder(spark, output_dir), "flight_versions"))
+    merged = merge.upsert_flights(flight, replies, tables)
     shown = ("tail_num", "dest_airport_id", "dep_delay_new", "cancelled")
     return merged.select(*FLIGHT_KEY, *shown, "action")
 
@@ -155,7 +156,8 @@ def weather_upsert(
 ) -> DataFrame:
     """Merge a later download into the weather, and say what happened to each station's day."""
     weather, replies = read_tables(spark, data_dir, "airport_weather", "api_replies")
-    merged = merge.upsert_weather(weather, replies, job_folder(spark, output_dir))
+    tables = VersionedTables(spark, child(job_folder(spark, output_dir), "weather_versions"))
+    merged = merge.upsert_weather(weather, replies, tables)
     return merged.selectExpr("station", "day AS date", "name", *STUDY_MEASURES, "action")
 
 
@@ -206,8 +208,7 @@ def route_counts_refresh(
 ) -> DataFrame:
     """Add newly downloaded flights to the stored route counts, counting each reply once."""
     flight, replies = read_tables(spark, data_dir, "flight", "api_replies")
-    folder = child(job_folder(spark, output_dir), "route_counts")
-    tables = VersionedTables(spark, folder)
+    tables = VersionedTables(spark, child(job_folder(spark, output_dir), "route_counts"))
     merge.start_route_counts(tables, flight)
     return merge.refresh_route_counts(tables, replies)
 

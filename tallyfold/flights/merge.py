@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.concurrency import run_together
 from tallyfold.flights.ingest import answers, parse_replies, records_of
 from tallyfold.flights.reporting import ROUTE_YEAR, flagged_flights, route_counts
 from tallyfold.functions.dates import parse_date
@@ -12,8 +11,7 @@ from tallyfold.operators.columns import nan_to_null
 from tallyfold.operators.dedup import upsert
 from tallyfold.operators.joins import lookup
 from tallyfold.schemas import FLIGHT_KEY
-from tallyfold.sources.folders import child
-from tallyfold.sources.parquet import materialize, store
+from tallyfold.sources.parquet import materialize
 from tallyfold.sources.versions import VersionedTables
 
 # What makes one downloaded record more recent than another.
@@ -24,28 +22,26 @@ def _downloaded(replies: DataFrame, table: str) -> DataFrame:
     return materialize(records_of(parse_replies(replies, table)))
 
 
-def _publish(merged: DataFrame, keyless: DataFrame, output_dir: str) -> DataFrame:
-    """Write a merge beside its inputs, which stay as they are, so that it can be repeated."""
-    table, _ = run_together(
-        merged.sparkSession,
-        lambda: store(merged, child(output_dir, "merged")),
-        lambda: store(keyless, child(output_dir, "set_aside")),
-    )
-    return table
-
+def upsert_flights(flight: DataFrame, replies: DataFrame, tables: VersionedTables) -> DataFrame:
+    """Merge downloaded flights into a new version of ``merged``, which is returned.
 
-def upsert_flights(flight: DataFrame, replies: DataFrame, output_dir: str) -> DataFrame:
-    """Merge downloaded flights into ``merged``; rows with an incomplete key are ``set_aside``."""
+    Rows with an incomplete key are ``set_aside``. Earlier versions stay as they are, so one of
+    them can be the ``flight`` input, and a stopped merge can be repeated.
+    """
     arrivals = _downloaded(replies, "flight")
-    return _publish(*upsert(nan_to_null(flight), arrivals, FLIGHT_KEY, RECENCY), output_dir)
+    merged, keyless = upsert(nan_to_null(flight), arrivals, FLIGHT_KEY, RECENCY)
+    tables.commit(merged=merged, set_aside=keyless)
+    return tables.read("merged")
 
 
-def upsert_weather(weather: DataFrame, replies: DataFrame, output_dir: str) -> DataFrame:
-    """Merge downloaded readings by station and ``day``, however their ``date`` is written."""
+def upsert_weather(weather: DataFrame, replies: DataFrame, tables: VersionedTables) -> DataFrame:
+    """As :func:`upsert_flights`, by station and ``day``, however the ``date`` is written."""
     day = parse_date(F.col("date"))
     stored = nan_to_null(weather).withColumn("day", day)
     arrivals = _downloaded(replies, "airport_weather").withColumn("day", day)
-    return _publish(*upsert(stored, arrivals, ["station", "day"], RECENCY), output_dir)
+    merged, keyless = upsert(stored, arrivals, ["station", "day"], RECENCY)
+    tables.commit(merged=merged, set_aside=keyless)
+    return tables.read("merged")
 
 
 def start_route_counts(tables: VersionedTables, flight: DataFrame) -> None:

@@ -9,7 +9,7 @@ from tallyfold.functions.numbers import fahrenheit_to_celsius
 from tallyfold.operators.learning import TermModel, band, exact_logistic_fit, terms, train_and_score
 from tallyfold.sources.parquet import materialize
 
-# The classifier learns from the days of each month up to this one and is judged on the rest.
+# The classifier learns from the days of each month up to this one and is tested on the rest.
 LAST_TRAINING_DAY = 21
 
 

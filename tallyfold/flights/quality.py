@@ -76,7 +76,7 @@ def validate_flights(
 
     Accepted flights go to ``validated/quarantined=0`` and the others to ``quarantined=1``.
     """
-    judged = with_broken_rules(flight, airport_list, aircraft)
-    judged = judged.withColumn("quarantined", F.expr("int(size(broken_rules) > 0)"))
-    stored = store(judged, child(output_dir, "validated"), partition_by=["quarantined"])
+    assessed = with_broken_rules(flight, airport_list, aircraft)
+    assessed = assessed.withColumn("quarantined", F.expr("int(size(broken_rules) > 0)"))
+    stored = store(assessed, child(output_dir, "validated"), partition_by=["quarantined"])
     return stored.where("quarantined = 1").selectExpr("id", "explode(broken_rules) AS rule")

@@ -9,7 +9,7 @@ from tallyfold.loans.bank import REPAID, UNPAID, has_status, owners
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.learning import band, terms
 
-# The model learns from loans granted before this day and is judged on the later ones.
+# The model learns from loans granted before this day and is tested on the later ones.
 FIRST_HELD_OUT_DAY = dt.date(2018, 1, 1)
 
 

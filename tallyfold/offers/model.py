@@ -10,7 +10,7 @@ from tallyfold.offers.extract import HOME_CURRENCY, clean_offers
 from tallyfold.operators.learning import TermModel
 from tallyfold.sources.parquet import materialize
 
-# The model learns from snapshots up to this day and is judged on the later ones.
+# The model learns from snapshots up to this day and is tested on the later ones.
 LAST_TRAINING_DAY = dt.date(2023, 5, 20)
 # No listing can state more than this, so no estimate does either.
 HIGHEST_PAY = 1e15

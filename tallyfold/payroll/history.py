@@ -34,7 +34,7 @@ def history_problems(salaries: DataFrame) -> DataFrame:
         .when(F.expr("covered_until < from_date"), "gap")
         .when(F.expr("covered_until > from_date"), "overlap")
     )
-    judged = salaries.withColumn("covered_until", covered_until).withColumn("problem", problem)
-    return judged.where("problem IS NOT NULL").select(
+    assessed = salaries.withColumn("covered_until", covered_until).withColumn("problem", problem)
+    return assessed.where("problem IS NOT NULL").select(
         "emp_no", "from_date", "to_date", "problem", "covered_until"
     )

@@ -27,19 +27,19 @@ def segments(actors: DataFrame, percent: int = 20, from_top: bool = True) -> Dat
     payload = F.col("actor_payload")
     order = payload.desc_nulls_last() if from_top else payload.asc_nulls_last()
     ranked = number_rows(actors, [order, "actor_id"], "position")
-    leading = F.col("position") * 100 <= ranked.agg(F.count("*") * percent).scalar()
+    size = ranked.agg(F.count("*")).scalar()
+    split = ranked.withColumn("in_first", 100 * F.col("position") <= percent * size)
+    in_first = F.col("in_first")
 
-    def share(members: Column) -> Column:
-        own = F.coalesce(F.sum(F.when(members, payload)), F.lit(0))
-        return percent_of(own, F.sum(payload))
+    def share_of(members: Column) -> Column:
+        revenue = F.coalesce(F.sum(F.when(members, payload)), F.lit(0))
+        return percent_of(revenue, F.sum(payload))
 
-    split = ranked.withColumn("leading", leading)
-    first = F.col("leading")
-    both = split.agg(F.array(share(first), share(~first))).scalar()
+    both = split.agg(F.array(share_of(in_first), share_of(~in_first))).scalar()
     return split.select(
         *ranked.columns,
-        F.when(first, f"{percent}%").otherwise(f"{100 - percent}%").alias("segment"),
-        F.get(both, (~first).cast("int")).alias("segment_share"),
+        F.when(in_first, f"{percent}%").otherwise(f"{100 - percent}%").alias("segment"),
+        F.get(both, F.when(in_first, 0).otherwise(1)).alias("segment_share"),
     )
 
 

@@ -1,8 +1,12 @@
 """Tables that a job updates from their own previous content."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.concurrency import run_together
 from tallyfold.sources.folders import child, is_complete, mark_complete, partition_values
+from tallyfold.sources.parquet import store
 
 
 class VersionedTables:
@@ -32,6 +36,6 @@ class VersionedTables:
     def commit(self, **tables: DataFrame) -> None:
         """Write the next version. Only one job may update a folder at a time."""
         version = self.current_version() + 1
-        for name, df in tables.items():
-            df.write.parquet(self._path(version, name), mode="overwrite")
+        writes = (partial(store, df, self._path(version, name)) for name, df in tables.items())
+        run_together(self.spark, *writes)
         mark_complete(self.spark, self._path(version))

@@ -191,8 +191,9 @@ def test_loading_twice_keeps_every_value_once(spark, awkward_dir, tmp_path):
 )
 def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path, table, upsert):
     stored, replies = read_tables(spark, awkward_dir, table, "api_replies")
-    once = upsert(stored, replies, str(tmp_path / "once")).select(*TABLES[table])
-    twice = upsert(once, replies, str(tmp_path / "twice"))
+    tables = VersionedTables(spark, str(tmp_path))
+    once = upsert(stored, replies, tables).select(*TABLES[table])
+    twice = upsert(once, replies, tables)
     assert_same_rows(twice.select(*TABLES[table]), once)
     assert once.select("id").dropna().distinct().count() == once.count()
     assert twice.where("action = 'inserted'").isEmpty()
@@ -202,7 +203,8 @@ def test_flights_without_a_key_are_set_aside(spark, awkward_dir, tmp_path):
     jobs.flight_upsert(spark, awkward_dir, output_dir=str(tmp_path))
     rows = [*table_rows(awkward_dir, "flight"), *jobs.flight_ingest(spark, awkward_dir).collect()]
     keyless = sum(any(row[name] is None for name in FLIGHT_KEY) for row in rows)
-    assert spark.read.parquet(str(tmp_path / "set_aside")).count() == keyless
+    tables = VersionedTables(spark, str(tmp_path / "flight_versions"))
+    assert tables.read("set_aside").count() == keyless
 
 
 def test_route_counts_take_each_reply_once(spark, awkward_dir, tmp_path):
