@@ -8,7 +8,7 @@ import pytest
 from tallyfold.schemas import TABLES
 from tallyfold.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,13 +48,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Treat small tables as a cluster treats large ones: many tasks and no chosen broadcasts."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,12 @@ import pyarrow.parquet as pq
 
 from tallyfold.schemas import TABLES
 
+# Treat small tables as a cluster treats large ones: many tasks and no chosen broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -1,28 +1,37 @@
 """Every job that has a SQL definition returns exactly the rows of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyfold.cli import all_jobs
 from tallyfold.definitions import sql_definitions
-from tests.support import assert_same_rows, query
+from tests.support import AS_IF_LARGE, assert_same_rows, dicts, query
 
 JOBS = all_jobs()
 DEFINITIONS = sql_definitions()
-
-pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
-
-
-def assert_matches_definition(spark, name, data_dir):
-    assert_same_rows(JOBS[name](spark, data_dir), query(data_dir, DEFINITIONS[name]))
+# Each set of tables with the settings that it is run under.
+CASES = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_definition(spark, name, sample_dir)
+@pytest.fixture(scope="module", params=CASES)
+def started(request, spark):
+    """The folder of one case and the selected jobs' coming results; they share one session."""
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for key, value in CASES[request.param].items():
+        session.conf.set(key, value)
+    own_tests = (test for test in request.session.items if test.module is request.module)
+    names = dict.fromkeys(test.callspec.params["name"] for test in own_tests)
 
+    def rows_of(name):
+        return dicts(JOBS[name](session, data_dir))
 
-def test_awkward_tables_over_many_tasks(spark, as_if_large, awkward_dir, name):
-    assert_matches_definition(spark, name, awkward_dir)
+    pool = ThreadPoolExecutor(4)
+    yield data_dir, {name: pool.submit(rows_of, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_definition(spark, name, empty_dir)
+@pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
+def test_job_matches_its_definition(started, name):
+    data_dir, results = started
+    assert_same_rows(results[name].result(), query(data_dir, DEFINITIONS[name]))
