@@ -32,9 +32,9 @@ HOME_CURRENCY = "PLN"
 CITY_ALIASES = {"warsaw": "warszawa", "wroclaw": "wrocław"}
 
 
-def _with_records(pages: DataFrame) -> DataFrame:
+def _with_records(pages: DataFrame, layout: RecordLayout = LISTING) -> DataFrame:
     # Pages saved together stay together, so that a task writes to few dated snapshots.
-    return extract_html_records(spread(pages, F.expr("page_id div 8")), "html", LISTING)
+    return extract_html_records(spread(pages, F.expr("page_id div 8")), "html", layout)
 
 
 def as_page_table(files: DataFrame, run_date: dt.date) -> DataFrame:
@@ -52,9 +52,10 @@ def page_digests(pages: DataFrame) -> DataFrame:
 def search_ends(pages: DataFrame) -> DataFrame:
     """Flag the pages with a listing container; a search is kept up to its first page without."""
     search = ["search_id", "job"]
+    scanned = _with_records(pages, LISTING._replace(fields={}))
     has_container = F.col("records").isNotNull().alias("has_container")
     # Stored, so that the two uses below do not each read the HTML.
-    flags = materialize(_with_records(pages).select("page_id", *search, "page", has_container))
+    flags = materialize(scanned.select("page_id", *search, "page", has_container))
     ends = flags.where("NOT has_container").groupBy(search).agg(F.min("page").alias("end_page"))
     kept = F.expr("end_page IS NULL OR page < end_page")
     return lookup(flags, ends, search).withColumn("kept", kept)
