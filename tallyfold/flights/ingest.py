@@ -18,9 +18,11 @@ from tallyfold.sources.reports import report
 # The endpoint that answers with arrays of each table's records.
 RECORD_ENDPOINTS = {"flight": "flight", "aircraft": "aircraft", "airport_weather": "weather"}
 AIRPORT_FIELDS = ("display_airport_name", "origin_city_name", "name")
+# The HTTP statuses of a reply with data and of one without.
 OK = 200
 NO_DATA = 204
 
+# The period that a download covers; the end is not part of it.
 FIRST_MONTH = dt.date(2019, 1, 1)
 END_OF_DOWNLOAD = dt.date(2020, 4, 1)
 # An airport without flights in this month is not worth further requests.

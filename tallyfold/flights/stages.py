@@ -19,6 +19,7 @@ from tallyfold.sources.parquet import store
 
 logger = logging.getLogger(__name__)
 
+# The study's bins of distance in miles and of manufacture years.
 DISTANCE_BINS = Bins(0, 2500, 100)
 MANUFACTURE_PERIODS = Bins(1987, 2017, 3)
 

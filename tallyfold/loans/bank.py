@@ -7,6 +7,7 @@ from tallyfold.functions.text import is_code
 from tallyfold.operators.aggregates import sums
 from tallyfold.operators.joins import lookup
 
+# The status codes of repaid and of unpaid loans, and the type of an owner's right.
 REPAID = ("A", "C")
 UNPAID = ("B", "D")
 OWNER = "OWNER"

@@ -13,6 +13,7 @@ from tallyfold.operators.joins import lookup
 from tallyfold.schemas import MONEY_TOTAL
 from tallyfold.sources.catalog import Namespace
 
+# The default date of the card table, how long a card is valid, and the table's name.
 CARD_DATE = dt.date(1998, 4, 19)
 CARD_VALID_YEARS = 3
 CARD_TABLE = "cards_at_expiration"

@@ -14,6 +14,7 @@ from tallyfold.operators.joins import rows_at_extreme
 from tallyfold.operators.ordering import head_per_group, number_rows, summary_position
 from tallyfold.sources.parquet import materialize
 
+# The location that the board gives to remote work, after cleaning.
 REMOTE = "zdalnie"
 # The roles of a data team and the columns that get their lowest pay.
 TEAM = {

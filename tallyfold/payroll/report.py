@@ -13,6 +13,7 @@ from tallyfold.payroll.history import current_salaries, holding_on
 from tallyfold.sources.folders import partition_values
 from tallyfold.sources.parquet import store_partitions
 
+# The default date of the report, its table, and the default period of the monthly reports.
 REPORT_DATE = dt.date(2000, 10, 11)
 REPORT_TABLE = "payment_report"
 FIRST_MONTH_END = dt.date(1985, 1, 31)

@@ -41,6 +41,7 @@ def test_delay_study_resumes(spark, awkward_dir, tmp_path, monkeypatch):
         patch.setattr(delays, "delay_histograms", stop)
         jobs.delay_study_run(spark, awkward_dir, output_dir=str(tmp_path))
     finished = files_in(tmp_path / "flights_clean_stage")
+    # A half-written result, made up for the test.
     (tmp_path / "route_traffic" / COMPLETION_MARKER).unlink()
     (tmp_path / "route_traffic" / "part-half.parquet").write_text("cut off")
 

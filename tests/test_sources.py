@@ -20,6 +20,7 @@ from tallyfold.sources.snapshots import DatedSnapshots
 from tallyfold.sources.versions import VersionedTables
 from tests.support import frame, tuples, write_tables
 
+# Made-up texts from every three of these troublesome pieces.
 PIECES = ["", " ", ",", ";", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "NA", "ł🛫"]
 TEXTS = list(enumerate([None, *sorted({"".join(p) for p in itertools.product(PIECES, repeat=3)})]))
 MONDAY, TUESDAY = dt.date(2023, 5, 1), dt.date(2023, 5, 2)
@@ -93,6 +94,7 @@ def test_a_value_of_the_wrong_type_spoils_nothing_else(spark):
 
 def test_json_files_are_read_whole(spark, tmp_path):
     (tmp_path / "a.json").write_text('[{"N": 1},\n {"N": 2}]')
+    # Cut off on purpose; made up for the test.
     (tmp_path / "cut.json").write_text('[{"N": 3},')
     found = read_json_records(spark, str(tmp_path), {"n": "bigint"})
     assert tuples(found.select("readable", "n")) == [(False, None), (True, 1), (True, 2)]
