@@ -5,7 +5,7 @@ Jobs that write take an ``output_dir``; without one they use a new folder in the
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.offers import extract, market, model, snapshots
@@ -46,16 +46,17 @@ def offers_extract(
 ) -> DataFrame:
     """Extract every listing into the interim snapshot of its run date, and return the snapshots."""
     output_dir = job_folder(spark, output_dir)
-    interim, extracted = snapshots.interim(output_dir), Observation()
-    interim.write(_extracted(spark, data_dir).observe(extracted, F.count("*").alias("records")))
-    report(spark, output_dir, "offers_extract", extracted.get)
+    pages, interim = read_table(spark, data_dir, "offer_pages"), snapshots.interim(output_dir)
+    records = interim.write(extract.extract_offers(pages), source=pages)
+    report(spark, output_dir, "offers_extract", {"records": records})
     return interim.read(spark)
 
 
 def offers_clean(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the cleaned PLN offers as one snapshot per run date, and return the snapshots."""
     processed = snapshots.processed(job_folder(spark, output_dir))
-    processed.write(_cleaned(spark, data_dir))
+    pages = read_table(spark, data_dir, "offer_pages")
+    processed.write(extract.clean_offers(extract.extract_offers(pages)), source=pages)
     return processed.read(spark)
 
 

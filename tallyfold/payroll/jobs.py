@@ -72,8 +72,9 @@ def payroll_monthly_backfill(
     *,
     first: dt.date = report.FIRST_MONTH_END,
     last: dt.date = report.LAST_MONTH_END,
+    replace: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the report for every month's end of a period, counting those employed on that day."""
     path = child(job_folder(spark, output_dir), "monthly_report")
-    return report.backfill(*_histories(spark, data_dir), path, first, last)
+    return report.backfill(*_histories(spark, data_dir), path, first, last, replace)

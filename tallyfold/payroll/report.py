@@ -107,13 +107,19 @@ def monthly_reports(
 
 
 def backfill(
-    salaries: DataFrame, dept_emp: DataFrame, path: str, first: dt.date, last: dt.date
+    salaries: DataFrame,
+    dept_emp: DataFrame,
+    path: str,
+    first: dt.date,
+    last: dt.date,
+    replace: bool = False,
 ) -> DataFrame:
     """Store the months of a period that the table at ``path`` lacks, and return the period.
 
     A month's folder appears only once it is written in full, so a restart does just the rest.
+    With ``replace`` the period's stored months are written anew too.
     """
-    stored = partition_values(salaries.sparkSession, path, "report_date")
+    stored = [] if replace else partition_values(salaries.sparkSession, path, "report_date")
     reports = monthly_reports(salaries, dept_emp, first, last)
     missing = reports.where(~F.col("report_date").cast("string").isin(stored))
     table = store_partitions(missing, path, "report_date")

@@ -3,11 +3,12 @@
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.schemas import Columns, ddl
-from tallyfold.sources.csv import READ_OPTIONS, WRITE_OPTIONS
+from tallyfold.sources.csv import READ_OPTIONS, WRITE_OPTIONS, write_csv
+from tallyfold.sources.folders import child, partition_values
 
 # Naming a null marker that no file holds makes the reader tell "" from an empty field.
 _UNUSED_NULL_MARKER = "\0null\0"
@@ -21,14 +22,26 @@ class DatedSnapshots:
     columns: Columns
     sep: str = ","
 
-    def write(self, df: DataFrame) -> None:
-        """Replace the snapshots of the dates in ``df`` and keep all others.
+    def write(self, df: DataFrame, source: DataFrame) -> int:
+        """Store ``df`` for the run dates of its ``source``, keep all others, and count the rows.
 
-        Each task writes the rows it has, so a date of any size needs no shuffle.
+        A date that has no rows this time is emptied. Each task writes the rows it has, so a date
+        of any size needs no shuffle.
         """
-        writer = df.select(*self.columns).write.partitionBy("run_date")
-        writer = writer.options(sep=self.sep, partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
-        writer.csv(self.folder, mode="overwrite")
+        earlier = partition_values(df.sparkSession, self.folder, "run_date")
+        rows, day, written = df.select(*self.columns), F.expr("string(run_date)"), Observation()
+        # The calendar bounds both sets of days.
+        counted = rows.observe(
+            written, F.count("*").alias("rows"), F.collect_set(day).alias("days")
+        )
+        writer = counted.write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
+        writer.partitionBy("run_date").csv(self.folder, mode="overwrite", sep=self.sep)
+
+        if untouched := set(earlier) - set(written.get["days"]):
+            for date in untouched & set(source.agg(F.collect_set(day)).first()[0]):
+                path = child(self.folder, f"run_date={date}")
+                write_csv(rows.drop("run_date").limit(0), path, self.sep)
+        return written.get["rows"]
 
     def read(self, spark: SparkSession, run_date: dt.date | None = None) -> DataFrame:
         """Read the typed rows of one date, or of all dates."""

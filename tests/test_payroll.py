@@ -63,3 +63,16 @@ def test_a_restarted_backfill_writes_only_missing_months(spark, awkward_dir, tmp
     resumed = jobs.payroll_monthly_backfill(spark, awkward_dir, output_dir=str(tmp_path))
     assert finished < set(tmp_path.rglob("part-*"))
     assert tuples(resumed) == tuples(jobs.payroll_monthly_backfill(spark, awkward_dir))
+
+
+def test_one_month_of_the_backfill_can_be_replaced(spark, awkward_dir, sample_dir, tmp_path):
+    def run(data_dir, first, **options):
+        return dicts(
+            jobs.payroll_monthly_backfill(spark, data_dir, first=first, last=MARCH_END, **options)
+        )
+
+    before = run(awkward_dir, OCTOBER_END, output_dir=str(tmp_path))
+    run(sample_dir, MARCH_END, replace=True, output_dir=str(tmp_path))
+    kept = [row for row in before if row["report_date"] != MARCH_END]
+    stored = spark.read.parquet(str(tmp_path / "monthly_report"))
+    assert_same_rows(stored, kept + run(sample_dir, MARCH_END))

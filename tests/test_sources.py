@@ -23,7 +23,7 @@ from tests.support import frame, tuples, write_tables
 # Made-up texts from every three of these troublesome pieces.
 PIECES = ["", " ", ",", ";", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "NA", "ł🛫"]
 TEXTS = list(enumerate([None, *sorted({"".join(p) for p in itertools.product(PIECES, repeat=3)})]))
-MONDAY, TUESDAY = dt.date(2023, 5, 1), dt.date(2023, 5, 2)
+MONDAY, TUESDAY, WEDNESDAY = (dt.date(2023, 5, day) for day in (1, 2, 3))
 
 
 def test_any_text_survives_csv(spark, tmp_path):
@@ -59,8 +59,10 @@ def test_snapshots_replace_only_their_own_dates(spark, tmp_path):
     columns = {"id": "bigint", "run_date": "date", "text": "string"}
     snapshots = DatedSnapshots(str(tmp_path / "s"), columns, sep=";")
     monday = [(n, MONDAY, text) for n, text in TEXTS]
-    snapshots.write(frame(spark, [*monday, (1, TUESDAY, "old")], **columns))
-    snapshots.write(frame(spark, [(None, TUESDAY, "new")], **columns))
+    first = frame(spark, [*monday, (1, TUESDAY, "old"), (2, WEDNESDAY, "withdrawn")], **columns)
+    assert snapshots.write(first, source=first) == len(monday) + 2
+    second = frame(spark, [(None, TUESDAY, "new")], **columns)
+    assert snapshots.write(second, source=first.where(first.run_date > MONDAY)) == 1
     assert tuples(snapshots.read(spark, TUESDAY)) == [(None, TUESDAY, "new")]
     assert tuples(snapshots.read(spark)) == [(None, TUESDAY, "new"), *monday]
 
