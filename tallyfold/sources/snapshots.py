@@ -29,16 +29,15 @@ class DatedSnapshots:
         of any size needs no shuffle.
         """
         earlier = partition_values(df.sparkSession, self.folder, "run_date")
-        rows, day, written = df.select(*self.columns), F.expr("string(run_date)"), Observation()
-        # The calendar bounds both sets of days.
-        counted = rows.observe(
-            written, F.count("*").alias("rows"), F.collect_set(day).alias("days")
-        )
+        rows, written = df.select(*self.columns), Observation()
+        # The calendar bounds this set.
+        days = F.expr("collect_set(string(run_date)) AS days")
+        counted = rows.observe(written, F.count("*").alias("rows"), days)
         writer = counted.write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
         writer.partitionBy("run_date").csv(self.folder, mode="overwrite", sep=self.sep)
 
         if untouched := set(earlier) - set(written.get["days"]):
-            for date in untouched & set(source.agg(F.collect_set(day)).first()[0]):
+            for date in untouched & set(source.agg(days).first()[0]):
                 path = child(self.folder, f"run_date={date}")
                 write_csv(rows.drop("run_date").limit(0), path, self.sep)
         return written.get["rows"]
