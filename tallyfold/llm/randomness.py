@@ -70,14 +70,15 @@ def serial_correlation(values: list[float], variance: float) -> float:
 
 
 def randomness(token: str, encoding: str) -> float:
-    """The p-values of all tests on a token of two or more characters, joined by Fisher's method."""
+    """The p-values of all tests on a token of two or more characters, joined by Fisher's method.
+
+    That method needs independent tests. Runs and serial correlation both judge the order of the
+    characters and tend to agree, so they enter as one: the lower p-value, doubled.
+    """
     alphabet = "".join(ENCODINGS[encoding])
     values = [alphabet.index(symbol) - (len(alphabet) - 1) / 2 for symbol in token]
-    tests = (
-        *uniformity(token, ENCODINGS[encoding]),
-        runs(values),
-        serial_correlation(values, (len(alphabet) ** 2 - 1) / 12),
-    )
+    order = runs(values), serial_correlation(values, (len(alphabet) ** 2 - 1) / 12)
+    tests = (*uniformity(token, ENCODINGS[encoding]), min(2 * min(order), 1.0))
     if not all(tests):
         return 0.0
     return chi_squared_tail(-2 * sum(map(math.log, tests)), 2 * len(tests))
