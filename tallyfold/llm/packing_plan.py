@@ -70,23 +70,33 @@ class _Stock:
         options = (opening + rest for size in (1, 2, 3) for rest in self._combinations(size, gap))
         return next(filter(self.supply, options), None)
 
+    def longest_fitting(self, opening: Lengths, gap: int) -> int:
+        """The longest piece that can join the opening; 0 if there is none."""
+        fitting = (length for length in reversed(self.counts) if length <= gap)
+        return next((length for length in fitting if self.supply((*opening, length))), 0)
 
-def _fill_exactly(counts: Mapping[int, int], capacity: int) -> tuple[list[Pattern], Counter]:
-    """Full sequences, opened by the longest piece left, and the pieces that complete none."""
+
+def _fill_exactly(
+    counts: Mapping[int, int], capacity: int, bulky: float
+) -> tuple[list[Pattern], Counter]:
+    """Full sequences, opened by the longest pieces left, and the openings that nothing completes.
+
+    A piece longer than ``bulky`` joins any opening that has room for it, since it is hard to
+    place later. A shorter one joins only while it leaves a gap that is easy to fill.
+    """
     stock, full, residuals = _Stock(counts), [], Counter()
     while stock.counts:
-        longest = next(reversed(stock.counts))
-        opening, gap = (longest,), capacity - longest
-        # Short pieces share an opening, until three more can fill its gap in many ways.
-        while gap > 2.5 * longest:
-            more = (length for length in reversed(stock.counts) if stock.supply((*opening, length)))
-            if not (length := next(more, None)):
+        opening, gap = (), capacity
+        while length := stock.longest_fitting(opening, gap):
+            if opening and length <= bulky and gap <= 2.5 * length:
                 break
             opening, gap = (*opening, length), gap - length
         if lengths := stock.complete(opening, gap):
             full.append(stock.take(lengths))
         else:
-            residuals[longest] = stock.take((longest,)).repeats
+            repeats = stock.take(opening).repeats
+            for length in opening:
+                residuals[length] += repeats
     return full, residuals
 
 
@@ -107,8 +117,19 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that hold every piece once: exact fills first, then best fit for the residuals."""
+    """Patterns that hold every piece once: exact fills first, then best fit for the residuals.
+
+    Exact fills can use up the short pieces that bulky ones would need as partners. How soon
+    depends on the lengths, so a few limits for "bulky" are tried and the shortest plan is kept.
+    """
     if not all(length is not None and 0 < length <= capacity for length in counts):
         raise ValueError(f"every piece must have between 1 and {capacity} tokens")
-    full, residuals = _fill_exactly(counts, capacity)
-    return full + best_fit(residuals, capacity)
+    least = -(-sum(length * count for length, count in counts.items()) // capacity)
+    plans = {}
+    for parts in (1, 3, 4, 8, capacity):
+        full, residuals = _fill_exactly(counts, capacity, bulky=capacity / parts)
+        plan = full + best_fit(residuals, capacity)
+        plans.setdefault(sum(repeats for _, repeats in plan), plan)
+        if least in plans:
+            break
+    return plans[min(plans)]
