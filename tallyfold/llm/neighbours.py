@@ -21,6 +21,7 @@ from tallyfold.llm.permutations import (
     nearest_pivots,
     shortlist_for_recall,
 )
+from tallyfold.operators.distribution import sample_n
 from tallyfold.operators.ordering import head_per_group
 
 _SEGMENT = {
@@ -120,8 +121,7 @@ class PermutationIndex:
         size, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         self.segment_count = max(-(-size // settings.segment_size), 1)
 
-        ticket = F.xxhash64("id", F.lit("sample"))
-        drawn = vectors.orderBy(ticket).limit(settings.pivots + settings.segment_size)
+        drawn = sample_n(vectors, "id", settings.pivots + settings.segment_size, seed=0)
         sample = as_matrix(drawn.toArrow()["vector"], width) if size else np.zeros((1, 1))
         _, first = np.unique(sample, axis=0, return_index=True)
         sample = sample[np.sort(first)]

@@ -24,8 +24,8 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
     Signatures are taken rarest first. A pair's first shared one leaves both enough of them to
     reach the threshold, so later ones, and those that only one set has, open no bucket.
     """
-    size = F.size("signatures").alias("size")
-    held = sets.select("node", size, F.explode("signatures").alias("signature"))
+    sized = sets.withColumn("size", F.size("signatures"))
+    held = sized.select("node", "size", F.explode("signatures").alias("signature"))
     shared = held.groupBy("signature").count().where("count > 1")
     from_end = Window.partitionBy("node").orderBy(F.desc("count"), "signature")
     ranked = lookup(held, shared, ["signature"], "inner")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.batches import chunks, map_texts, sorted_distinct, whole_text
 from tallyfold.llm.words import Words, chain
+from tallyfold.operators.distribution import sample_n
 
 THRESHOLD = 0.7
 # Neighbours form word pairs; words further apart form skip-grams.
@@ -157,10 +158,9 @@ def train_toxicity(
     Other labels, null included, are ignored. The sample is drawn by a hash of the key, so the
     order and partitioning of the rows do not matter, and repeated rows count once.
     """
-    ticket = F.xxhash64("key")
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     clean, toxic = (
-        marked.where(F.col("label") == value).distinct().orderBy(ticket).limit(how.max_per_class)
+        sample_n(marked.where(F.col("label") == value).distinct(), "key", how.max_per_class, seed=0)
         for value in (0, 1)
     )
     texts = documents.select(F.col(key).alias("key"), whole_text(text).alias("text"))
@@ -172,7 +172,7 @@ def train_toxicity(
         columns = [[model.features.astype(np.int64)], [model.weights], [model.bias]]
         yield pa.record_batch(columns, names=["features", "weights", "bias"])
 
-    learned = sample.sortWithinPartitions(ticket, "label").mapInArrow(
+    learned = sample.sortWithinPartitions(F.xxhash64("key"), "label").mapInArrow(
         learn, "features array<bigint>, weights array<double>, bias double"
     )
     rows = learned.collect()
