@@ -25,7 +25,7 @@ _ATTRIBUTES = r"""(?:[^>=/]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)|/(?!>))*+"""
 _MARKUP = re.compile(
     rf"""<(?: (?i:(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z))
             | (/?[a-zA-Z][^\s/>]*+) ({_ATTRIBUTES}) (/?) (?:>|\Z)
-            | !--(?:-?>|.*?(?:-->|\Z))
+            | !--(?:-?>|.*?(?:--!?>|\Z))
             | [!?][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
@@ -52,7 +52,7 @@ class RecordLayout(NamedTuple):
 def _classes(attributes: str) -> list[str]:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == "class":
-            return "".join(value).split()
+            return html.unescape("".join(value)).split()
     return []
 
 
@@ -94,7 +94,7 @@ class _Page:
         """The elements that fit, in source order."""
         found = self.by_name[wanted.tag]
         if wanted.css_class:
-            likely = [text for text in self.by_attributes if wanted.css_class in text]
+            likely = (t for t in self.by_attributes if wanted.css_class in t or "&" in t)
             sure = (text for text in likely if wanted.css_class in _classes(text))
             in_class = sorted(n for text in sure for n in self.by_attributes[text])
             found = [n for n in in_class if wanted.tag in (None, self.names[n])]

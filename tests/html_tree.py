@@ -30,7 +30,8 @@ class TreeBuilder(HTMLParser):
     def __init__(self, html):
         super().__init__()
         self.root = self.open = Node(None, [], None)
-        self.feed(html or "")
+        # The HTML standard also ends a comment here; not every version of this parser does.
+        self.feed((html or "").replace("--!>", "-->"))
         self.close()
 
     def handle_starttag(self, tag, attrs):

@@ -28,6 +28,8 @@ FRAGMENTS = [
     "<br>",
     "<br />",
     f"<!-- {CONTAINER}<a> -->",
+    "<!-- closed in the other way --!>",
+    '<div class="list&#45;container"><a>',
     "<!DOCTYPE html>",
     *["Łódź", " ", "&nbsp;", "R&amp;D", "&#8211;", "1 < 2 > 0"],
 ]
