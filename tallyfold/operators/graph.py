@@ -23,16 +23,16 @@ _MOST_PASSES = 100
 def fewest_hops(edges: DataFrame) -> DataFrame:
     """``source``, ``target`` and the least ``hops`` between them, for all reachable pairs."""
     links = edges.where("source != target").select("source", "target").distinct()
-    paths, pairs = materialize_counted(links.withColumn("hops", F.lit(1)))
-    onward = paths.selectExpr("source AS target", "target AS next")
-    for hops in count(1):
-        longer = lookup(paths.where(f"hops = {hops}"), onward, ["target"], "inner")
-        longer = longer.where("source != next").selectExpr("source", "next", "hops + 1")
-        shortest = paths.union(longer).groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        known_pairs = pairs
-        paths, pairs = materialize_counted(shortest)
-        if pairs == known_pairs:
-            return paths
+    known = frontier = materialize(links.withColumn("hops", F.lit(1)))
+    onward = known.selectExpr("source AS target", "target AS next")
+    for hops in count(2):
+        longer = lookup(frontier, onward, ["target"], "inner").where("source != next")
+        reached = longer.selectExpr("source", "next AS target").distinct()
+        unseen = reached.join(known, ["source", "target"], "left_anti")
+        frontier, pairs = materialize_counted(unseen.withColumn("hops", F.lit(hops)))
+        if not pairs:
+            return known
+        known = known.union(frontier)
 
 
 def _relabel(df: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
