@@ -1,6 +1,8 @@
 """Strict parsing of JSON documents held in a text column."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.schemas import Columns, quoted
@@ -10,62 +12,101 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_mismatch",
 }
-# Up to here a double holds every integer exactly.
-_EXACT_INTEGER_LIMIT = 2**53
+# A key that no body can know in advance.
+_SEAL = f"_{uuid.uuid4().hex}"
+# A double tells exactly whether a number is whole unless it has an exponent or over 15 digits.
+_LONG_NUMBER = r"[0-9](?:[eE]|[0-9.]{15})"
+# Put in quotes, a number reaches Spark as it is written.
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][-+.0-9eE]*)'
 
 
-def parse_json(df: DataFrame, body: str, kind: str) -> DataFrame:
-    """Add ``parsed``: the ``body`` as a value of type ``kind``, or null if it is not one.
+def _enveloped(body: str, fields: Columns, is_array: bool) -> Column:
+    """The body parsed as the first element of a list that ends in a sealed one.
 
-    A field of the wrong type is null and spoils nothing else. ``from_json`` alone would accept
-    text after the first value and an object in place of an array. So the body is parsed inside
-    an envelope, whose last field is only reached after exactly one whole value.
+    ``from_json`` alone would accept text after the first value, and an object in place of an
+    array. Only a body that is exactly one value leaves the seal second and last in the list.
     """
-    envelope = F.concat(F.lit('{"_values":['), F.col(body), F.lit('],"_closed":true}'))
-    schema = f"_values array<{kind}>, _closed boolean, _mismatch string"
+    typed = ", ".join(f"{quoted(name)}: {kind}" for name, kind in {**fields, _SEAL: "int"}.items())
+    kind, seal = f"struct<{typed}>", f'{{"{_SEAL}":1}}'
+    if is_array:
+        kind, seal = f"array<{kind}>", f"[{seal}]"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), F.col(body), F.lit(f",{seal}]}}"))
+    return F.from_json(envelope, f"{_SEAL} array<{kind}>, _mismatch string", _STANDARD_JSON)
+
+
+def _parse(df: DataFrame, body: str, fields: Columns, is_array: bool) -> DataFrame:
     # Spark copies plain expressions into later filters; a generator is evaluated once.
-    opened = df.select("*", F.inline(F.array(F.from_json(envelope, schema, _STANDARD_JSON))))
-    # The parser skips over a mismatch, so only those few bodies need a second opinion.
-    sound = F.col("_mismatch").isNull() | F.try_parse_json(body).isNotNull()
-    whole = F.col("_closed") & (F.size("_values") == 1) & sound
-    return opened.select(*df.columns, F.when(whole, F.get("_values", 0)).alias("parsed"))
+    opened = df.select("*", F.inline(F.array(_enveloped(body, fields, is_array))))
+    value, seal = F.get(_SEAL, 0), F.get(_SEAL, 1)
+    sealed = (F.size(_SEAL) == 2) & (F.get(seal, 0) if is_array else seal)[_SEAL].isNotNull()
+    # The parser reports a wrong type and broken syntax alike. Without fields only syntax is left.
+    sound = F.col("_mismatch").isNull() | _enveloped(body, {}, is_array)["_mismatch"].isNull()
+    if is_array:
+        sound &= F.forall(value, lambda element: element.isNotNull())
+    return opened.select(*df.columns, F.when(sealed & sound, value).alias("parsed"))
+
+
+def parse_json_object(df: DataFrame, body: str, fields: Columns) -> DataFrame:
+    """Add ``parsed``: the ``fields`` of a ``body`` that is one well-formed object, else null.
+
+    A value of the wrong type is null and spoils nothing else. Of a repeated key the last counts.
+    """
+    return _parse(df, body, fields, is_array=False)
 
 
 def parse_json_array(df: DataFrame, body: str, fields: Columns) -> DataFrame:
-    """Add ``parsed``: the records of a ``body`` that is one array of objects, else null."""
-    record = ", ".join(f"{quoted(name)}: {kind}" for name, kind in fields.items())
-    arrays = parse_json(df, body, f"array<struct<{record}>>")
-    only_objects = F.forall("parsed", lambda element: element.isNotNull())
-    return arrays.withColumn("parsed", F.when(only_objects, F.col("parsed")))
+    """As :func:`parse_json_object`, for a ``body`` that is one array of objects."""
+    return _parse(df, body, fields, is_array=True)
+
+
+def _exact_integer(number: str, text: str) -> str:
+    """SQL for the bigint that a JSON number is, given as a double and as written; else null."""
+    digits = f"length(trim(BOTH '0' FROM regexp_replace({text}, '[-.]|[eE].*', '')))"
+    exact = f"try_cast({text} AS decimal(38,19))"
+    return f"""CASE WHEN {number} = 0 AND {digits} = 0 THEN 0L
+                    WHEN abs({number}) BETWEEN 1 AND 1e19 AND {digits} <= 19
+                         AND {exact} = floor({exact}) THEN try_cast({exact} AS bigint) END"""
 
 
-def _typed_field(name: str, kind: str) -> str:
-    value = f"_record.{quoted(name.upper())}"
-    if kind == "bigint":
-        whole = f"{value} = rint({value}) AND abs({value}) < {_EXACT_INTEGER_LIMIT}"
-        value = f"bigint(if({whole}, {value}, NULL))"
-    return f"{value} AS {quoted(name)}"
+def _exact_integers(body: str, keys: list[str]) -> Column:
+    """For each ``parsed`` record the values of ``keys``; no records unless a number is long."""
+    names = [quoted(key) for key in keys]
+    texts = f"array<struct<{', '.join(f'{name}: string' for name in names)}>>"
+    values = ", ".join(_exact_integer(f"number.{name}", f"text.{name}") for name in names)
+    all_quoted = f"""regexp_replace({quoted(body)}, r'{_STRING_OR_NUMBER}', '"$1$2"')"""
+    written = f"from_json({all_quoted}, '{texts}')"
+    exact = f"zip_with(parsed, {written}, (number, text) -> array({values}))"
+    return F.when(F.col(body).rlike(_LONG_NUMBER), F.expr(exact)).otherwise(F.array())
 
 
 def json_records(df: DataFrame, body: str, columns: Columns) -> DataFrame:
     """Replace ``body``, a JSON array of objects with upper-case keys, by a row per element.
 
-    Rows get ``position``, from 1, and the typed ``columns``. An integer may be written ``7.0``;
-    a fraction in its place is null. A body without records leaves one row with a null
-    ``position``. On that row ``readable`` tells an empty array from a broken body, which is
-    kept in ``body``; everywhere else ``body`` is null.
+    Rows get ``position``, from 1, and the typed ``columns``. An integer may be written ``7.0``
+    or ``7e0``; a fraction in its place is null, however small, and so is one beyond a bigint.
+    A body without records leaves one row with a null ``position``. On that row ``readable``
+    tells an empty array from a broken body, which is kept in ``body``; elsewhere that is null.
     """
-    fields = {
-        name.upper(): "double" if kind == "bigint" else kind for name, kind in columns.items()
-    }
+    integers = [name.upper() for name, kind in columns.items() if kind == "bigint"]
+    fields = {name.upper(): kind for name, kind in columns.items()}
+    parsed = parse_json_array(df, body, fields | dict.fromkeys(integers, "double"))
+    exact = _exact_integers(body, integers) if integers else F.array()
+
+    def typed(name: str) -> str:
+        value = f"_record.parsed.{quoted(name.upper())}"
+        if name.upper() in integers:
+            short = f"bigint(if({value} = rint({value}), {value}, NULL))"
+            long = f"_record.exact[{integers.index(name.upper())}]"
+            value = f"if(_record.exact IS NULL, {short}, {long})"
+        return f"{value} AS {quoted(name)}"
+
     kept = [quoted(name) for name in df.columns if name != body]
-    elements = parse_json_array(df, body, fields).selectExpr(
+    elements = parsed.select(
         *kept,
-        "parsed",
-        "parsed IS NOT NULL AS readable",
-        f"if(parsed IS NULL, {quoted(body)}, NULL) AS {quoted(body)}",
+        F.arrays_zip("parsed", exact.alias("exact")).alias("_records"),
+        F.col("parsed").isNotNull().alias("readable"),
+        F.when(F.col("parsed").isNull(), F.col(body)).alias(body),
     )
     kept += ["readable", quoted(body)]
-    elements = elements.selectExpr(*kept, "posexplode_outer(parsed) AS (_index, _record)")
-    typed = (_typed_field(name, kind) for name, kind in columns.items())
-    return elements.selectExpr(*kept, "_index + 1 AS position", *typed)
+    elements = elements.selectExpr(*kept, "posexplode_outer(_records) AS (_index, _record)")
+    return elements.selectExpr(*kept, "_index + 1 AS position", *map(typed, columns))
