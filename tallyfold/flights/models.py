@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from tallyfold.flights.lookups import with_manufacture_year, with_origin_weather
 from tallyfold.flights.selection import DAY, tally, with_date
 from tallyfold.functions.numbers import fahrenheit_to_celsius
-from tallyfold.operators.learning import TermModel, band, exact_logistic_fit, terms, train_and_score
+from tallyfold.operators.learning import (
+    Fitting,
+    TermModel,
+    band,
+    exact_logistic_fit,
+    terms,
+    train_and_score,
+)
 from tallyfold.sources.parquet import materialize
 
 # The classifier learns from the days of each month up to this one and is tested on the rest.
@@ -36,7 +43,7 @@ def delay_features(
     return known.select(*flights.columns, facts)
 
 
-def train_delay_classifier(featured: DataFrame, output_dir: str) -> DataFrame:
+def train_delay_classifier(featured: DataFrame, output_dir: str, fitting: Fitting) -> DataFrame:
     """Learn from each month's first days, save the model, and score the held-out flights."""
     examples = featured.where("dep_delay IS NOT NULL AND day_of_month IS NOT NULL").select(
         "id",
@@ -44,12 +51,23 @@ def train_delay_classifier(featured: DataFrame, output_dir: str) -> DataFrame:
         (F.col("day_of_month") > LAST_TRAINING_DAY).alias("held_out"),
         "terms",
     )
-    return train_and_score(examples, "id", output_dir)
+    return train_and_score(examples, "id", output_dir, fitting)
 
 
-def score_flights(featured: DataFrame, model_path: str) -> DataFrame:
-    """The ``probability`` of a delay for any flights, from a saved model."""
-    return featured.select("id", TermModel.load(featured.sparkSession, model_path).probability())
+def forecast_delays(
+    model_path: str,
+    schedule: DataFrame,
+    aircraft: DataFrame,
+    airport_list: DataFrame,
+    weather: DataFrame,
+) -> DataFrame:
+    """The ``probability`` of a delay for every flight of a schedule, which needs no outcomes.
+
+    The saved model is only read. A missing one is an error, and no reason to train another.
+    """
+    model = TermModel.load(schedule.sparkSession, model_path)
+    featured = delay_features(schedule, aircraft, airport_list, weather)
+    return featured.select("id", model.probability())
 
 
 def weather_regression(

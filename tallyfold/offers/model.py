@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.offers.extract import HOME_CURRENCY, clean_offers
-from tallyfold.operators.learning import TermModel
+from tallyfold.operators.learning import Fitting, TermModel
 from tallyfold.sources.parquet import materialize
 
 # The model learns from snapshots up to this day and is tested on the later ones.
@@ -35,8 +35,10 @@ def _examples(offers: DataFrame) -> DataFrame:
     )
 
 
-def estimate_salaries(offers: DataFrame) -> DataFrame:
-    """The ``predicted`` mean pay of every extracted offer; null if there is none to learn from.
+def estimate_salaries(
+    offers: DataFrame, fitting: Fitting = Fitting()
+) -> tuple[DataFrame, TermModel | None]:
+    """Every offer's ``predicted`` mean pay, and the model; null with nothing to learn from.
 
     Seniority, role and city multiply pay, so a linear model is fitted to its logarithm. An offer
     that comes back in many searches is one weighted row.
@@ -45,11 +47,11 @@ def estimate_salaries(offers: DataFrame) -> DataFrame:
     shown = ("page_id", "position", "split", "salary_avg")
     train = examples.where("split = 'train'").withColumn("log_pay", F.log1p("salary_avg"))
     alike = train.groupBy("terms").agg(F.avg("log_pay").alias("label"), F.count("*").alias("count"))
-    model = TermModel.fit(alike, LinearRegression(), prior=0.5)
+    model = TermModel.fit(alike, LinearRegression(), prior=0.5, fitting=fitting)
     if model is None:
-        return examples.selectExpr(*shown, "double(NULL) AS predicted")
+        return examples.selectExpr(*shown, "double(NULL) AS predicted"), None
     pay = F.least(F.greatest(F.expm1(model.score()), F.lit(0.0)), F.lit(HIGHEST_PAY))
-    return examples.select(*shown, pay.alias("predicted"))
+    return examples.select(*shown, pay.alias("predicted")), model
 
 
 def held_out_error(estimates: DataFrame) -> dict[str, float | None]:

@@ -5,8 +5,10 @@ needs no pass to collect categories, and a missing or unseen value is just anoth
 """
 
 import json
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from functools import cache
 from typing import Self
 
 import numpy as np
@@ -16,14 +18,24 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfold.operators.aggregates import cross_products
-from tallyfold.sources.folders import child, write_text
+from tallyfold.sources.folders import child, exists, read_text, write_text
 from tallyfold.sources.parquet import materialize, store
 from tallyfold.sources.reports import report
 
-TERM_SLOTS = 2**14
+logger = logging.getLogger(__name__)
+
 _SCORE_STEPS = 10_000
-_MOST_NEWTON_STEPS = 40
+
+
+@dataclass(frozen=True)
+class Fitting:
+    """The ``slots`` that terms are hashed into, and the ``max_iterations`` of the optimizer.
+
+    Terms that share a slot share a weight, so there should be many more slots than terms.
+    """
+
+    slots: int = 2**14
+    max_iterations: int = 100
 
 
 def terms(**facts: Column | str) -> Column:
@@ -44,10 +56,16 @@ class TermModel:
 
     intercept: float
     weights: list[float]
+    iterations: int = 0
+    converged: bool = True
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, learner: LogisticRegression | LinearRegression, prior: float
+        cls,
+        examples: DataFrame,
+        learner: LogisticRegression | LinearRegression,
+        prior: float,
+        fitting: Fitting = Fitting(),
     ) -> Self | None:
         """Fit ``label`` to ``terms``, where a row stands for ``count`` examples; None without any.
 
@@ -58,12 +76,20 @@ class TermModel:
         total = examples.agg(F.sum("count")).first()[0]
         if not total:
             return None
-        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_SLOTS)
-        learner.setParams(
-            weightCol="count", regParam=prior / total, standardization=False, maxIter=25, tol=1e-4
-        )
+        hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=fitting.slots)
+        learner.setParams(weightCol="count", regParam=prior / total, standardization=False)
+        learner.setParams(maxIter=fitting.max_iterations, tol=1e-4)
         fitted = learner.fit(hashing.transform(examples))
-        return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
+        iterations = fitted.summary.totalIterations
+        converged = iterations < fitting.max_iterations
+        if not converged:
+            logger.warning("the model has not converged after %d iterations", iterations)
+        return cls(fitted.intercept, fitted.coefficients.toArray().tolist(), iterations, converged)
+
+    def convergence(self) -> dict[str, object]:
+        """How the fit ended, and the share of slots in use; near 1, more slots would help."""
+        used = np.count_nonzero(self.weights) / len(self.weights)
+        return {"iterations": self.iterations, "converged": self.converged, "slots_used": used}
 
     def score(self) -> Column:
         """The intercept plus the weights of a row's ``terms``.
@@ -88,7 +114,9 @@ class TermModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a model that :meth:`save` wrote."""
-        return cls(**json.loads(spark.read.text(path).first().value))
+        if not exists(spark, path):
+            raise FileNotFoundError(f"there is no saved model at {path}; train one first")
+        return cls(**json.loads(read_text(spark, path)))
 
 
 def classifier_quality(scored: DataFrame) -> dict[str, float | None]:
@@ -111,47 +139,86 @@ def classifier_quality(scored: DataFrame) -> dict[str, float | None]:
     return figures.first().asDict()
 
 
-def train_and_score(examples: DataFrame, key: str, output_dir: str) -> DataFrame:
+def train_and_score(
+    examples: DataFrame, key: str, output_dir: str, fitting: Fitting = Fitting()
+) -> DataFrame:
     """Learn from the examples that are not ``held_out`` and return the scores of the others.
 
     Equal examples become one weighted row, so with banded terms the data that every iteration
     reads stop growing with the table. With nothing to learn from, all odds are even. The
-    ``model.json``, the ``scores`` and a report of their quality are kept in ``output_dir``.
+    ``model.json``, the ``scores`` and reports on both are kept in ``output_dir``.
     """
     spark = examples.sparkSession
     counts = examples.where("NOT held_out").groupBy("label", "terms").count()
-    model = TermModel.fit(counts, LogisticRegression(family="binomial"), prior=20.0)
+    learner = LogisticRegression(family="binomial")
+    model = TermModel.fit(counts, learner, prior=20.0, fitting=fitting)
     model = model or TermModel(intercept=0.0, weights=[0.0])
     model.save(spark, child(output_dir, "model.json"))
+    report(spark, output_dir, "convergence", model.convergence())
     held_out = examples.where("held_out").select(key, "label", model.probability())
     scores = store(held_out, child(output_dir, "scores"))
     report(spark, output_dir, "held_out_quality", classifier_quality(scores))
     return scores
 
 
+def _likelihood_shape(
+    groups: DataFrame, inputs: Sequence[str], trials: str, successes: str, at: Sequence[float]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log-likelihood's gradient and curvature ``at`` a point, and each input's largest size."""
+    log_odds = " + ".join(f"_at[{index}] * {name}" for index, name in enumerate(inputs))
+    # Both chances are worked out directly, since one minus a chance near 1 would lose its digits.
+    chances = {"_yes": f"1 / (1 + exp(-({log_odds})))", "_no": f"1 / (1 + exp({log_odds}))"}
+    rows = groups.withColumn("_at", F.lit(np.array(at)))
+    rows = rows.withColumns({name: F.expr(chance) for name, chance in chances.items()})
+    surprise = f"({successes} * _no - ({trials} - {successes}) * _yes)"
+    figures = (
+        [f"sum({surprise} * {a})" for a in inputs],
+        [f"sum({trials} * _yes * _no * {a} * {b})" for a in inputs for b in inputs],
+        [f"max(abs(double({a})))" for a in inputs],
+    )
+    totals = rows.selectExpr(*(f"array({', '.join(cells)})" for cells in figures)).first()
+    gradient, curvature, sizes = (np.array(cells, float) for cells in totals)
+    return gradient, curvature.reshape(len(inputs), -1), sizes
+
+
+def _step_length(slope: Callable[[float], float]) -> float:
+    """The multiple of a Newton step to take, given the likelihood's slope along it.
+
+    A step that overshoots the summit is halved. One that ends on a steep rise, as happens when an
+    outlier makes up most of the curvature, is doubled for as long as the rise goes on.
+    """
+    length = 1.0
+    if slope(length) > slope(0) / 4:
+        while slope(2 * length) > 0:
+            length *= 2
+    while length and slope(length) < -slope(0) / 20:
+        length /= 2
+    return length
+
+
 def exact_logistic_fit(
-    groups: DataFrame, inputs: Sequence[str], trials: str, successes: str
+    groups: DataFrame, inputs: Sequence[str], trials: str, successes: str, max_steps: int = 200
 ) -> list[float] | None:
     """Maximum-likelihood coefficients for a few ``inputs``; None if no unique finite fit exists.
 
-    Each Newton step is one aggregation, which returns just the gradient and the curvature.
+    Each point that Newton's method tries costs one aggregation. No test depends on the units of
+    the inputs. The reason for giving up is logged, and running out of steps is an error.
     """
-    log_odds = " + ".join(f"_coefficients[{index}] * {name}" for index, name in enumerate(inputs))
-    spread = f"{trials} * greatest(_p * (1 - _p), 1e-12)"
-    # Weighted by the spread, this column's products with the others are the gradient.
-    surprise = f"(({successes} - {trials} * _p) / ({spread}))"
-
-    coefficients = np.zeros(len(inputs))
-    for _ in range(_MOST_NEWTON_STEPS):
-        fitted = groups.withColumn("_coefficients", F.lit(coefficients))
-        fitted = fitted.withColumn("_p", F.expr(f"1 / (1 + exp(-({log_odds})))"))
-        sums = cross_products(fitted, [*inputs, surprise], weight=spread)
-        curvature, gradient = sums[:-1, :-1], sums[-1, :-1]
-        if not np.isfinite(sums).all() or np.linalg.matrix_rank(curvature) < len(inputs):
+    shape = cache(lambda *at: _likelihood_shape(groups, inputs, trials, successes, at))
+    point = np.zeros(len(inputs))
+    for _ in range(max_steps):
+        gradient, curvature, sizes = shape(*point)
+        scale = np.sqrt(curvature.diagonal())
+        if not (np.isfinite(curvature).all() and scale.all()):
+            logger.warning("no fit: an input is missing, zero or infinite, or decides the outcome")
+            return None
+        scaled = curvature / scale / scale[:, None]
+        if np.linalg.matrix_rank(scaled, tol=1e-13) < len(inputs):
+            logger.warning("no fit: the inputs depend on each other, or decide the outcome")
             return None
-        step = np.linalg.solve(curvature, gradient)
-        coefficients += step
-        # Errors square with each step, so after one this small the rest is rounding.
-        if np.abs(step).max() < 1e-7:
-            return coefficients.tolist()
-    return None
+        step = np.linalg.solve(scaled, gradient / scale) / scale
+        # Errors square with each step, so once the log-odds move this little, the rest is rounding.
+        if np.all(np.abs(step) * sizes < 1e-7 * (1 + np.abs(point) * sizes)):
+            return (point + step).tolist()
+        point = point + step * _step_length(lambda t: shape(*(point + t * step))[0] @ step)
+    raise RuntimeError(f"the regression has not converged after {max_steps} steps")

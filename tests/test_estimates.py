@@ -11,7 +11,13 @@ from pyspark.ml.feature import HashingTF
 from tallyfold.definitions import sql_definitions
 from tallyfold.flights import approximate, jobs
 from tallyfold.loans.jobs import loan_default_model
-from tallyfold.operators.learning import TermModel, exact_logistic_fit, terms, train_and_score
+from tallyfold.operators.learning import (
+    Fitting,
+    TermModel,
+    exact_logistic_fit,
+    terms,
+    train_and_score,
+)
 from tallyfold.revenue.jobs import approx_revenue_cutoff
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, frame, query, table_rows, write_tables
@@ -193,6 +199,40 @@ def test_weather_regression_maximises_the_likelihood(spark, request, tables):
     assert set(fit.n) == {len(flights)} and np.abs(slope).max() < 1e-10
 
 
+@pytest.mark.parametrize("rain", [1e8, 1e12])
+def test_one_absurd_reading_does_not_move_the_fit(spark, sample_dir, tmp_path, rain):
+    tables = {t: table_rows(sample_dir, t) for t in ("flight", "airport_list", "airport_weather")}
+    place = {"id": 10**9, "origin_airport_id": 1, "name": "FLOODED"}
+    day = {"year": 2019, "month": 1, "day_of_month": 1, "date": "2019-01-01"}
+    flight = {"cancelled": 0.0, "distance": 100.0, "dep_delay_new": 60.0}
+    for rows in tables.values():
+        rows.append(place | day | flight | {"prcp": rain, "tmax": 50.0, "awnd": 5.0})
+    fit = jobs.delay_weather_regression(spark, write_tables(tmp_path, **tables))
+    usual = jobs.delay_weather_regression(spark, sample_dir)
+    assert_same_rows(fit, usual.withColumn("n", usual.n + 1))
+
+
+@pytest.mark.parametrize("unit", [1e-12, 1, 1e12])
+def test_the_fit_does_not_depend_on_units(spark, unit):
+    groups = [(1, 0, 10**6, 1), (1, unit, 10, 9)]
+    rows = frame(spark, groups, one="double", x="double", n="int", k="int")
+    intercept, slope = exact_logistic_fit(rows, ["one", "x"], "n", "k")
+    assert np.exp([intercept, intercept + slope * unit]) == pytest.approx([1 / 999_999, 9])
+
+
+@pytest.mark.parametrize("fitting, converged", [(Fitting(), True), (Fitting(64, 2), False)])
+def test_convergence_is_reported(spark, sample_dir, tmp_path, fitting, converged):
+    loan_default_model(spark, sample_dir, fitting=fitting, output_dir=str(tmp_path))
+    reported = json.loads((tmp_path / "reports" / "convergence.json").read_text())
+    assert reported["converged"] is converged and reported["iterations"] <= fitting.max_iterations
+    assert len(TermModel.load(spark, str(tmp_path / "model.json")).weights) == fitting.slots
+
+
+def test_a_forecast_without_a_model_stops(spark, awkward_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        jobs.delay_forecast(spark, awkward_dir, model_path=str(tmp_path / "model.json"))
+
+
 def test_weather_regression_without_flights(spark, empty_dir):
     fit = jobs.delay_weather_regression(spark, empty_dir)
     assert fit.select("odds_ratio", "n").collect() == [(None, 0)] * 5
