@@ -48,6 +48,12 @@ def month_number(date: Column) -> Column:
     return (F.year(date) - 1970) * 12 + F.month(date) - 1
 
 
+def month_key(year: Column, month: Column) -> Column:
+    """201903 for March 2019, and 0 for all unlikely months, so that there are few such keys."""
+    likely = year.between(1900, 2199) & month.between(1, 12)
+    return F.when(likely, year * 100 + month).otherwise(0).cast("int")
+
+
 def month_end(number: Column) -> Column:
     """The last day of the month with this :func:`month_number`."""
     return F.last_day(F.add_months(F.lit(dt.date(1970, 1, 1)), number))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.revenue import concentration
-from tallyfold.sources.parquet import read_table
+from tallyfold.sources.tables import read_table
 
 
 def _actors(spark: SparkSession, data_dir: str) -> DataFrame:

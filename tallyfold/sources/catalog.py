@@ -62,9 +62,16 @@ class Namespace:
     def attach(
         self, table: str, columns: Columns | None = None, partition_by: Sequence[str] = ()
     ) -> None:
-        """Make the catalog know a table and any files it has; ``columns`` default to theirs."""
+        """Make the catalog know a table and any files it has; ``columns`` default to theirs.
+
+        A table of that name in another folder is an error, since rows would end up there.
+        """
         name = self.qualified(table)
         if self.spark.catalog.tableExists(name):
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+            location = described.where("col_name = 'Location'").tail(1)[0].data_type
+            if absolute(self.spark, location) != self.path(table):
+                raise ValueError(f"{name} lies in {location}, not in {self.path(table)}")
             return
         layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         typed = f"({ddl(columns)})" if columns else ""

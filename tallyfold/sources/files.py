@@ -1,35 +1,43 @@
-"""Folders of saved documents, read as one row per file."""
+"""Folders of saved documents, read as one row per file.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark does not see files that are empty, or whose name starts with a dot or an underscore.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.operators.json_records import json_records
 from tallyfold.schemas import Columns
 
-# A saved result page lies at <search id>/<search term>_<page number>.html.
-PAGE_PATH = r"([^/]*)/([^/]+)_(-?[0-9]+)\.html\z"
+# A saved result page lies at <run date>/<search id>/<search term>_<page number>.html.
+PAGE_PATH = r"([^/]*)/([^/]*)/([^/]+)_(-?[0-9]+)\.html\z"
 
 
-def read_whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def read_whole_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``path`` and UTF-8 ``text`` of the files, at any depth, whose name matches ``pattern``."""
     reader = spark.read.format("binaryFile")
     files = reader.load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.select("path", F.col("content").cast("string").alias("text"))
 
 
+def page_address() -> dict[str, Column]:
+    """What a saved page's ``path`` says about it; null for each part that does not fit."""
+    day, search_id, job, page = (F.regexp_extract("path", PAGE_PATH, n) for n in (1, 2, 3, 4))
+    return {
+        "run_date": F.when(day.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), day.try_cast("date")),
+        "search_id": search_id.try_cast("bigint"),
+        "job": F.nullif(job, F.lit("")),
+        "page": page.try_cast("int"),
+    }
+
+
 def read_html_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Read saved result pages as ``search_id``, ``job``, ``page`` and ``html``.
 
     The ``search_id`` is null where a page's folder is not named by a number.
     """
-    search_id, job, page = (F.regexp_extract("path", PAGE_PATH, group) for group in (1, 2, 3))
-    files = read_whole_files(spark, folder, "*.html").where(F.col("path").rlike(PAGE_PATH))
-    return files.select(
-        search_id.try_cast("bigint").alias("search_id"),
-        job.alias("job"),
-        page.try_cast("int").alias("page"),
-        F.col("text").alias("html"),
-    )
+    files = read_whole_files(spark, folder, "*.html").withColumns(page_address())
+    return files.where("job IS NOT NULL").selectExpr("search_id", "job", "page", "text AS html")
 
 
 def read_json_records(spark: SparkSession, folder: str, columns: Columns) -> DataFrame:

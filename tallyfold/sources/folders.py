@@ -59,7 +59,7 @@ def job_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def work_folder(spark: SparkSession) -> str:
-    """A new folder for data that only this session needs; it is removed when the session ends."""
+    """A new folder for data that only this run needs; it is removed when Spark's JVM exits."""
     folder = new_folder(spark, "work")
     system, location = _locate(spark, folder)
     system.mkdirs(location)
@@ -101,15 +101,24 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Record that everything in ``folder`` has been written."""
-    system, location = _locate(spark, child(folder, COMPLETION_MARKER))
-    system.createNewFile(location)
+def mark_complete(spark: SparkSession, folder: str, note: str = "") -> None:
+    """Record that everything in ``folder`` has been written, with a one-line note about it."""
+    write_text(spark, child(folder, COMPLETION_MARKER), note + "\n")
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` has been marked complete since it was last written."""
-    return exists(spark, child(folder, COMPLETION_MARKER))
+def completion_note(spark: SparkSession, folder: str) -> str | None:
+    """The note with which ``folder`` was marked complete since it was last written, else None."""
+    path = child(folder, COMPLETION_MARKER)
+    line = read_text(spark, path) if exists(spark, path) else ""
+    # A mark without its line end was cut off while being written.
+    return line[:-1] if line.endswith("\n") else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -51,6 +51,10 @@ class DatabaseTable:
         """Insert the rows by column name, in batches, with one transaction per task."""
         df.write.save(format="jdbc", mode="append", **self._settings())
 
+    def bounds(self, spark: SparkSession, column: str) -> tuple[int | None, int | None]:
+        """The lowest and highest value of a column; only that column leaves the database."""
+        return tuple(self.read(spark).selectExpr(f"min({column})", f"max({column})").first())
+
     def read(self, spark: SparkSession, split: tuple[str, int, int] | None = None) -> DataFrame:
         """Read all rows, in parallel if ``split`` names an integer column and its rough range."""
         settings = self._settings()

@@ -1,12 +1,14 @@
-"""Parquet input tables, stored results and working data."""
+"""Stored results and working data, as Parquet."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.schemas import TABLES, ddl
-from tallyfold.sources.folders import child, exists, work_folder
+from tallyfold.sources.folders import child, work_folder
+
+# The column by which a table is divided into folders that are read or replaced on their own.
+PART = "part"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,21 +16,14 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared columns, which saves a pass over file footers."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
-
-
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read several input tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The rows of these folders, without listing any other; no rows if there are none."""
+    return spark.read.schema(schema).parquet(*sorted(folders))
 
 
-def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Make the input tables found in ``data_dir`` available to ``spark.sql`` by name."""
-    for name in TABLES:
-        if exists(spark, table_path(data_dir, name)):
-            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+def parts_of(df: DataFrame) -> set[str]:
+    """The values of ``part`` that occur, of which there must be a bounded number."""
+    return {str(part) for (part,) in df.select(PART).distinct().collect()}
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,12 +1,14 @@
 """Tables that a job updates from their own previous content."""
 
+import json
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.concurrency import run_together
-from tallyfold.sources.folders import child, is_complete, mark_complete, partition_values
-from tallyfold.sources.parquet import store
+from tallyfold.sources.folders import child, completion_note, mark_complete, partition_values
+from tallyfold.sources.parquet import PART, read_folders, store
 
 
 class VersionedTables:
@@ -14,28 +16,55 @@ class VersionedTables:
 
     A version counts only once it is marked complete. An update that stops midway therefore
     leaves the previous version in force, and the next update writes over its remains.
+
+    A table with a ``part`` column is stored part by part. An update writes only the parts that
+    it has rows for, and its mark points to the earlier versions' folders for all the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._staged: dict[str, DataFrame] = {}
 
-    def _path(self, version: int, *names: str) -> str:
-        return child(self.folder, f"version={version}", *names)
+    def _current(self) -> tuple[int, dict]:
+        """The newest complete version, and each of its tables' schema and folders by part."""
+        started = map(int, partition_values(self.spark, self.folder, "version"))
+        for version in sorted(started, reverse=True):
+            if note := completion_note(self.spark, child(self.folder, f"version={version}")):
+                return version, json.loads(note)
+        return 0, {}
 
     def current_version(self) -> int:
         """The number of the newest complete version; 0 before the first."""
-        started = map(int, partition_values(self.spark, self.folder, "version"))
-        newest_first = sorted(started, reverse=True)
-        return next((v for v in newest_first if is_complete(self.spark, self._path(v))), 0)
+        return self._current()[0]
 
-    def read(self, table: str) -> DataFrame:
-        """A table as of the newest complete version."""
-        return self.spark.read.parquet(self._path(self.current_version(), table))
+    def read(self, table: str, parts: Iterable[object] | None = None) -> DataFrame:
+        """A table, or only some ``parts`` of it, as of the newest complete version."""
+        schema, folders = self._current()[1][table]
+        wanted = folders.keys() if parts is None else folders.keys() & set(map(str, parts))
+        return read_folders(self.spark, [child(self.folder, folders[p]) for p in wanted], schema)
+
+    def stage(self, **tables: DataFrame) -> None:
+        """Write tables of the next version, which count from the next :meth:`commit` on."""
+        folder = child(self.folder, f"version={self.current_version() + 1}")
+        writes = (
+            partial(store, df, child(folder, name), [PART] if PART in df.columns else [])
+            for name, df in tables.items()
+        )
+        run_together(self.spark, *writes)
+        self._staged |= tables
 
     def commit(self, **tables: DataFrame) -> None:
         """Write the next version. Only one job may update a folder at a time."""
-        version = self.current_version() + 1
-        writes = (partial(store, df, self._path(version, name)) for name, df in tables.items())
-        run_together(self.spark, *writes)
-        mark_complete(self.spark, self._path(version))
+        self.stage(**tables)
+        previous, contents = self._current()
+        version = f"version={previous + 1}"
+        for name, df in self._staged.items():
+            folders = {"": child(version, name)}
+            if PART in df.columns:
+                written = partition_values(self.spark, child(self.folder, version, name), PART)
+                _, folders = contents.get(name, (None, {}))
+                folders |= {part: child(version, name, f"{PART}={part}") for part in written}
+            contents[name] = df.drop(PART).schema.toDDL(), folders
+        mark_complete(self.spark, child(self.folder, version), json.dumps(contents))
+        self._staged = {}

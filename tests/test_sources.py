@@ -10,13 +10,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tallyfold.operators.json_records import json_records
+from tallyfold.schemas import AIRCRAFT
 from tallyfold.sources import folders
 from tallyfold.sources.catalog import Namespace
 from tallyfold.sources.csv import read_csv, write_csv
 from tallyfold.sources.files import read_html_pages, read_json_records
 from tallyfold.sources.jdbc import DatabaseTable, in_process_database
-from tallyfold.sources.parquet import materialize, register_views
+from tallyfold.sources.parquet import materialize
 from tallyfold.sources.snapshots import DatedSnapshots
+from tallyfold.sources.tables import read_table, register_views
 from tallyfold.sources.versions import VersionedTables
 from tests.support import frame, tuples, write_tables
 
@@ -79,6 +81,7 @@ def test_only_one_whole_array_of_objects_is_readable(spark):
     ]
     bodies += ['{"N":1}', "[{},3]", "[{},null]", "[[{}]]", "null", "", " ", None, "[{'N':1}]"]
     bodies += ['[{"X":NaN}]', '[{"N":01}]', '[{"S":"a\nb"}]', '[{"S":"a\n}]', '[{"N":tru}]']
+    bodies += ['[{"N":1}]],"x":[1', '[{}],[{}]]}', '[{"N":"a"},{"other":tru}]', '[{"S":"']
     found = parsed(spark, bodies).select("id", "readable", "body", "position")
     assert tuples(found) == [(n, False, body, None) for n, body in enumerate(bodies)]
 
@@ -94,6 +97,25 @@ def test_a_value_of_the_wrong_type_spoils_nothing_else(spark):
     ]
 
 
+def test_repeated_keys_beside_a_wrong_type_spoil_nothing(spark):
+    body = '[{"S":"a","other":1,"other":2,"X":"n/a"},{"S":"first","S":"good"}]'
+    assert tuples(parsed(spark, [body]).select("s", "x")) == [("a", None), ("good", None)]
+
+
+def test_integers_are_exact(spark):
+    written = {
+        **{str(n): n for n in (2**53 + 1, 2**63 - 1, -(2**63), 10**15 - 1)},
+        **dict.fromkeys([str(2**63), str(-(2**63) - 1), "1" + "0" * 50, "1e999999999"]),
+        **dict.fromkeys(["1998.00000000000001", f"7.{'0' * 60}1", "1e-400", "0.5", '"1998"']),
+        **{"9007199254740993.0": 2**53 + 1, "9.007199254740993e15": 2**53 + 1},
+        **{f"7.{'0' * 60}": 7, "700E-2": 7, "1.23e18": 123 * 10**16, "-0.0": 0, "0e99": 0},
+    }
+    alone = parsed(spark, [f'[{{"N":{text}}}]' for text in written])
+    assert tuples(alone.select("id", "n")) == list(enumerate(written.values()))
+    together = parsed(spark, ["[" + ",".join(f'{{"N":{text},"X":[]}}' for text in written) + "]"])
+    assert tuples(together.select("position", "n")) == list(enumerate(written.values(), 1))
+
+
 def test_json_files_are_read_whole(spark, tmp_path):
     (tmp_path / "a.json").write_text('[{"N": 1},\n {"N": 2}]')
     # Cut off on purpose; made up for the test.
@@ -142,6 +164,35 @@ def test_a_relative_folder_means_the_same_to_the_catalog(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "t")).count() == 3
 
 
+def test_a_table_in_another_folder_is_never_written_to(spark, tmp_path):
+    name = folders.unique_name("reused")
+    first, second = (Namespace(spark, name, str(tmp_path / folder)) for folder in ("a b%", "c"))
+    for day in (MONDAY, TUESDAY):
+        first.replace_date("t", frame(spark, [(1, day)], n="int", day="date"), "day", day)
+    with pytest.raises(ValueError, match="lies in"):
+        second.replace_date("t", first.read("t").limit(1), "day", WEDNESDAY)
+    assert tuples(first.read("t")) == [(1, MONDAY), (1, TUESDAY)]
+
+
+def test_a_version_replaces_only_its_own_parts(spark, tmp_path):
+    tables = VersionedTables(spark, str(tmp_path))
+    for rows in ([], [(1, "old"), (2, "kept")], [(1, "new"), (3, "added")]):
+        tables.commit(t=frame(spark, rows, part="int", text="string"))
+    assert tuples(tables.read("t")) == [("added",), ("kept",), ("new",)]
+    assert tuples(tables.read("t", parts=[2, 9])) == [("kept",)]
+    assert tuples(tables.read("t", parts=[])) == []
+
+
+def test_a_table_may_come_from_a_namespace_or_a_database(spark, tmp_path):
+    rows = [(1, 1999, "N1", 50.0), (70, None, None, None)]
+    aircraft = frame(spark, rows, **AIRCRAFT)
+    name, url = folders.unique_name("input"), in_process_database(spark)
+    Namespace(spark, name, str(tmp_path)).replace("aircraft", aircraft, ["manufacture_year"])
+    DatabaseTable(url, "aircraft").append(aircraft)
+    for source in (f"catalog:{name}", url):
+        assert tuples(read_table(spark, source, "aircraft")) == rows
+
+
 def test_a_half_written_version_does_not_count(spark, tmp_path):
     tables = VersionedTables(spark, str(tmp_path / "tables"))
     assert tables.current_version() == 0
