@@ -6,7 +6,7 @@ counts per group, so that aircraft and weather are looked up per group and not p
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.flights.lookups import with_manufacture_year, with_origin_weather
@@ -22,7 +22,7 @@ from tallyfold.flights.selection import (
 from tallyfold.flights.stages import DISTANCE_BINS, MANUFACTURE_PERIODS
 from tallyfold.functions.bins import Bins
 from tallyfold.functions.dates import MONTH_NAMES, WEEKDAY_NAMES, calendar_label
-from tallyfold.functions.numbers import fahrenheit_to_celsius, round_half_even
+from tallyfold.functions.numbers import fahrenheit_to_celsius, percent_of, round_half_even
 from tallyfold.operators.columns import stack_labelled
 from tallyfold.operators.distribution import describe, histogram, sample_n, summarize
 from tallyfold.operators.joins import lookup, with_every_key
@@ -35,6 +35,9 @@ LONG_DELAY = 81
 # A manufacture year is busy with more flights than this.
 BUSY_YEAR_FLIGHTS = 10_000
 SAMPLE_SIZE = 10_000
+# The causes that are recorded for arrivals this many minutes late or more.
+CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
+LATE_ARRIVAL = 15
 
 
 def delay_distance_stats(flights: DataFrame) -> DataFrame:
@@ -97,6 +100,28 @@ def delay_length_by_weekday(flights: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delay_causes(flights: DataFrame) -> DataFrame:
+    """Per month, carrier and cause: the late arrivals it affects, its minutes and their share.
+
+    A null or negative cause has no minutes, and what the causes leave over is ``unexplained``.
+    """
+    group = ["year", "month", "op_unique_carrier"]
+    minutes = {cause: F.greatest(f"{cause}_delay", F.lit(0.0)) for cause in CAUSES}
+    minutes["unexplained"] = F.greatest(F.col("arr_delay_new") - sum(minutes.values()), F.lit(0.0))
+    per_cause = (
+        F.struct(
+            F.lit(cause).alias("cause"),
+            F.count_if(value > 0).alias("flights"),
+            F.sum(value).alias("minutes"),
+        )
+        for cause, value in minutes.items()
+    )
+    late = flights.where(F.col("arr_delay_new") >= LATE_ARRIVAL)
+    groups = late.groupBy(group).agg(F.array(*per_cause).alias("causes"))
+    share = percent_of(F.col("minutes"), F.sum("minutes").over(Window.partitionBy(group)))
+    return groups.select(*group, F.inline("causes")).withColumn("share", share)
+
+
 def distance_delay_sample(flights: DataFrame, n: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Distance and delay of ``n`` random flights, for a scatter plot."""
     return sample_n(flights.select("id", "distance", "dep_delay"), "id", n, seed)

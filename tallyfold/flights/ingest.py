@@ -1,17 +1,16 @@
-"""Turning the landed replies of a download into raw CSV files, and tracking what is missing."""
+"""Turning the landed replies of a download into typed records and raw CSV files."""
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.concurrency import run_together
-from tallyfold.functions.dates import month_series
+from tallyfold.operators.columns import stack_labelled
 from tallyfold.operators.dedup import keep_latest
-from tallyfold.operators.json_records import json_records, parse_json, parse_json_array
+from tallyfold.operators.json_records import json_records, parse_json_object
 from tallyfold.schemas import TABLES, without_id
 from tallyfold.sources.csv import write_csv
-from tallyfold.sources.folders import child
+from tallyfold.sources.files import read_json_records
+from tallyfold.sources.folders import child, exists
 from tallyfold.sources.parquet import materialize, store
 from tallyfold.sources.reports import report
 
@@ -22,12 +21,6 @@ AIRPORT_FIELDS = ("display_airport_name", "origin_city_name", "name")
 OK = 200
 NO_DATA = 204
 
-# The period that a download covers; the end is not part of it.
-FIRST_MONTH = dt.date(2019, 1, 1)
-END_OF_DOWNLOAD = dt.date(2020, 4, 1)
-# An airport without flights in this month is not worth further requests.
-PROBE_MONTH = dt.date(2019, 2, 1)
-
 
 def raw_path(output_dir: str, table: str) -> str:
     """The folder with a table's raw CSV files."""
@@ -81,9 +74,9 @@ def ingest_airports(replies: DataFrame, output_dir: str) -> DataFrame:
 
     Airports whose latest readable reply is an error go to ``airport_errors``.
     """
-    keys = ", ".join(f"{name.upper()}: string" for name in AIRPORT_FIELDS)
+    keys = dict.fromkeys([*map(str.upper, AIRPORT_FIELDS), "error"], "string")
     asked = answers(replies, "airport").where("airport_id IS NOT NULL")
-    parsed = parse_json(asked, "body", f"struct<{keys}, error: string>").where("parsed IS NOT NULL")
+    parsed = parse_json_object(asked, "body", keys).where("parsed IS NOT NULL")
     readable = parsed.selectExpr(
         "airport_id AS origin_airport_id",
         "fetched_at",
@@ -104,45 +97,20 @@ def ingest_airports(replies: DataFrame, output_dir: str) -> DataFrame:
     return airports
 
 
-def download_manifest(
-    replies: DataFrame,
-    start: dt.date = FIRST_MONTH,
-    stop: dt.date = END_OF_DOWNLOAD,
-    probe: dt.date | None = PROBE_MONTH,
-    airports: DataFrame | None = None,
-) -> DataFrame:
-    """The ``state`` of the flight download for every airport and month before ``stop``.
+def ingest_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """The records of replies that were saved as JSON files under ``<folder>/<table>``.
 
-    A month has ``landed``, is ``empty``, has only ``failed`` or is ``missing``. An airport is
-    ``skipped`` if its ``probe`` month is empty. The ``airport_id`` values come from
-    ``airports`` or, by default, from the replies themselves.
+    Each row has its ``table_name``, ``path`` and ``position``, and the columns of all tables found,
+    null where they are not its own. Unreadable files go to ``unreadable_files``.
     """
-    requests = parse_json_array(replies.where("endpoint = 'flight'"), "body", {})
-    outcomes = requests.groupBy("airport_id", "request_month").agg(
-        F.count_distinct("reply_id").alias("attempts"),
-        F.expr(f"bool_or(status = {OK} AND parsed IS NOT NULL) AS landed"),
-        F.expr(f"bool_or(status = {NO_DATA}) AS empty"),
-    )
-    wanted = (replies if airports is None else airports).select("airport_id").dropna().distinct()
-    expected = wanted.withColumn("month_start", F.explode(month_series(start, stop)))
-    expected = expected.withColumn("request_month", F.date_format("month_start", "yyyy-MM"))
-    state = (
-        F.when(F.col("landed"), "landed")
-        .when(F.col("empty"), "empty")
-        .when(F.col("attempts") > 0, "failed")
-        .otherwise("missing")
-    )
-    empty_probe = F.col("month_start").eqNullSafe(probe) & (state == "empty")
-    return expected.join(outcomes, ["airport_id", "request_month"], "left").select(
-        "airport_id",
-        "month_start",
-        F.coalesce("attempts", F.lit(0)).alias("attempts"),
-        state.alias("state"),
-        F.bool_or(empty_probe).over(Window.partitionBy("airport_id")).alias("skipped"),
-    )
-
-
-def resume_list(manifest: DataFrame) -> DataFrame:
-    """The requests that a stopped download still has to make."""
-    open_requests = manifest.where("state IN ('failed', 'missing') AND NOT skipped")
-    return open_requests.select("airport_id", "month_start", "attempts", "state")
+    parsed = {
+        table: read_json_records(spark, child(folder, table), without_id(TABLES[table]))
+        for table in RECORD_ENDPOINTS
+        if exists(spark, child(folder, table))
+    }
+    if not parsed:
+        raise FileNotFoundError(f"{folder} has none of the folders {', '.join(RECORD_ENDPOINTS)}")
+    rows = materialize(stack_labelled("table_name", parsed))
+    unreadable = rows.where("NOT readable").select("table_name", "path", "body")
+    store(unreadable, child(output_dir, "unreadable_files"))
+    return records_of(rows)

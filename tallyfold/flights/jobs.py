@@ -1,14 +1,20 @@
 """The flight jobs. Each reads its tables from ``data_dir`` and returns its result.
 
 Jobs that write take an ``output_dir``; without one they use a new folder in the shared folder.
+Such a folder can be the ``data_dir`` of later jobs, which then read its loaded and merged tables.
 """
 
+import datetime as dt
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.flights import (
     approximate,
     chains,
+    coverage,
     delays,
+    download,
     ingest,
     lookups,
     merge,
@@ -20,17 +26,19 @@ from tallyfold.flights import (
     traffic,
     warehouse,
 )
+from tallyfold.flights.download import Period
 from tallyfold.flights.lookups import STUDY_MEASURES
-from tallyfold.flights.selection import MAX_DISTANCE, flown, studied, trimmed
+from tallyfold.flights.selection import Scope, flown
 from tallyfold.operators import checks
 from tallyfold.operators.columns import stack_labelled
-from tallyfold.schemas import FLIGHT_KEY, TABLES, without_id
+from tallyfold.operators.learning import Fitting
+from tallyfold.schemas import FLIGHT_KEY
 from tallyfold.sources.catalog import Namespace
-from tallyfold.sources.csv import write_csv
-from tallyfold.sources.files import read_json_records
+from tallyfold.sources.csv import read_csv, write_csv
 from tallyfold.sources.folders import child, job_folder, unique_name
 from tallyfold.sources.jdbc import DatabaseTable, in_process_database
-from tallyfold.sources.parquet import read_table, read_tables, store, table_path
+from tallyfold.sources.parquet import store, table_path
+from tallyfold.sources.tables import merged_versions, read_table, read_tables, warehouse_folder
 from tallyfold.sources.versions import VersionedTables
 
 # The keys that joins and the pay report would like to be unique.
@@ -51,22 +59,26 @@ def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.flagged_flights(read_table(spark, data_dir, "flight"))
 
 
-def _studied(spark: SparkSession, data_dir: str) -> DataFrame:
-    return studied(read_table(spark, data_dir, "flight"))
+def _studied(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    return scope.studied(read_table(spark, data_dir, "flight"))
 
 
-def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trimmed(read_table(spark, data_dir, "flight"))
+def _trimmed(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    return scope.trimmed(read_table(spark, data_dir, "flight"))
 
 
-def _aircraft_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _aircraft_tallies(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     aircraft = read_table(spark, data_dir, "aircraft")
-    return delays.aircraft_tallies(_trimmed(spark, data_dir), aircraft)
+    return delays.aircraft_tallies(_trimmed(spark, data_dir, scope), aircraft)
 
 
-def _weather_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _weather_tallies(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
     airport_list, weather = read_tables(spark, data_dir, "airport_list", "airport_weather")
-    return delays.weather_tallies(_trimmed(spark, data_dir), airport_list, weather)
+    return delays.weather_tallies(_trimmed(spark, data_dir, scope), airport_list, weather)
+
+
+def _airport_ids(spark: SparkSession, path: str) -> DataFrame:
+    return read_csv(spark, path, {"origin_airport_id": "bigint"})
 
 
 # Download and load
@@ -106,19 +118,54 @@ def flight_ingest(
 
 
 def download_manifest(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = Period(),
+    airports_csv: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """List the state of every airport and month of the download, and write what is left to do."""
+    """List the state of every airport and month of the flight download; write what is left to do.
+
+    The airports are the CSV file's origin_airport_id column, or else those that have any reply.
+    """
     output_dir = job_folder(spark, output_dir)
     replies = read_table(spark, data_dir, "api_replies")
-    manifest = store(ingest.download_manifest(replies), child(output_dir, "manifest"))
-    write_csv(ingest.resume_list(manifest), child(output_dir, "resume"))
+    airports = _airport_ids(spark, airports_csv) if airports_csv else replies.select("airport_id")
+    manifest = store(download.manifest(replies, airports, period), child(output_dir, "manifest"))
+    write_csv(download.resume_list(manifest), child(output_dir, "resume"))
     return manifest
 
 
-def record_files_read(spark: SparkSession, data_dir: str, *, table: str = "flight") -> DataFrame:
-    """Read a table's typed records from replies that were saved as JSON files in ``data_dir``."""
-    return read_json_records(spark, data_dir, without_id(TABLES[table]))
+def download_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = Period(),
+    airports_csv: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Plan the requests to all endpoints; write those still due and the airports never asked for.
+
+    The airports are the origin_airport_id column of the CSV file, or else of the airport list.
+    """
+    output_dir = job_folder(spark, output_dir)
+    replies = read_table(spark, data_dir, "api_replies")
+    if airports_csv:
+        airports = _airport_ids(spark, airports_csv)
+    else:
+        airports = read_table(spark, data_dir, "airport_list").select("origin_airport_id")
+    plan = store(download.plan(replies, airports, period), child(output_dir, "plan"))
+    write_csv(plan.where("due").select(*download.REQUEST), child(output_dir, "due"))
+    write_csv(download.never_asked(replies, airports), child(output_dir, "never_asked"))
+    return plan
+
+
+def record_files_read(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Read typed records from JSON files in the folders flight, aircraft and airport_weather."""
+    return ingest.ingest_files(spark, data_dir, job_folder(spark, output_dir))
 
 
 def warehouse_load(
@@ -129,7 +176,7 @@ def warehouse_load(
     namespace: str | None = None,
 ) -> DataFrame:
     """Load the four typed tables from the raw CSV in ``data_dir``, and describe their columns."""
-    folder = child(job_folder(spark, output_dir), "warehouse")
+    folder = warehouse_folder(job_folder(spark, output_dir))
     schema = Namespace(spark, namespace or unique_name("warehouse"), folder)
     return warehouse.load_warehouse(schema, data_dir)
 
@@ -141,23 +188,37 @@ def database_round_trip(spark: SparkSession, data_dir: str, *, url: str | None =
 
 
 def flight_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    replies_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge a later download into the flights, and say what happened to each flight."""
-    flight, replies = read_tables(spark, data_dir, "flight", "api_replies")
-    tables = VersionedTables(spark, child(job_folder(spark, output_dir), "flight_versions"))
-    merged = merge.upsert_flights(flight, replies, tables)
+    """Merge a later download into the flights, and say what happened to each flight.
+
+    Merges into one output folder add up. The replies may lie in a folder of their own.
+    """
+    replies = read_table(spark, replies_dir or data_dir, "api_replies")
+    tables = merged_versions(spark, job_folder(spark, output_dir), "flight")
+    merged = merge.upsert_flights(read_table(spark, data_dir, "flight"), replies, tables)
     shown = ("tail_num", "dest_airport_id", "dep_delay_new", "cancelled")
     return merged.select(*FLIGHT_KEY, *shown, "action")
 
 
 def weather_upsert(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    replies_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge a later download into the weather, and say what happened to each station's day."""
-    weather, replies = read_tables(spark, data_dir, "airport_weather", "api_replies")
-    tables = VersionedTables(spark, child(job_folder(spark, output_dir), "weather_versions"))
-    merged = merge.upsert_weather(weather, replies, tables)
+    """Merge a later download into the weather, and say what happened to each station's day.
+
+    Merges into one output folder add up. The replies may lie in a folder of their own.
+    """
+    replies = read_table(spark, replies_dir or data_dir, "api_replies")
+    tables = merged_versions(spark, job_folder(spark, output_dir), "airport_weather")
+    merged = merge.upsert_weather(read_table(spark, data_dir, "airport_weather"), replies, tables)
     return merged.selectExpr("station", "day AS date", "name", *STUDY_MEASURES, "action")
 
 
@@ -217,78 +278,93 @@ def route_counts_refresh(
 
 
 def flights_clean_stage(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope(), output_dir: str | None = None
 ) -> DataFrame:
     """Save the study's flights with delay, weekend and distance labels, and show the labels."""
     path = child(job_folder(spark, output_dir), "flights_clean_stage")
-    stage = stages.save_clean_stage(_trimmed(spark, data_dir), path)
+    stage = stages.save_clean_stage(_trimmed(spark, data_dir, scope), path)
     labels = ("is_delayed", "is_weekend", "distance_agg")
     return stage.select("id", "year", "month", "day_of_week", "distance", "dep_delay", *labels)
 
 
 def flights_aircraft_stage(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope(), output_dir: str | None = None
 ) -> DataFrame:
     """Save the study's flights with their aircraft's manufacture year, and show that year."""
     path = child(job_folder(spark, output_dir), "flights_aircraft_stage")
     aircraft = read_table(spark, data_dir, "aircraft")
-    stage = stages.save_aircraft_stage(_trimmed(spark, data_dir), aircraft, path)
+    stage = stages.save_aircraft_stage(_trimmed(spark, data_dir, scope), aircraft, path)
     return stage.select("id", "tail_num", "manufacture_year", "manufacture_year_agg")
 
 
-def flights_airport_weather_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_airport_weather_stage(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """Show both airports' names and the origin's weather for each of the study's flights."""
     airport_list, weather = read_tables(spark, data_dir, "airport_list", "airport_weather")
-    stage = stages.airport_weather_stage(_trimmed(spark, data_dir), airport_list, weather)
+    stage = stages.airport_weather_stage(_trimmed(spark, data_dir, scope), airport_list, weather)
     return stage.drop("is_delayed")
 
 
 # Delay analyses
 
 
-def delay_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_distance_stats(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """Summary statistics of departure delay and distance, with exact percentiles."""
-    return delays.delay_distance_stats(_studied(spark, data_dir))
+    return delays.delay_distance_stats(_studied(spark, data_dir, scope))
 
 
-def delay_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_histograms(spark: SparkSession, data_dir: str, *, scope: Scope = Scope()) -> DataFrame:
     """Ten-minute histograms of delay: all flights, late ones, and late ones without outliers."""
-    return delays.delay_histograms(_studied(spark, data_dir))
+    return delays.delay_histograms(_studied(spark, data_dir, scope))
 
 
-def delay_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_calendar(spark: SparkSession, data_dir: str, *, scope: Scope = Scope()) -> DataFrame:
     """The fraction of delayed flights overall, by month, by weekday and at weekends."""
-    return delays.delay_by_calendar(_studied(spark, data_dir))
+    return delays.delay_by_calendar(_studied(spark, data_dir, scope))
 
 
-def delay_length_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_length_by_weekday(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """How long delays last on each weekday, with overnight flights apart."""
-    return delays.delay_length_by_weekday(_studied(spark, data_dir))
+    return delays.delay_length_by_weekday(_studied(spark, data_dir, scope))
 
 
 def distance_delay_sample(
-    spark: SparkSession, data_dir: str, *, size: int = delays.SAMPLE_SIZE, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: Scope = Scope(),
+    size: int = delays.SAMPLE_SIZE,
+    seed: int = 0,
 ) -> DataFrame:
     """Draw an exact number of random flights for a plot of delay against distance."""
-    return delays.distance_delay_sample(_studied(spark, data_dir), size, seed)
+    return delays.distance_delay_sample(_studied(spark, data_dir, scope), size, seed)
 
 
 def delay_by_distance_bin(
-    spark: SparkSession, data_dir: str, *, computed_limit: bool = False
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope(), computed_limit: bool = False
 ) -> DataFrame:
     """The fraction of delayed flights per 100 miles, up to a fixed or computed distance limit."""
-    flight = read_table(spark, data_dir, "flight")
-    return delays.delay_by_distance_bin(trimmed(flight, None if computed_limit else MAX_DISTANCE))
+    scope = replace(scope, max_distance=None) if computed_limit else scope
+    return delays.delay_by_distance_bin(_trimmed(spark, data_dir, scope))
 
 
-def delay_by_distance_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_distance_group(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """The limits and the fraction of delayed flights of each stored distance group."""
-    return delays.delay_by_distance_group(_trimmed(spark, data_dir))
+    return delays.delay_by_distance_group(_trimmed(spark, data_dir, scope))
 
 
-def flights_percentile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def flights_percentile_trim(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """What each carrier loses when delay or distance is cut at its computed 95th percentile."""
-    return delays.percentile_trim(_studied(spark, data_dir))
+    return delays.percentile_trim(_studied(spark, data_dir, scope))
 
 
 def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,19 +372,28 @@ def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return chains.delay_chains(read_table(spark, data_dir, "flight"))
 
 
+def arrival_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each carrier's flights arrive late: monthly minutes by cause, and those unexplained."""
+    return delays.arrival_delay_causes(_flown(spark, data_dir))
+
+
 def aircraft_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aircraft register with one row per tail, that with the newest manufacture year."""
     return lookups.latest_aircraft(read_table(spark, data_dir, "aircraft"))
 
 
-def delay_by_manufacture_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_manufacture_year(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """The fraction of delayed flights per manufacture year, marking the busy years."""
-    return delays.delay_by_manufacture_year(_aircraft_tallies(spark, data_dir))
+    return delays.delay_by_manufacture_year(_aircraft_tallies(spark, data_dir, scope))
 
 
-def delay_by_manufacture_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_manufacture_period(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """The fraction of delayed flights per three years of manufacture."""
-    return delays.delay_by_manufacture_period(_aircraft_tallies(spark, data_dir))
+    return delays.delay_by_manufacture_period(_aircraft_tallies(spark, data_dir, scope))
 
 
 def weather_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,45 +402,59 @@ def weather_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.weather_by_airport(weather, airport_list)
 
 
-def temperature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_stats(spark: SparkSession, data_dir: str, *, scope: Scope = Scope()) -> DataFrame:
     """Summary statistics of the day's highest temperature at the origin, weighted by flights."""
-    return delays.temperature_stats(_weather_tallies(spark, data_dir))
+    return delays.temperature_stats(_weather_tallies(spark, data_dir, scope))
 
 
-def delay_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_temperature(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """The fraction of delayed flights by the day's highest temperature at the origin."""
-    return delays.delay_by_temperature(_weather_tallies(spark, data_dir))
+    return delays.delay_by_temperature(_weather_tallies(spark, data_dir, scope))
 
 
-def delay_by_weather_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_by_weather_condition(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """The fraction of delayed flights at each origin in snow, rain and dry weather."""
-    return delays.delay_by_weather_condition(_weather_tallies(spark, data_dir))
+    return delays.delay_by_weather_condition(_weather_tallies(spark, data_dir, scope))
 
 
 # Airports and routes
 
 
-def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_traffic(spark: SparkSession, data_dir: str, *, scope: Scope = Scope()) -> DataFrame:
     """Rank all airports by departures and by arrivals."""
     airport_list = read_table(spark, data_dir, "airport_list")
-    return traffic.airport_traffic(_trimmed(spark, data_dir), airport_list)
+    return traffic.airport_traffic(_trimmed(spark, data_dir, scope), airport_list)
 
 
-def route_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_traffic(spark: SparkSession, data_dir: str, *, scope: Scope = Scope()) -> DataFrame:
     """Flights and delays on every route, numbered from the busiest."""
     airport_list = read_table(spark, data_dir, "airport_list")
-    return traffic.route_traffic(_trimmed(spark, data_dir), airport_list)
+    return traffic.route_traffic(_trimmed(spark, data_dir, scope), airport_list)
 
 
-def route_delay_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten least and the ten most delayed routes with more than 500 flights."""
+def route_delay_extremes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: Scope = Scope(),
+    count: int = 10,
+    flights_above: int = traffic.COMPETING_ROUTE_FLIGHTS,
+) -> DataFrame:
+    """The least and the most delayed routes among those with enough flights."""
+    flights = _trimmed(spark, data_dir, scope)
     airport_list = read_table(spark, data_dir, "airport_list")
-    return traffic.route_delay_extremes(_trimmed(spark, data_dir), airport_list)
+    return traffic.route_delay_extremes(flights, airport_list, count, flights_above)
 
 
-def worst_delays_per_airport(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+def worst_delays_per_airport(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope(), count: int = 5
+) -> DataFrame:
     """The longest departure delays at each origin."""
-    return traffic.worst_delays_per_airport(_studied(spark, data_dir), count)
+    return traffic.worst_delays_per_airport(_studied(spark, data_dir, scope), count)
 
 
 def airport_month_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,6 +507,18 @@ def aircraft_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.aircraft_conflicts(read_table(spark, data_dir, "aircraft"))
 
 
+def weather_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: dt.date = coverage.FIRST_DAY,
+    last: dt.date = coverage.LAST_DAY,
+) -> DataFrame:
+    """The spans of days on which an airport has no weather, and the flights left without it."""
+    airport_list, weather = read_tables(spark, data_dir, "airport_list", "airport_weather")
+    return coverage.weather_gaps(_flown(spark, data_dir), airport_list, weather, first, last)
+
+
 def flight_validation(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -419,9 +530,11 @@ def flight_validation(
 # Estimates and models
 
 
-def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delay_percentiles(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """Estimate the delay percentiles of every origin."""
-    return approximate.delay_percentiles(_studied(spark, data_dir))
+    return approximate.delay_percentiles(_studied(spark, data_dir, scope))
 
 
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,21 +548,28 @@ def approx_busy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_classifier(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: Scope = Scope(),
+    fitting: Fitting = Fitting(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Learn and save the chance of a delay, and score the flights after each month's 21st."""
     tables = read_tables(spark, data_dir, "aircraft", "airport_list", "airport_weather")
-    featured = models.delay_features(_studied(spark, data_dir), *tables)
-    return models.train_delay_classifier(featured, job_folder(spark, output_dir))
+    featured = models.delay_features(_studied(spark, data_dir, scope), *tables)
+    return models.train_delay_classifier(featured, job_folder(spark, output_dir), fitting)
 
 
 def delay_forecast(spark: SparkSession, data_dir: str, *, model_path: str) -> DataFrame:
     """Give every scheduled flight its chance of a delay, from a model that was saved earlier."""
     tables = read_tables(spark, data_dir, "flight", "aircraft", "airport_list", "airport_weather")
-    return models.score_flights(models.delay_features(*tables), model_path)
+    return models.forecast_delays(model_path, *tables)
 
 
-def delay_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_weather_regression(
+    spark: SparkSession, data_dir: str, *, scope: Scope = Scope()
+) -> DataFrame:
     """How temperature changes the odds of a delay, given rain, wind and distance."""
     airport_list, weather = read_tables(spark, data_dir, "airport_list", "airport_weather")
-    return models.weather_regression(_trimmed(spark, data_dir), airport_list, weather)
+    return models.weather_regression(_trimmed(spark, data_dir, scope), airport_list, weather)

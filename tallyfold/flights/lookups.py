@@ -55,6 +55,13 @@ def weather_by_airport(weather: DataFrame, airport_list: DataFrame) -> DataFrame
     )
 
 
+def daily_readings(weather: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the last reading per ``station_name`` and ``date``."""
+    last = (F.max_by(column, "id").alias(column) for column in columns)
+    readings = _readings(weather, columns).withColumnRenamed("name", "station_name")
+    return readings.groupBy("station_name", "date").agg(*last)
+
+
 def with_origin_weather(
     flights: DataFrame, airport_list: DataFrame, weather: DataFrame, columns: Sequence[str]
 ) -> DataFrame:
@@ -63,8 +70,6 @@ def with_origin_weather(
     Station and reading are looked up one after the other. Spark can estimate the size of each
     table, but not that of their join, and would shuffle the flights before it found out.
     """
-    readings = _readings(weather, columns)
-    last = (F.max_by(column, "id").alias(column) for column in columns)
-    daily = readings.groupBy(F.col("name").alias("_station"), "date").agg(*last)
-    at_station = with_airports(flights, airport_list, origin_airport_id={"name": "_station"})
-    return lookup(at_station, daily, ["_station", "date"]).drop("_station")
+    at_station = with_airports(flights, airport_list, origin_airport_id={"name": "station_name"})
+    daily = daily_readings(weather, columns)
+    return lookup(at_station, daily, ["station_name", "date"]).drop("station_name")

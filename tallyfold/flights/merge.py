@@ -1,47 +1,96 @@
 """Bringing stored tables up to date with a later download."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyfold.flights.ingest import answers, parse_replies, records_of
+from tallyfold.flights.ingest import RECORD_ENDPOINTS, answers, parse_replies, records_of
 from tallyfold.flights.reporting import ROUTE_YEAR, flagged_flights, route_counts
-from tallyfold.functions.dates import parse_date
+from tallyfold.functions.dates import month_key, parse_date
 from tallyfold.operators.aggregates import sums
 from tallyfold.operators.columns import nan_to_null
 from tallyfold.operators.dedup import upsert
 from tallyfold.operators.joins import lookup
 from tallyfold.schemas import FLIGHT_KEY
-from tallyfold.sources.parquet import materialize
+from tallyfold.sources.parquet import PART, materialize, materialize_counted, parts_of
 from tallyfold.sources.versions import VersionedTables
 
 # What makes one downloaded record more recent than another.
 RECENCY = ("fetched_at", "reply_id", "position")
 
 
-def _downloaded(replies: DataFrame, table: str) -> DataFrame:
-    return materialize(records_of(parse_replies(replies, table)))
+def _unseen(replies: DataFrame, table: str, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A table's successful replies whose ids are not among the ``seen`` ones, and their ids."""
+    landed = answers(replies, RECORD_ENDPOINTS[table]).select("reply_id").distinct()
+    # Stored, so that a few new ids pick out their bodies without a shuffle of all the old ones.
+    new_ids = materialize(landed.join(seen, "reply_id", "left_anti"))
+    return lookup(replies, new_ids, ["reply_id"], "left_semi"), new_ids
 
 
-def upsert_flights(flight: DataFrame, replies: DataFrame, tables: VersionedTables) -> DataFrame:
-    """Merge downloaded flights into a new version of ``merged``, which is returned.
+def _merge_download(
+    table: str,
+    loaded: DataFrame,
+    replies: DataFrame,
+    tables: VersionedTables,
+    key: Sequence[str],
+    with_month: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Merge the replies that ``tables`` have not seen into a new version, and return its rows.
 
-    Rows with an incomplete key are ``set_aside``. Earlier versions stay as they are, so one of
-    them can be the ``flight`` input, and a stopped merge can be repeated.
+    The first merge starts from the ``loaded`` rows and has to read them all, to clear their
+    repeats. Later ones start from the version in force and read and write only the months that
+    the new replies have records of.
     """
-    arrivals = _downloaded(replies, "flight")
-    merged, keyless = upsert(nan_to_null(flight), arrivals, FLIGHT_KEY, RECENCY)
-    tables.commit(merged=merged, set_aside=keyless)
+    version = tables.current_version()
+    if version:
+        replies, _ = _unseen(replies, table, tables.read("merged_replies"))
+    parsed, news = materialize_counted(parse_replies(replies, table))
+    if version and not news:
+        return tables.read("merged")
+
+    arrivals = with_month(records_of(parsed))
+    if version:
+        stored = tables.read("merged", parts_of(arrivals.dropna(subset=list(key))))
+        ids = tables.read("last_id")
+    else:
+        stored = ids = nan_to_null(loaded)
+    last_id = ids.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
+    merged, keyless = upsert(with_month(stored), arrivals, [PART, *key], RECENCY, last_id)
+
+    written, this_merge = Observation(), F.lit(version + 1)
+    tables.stage(
+        merged=merged.observe(written, F.max("id").alias("id")),
+        set_aside=keyless.withColumn(PART, this_merge),
+        merged_replies=parsed.select("reply_id").distinct().withColumn(PART, this_merge),
+    )
+    highest = F.greatest(last_id, F.lit(written.get["id"])).alias("id")
+    tables.commit(last_id=tables.spark.range(1, numPartitions=1).select(highest))
     return tables.read("merged")
 
 
+def upsert_flights(flight: DataFrame, replies: DataFrame, tables: VersionedTables) -> DataFrame:
+    """Merge downloaded flights into ``merged``, and return that table.
+
+    Merges add up, in any order, and ``flight`` is read only by the first. Rows with an incomplete
+    key are ``set_aside``. Earlier versions stay as they are, so a stopped merge can be repeated.
+    """
+
+    def with_month(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART, month_key(F.col("year"), F.col("month")))
+
+    return _merge_download("flight", flight, replies, tables, FLIGHT_KEY, with_month)
+
+
 def upsert_weather(weather: DataFrame, replies: DataFrame, tables: VersionedTables) -> DataFrame:
     """As :func:`upsert_flights`, by station and ``day``, however the ``date`` is written."""
-    day = parse_date(F.col("date"))
-    stored = nan_to_null(weather).withColumn("day", day)
-    arrivals = _downloaded(replies, "airport_weather").withColumn("day", day)
-    merged, keyless = upsert(stored, arrivals, ["station", "day"], RECENCY)
-    tables.commit(merged=merged, set_aside=keyless)
-    return tables.read("merged")
+
+    def with_month(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("day", parse_date(F.col("date")))
+        return dated.withColumn(PART, month_key(F.year("day"), F.month("day")))
+
+    key = ["station", "day"]
+    return _merge_download("airport_weather", weather, replies, tables, key, with_month)
 
 
 def start_route_counts(tables: VersionedTables, flight: DataFrame) -> None:
@@ -58,10 +107,7 @@ def refresh_route_counts(tables: VersionedTables, replies: DataFrame) -> DataFra
     batch nor a restart counts a reply twice.
     """
     counted = tables.read("counted_replies")
-    landed = answers(replies, "flight").select("reply_id").distinct()
-    # Stored, so that a few new ids pick out their bodies without a shuffle of all the old ones.
-    new_ids = materialize(landed.join(counted, "reply_id", "left_anti"))
-    fresh = lookup(replies, new_ids, ["reply_id"], "left_semi")
+    fresh, new_ids = _unseen(replies, "flight", counted)
     increment = route_counts(flagged_flights(records_of(parse_replies(fresh, "flight"))))
     both = tables.read("counts").unionByName(increment.withColumn("added", F.col("cnt")))
     tables.commit(

@@ -5,6 +5,8 @@ delay study covers the :func:`studied` ones, counts delays over 15 minutes, and
 analysis on keeps only the :func:`trimmed` ones.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +64,23 @@ def trimmed(
     return studied(flight.where(F.col("distance") <= max_distance), excluded_year, threshold)
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The delay study's limits, as an option of its jobs: minutes, a year and miles."""
+
+    threshold: int = DELAY_THRESHOLD
+    excluded_year: int = EXCLUDED_YEAR
+    max_distance: int | None = MAX_DISTANCE
+
+    def studied(self, flight: DataFrame) -> DataFrame:
+        """:func:`studied` within these limits."""
+        return studied(flight, self.excluded_year, self.threshold)
+
+    def trimmed(self, flight: DataFrame) -> DataFrame:
+        """:func:`trimmed` within these limits."""
+        return trimmed(flight, self.max_distance, self.excluded_year, self.threshold)
+
+
 def with_date(flights: DataFrame) -> DataFrame:
     """Add the ``date`` of departure; null if it is incomplete or impossible."""
     return flights.withColumn("date", date_from_parts(*map(F.col, DAY)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.columns import union_batches
@@ -30,31 +30,35 @@ def repeated_keys(df: DataFrame, key: Sequence[str], order: str, name: str) -> D
 
 
 def upsert(
-    stored: DataFrame, arrivals: DataFrame, key: Sequence[str], recency: Sequence[str]
+    stored: DataFrame,
+    arrivals: DataFrame,
+    key: Sequence[str],
+    recency: Sequence[str],
+    last_id: Column,
 ) -> tuple[DataFrame, DataFrame]:
-    """Merge ``arrivals`` into a table with an ``id``; return it and the rows without a full key.
+    """Merge ``arrivals`` into rows with an ``id``; return them and the rows without a full key.
 
-    Per key the arrival that is greatest in the non-null ``recency`` columns wins, and failing
-    that the stored row with the highest id. A stored key keeps its highest id and a new key gets
-    one above all others, so merging the same arrivals again changes no row. ``action`` says
-    whether the row was ``inserted``, ``updated`` or ``kept``.
+    Per key the row that is greatest in the ``recency`` columns wins, which no arrival has null,
+    and failing that the stored row with the highest id. A stored key keeps its highest id and a
+    new key gets one above ``last_id``. The result keeps the ``recency`` columns and an ``action``
+    that compares it with the table before any merge: ``inserted``, ``updated`` or ``kept``. So
+    arrivals can be merged into it in any order and any number of times, with the same outcome.
     """
+    values = [name for name in stored.columns if name not in (*key, *recency, "id", "action")]
+    if "action" not in stored.columns:
+        stored = stored.withColumn("action", F.lit("kept"))
     rows = union_batches([stored, arrivals])
     has_key = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
-    values = [name for name in stored.columns if name not in (*key, "id")]
     winners = rows.where(has_key).groupBy(*key).agg(
-        F.expr(f"max_by({_struct(values)}, {_struct([*recency, 'id'])}) AS _winner"),
+        F.expr(f"max_by({_struct([*values, *recency])}, {_struct([*recency, 'id'])}) AS _winner"),
         F.max("id").alias("_stored_id"),
-        F.bool_or(F.col("id").isNull()).alias("_arrived"),
+        F.bool_or(F.col("action") != "inserted").alias("_original"),
     )
-    last_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    new_id = last_id + 1 + F.monotonically_increasing_id()
     action = (
-        F.when(F.col("_stored_id").isNull(), "inserted")
-        .when(F.col("_arrived"), "updated")
-        .otherwise("kept")
+        F.when(F.col("_winner")[recency[0]].isNull(), "kept")
+        .when(F.col("_original"), "updated")
+        .otherwise("inserted")
     )
-    merged = winners.select(
-        F.coalesce("_stored_id", new_id).alias("id"), *key, "_winner.*", action.alias("action")
-    )
-    return merged.selectExpr(*map(quoted, stored.columns), "action"), rows.where(~has_key)
+    row_id = F.coalesce("_stored_id", last_id + 1 + F.monotonically_increasing_id())
+    merged = winners.select(row_id.alias("id"), *key, "_winner.*", action.alias("action"))
+    return merged, rows.where(~has_key).drop("action")

@@ -1,19 +1,21 @@
 """What the flight jobs write, and the limits that small tables do not reach."""
 
 import csv
+import datetime as dt
 import json
 
 import pandas as pd
 import pytest
 
-from tallyfold.flights import ingest, jobs, merge
-from tallyfold.flights.selection import studied, tally, trimmed
+from tallyfold.flights import jobs, merge
+from tallyfold.flights.download import Period
+from tallyfold.flights.selection import Scope, studied, tally, trimmed
 from tallyfold.flights.warehouse import load_warehouse
 from tallyfold.schemas import FLIGHT, FLIGHT_KEY, TABLES, without_id
 from tallyfold.sources.catalog import Namespace
 from tallyfold.sources.csv import read_csv
 from tallyfold.sources.folders import unique_name
-from tallyfold.sources.parquet import read_table, read_tables
+from tallyfold.sources.tables import read_table, read_tables
 from tallyfold.sources.versions import VersionedTables
 from tests.support import assert_same_rows, frame, table_rows, tuples, write_tables
 
@@ -71,6 +73,8 @@ def test_only_busy_routes_compete(spark, busy_dir):
         "kind", "position", "dest_airport_id"
     )
     assert [dest for _, _, dest in tuples(extremes)] == [4, 2, 3, 5, 5, 3, 2, 4]
+    stricter = jobs.route_delay_extremes(spark, busy_dir, count=1, flights_above=9_999)
+    assert tuples(stricter.select("kind", "dest_airport_id")) == [("least", 2), ("most", 3)]
 
 
 def test_the_distance_limit_can_be_computed(spark, sample_dir):
@@ -134,16 +138,61 @@ def test_the_resume_list_leaves_out_skipped_airports(spark, awkward_dir, tmp_pat
     assert tuples(resume) == sorted(left)
 
 
-def test_a_manifest_for_chosen_airports_without_a_probe(spark, awkward_dir):
-    replies = read_table(spark, awkward_dir, "api_replies")
-    chosen = frame(spark, [(99,), (1000,)], airport_id="bigint")
-    manifest = ingest.download_manifest(replies, probe=None, airports=chosen)
+@pytest.fixture
+def airports_csv(tmp_path):
+    (tmp_path / "airports.csv").write_text("origin_airport_id\n99\n1000\n")
+    return str(tmp_path / "airports.csv")
+
+
+def test_a_manifest_for_chosen_airports_without_a_probe(spark, awkward_dir, airports_csv):
+    period = Period(probe=None)
+    manifest = jobs.download_manifest(spark, awkward_dir, period=period, airports_csv=airports_csv)
     states = tuples(manifest.groupBy("airport_id", "state", "skipped").count())
     assert states == [
         (99, "empty", False, 1), (99, "missing", False, 14), (1000, "missing", False, 15)
     ]
 
 
+def test_a_plan_lists_due_requests_and_unasked_airports(spark, awkward_dir, airports_csv, tmp_path):
+    period = Period(dt.date(2019, 2, 1), dt.date(2019, 4, 1))
+    jobs.download_plan(
+        spark, awkward_dir, period=period, airports_csv=airports_csv, output_dir=str(tmp_path)
+    )
+    request = {"endpoint": "string", "airport_id": "bigint", "request_month": "string"}
+    assert tuples(read_csv(spark, str(tmp_path / "due"), request)) == [
+        ("airport", 99, None),
+        ("airport", 1000, None),
+        ("flight", 1000, "2019-02"),
+        ("flight", 1000, "2019-03"),
+        ("weather", None, "2019-03"),
+    ]
+    never_asked = read_csv(spark, str(tmp_path / "never_asked"), {"airport_id": "bigint"})
+    assert tuples(never_asked) == [(1000,)]
+
+
+def test_records_of_every_kind_are_read_from_files(spark, tmp_path):
+    # Made-up replies, the last one cut off on purpose.
+    files = {
+        "flight/2019/7.json": '[{"YEAR": 2019.0, "TAIL_NUM": "N1"}, {"YEAR": 2020}]',
+        "aircraft/all.json": '[{"TAIL_NUM": "N2", "MANUFACTURE_YEAR": 1998}]',
+        "airport_weather/1.json": '[{"STATION": "S", "TMAX": 71.5}]',
+        "airport_weather/2.json": '[{"STATION": "S", "TM',
+    }
+    for name, body in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(body)
+    records = jobs.record_files_read(spark, str(tmp_path), output_dir=str(tmp_path))
+    shown = ("table_name", "position", "year", "tail_num", "manufacture_year", "tmax")
+    assert tuples(records.select(*shown)) == [
+        ("aircraft", 1, None, "N2", 1998, None),
+        ("airport_weather", 1, None, None, None, 71.5),
+        ("flight", 1, 2019, "N1", None, None),
+        ("flight", 2, 2020, None, None, None),
+    ]
+    [aside] = spark.read.parquet(str(tmp_path / "unreadable_files")).collect()
+    assert aside.path.endswith("airport_weather/2.json") and aside.body == body
+
+
 @pytest.mark.parametrize("threshold, delayed", [(0, 3), (15, 1)])
 def test_the_delay_threshold_is_exclusive(spark, threshold, delayed):
     rows = [(0, None, delay) for delay in (None, float("nan"), 0, 1, 15, 16)]
@@ -192,11 +241,69 @@ def test_loading_twice_keeps_every_value_once(spark, awkward_dir, tmp_path):
 def test_merging_again_changes_nothing(spark, awkward_dir, tmp_path, table, upsert):
     stored, replies = read_tables(spark, awkward_dir, table, "api_replies")
     tables = VersionedTables(spark, str(tmp_path))
-    once = upsert(stored, replies, tables).select(*TABLES[table])
-    twice = upsert(once, replies, tables)
-    assert_same_rows(twice.select(*TABLES[table]), once)
+    once = upsert(stored, replies, tables)
+    assert_same_rows(upsert(stored, replies, tables), once)
+    assert tables.current_version() == 1
+    resent = upsert(stored, replies.withColumn("reply_id", replies.reply_id + 1000), tables)
+    assert_same_rows(resent.drop("reply_id"), once.drop("reply_id"))
     assert once.select("id").dropna().distinct().count() == once.count()
-    assert twice.where("action = 'inserted'").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "table, upsert", [("flight", merge.upsert_flights), ("airport_weather", merge.upsert_weather)]
+)
+def test_downloads_add_up_in_any_order(spark, awkward_dir, tmp_path, table, upsert):
+    stored, replies = read_tables(spark, awkward_dir, table, "api_replies")
+    at_once, in_turn = (VersionedTables(spark, str(tmp_path / name)) for name in "ab")
+    for third in (2, 0, 1):
+        merged = upsert(stored, replies.where(f"reply_id % 3 = {third}"), in_turn)
+    assert_same_rows(merged.drop("id"), upsert(stored, replies, at_once).drop("id"))
+    assert merged.select("id").dropna().distinct().count() == merged.count()
+    assert_same_rows(in_turn.read("set_aside"), at_once.read("set_aside"))
+
+
+def test_a_stopped_merge_of_one_month_touches_no_other(spark, awkward_dir, tmp_path, monkeypatch):
+    output = str(tmp_path / "out")
+    before = tuples(jobs.flight_upsert(spark, awkward_dir, output_dir=output))
+    key = (2019, 12, 24, "ZZ", 7, 1)
+    body = json.dumps([dict(zip(map(str.upper, FLIGHT_KEY), key))])
+    reply = {"reply_id": 999, "endpoint": "flight", "status": 200, "body": body}
+    landed = write_tables(tmp_path, api_replies=[reply | {"fetched_at": dt.datetime(2024, 1, 1)}])
+    # February's files are blanked for the test, so any look at them fails the merge.
+    february = {path: path.read_bytes() for path in tmp_path.rglob("part=201902/part-*")}
+    for path, content in february.items():
+        path.write_bytes(bytes(len(content)))
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(VersionedTables, "commit", None)
+        jobs.flight_upsert(spark, awkward_dir, replies_dir=landed, output_dir=output)
+    after = jobs.flight_upsert(spark, awkward_dir, replies_dir=landed, output_dir=output)
+    for path, content in february.items():
+        path.write_bytes(content)
+    assert [path.name for path in tmp_path.rglob("version=2/merged/part=*")] == ["part=201912"]
+    assert february and set(tuples(after)) == {*before, (*key, None, None, None, None, "inserted")}
+
+
+def test_load_merge_and_analysis_follow_each_other(spark, tmp_path):
+    names = [*FLIGHT_KEY, "cancelled", "dep_delay_new"]
+    rows = [names, *([2019, 1, day, "ZZ", 7, 1, 0, 0] for day in (1, 2, 3))]
+    (tmp_path / "flight").write_text("\n".join(",".join(map(str, row)) for row in rows))
+    for table in ("aircraft", "airport_list", "airport_weather"):
+        (tmp_path / table).write_text("name\n")
+    late = [dict(zip(map(str.upper, names), [2019, 1, day, "ZZ", 7, 1, 0, 30])) for day in (3, 4)]
+    reply = {"reply_id": 1, "endpoint": "flight", "status": 200, "body": json.dumps(late)}
+    landed = write_tables(tmp_path, api_replies=[reply | {"fetched_at": dt.datetime(2024, 1, 1)}])
+
+    def overall(folder, **options):
+        rates = jobs.delay_by_calendar(spark, folder, **options).where("breakdown = 'overall'")
+        return tuples(rates.select("flights", "delayed"))
+
+    loaded, merged = str(tmp_path / "loaded"), str(tmp_path / "merged")
+    jobs.warehouse_load(spark, str(tmp_path), output_dir=loaded)
+    jobs.flight_upsert(spark, loaded, replies_dir=landed, output_dir=merged)
+    assert (overall(loaded), overall(merged)) == ([(3, 0)], [(4, 2)])
+    assert overall(merged, scope=Scope(threshold=30)) == [(4, 0)]
+    assert overall(merged, scope=Scope(excluded_year=2019)) == []
 
 
 def test_flights_without_a_key_are_set_aside(spark, awkward_dir, tmp_path):
