@@ -1,17 +1,15 @@
 """Reading the listings out of saved result pages, and cleaning them."""
 
-import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.text import parse_money_range, recode
-from tallyfold.operators.columns import flatten_structs, with_surrogate_id
+from tallyfold.operators.columns import flatten_structs
 from tallyfold.operators.html_records import Element, RecordLayout, extract_html_records
 from tallyfold.operators.joins import lookup
 from tallyfold.operators.partitioning import spread
-from tallyfold.schemas import OFFER_PAGES
 from tallyfold.sources.parquet import materialize
 
 # Where the job board's markup keeps a listing and its fields.
@@ -32,17 +30,11 @@ HOME_CURRENCY = "PLN"
 CITY_ALIASES = {"warsaw": "warszawa", "wroclaw": "wrocław"}
 
 
-def _with_records(pages: DataFrame, layout: RecordLayout = LISTING) -> DataFrame:
+def _with_records(pages: DataFrame, layout: RecordLayout) -> DataFrame:
     # Pages saved together stay together, so that a task writes to few dated snapshots.
     return extract_html_records(spread(pages, F.expr("page_id div 8")), "html", layout)
 
 
-def as_page_table(files: DataFrame, run_date: dt.date) -> DataFrame:
-    """Give pages read from files an id and their run date; loose ones count as search 0."""
-    pages = with_surrogate_id(files).withColumnRenamed("id", "page_id").fillna({"search_id": 0})
-    return pages.withColumn("run_date", F.lit(run_date)).select(*OFFER_PAGES)
-
-
 def page_digests(pages: DataFrame) -> DataFrame:
     """Each page's length and SHA-256 digest, to compare two copies of a crawl."""
     digests = ("bigint(length(html)) AS characters", "sha2(html, 256) AS sha256")
@@ -61,21 +53,31 @@ def search_ends(pages: DataFrame) -> DataFrame:
     return lookup(flags, ends, search).withColumn("kept", kept)
 
 
-def extract_offers(pages: DataFrame, keep_empty_pages: bool = False) -> DataFrame:
+def extract_offers(
+    pages: DataFrame, fields: Collection[str] | None = None, keep_empty_pages: bool = False
+) -> DataFrame:
     """One row per listing: its page's columns, its ``position`` there, its fields and its salary.
 
-    With ``keep_empty_pages`` a page without listings gives one row with a null ``position``.
+    If ``fields`` are named, only they and the salary are read, and the others are null. With
+    ``keep_empty_pages`` a page without listings gives one row with a null ``position``.
     """
+    unread = set() if fields is None else LISTING.fields.keys() - {*fields, "salary"}
+    wanted = {name: element for name, element in LISTING.fields.items() if name not in unread}
     explode = F.posexplode_outer if keep_empty_pages else F.posexplode
-    page_columns = pages.drop("html").columns
-    listings = _with_records(pages).select("*", explode("records").alias("index", "listing"))
-    offers = listings.selectExpr(*page_columns, "index + 1 AS position", "listing.*")
+    scanned = _with_records(pages, LISTING._replace(fields=wanted))
+    offers = scanned.select("*", explode("records").alias("index", "listing")).selectExpr(
+        *pages.drop("html").columns,
+        "index + 1 AS position",
+        *(f"string(NULL) AS {n}" if n in unread else f"listing.{n}" for n in LISTING.fields),
+    )
     return flatten_structs(offers.withColumn("salary", parse_money_range(F.col("salary"))))
 
 
 def foreign_offers(offers: DataFrame, currency: str = HOME_CURRENCY) -> DataFrame:
     """The extracted offers that cleaning drops: those in other currencies or without a salary."""
-    return offers.where(~F.col("salary_currency").eqNullSafe(currency))
+    salary = ("salary_low", "salary_high", "salary_currency")
+    foreign = offers.where(~F.col("salary_currency").eqNullSafe(currency))
+    return foreign.select("page_id", "position", "run_date", "job", "name", "location", *salary)
 
 
 def clean_offers(

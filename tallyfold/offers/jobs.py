@@ -1,135 +1,184 @@
-"""The offer jobs. Each starts from the saved pages in ``data_dir`` and returns its result.
+"""The offer jobs. Each starts from ``data_dir`` and returns its result, for one run date or all.
 
-Jobs that write take an ``output_dir``; without one they use a new folder in the shared folder.
+Where that folder has no page table, the questions are answered from the snapshots that
+``offers_extract`` or ``offers_clean`` have left in it, so that no HTML is read again. Jobs that
+write take an ``output_dir``; without one they use a new folder in the shared folder.
 """
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyfold.offers import extract, market, model, snapshots
+from tallyfold.offers import extract, history, market, model, snapshots
+from tallyfold.offers.pages import import_pages
+from tallyfold.offers.snapshots import OfferSource
+from tallyfold.operators.learning import Fitting
 from tallyfold.sources.files import read_html_pages
 from tallyfold.sources.folders import child, job_folder
-from tallyfold.sources.parquet import materialize, read_table, store
+from tallyfold.sources.parquet import store
 from tallyfold.sources.reports import report
 from tallyfold.sources.versions import VersionedTables
 
 
-def _extracted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.extract_offers(read_table(spark, data_dir, "offer_pages"))
-
-
-def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.clean_offers(_extracted(spark, data_dir))
-
-
 def offer_page_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the length and digest of each saved HTML page in the folder tree ``data_dir``."""
     return extract.page_digests(read_html_pages(spark, data_dir))
 
 
 def offer_page_files_import(
-    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: dt.date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Turn the saved HTML pages of one day, by default today, into rows of the page table."""
-    return extract.as_page_table(read_html_pages(spark, data_dir), run_date or dt.date.today())
+    """Add the saved HTML files of a folder tree to the page table of the output folder.
+
+    The run date is that of files which lie in no folder named by their date.
+    """
+    return import_pages(spark, data_dir, job_folder(spark, output_dir), run_date)
 
 
-def offer_pages_with_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_pages_with_listings(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None
+) -> DataFrame:
     """Find where each search ends, and which pages lie before that end."""
-    return extract.search_ends(read_table(spark, data_dir, "offer_pages"))
+    return extract.search_ends(OfferSource(spark, data_dir, run_date).pages())
 
 
 def offers_extract(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: dt.date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Extract every listing into the interim snapshot of its run date, and return the snapshots."""
     output_dir = job_folder(spark, output_dir)
-    pages, interim = read_table(spark, data_dir, "offer_pages"), snapshots.interim(output_dir)
+    pages, interim = OfferSource(spark, data_dir, run_date).pages(), snapshots.interim(output_dir)
     records = interim.write(extract.extract_offers(pages), source=pages)
     report(spark, output_dir, "offers_extract", {"records": records})
-    return interim.read(spark)
+    return interim.read(spark, run_date).select(*snapshots.EXTRACTED)
 
 
-def offers_clean(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def offers_clean(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: dt.date | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
     """Store the cleaned PLN offers as one snapshot per run date, and return the snapshots."""
-    processed = snapshots.processed(job_folder(spark, output_dir))
-    pages = read_table(spark, data_dir, "offer_pages")
-    processed.write(extract.clean_offers(extract.extract_offers(pages)), source=pages)
-    return processed.read(spark)
+    source = OfferSource(spark, data_dir, run_date)
+    offers, processed = source.extracted(), snapshots.processed(job_folder(spark, output_dir))
+    processed.write(extract.clean_offers(offers), source.pages() if source.has_pages() else offers)
+    return processed.read(spark, run_date).select(*snapshots.CLEANED)
 
 
-def offers_foreign_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_foreign_currency(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None
+) -> DataFrame:
     """The offers that cleaning drops because they are not priced in PLN."""
-    salary = ("salary_low", "salary_high", "salary_currency")
-    foreign = extract.foreign_offers(_extracted(spark, data_dir))
-    return foreign.select("page_id", "position", "job", "name", "location", *salary)
+    offers = OfferSource(spark, data_dir, run_date).extracted(["name", "location"])
+    return extract.foreign_offers(offers).drop("run_date")
 
 
 def offers_history_merge(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: dt.date | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the history of distinct offers before the latest run date, then merge that date in."""
+    """Merge the pages not merged before into the stored history of distinct offers."""
     tables = VersionedTables(spark, child(job_folder(spark, output_dir), "history"))
-    offers = materialize(_cleaned(spark, data_dir))
-    is_latest = F.col("run_date") == F.lit(offers.agg(F.max("run_date")).first()[0])
-    snapshots.merge_into_history(tables, offers.where(~is_latest))
-    snapshots.merge_into_history(tables, offers.where(is_latest))
-    return snapshots.read_history(tables)
+    history.update_history(tables, OfferSource(spark, data_dir, run_date).pages())
+    return history.read_history(tables)
 
 
-def offers_first_per_job(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+def offers_first_per_job(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None, count: int = 5
+) -> DataFrame:
     """The first offers of each snapshot and search term, to check a crawl by eye."""
-    return market.first_per_job(_cleaned(spark, data_dir), count)
+    offers = OfferSource(spark, data_dir, run_date).cleaned(["name", "company", "location"])
+    return market.first_per_job(offers, count)
 
 
-def offers_count_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each snapshot's offers per search term, without those paying 5,000 or less."""
-    return market.count_by_job(_cleaned(spark, data_dir))
+def offers_count_by_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: dt.date | None = None,
+    pay_above: int = market.LOW_PAY,
+) -> DataFrame:
+    """Each snapshot's offers per search term, without those that pay little."""
+    return market.count_by_job(OfferSource(spark, data_dir, run_date).cleaned([]), pay_above)
 
 
-def offers_count_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_count_by_city(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None
+) -> DataFrame:
     """Each snapshot's offers per city."""
-    return market.count_by_city(_cleaned(spark, data_dir))
+    return market.count_by_city(OfferSource(spark, data_dir, run_date).cleaned(["location"]))
 
 
-def offers_salary_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_salary_histogram(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None
+) -> DataFrame:
     """The distribution of offered pay per search term, in bins of 500."""
-    return market.salary_histogram(_cleaned(spark, data_dir))
+    return market.salary_histogram(OfferSource(spark, data_dir, run_date).cleaned([]))
 
 
-def offers_pay_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_pay_extremes(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None
+) -> DataFrame:
     """Each snapshot's best-paid offers and the cheapest ones for each search term."""
-    return market.pay_extremes(_cleaned(spark, data_dir))
+    offers = OfferSource(spark, data_dir, run_date).cleaned(["name", "company", "location"])
+    return market.pay_extremes(offers)
 
 
-def offers_salary_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_salary_series(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None
+) -> DataFrame:
     """Each search term's pay as a numbered series in source order, per snapshot."""
-    return market.salary_series(_cleaned(spark, data_dir))
+    return market.salary_series(OfferSource(spark, data_dir, run_date).cleaned([]))
 
 
-def offers_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_salary_bands(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None
+) -> DataFrame:
     """The salary range that an offer should quote, and how much more seniors get."""
-    return market.salary_bands(_cleaned(spark, data_dir))
+    return market.salary_bands(OfferSource(spark, data_dir, run_date).cleaned(["name"]))
 
 
-def offers_full_team_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_full_team_cities(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None
+) -> DataFrame:
     """The cities that have offers for an analyst, an engineer and a scientist, and how many."""
-    return market.full_team_cities(_cleaned(spark, data_dir))
+    offers = OfferSource(spark, data_dir, run_date).cleaned(["location"], jobs=market.TEAM)
+    return market.full_team_cities(offers)
 
 
-def offers_team_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def offers_team_cost(
+    spark: SparkSession, data_dir: str, *, run_date: dt.date | None = None
+) -> DataFrame:
     """What an analyst, an engineer and a scientist cost together in each city, cheapest first."""
-    return market.team_cost(_cleaned(spark, data_dir))
+    offers = OfferSource(spark, data_dir, run_date).cleaned(["location"], jobs=market.TEAM)
+    return market.team_cost(offers)
 
 
 def offer_salary_model(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fitting: Fitting = Fitting(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Estimate every offer's pay from its title, search term, city, technology and company."""
     output_dir = job_folder(spark, output_dir)
-    estimates = model.estimate_salaries(_extracted(spark, data_dir))
+    estimates, fitted = model.estimate_salaries(OfferSource(spark, data_dir).extracted(), fitting)
     estimates = store(estimates, child(output_dir, "estimates"))
+    if fitted:
+        report(spark, output_dir, "convergence", fitted.convergence())
     report(spark, output_dir, "held_out_error", model.held_out_error(estimates))
     return estimates

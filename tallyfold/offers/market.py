@@ -1,6 +1,6 @@
 """Questions about the job market, answered from cleaned offers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,9 +51,11 @@ def first_per_job(offers: DataFrame, n: int = 5) -> DataFrame:
     return heads.select(*_SHOWN, "place")
 
 
-def salary_histogram(offers: DataFrame, bins: Bins = SALARY_BINS) -> DataFrame:
-    """The distribution of mean pay per search term."""
-    return histogram(offers, F.col("salary_avg"), bins, "offers", by=["job"])
+def salary_histogram(
+    offers: DataFrame, bins: Bins = SALARY_BINS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The distribution of mean pay per search term, within the groups of ``by``."""
+    return histogram(offers, F.col("salary_avg"), bins, "offers", by=[*by, "job"])
 
 
 def pay_extremes(offers: DataFrame) -> DataFrame:
@@ -75,9 +77,9 @@ def salary_series(offers: DataFrame) -> DataFrame:
     )
 
 
-def salary_bands(offers: DataFrame) -> DataFrame:
+def salary_bands(offers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The median range and mean pay per search term and seniority, and the seniors' premium."""
-    group = ["job", "is_senior"]
+    group = [*by, "job", "is_senior"]
     ends = offers.unpivot(group, ["salary_low", "salary_high"], "end", "salary")
     bands = summarize(ends, "salary", [50], by=[*group, "end"]).groupBy(group).agg(
         F.max("n").alias("offers"),
@@ -85,7 +87,8 @@ def salary_bands(offers: DataFrame) -> DataFrame:
         F.expr("max(if(end = 'salary_high', p50, NULL)) AS median_high"),
         F.avg("mean").alias("mean_salary"),
     )
-    regular = F.max(F.expr("if(is_senior = 0, mean_salary, NULL)")).over(Window.partitionBy("job"))
+    both_levels = Window.partitionBy(*by, "job")
+    regular = F.max(F.expr("if(is_senior = 0, mean_salary, NULL)")).over(both_levels)
     return bands.withColumn("vs_regular", percent_of(F.col("mean_salary"), regular))
 
 

@@ -1,11 +1,16 @@
-"""Stored offers: a snapshot per run date, and the history that the snapshots are merged into."""
+"""Offers stored as a snapshot per run date, and reading offers from snapshots or from pages."""
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.sources.folders import child
+from tallyfold.offers.extract import clean_offers, extract_offers
+from tallyfold.sources.folders import child, exists
 from tallyfold.sources.snapshots import DatedSnapshots
-from tallyfold.sources.versions import VersionedTables
+from tallyfold.sources.tables import has_table, read_table
 
 EXTRACTED = {
     "page_id": "bigint",
@@ -21,45 +26,55 @@ EXTRACTED = {
     "salary_currency": "string",
 }
 CLEANED = {**EXTRACTED, "salary_avg": "double", "is_senior": "int"}
-
-# What makes listings of different days the same offer.
-IDENTITY = ("job", "name", "company", "location")
+# Snapshots also keep these columns of a listing's page, which give the offers' source order.
+PAGE_ORDER = {"search_id": "bigint", "page": "int"}
 
 
 def interim(output_dir: str) -> DatedSnapshots:
     """The extracted offers, comma-separated."""
-    return DatedSnapshots(child(output_dir, "interim"), EXTRACTED)
+    return DatedSnapshots(child(output_dir, "interim"), EXTRACTED | PAGE_ORDER)
 
 
 def processed(output_dir: str) -> DatedSnapshots:
     """The cleaned offers, semicolon-separated."""
-    return DatedSnapshots(child(output_dir, "processed"), CLEANED, sep=";")
+    return DatedSnapshots(child(output_dir, "processed"), CLEANED | PAGE_ORDER, sep=";")
 
 
-def merge_into_history(tables: VersionedTables, offers: DataFrame) -> None:
-    """Merge cleaned offers into the stored history, in any order of dates and as often as liked.
+@dataclass(frozen=True)
+class OfferSource:
+    """The offers of ``data_dir``, for one ``run_date`` or for all.
 
-    Per offer the history keeps the set of days on which it was seen, which the calendar bounds,
-    and its latest listing. Merging the same rows again changes neither.
+    They are parsed from its page table. A folder without one gives them from its snapshots.
     """
-    listing = F.struct("run_date", "page_id", "position", "salary_low", "salary_high")
-    history = offers.groupBy(*IDENTITY).agg(
-        F.sort_array(F.collect_set("run_date")).alias("days"), F.max(listing).alias("latest")
-    )
-    if tables.current_version():
-        days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days"))))
-        both = history.unionByName(tables.read("offers"))
-        history = both.groupBy(*IDENTITY).agg(days.alias("days"), F.max("latest").alias("latest"))
-    tables.commit(offers=history)
-
-
-def read_history(tables: VersionedTables) -> DataFrame:
-    """One row per offer, with its first and last sighting and its latest salary."""
-    return tables.read("offers").selectExpr(
-        *IDENTITY,
-        "array_min(days) AS first_seen",
-        "array_max(days) AS last_seen",
-        "bigint(size(days)) AS days_seen",
-        "latest.salary_low",
-        "latest.salary_high",
-    )
+
+    spark: SparkSession
+    data_dir: str
+    run_date: dt.date | None = None
+
+    def has_pages(self) -> bool:
+        """Whether the offers come from pages."""
+        return has_table(self.spark, self.data_dir, "offer_pages")
+
+    def pages(self) -> DataFrame:
+        """The saved pages."""
+        pages = read_table(self.spark, self.data_dir, "offer_pages")
+        return pages.where(F.col("run_date") == self.run_date) if self.run_date else pages
+
+    def extracted(
+        self, fields: Collection[str] | None = None, jobs: Collection[str] | None = None
+    ) -> DataFrame:
+        """The listings of some ``jobs`` or all; from pages, only the named ``fields`` are read."""
+        wanted = F.lit(True) if jobs is None else F.col("job").isin(*jobs)
+        if self.has_pages():
+            return extract_offers(self.pages().where(wanted), fields)
+        return interim(self.data_dir).read(self.spark, self.run_date).where(wanted)
+
+    def cleaned(
+        self, fields: Collection[str] | None = None, jobs: Collection[str] | None = None
+    ) -> DataFrame:
+        """As :meth:`extracted`, after cleaning."""
+        stored = processed(self.data_dir)
+        if self.has_pages() or not exists(self.spark, stored.folder):
+            return clean_offers(self.extracted(fields, jobs))
+        offers = stored.read(self.spark, self.run_date)
+        return offers if jobs is None else offers.where(F.col("job").isin(*jobs))

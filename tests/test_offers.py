@@ -9,17 +9,21 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyfold.offers import jobs, snapshots
-from tallyfold.offers.extract import clean_offers, extract_offers
-from tallyfold.sources.parquet import materialize, read_table
+from tallyfold.offers import history, jobs, snapshots
+from tallyfold.plans.jobs import offer_study_run
+from tallyfold.sources.snapshots import DatedSnapshots
+from tallyfold.sources.tables import read_table
 from tallyfold.sources.versions import VersionedTables
 from tallyfold.streaming.jobs import stream_offer_counts
 from tests import html_tree
 from tests.awkward import listing_html
-from tests.support import assert_same_rows, land_file, table_rows, tuples, write_tables
+from tests.support import assert_same_rows, dicts, land_file, table_rows, tuples, write_tables
 
 ROLES = ["data analyst", "data engineer", "data scientist"]
 SHOWN = "page_id position run_date job name company location salary_low salary_high"
+DAY = dt.date(2023, 5, 20)
+# A made-up page.
+ONE_LISTING = f'<div class="list-container">{listing_html("Analyst", "9 000 PLN", "Warsaw")}</div>'
 
 
 def cleaned(offer):
@@ -218,13 +222,59 @@ def test_counts_of_a_stream_that_is_restarted(spark, board, tmp_path):
 
 
 def test_history_is_the_same_in_any_order_of_dates(spark, awkward_dir, tmp_path):
-    offers = materialize(
-        clean_offers(extract_offers(read_table(spark, awkward_dir, "offer_pages")))
-    )
+    pages = read_table(spark, awkward_dir, "offer_pages")
     tables = VersionedTables(spark, str(tmp_path))
     for day in (21, 19, 20, 19):
-        snapshots.merge_into_history(tables, offers.where(f"day(run_date) = {day}"))
-    assert_same_rows(snapshots.read_history(tables), jobs.offers_history_merge(spark, awkward_dir))
+        history.merge_pages(tables, pages.where(f"day(run_date) = {day}"))
+    assert_same_rows(history.read_history(tables), jobs.offers_history_merge(spark, awkward_dir))
+
+
+def test_a_second_history_merge_parses_only_the_late_pages(spark, awkward_dir, tmp_path):
+    pages, output = table_rows(awkward_dir, "offer_pages"), str(tmp_path / "out")
+    early = write_tables(tmp_path / "a", offer_pages=pages[::2])
+    jobs.offers_history_merge(spark, early, output_dir=output)
+    # If the merged pages were parsed again, this listing would enter the history.
+    pages[::2] = [page | {"html": ONE_LISTING} for page in pages[::2]]
+    everything = write_tables(tmp_path / "b", offer_pages=pages)
+    for _ in range(2):
+        merged = jobs.offers_history_merge(spark, everything, output_dir=output)
+    assert_same_rows(merged, jobs.offers_history_merge(spark, awkward_dir))
+    assert len(list((tmp_path / "out" / "history").iterdir())) == 3
+
+
+@pytest.mark.parametrize("store", [jobs.offers_extract, jobs.offers_clean])
+def test_questions_can_be_put_to_the_snapshot_of_one_date(spark, awkward_dir, tmp_path, store):
+    store(spark, awkward_dir, output_dir=str(tmp_path))
+    for ask in (jobs.offers_salary_series, jobs.offers_first_per_job, jobs.offers_count_by_city):
+        expected = [row for row in dicts(ask(spark, awkward_dir)) if row["run_date"] == DAY]
+        assert expected
+        assert_same_rows(ask(spark, str(tmp_path), run_date=DAY), expected)
+    assert_same_rows(*(jobs.offers_team_cost(spark, str(at)) for at in (tmp_path, awkward_dir)))
+
+
+def test_the_study_stores_each_dates_answers(spark, awkward_dir, tmp_path):
+    summed = {
+        **dict.fromkeys(["count_by_job", "count_by_city", "salary_histogram"], "offers"),
+        **dict.fromkeys(["foreign_currency", "pay_extremes"], "salary_low"),
+        **{"salary_bands": "median_low", "team_cost": "team_cost", "salary_series": "salary_avg"},
+    }
+    totals = tuples(offer_study_run(spark, awkward_dir, output_dir=str(tmp_path)))
+    other_dates = {path for path in tmp_path.rglob("*.csv") if str(DAY) not in str(path)}
+    again = tuples(offer_study_run(spark, str(tmp_path), run_date=DAY, output_dir=str(tmp_path)))
+    assert len(totals) == 3 * 8 and again == [row for row in totals if row[0] == DAY]
+    assert other_dates < set(tmp_path.rglob("*.csv"))
+
+    for _, name, row_count, total in again:
+        answer = getattr(jobs, name)(spark, awkward_dir, run_date=DAY)
+        stored = DatedSnapshots(str(tmp_path / name), dict(answer.dtypes) | {"run_date": "date"})
+        rows, column = dicts(answer), summed[name.removeprefix("offers_")]
+        assert_same_rows(stored.read(spark, DAY).select(answer.columns), rows)
+        assert row_count == len(rows)
+        assert total == sum((row.get("seq", 0) + 1) * (row[column] or 0) for row in rows)
+
+
+def test_a_study_of_no_pages(spark, empty_dir):
+    assert offer_study_run(spark, empty_dir).collect() == []
 
 
 def test_a_rerun_replaces_only_its_own_snapshots(spark, awkward_dir, tmp_path):
@@ -240,15 +290,37 @@ def test_a_rerun_replaces_only_its_own_snapshots(spark, awkward_dir, tmp_path):
     )
 
 
+def save_files(folder, names, text=ONE_LISTING):
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def test_loose_page_files_become_a_page_table(spark, tmp_path):
-    # A made-up page with one listing.
-    page = f'<div class="list-container">{listing_html("Analyst", "9 000 PLN", "Warsaw")}</div>'
-    for number in (1, 2):
-        (tmp_path / f"data analyst_{number}.html").write_text(page, encoding="utf-8")
-    day = dt.date(2023, 5, 5)
-    pages = jobs.offer_page_files_import(spark, str(tmp_path), run_date=day)
-    pages.write.parquet(str(tmp_path / "offer_pages.parquet"))
-    assert tuples(jobs.offers_count_by_city(spark, str(tmp_path))) == [(day, "warszawa", 2)]
+    saved = save_files(tmp_path / "saved", ["data analyst_1.html", "data analyst_2.html"])
+    jobs.offer_page_files_import(spark, saved, run_date=DAY, output_dir=str(tmp_path))
+    assert tuples(jobs.offers_count_by_city(spark, str(tmp_path))) == [(DAY, "warszawa", 2)]
+
+
+def test_a_second_import_adds_only_new_files_and_keeps_ids_in_order(spark, tmp_path):
+    misnamed = ["2023-02-30/7/a_1.html", f"{DAY}/7/index.html", f"{DAY}/x/a_1.html", "notes.txt"]
+    first = [f"{DAY}/7/c++ łowca_x_{page}.html" for page in (2, 10)]
+    saved = save_files(tmp_path / "saved", first + misnamed, "a\r\nb")
+    before = tuples(jobs.offer_page_files_import(spark, saved, output_dir=str(tmp_path)))
+    assert [row[1:] for row in before] == [(7, DAY, "c++ łowca_x", n, "a\r\nb") for n in (2, 10)]
+
+    save_files(tmp_path / "saved", [f"{DAY}/7/c++ łowca_x_1.html", f"{DAY}/6/other_5.html"])
+    after = tuples(jobs.offer_page_files_import(spark, saved, output_dir=str(tmp_path)))
+    assert [row[4] for row in after] == [1, 2, 10, 5] and after[1:3] == before
+    reported = tuples(spark.read.parquet(str(tmp_path / "misnamed_files")))
+    assert [path.split("/saved/")[1] for (path,) in reported] == misnamed
+
+
+def test_page_digests(spark, tmp_path):
+    digests = jobs.offer_page_files_read(spark, save_files(tmp_path, ["7/ml_3.html"], "abc"))
+    known = "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"
+    assert tuples(digests) == [(7, "ml", 3, 3, known)]
 
 
 def test_every_offer_gets_a_finite_estimate(spark, board):

@@ -1,5 +1,6 @@
 """The physical plans have the shapes that large tables need."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -58,3 +59,11 @@ def test_growing_tables_are_never_forced_into_a_broadcast(spark, as_if_large, sa
 @pytest.mark.parametrize("name", ["offers_team_cost", "offers_salary_histogram"])
 def test_pages_are_read_once(spark, sample_dir, name):
     assert executed_plan(JOBS[name](spark, sample_dir)).count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize("name", ["offers_team_cost", "offers_full_team_cities"])
+def test_only_the_pages_of_the_team_and_date_are_parsed(spark, configure, sample_dir, name):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = executed_plan(JOBS[name](spark, sample_dir, run_date=dt.date(2023, 5, 5)))
+    assert re.search(r"PushedFilters: \[.*In\(job, \[data analyst", plan)
+    assert "EqualTo(run_date,2023-05-05)" in plan
