@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.concurrency import run_together
-from tallyfold.flights.ingest import NO_DATA, OK, parse_replies, records_of, unreadable_of
+from tallyfold.flights.ingest import NO_DATA, OK, parse_replies, records_of
+from tallyfold.functions.dates import month_key
 from tallyfold.operators.aggregates import sums
 from tallyfold.schemas import FLIGHT, ddl, without_id
+from tallyfold.sources.folders import child, partition_values
+from tallyfold.sources.parquet import PART, parts_of
 from tallyfold.streaming.runner import StreamRun
 
 RECORD = without_id(FLIGHT)
+# Stored records depend on this number, so it must not change while a table is in use.
+ORIGIN_BUCKETS = 8
 # The kinds of reply and the condition for each.
 OUTCOMES = {"replies": "true", "ok": f"status = {OK}", "no_data": f"status = {NO_DATA}"}
 
@@ -33,42 +38,58 @@ def watch_download(replies: DataFrame, run: StreamRun) -> DataFrame:
     return hours.withColumn("failed", F.expr("replies - ok - no_data"))
 
 
-def _append_unseen(rows: DataFrame, path: str, narrowed_by: list[str]) -> None:
+def _append_unseen(rows: DataFrame, path: str) -> None:
     """Add the distinct rows that the table lacks; a repeated batch therefore adds nothing.
 
-    Only stored rows within the batch's range of the ``narrowed_by`` columns are compared, which
-    lets the scan skip most files of a download that proceeds in order.
+    The table is divided by ``part``, and only parts that the batch has rows for are read. Of
+    those, the ``row_hash`` column is read first, and the others only where a hash matches.
     """
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    limits = rows.select(*(F.array(F.min(name), F.max(name)) for name in narrowed_by)).first()
-    for name, (lowest, highest) in zip(narrowed_by, limits):
-        stored = stored.where(F.col(name).isNull() | F.col(name).between(lowest, highest))
-    rows.distinct().subtract(stored).write.parquet(path, mode="append")
+    spark = rows.sparkSession
+    rows = rows.withColumn("row_hash", F.xxhash64(*rows.drop(PART).columns))
+
+    def stored(parts: set[str]) -> DataFrame:
+        folders = (child(path, f"{PART}={part}") for part in sorted(parts))
+        reader = spark.read.schema(rows.schema).option("basePath", path)
+        return reader.parquet(*folders).select(rows.columns)
+
+    unseen = rows.distinct()
+    parts = set(partition_values(spark, path, PART))
+    if parts and (parts := parts & parts_of(rows)):
+        hashes = rows.select("row_hash").distinct()
+        if matching := parts_of(stored(parts).join(hashes, "row_hash", "left_semi")):
+            suspects = stored(matching).join(hashes, "row_hash", "left_semi")
+            unseen = rows.subtract(suspects.select(rows.columns))
+    # Each part gets a few files of a good size, and a large one is split over several tasks.
+    unseen.hint("rebalance", PART).write.parquet(path, mode="append", partitionBy=PART)
 
 
 def load_flight_records(replies: DataFrame, run: StreamRun) -> DataFrame:
     """Append each distinct flight record to ``records`` once, and return that table.
 
-    The table itself is the memory of what was seen, so no state store has to mirror it.
-    Unreadable replies go to ``unreadable``.
+    The table itself is the memory of what was seen, so no state store has to mirror it. Its parts
+    are months and buckets of origins. Unreadable replies go to ``unreadable``, by their day.
     """
     spark = replies.sparkSession
     records, unreadable = (run.table_path(spark, name) for name in ("records", "unreadable"))
+    bucket = F.pmod(F.hash("origin_airport_id"), ORIGIN_BUCKETS)
+    place = F.concat_ws("_", month_key(F.col("year"), F.col("month")), bucket).alias(PART)
 
     def load(batch: DataFrame, _number: int) -> None:
         parsed = parse_replies(batch, "flight").persist()
         try:
-            rows = records_of(parsed).select(*RECORD)
+            rows = records_of(parsed).select(*RECORD, place)
+            day = F.to_date("fetched_at").alias(PART)
+            broken = parsed.where("NOT readable").select("reply_id", "body", day)
             run_together(
                 batch.sparkSession,
-                lambda: _append_unseen(rows, records, ["origin_airport_id", "year", "month"]),
-                lambda: _append_unseen(unreadable_of(parsed), unreadable, ["reply_id"]),
+                lambda: _append_unseen(rows, records),
+                lambda: _append_unseen(broken, unreadable),
             )
         finally:
             parsed.unpersist()
 
     run.for_each_batch(replies, load)
-    return spark.read.schema(ddl(RECORD)).parquet(records)
+    return spark.read.schema(ddl(RECORD)).parquet(records).select(*RECORD)
 
 
 def monthly_records(records: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.flights.lookups import with_airports, with_origin_weather
+from tallyfold.flights.lookups import daily_readings, latest_airports
 from tallyfold.flights.reporting import delay_counts, flagged_flights
 from tallyfold.flights.selection import aircraft_legs, flown, is_late, with_date
 from tallyfold.functions.numbers import half_up_sql
+from tallyfold.operators.joins import lookup
+from tallyfold.sources.parquet import materialize
 
 
 def daily_reliability(flight: DataFrame) -> DataFrame:
@@ -42,12 +44,17 @@ def aircraft_status(flight: DataFrame) -> DataFrame:
 
 
 def delay_alerts(flight: DataFrame, airport_list: DataFrame, weather: DataFrame) -> DataFrame:
-    """Every delayed departure with its airport's name and the day's weather; needs no state."""
-    late = with_date(flown(flight).where(is_late()))
-    named = with_airports(
-        late, airport_list, origin_airport_id={"display_airport_name": "airport_name"}
-    )
+    """Every delayed departure with its airport's name and the day's weather; needs no state.
+
+    The two lookup tables are reduced once and stored, as every batch would reduce them again.
+    """
     measures = ["prcp", "snow", "tmax"]
-    return with_origin_weather(named, airport_list, weather, measures).selectExpr(
+    airports = latest_airports(airport_list).selectExpr(
+        "origin_airport_id", "display_airport_name AS airport_name", "name AS station_name"
+    )
+    late = with_date(flown(flight).where(is_late()))
+    named = lookup(late, materialize(airports), ["origin_airport_id"])
+    readings = materialize(daily_readings(weather, measures))
+    return lookup(named, readings, ["station_name", "date"]).selectExpr(
         "id", "date", "origin_airport_id", "airport_name", "dep_delay_new AS dep_delay", *measures
     )

@@ -7,7 +7,7 @@ Run a job again with the same ``output_dir`` to go on where it stopped, or give
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.sources.folders import child, job_folder
-from tallyfold.sources.parquet import read_tables
+from tallyfold.sources.tables import read_tables
 from tallyfold.streaming import downloads, flights, offers
 from tallyfold.streaming.runner import StreamRun, read_stream
 

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyfold.operators.dedup import keep_latest
 from tallyfold.schemas import TABLES, ddl
 from tallyfold.sources.folders import child, make_folder
+from tallyfold.streaming.change_log import ChangeLog
 
 
 def read_stream(
@@ -57,22 +57,8 @@ class StreamRun:
         self._run(stream.writeStream.outputMode("update").foreachBatch(write))
 
     def keep_current(self, totals: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-        """Maintain a streaming aggregate as the table ``name``, and return that table.
-
-        A batch writes only the rows that it changed, into a folder of its own, so a repeated
-        batch replaces itself. :func:`current_rows` reads the latest row of every key.
-        """
+        """Maintain a streaming aggregate as the :class:`ChangeLog` ``name``; return its rows."""
         spark = totals.sparkSession
-        path = self.table_path(spark, name)
-
-        def write(changed: DataFrame, batch: int) -> None:
-            changed.write.parquet(child(path, f"batch={batch}"), mode="overwrite")
-
-        self.for_each_batch(totals, write)
-        changes = spark.read.schema(f"{totals.schema.toDDL()}, batch bigint").parquet(path)
-        return current_rows(changes, key)
-
-
-def current_rows(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The present state of a table that :meth:`StreamRun.keep_current` maintains."""
-    return keep_latest(changes, key, ["batch"]).drop("batch")
+        log = ChangeLog(self.table_path(spark, name), totals.schema.toDDL(), key)
+        self.for_each_batch(totals, log.write)
+        return log.read(spark)

@@ -1,15 +1,19 @@
 """Streams give the batch result for any order of arrival, split into batches, and restart."""
 
+import datetime as dt
+import json
 import random
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyfold.definitions import sql_definitions
-from tallyfold.streaming import flights, jobs
+from tallyfold.streaming import change_log, flights, jobs
+from tallyfold.streaming.change_log import ChangeLog
 from tallyfold.streaming.runner import StreamRun, read_stream
-from tests.support import assert_same_rows, land_file, query, table_rows
+from tests.support import assert_same_rows, land_file, query, table_rows, tuples
 
 STREAMS = {
     "stream_daily_reliability": "flight",
@@ -63,3 +67,47 @@ def test_unreadable_replies_are_set_aside_once(spark, awkward_dir, tmp_path):
         jobs.stream_flight_ingest(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
     aside = spark.read.parquet(str(tmp_path / "out" / "flight_ingest" / "unreadable"))
     assert 0 < aside.count() == aside.select("reply_id").distinct().count()
+
+
+def test_a_batch_reads_only_the_parts_that_it_has_records_of(spark, tmp_path):
+    def load(reply_id, places):
+        records = [{"YEAR": 2019, "MONTH": month, "ORIGIN_AIRPORT_ID": at} for month, at in places]
+        reply = {"reply_id": reply_id, "endpoint": "flight", "status": 200}
+        landed = {"fetched_at": dt.datetime(2023, 6, 1), "body": json.dumps(records)}
+        land_file(tmp_path, "api_replies", [reply | landed])
+        return jobs.stream_flight_ingest(spark, str(tmp_path), output_dir=str(tmp_path / "out"))
+
+    load(1, [(month, at) for month in (1, 2, 3) for at in range(20)])
+    scattered = {(1, 0), (3, 19)}
+    # These files are blanked for the test, so any look at them fails the batch.
+    untouched = {
+        path: path.read_bytes()
+        for path in (tmp_path / "out").rglob("records/*/part-*")
+        for table in [pq.ParquetFile(path).read().to_pydict()]
+        if scattered.isdisjoint(zip(table["month"], table["origin_airport_id"]))
+    }
+    for path, content in untouched.items():
+        path.write_bytes(bytes(len(content)))
+    stored = load(2, [*scattered, (4, 7)])
+    for path, content in untouched.items():
+        path.write_bytes(content)
+    assert len(untouched) > 15 and [row.records for row in stored.collect()] == [1] * 61
+
+
+def test_a_long_change_log_is_read_from_few_folders_and_survives_crashes(
+    spark, tmp_path, monkeypatch
+):
+    log, expected = ChangeLog(str(tmp_path), "key int, value int", ["key"], snapshot_every=8), {}
+    for batch in range(50):
+        changed = spark.sql(f"SELECT {batch % 19} AS key, {batch} AS value")
+        expected[batch % 19] = batch
+        if batch == 15:
+            with monkeypatch.context() as patch, pytest.raises(TypeError):
+                patch.setattr(change_log, "mark_complete", None)
+                log.write(changed, batch)
+            assert tuples(log.read(spark)) == sorted(expected.items())
+        for _ in range(2 if batch == 23 else 1):
+            log.write(changed, batch)
+    assert tuples(log.read(spark)) == sorted(expected.items())
+    folders = {path.split("/")[-2] for path in log.read(spark).inputFiles()}
+    assert folders == {"snapshot=47", "batch=48", "batch=49"}
