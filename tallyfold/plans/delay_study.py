@@ -6,11 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyfold.flights import delays, quality, stages, traffic
-from tallyfold.flights.selection import studied, tally, trimmed
+from tallyfold.flights.selection import Scope, tally
 from tallyfold.plans.steps import row_counts, run_once
 from tallyfold.sources.folders import child
 from tallyfold.sources.parquet import store
 
+_WEATHER_RESULTS = ("flights_airport_weather_stage", "temperature_stats", "delay_by_temperature")
+
 
 def run_delay_study(
     flight: DataFrame,
@@ -18,22 +20,33 @@ def run_delay_study(
     airport_list: DataFrame,
     weather: DataFrame,
     output_dir: str,
+    scope: Scope = Scope(),
+    flights_above: int = traffic.COMPETING_ROUTE_FLIGHTS,
+    flight_version: int = 0,
+    weather_version: int = 0,
 ) -> DataFrame:
     """Store every stage and result as a table in ``output_dir``, and list their row counts.
 
-    A run in the same folder keeps the finished tables and redoes the others.
+    A run in the same folder keeps the finished tables, except those that depend on a parameter
+    or on a version of the flights or the weather that has changed.
     """
     spark = flight.sparkSession
+    on_flights = (flight_version, scope)
+    inputs = {
+        **dict.fromkeys(_WEATHER_RESULTS, (*on_flights, weather_version)),
+        "route_delay_extremes": (*on_flights, flights_above),
+        "aircraft_conflicts": (),
+    }
 
     def saved(name: str, save: Callable[[str], DataFrame]) -> DataFrame:
         path = child(output_dir, name)
-        run_once(spark, path, partial(save, path))
+        run_once(spark, path, partial(save, path), inputs.get(name, on_flights))
         return spark.read.parquet(path)
 
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return saved(name, lambda path: store(build(), path))
 
-    clean = saved("flights_clean_stage", partial(stages.save_clean_stage, trimmed(flight)))
+    clean = saved("flights_clean_stage", partial(stages.save_clean_stage, scope.trimmed(flight)))
     built = saved("flights_aircraft_stage", partial(stages.save_aircraft_stage, clean, aircraft))
     located = stored(
         "flights_airport_weather_stage",
@@ -41,7 +54,8 @@ def run_delay_study(
     )
 
     # The first results describe the flights before long distances are trimmed away.
-    untrimmed = studied(flight)
+    untrimmed = scope.studied(flight)
+    extremes = partial(traffic.route_delay_extremes, above=flights_above)
     by_year, by_heat = tally(built, "manufacture_year"), tally(located, "tmax")
     analyses = {
         "delay_distance_stats": partial(delays.delay_distance_stats, untrimmed),
@@ -56,7 +70,7 @@ def run_delay_study(
         "delay_by_manufacture_year": partial(delays.delay_by_manufacture_year, by_year),
         "delay_by_manufacture_period": partial(delays.delay_by_manufacture_period, by_year),
         "airport_traffic": partial(traffic.airport_traffic, clean, airport_list),
-        "route_delay_extremes": partial(traffic.route_delay_extremes, clean, airport_list),
+        "route_delay_extremes": partial(extremes, clean, airport_list),
         "delay_by_temperature": partial(delays.delay_by_temperature, by_heat),
     }
     return row_counts(

@@ -13,6 +13,7 @@ from tallyfold.plans.steps import run_once
 from tallyfold.schemas import TABLES
 from tallyfold.sources.catalog import Namespace
 from tallyfold.sources.folders import child
+from tallyfold.sources.tables import warehouse_folder
 
 
 def run_flights(replies: DataFrame, work_dir: str, namespace: str) -> DataFrame:
@@ -22,7 +23,7 @@ def run_flights(replies: DataFrame, work_dir: str, namespace: str) -> DataFrame:
     the same ``work_dir`` skips the finished steps, also in a session with an empty catalog.
     """
     spark = replies.sparkSession
-    loaded = Namespace(spark, namespace, child(work_dir, "warehouse"))
+    loaded = Namespace(spark, namespace, warehouse_folder(work_dir))
     reports = Namespace(spark, f"{namespace}_reporting", child(work_dir, "reporting"))
 
     def step(name: str, action: Callable[..., object], *arguments: object) -> None:

@@ -7,12 +7,20 @@ the shared folder.
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfold.flights.selection import Scope
+from tallyfold.flights.traffic import COMPETING_ROUTE_FLIGHTS
+from tallyfold.flights.warehouse import PARTITIONING
 from tallyfold.loans.clients import CARD_DATE
 from tallyfold.loans.portfolio import RUN_YEAR
-from tallyfold.plans import delay_study, end_to_end, loan_study
+from tallyfold.offers.snapshots import OfferSource
+from tallyfold.plans import delay_study, end_to_end, loan_study, offer_study, refresh
 from tallyfold.sources.folders import job_folder, unique_name
-from tallyfold.sources.parquet import read_table, read_tables
+from tallyfold.sources.tables import read_table, read_tables, table_version
+
+# By default, replies from this day on count as the second download.
+SECOND_DOWNLOAD = dt.date(2023, 6, 8)
 
 
 def flights_end_to_end(
@@ -28,12 +36,52 @@ def flights_end_to_end(
     return end_to_end.run_flights(replies, output_dir, namespace or unique_name("flights"))
 
 
+def flights_refresh_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cut: dt.date = SECOND_DOWNLOAD,
+    scope: Scope = Scope(),
+    flights_above: int = COMPETING_ROUTE_FLIGHTS,
+    output_dir: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Load the flight tables, merge downloads, and run the reports and the delay study on them.
+
+    The replies fetched before the cut date are merged first, and then the others.
+    """
+    tables = {name: read_table(spark, data_dir, name) for name in PARTITIONING}
+    replies, early = read_table(spark, data_dir, "api_replies"), F.to_date("fetched_at") < cut
+    downloads = replies.where(early), replies.where(~early)
+    place = job_folder(spark, output_dir), namespace or unique_name("flights")
+    return refresh.run_refresh(tables, downloads, *place, scope, flights_above)
+
+
 def delay_study_run(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: Scope = Scope(),
+    flights_above: int = COMPETING_ROUTE_FLIGHTS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Run and store the delay study's three stages and all its results."""
     tables = read_tables(spark, data_dir, "flight", "aircraft", "airport_list", "airport_weather")
-    return delay_study.run_delay_study(*tables, job_folder(spark, output_dir))
+    versions = (table_version(spark, data_dir, name) for name in ("flight", "airport_weather"))
+    output_dir = job_folder(spark, output_dir)
+    return delay_study.run_delay_study(*tables, output_dir, scope, flights_above, *versions)
+
+
+def offer_study_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: dt.date | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store dated offer snapshots, or take stored ones, and answer all questions from them."""
+    source = OfferSource(spark, data_dir, run_date)
+    return offer_study.run_offer_study(source, job_folder(spark, output_dir))
 
 
 def loan_study_run(

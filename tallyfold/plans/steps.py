@@ -8,21 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.concurrency import run_together
-from tallyfold.sources.folders import is_complete, mark_complete
+from tallyfold.sources.folders import completion_note, mark_complete
 
 logger = logging.getLogger(__name__)
 
 
-def run_once(spark: SparkSession, folder: str, write: Callable[[], object]) -> None:
-    """Call ``write`` and mark ``folder`` complete, unless it already is.
+def run_once(
+    spark: SparkSession, folder: str, write: Callable[[], object], inputs: object = None
+) -> None:
+    """Call ``write`` and mark ``folder`` complete, unless it already is for the same ``inputs``.
 
-    ``write`` must replace whatever a stopped attempt has left behind.
+    These are the versions and parameters that the step depends on. ``write`` must replace
+    whatever a stopped attempt has left behind.
     """
-    if is_complete(spark, folder):
+    if completion_note(spark, folder) == repr(inputs):
         logger.info("skipping %s, which is finished", folder)
         return
     write()
-    mark_complete(spark, folder)
+    mark_complete(spark, folder, repr(inputs))
 
 
 def row_counts(spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:

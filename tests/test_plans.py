@@ -1,5 +1,6 @@
 """Whole studies store what their single jobs return, also when they are stopped and restarted."""
 
+import datetime as dt
 import json
 
 import pytest
@@ -7,9 +8,11 @@ import pytest
 from tallyfold.cli import all_jobs
 from tallyfold.definitions import sql_definitions
 from tallyfold.flights import delays, ingest, reporting, warehouse
+from tallyfold.flights.selection import Scope
 from tallyfold.plans import jobs
 from tallyfold.sources.folders import COMPLETION_MARKER, unique_name
-from tests.support import assert_same_rows, query
+from tests.awkward import awkward_tables
+from tests.support import assert_same_rows, dicts, query, write_tables
 
 
 class Stopped(Exception):
@@ -84,3 +87,33 @@ def test_end_to_end_resumes_after_every_step(spark, awkward_dir, tmp_path, monke
     everything = files_in(tmp_path)
     assert_same_rows(run(), expected)
     assert loaded < everything == files_in(tmp_path)
+
+
+def test_a_refresh_renews_only_what_has_changed(spark, awkward_dir, tmp_path, monkeypatch):
+    tables, output = awkward_tables(), tmp_path / "out"
+    tables["api_replies"] = [r for r in tables["api_replies"] if r["endpoint"] != "weather"]
+
+    def renewed_by(data_dir, **options):
+        before = files_in(output)
+        rows = jobs.flights_refresh_run(spark, data_dir, output_dir=str(output), **options)
+        paths = (path.relative_to(output).parts for path in files_in(output) - before)
+        return dicts(rows), {parts[parts[0] == "delay_study"] for parts in paths}
+
+    without_weather = write_tables(tmp_path / "in", **tables)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(delays, "delay_histograms", stop)
+        renewed_by(without_weather)
+    assert renewed_by(without_weather)[1] == {"delay_histograms"}
+
+    rows, renewed = renewed_by(awkward_dir, cut=dt.date(2000, 1, 1), flights_above=3)
+    assert_same_rows(rows, query(awkward_dir, sql_definitions()["flights_refresh_run"]))
+    assert renewed == {
+        "airport_weather_versions",
+        "flights_airport_weather_stage",
+        "temperature_stats",
+        "delay_by_temperature",
+        "route_delay_extremes",
+    }
+    stricter, renewed = renewed_by(awkward_dir, scope=Scope(threshold=100))
+    assert len(renewed) == 16 and "reporting" not in renewed
+    assert sum(row["delayed"] for row in stricter) < sum(row["delayed"] for row in rows)
