@@ -1,25 +1,43 @@
 """Run a job from the command line: ``tallyfold JOB DATA_DIR [options]``."""
 
 import argparse
+import dataclasses
 import datetime as dt
 import importlib
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyfold.session import build_session
 
 STUDIES = ("flights", "loans", "payroll", "revenue", "offers", "streaming", "plans")
 
+# How rankings are printed. Other results are printed in the order of their columns' values.
+DISPLAY_ORDER = {
+    "loans_rollup": "year, quarter, month, level",
+    "loans_account_ranking": "position",
+    "district_client_count": "position",
+    "district_repaid_loans": "count_position",
+    "district_loan_share": "amount_share desc",
+    "report_route_reliability": "major desc, nb",
+    "airport_traffic": "position",
+    "route_traffic": "position",
+    "airport_importance": "score desc",
+    "revenue_share": "share desc",
+    "offers_count_by_city": "run_date desc, offers desc",
+    "offers_team_cost": "run_date desc, position",
+}
+
 Job = Callable[..., DataFrame]
 
 
-def all_jobs() -> dict[str, Job]:
-    """The public functions of every ``jobs`` module, by name."""
-    modules = (importlib.import_module(f"tallyfold.{study}.jobs") for study in STUDIES)
+def jobs_of(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The public functions of these modules, by name."""
     return {
         name: job
         for module in modules
@@ -28,17 +46,41 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-    flag = "--" + parameter.name.replace("_", "-")
-    if parameter.default is parameter.empty:
-        usage = {"required": True}
-    else:
-        usage = {"default": parameter.default, "help": "default: %(default)s"}
-    if kind is bool:
-        parser.add_argument(flag, action=argparse.BooleanOptionalAction, **usage)
-    else:
-        parser.add_argument(flag, type=dt.date.fromisoformat if kind is dt.date else kind, **usage)
+def all_jobs() -> dict[str, Job]:
+    """The jobs of all studies, by name."""
+    return jobs_of(importlib.import_module(f"tallyfold.{study}.jobs") for study in STUDIES)
+
+
+def _options(owner: Job | type) -> list[inspect.Parameter]:
+    """The keyword parameters of a job, or the fields of a class that groups several options."""
+    parameters = inspect.signature(owner).parameters.values()
+    return [p for p in parameters if p.kind is p.KEYWORD_ONLY or dataclasses.is_dataclass(owner)]
+
+
+def _add_options(parser: argparse.ArgumentParser, owner: Job | type) -> None:
+    for parameter in _options(owner):
+        kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+        flag = "--" + parameter.name.replace("_", "-")
+        if parameter.default is parameter.empty:
+            usage = {"required": True}
+        else:
+            usage = {"default": parameter.default, "help": "default: %(default)s"}
+        if dataclasses.is_dataclass(kind):
+            _add_options(parser, kind)
+        elif kind is bool:
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, **usage)
+        else:
+            read = dt.date.fromisoformat if kind is dt.date else kind
+            parser.add_argument(flag, type=read, **usage)
+
+
+def _arguments(owner: Job | type, given: argparse.Namespace) -> dict[str, object]:
+    def value(name: str, kind: type) -> object:
+        if dataclasses.is_dataclass(kind):
+            return kind(**_arguments(kind, given))
+        return getattr(given, name)
+
+    return {option.name: value(option.name, option.annotation) for option in _options(owner)}
 
 
 def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
@@ -46,27 +88,39 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyfold", description="Run a job on a table folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
-        command = commands.add_parser(
-            name, help=job.__doc__.replace("%", "%%"), description=job.__doc__
-        )
+        summary = job.__doc__.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=job.__doc__)
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--save", metavar="PATH", help="a new Parquet table for the result")
         command.add_argument("--show", type=int, default=20, help="rows to print without --save")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+        command.add_argument(
+            "--order-by",
+            default=DISPLAY_ORDER.get(name, ""),
+            help='the order of the printed rows, such as "year desc, month"',
+        )
+        _add_options(command, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def in_display_order(result: DataFrame, order: str) -> DataFrame:
+    """Sort by ``order`` and then by all columns. Showing a few rows of this sorts only those."""
+    terms = (term.split() for term in order.split(",") if term.strip())
+    first = (
+        F.desc_nulls_last(name) if direction == ["desc"] else F.asc_nulls_last(name)
+        for name, *direction in terms
+    )
+    return result.orderBy(*first, *map(F.asc_nulls_last, result.columns))
+
+
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the job named in ``argv``, then save or print its result."""
-    jobs = all_jobs()
-    options = vars(build_parser(jobs).parse_args(argv))
-    name, data_dir, save, show = (options.pop(key) for key in ("job", "data_dir", "save", "show"))
+    jobs = jobs or all_jobs()
+    given = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyfold").setLevel(logging.INFO)
-    result = jobs[name](build_session(), data_dir, **options)
-    if save:
-        result.write.parquet(save)
+    job = jobs[given.job]
+    result = job(build_session(), given.data_dir, **_arguments(job, given))
+    if given.save:
+        result.write.parquet(given.save)
     else:
-        result.show(show, truncate=False)
+        in_display_order(result, given.order_by).show(given.show, truncate=False)

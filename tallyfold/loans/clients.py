@@ -13,6 +13,10 @@ from tallyfold.operators.joins import lookup
 from tallyfold.schemas import MONEY_TOTAL
 from tallyfold.sources.catalog import Namespace
 
+# The default limits of the screen: a year of birth, a number of loans and a balance.
+BORN_AFTER = 1990
+LOANS_ABOVE = 5
+BALANCE_ABOVE = 1000
 # The default date of the card table, how long a card is valid, and the table's name.
 CARD_DATE = dt.date(1998, 4, 19)
 CARD_VALID_YEARS = 3
@@ -23,9 +27,9 @@ def screen(
     loan: DataFrame,
     disp: DataFrame,
     client: DataFrame,
-    born_after: int = 1990,
-    loans_above: int = 5,
-    balance_above: int = 1000,
+    born_after: int = BORN_AFTER,
+    loans_above: int = LOANS_ABOVE,
+    balance_above: int = BALANCE_ABOVE,
 ) -> DataFrame:
     """Young clients with many loans and a high balance on the accounts they own or use."""
     young = client.where(F.col("birth_date") > dt.date(born_after, 12, 31))

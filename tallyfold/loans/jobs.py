@@ -8,10 +8,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.loans import clients, districts, model, portfolio
-from tallyfold.operators.learning import train_and_score
+from tallyfold.operators.learning import Fitting, train_and_score
 from tallyfold.sources.catalog import Namespace
 from tallyfold.sources.folders import job_folder, unique_name
-from tallyfold.sources.parquet import read_table, read_tables
+from tallyfold.sources.tables import read_table, read_tables
 
 
 def _bank(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -60,9 +60,16 @@ def district_loan_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.loan_share(*_bank(spark, data_dir))
 
 
-def clients_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clients born after 1990 with more than five loans and a balance above 1,000."""
-    return clients.screen(*_bank(spark, data_dir))
+def clients_screen(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    born_after: int = clients.BORN_AFTER,
+    loans_above: int = clients.LOANS_ABOVE,
+    balance_above: int = clients.BALANCE_ABOVE,
+) -> DataFrame:
+    """Young clients with many loans and a high balance."""
+    return clients.screen(*_bank(spark, data_dir), born_after, loans_above, balance_above)
 
 
 def cards_expired_refresh(
@@ -85,8 +92,12 @@ def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_default_model(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fitting: Fitting = Fitting(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Learn from loans before 2018 which ones go unpaid, and score the later ones."""
     examples = model.default_examples(*_bank(spark, data_dir))
-    return train_and_score(examples, "loan_id", job_folder(spark, output_dir))
+    return train_and_score(examples, "loan_id", job_folder(spark, output_dir), fitting)

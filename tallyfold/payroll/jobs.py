@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.dates import last_day_of_month
-from tallyfold.payroll import history, report
+from tallyfold.payroll import cost, history, report
 from tallyfold.payroll.report import REPORT_DATE, REPORT_TABLE
 from tallyfold.sources.catalog import Namespace
 from tallyfold.sources.folders import child, job_folder, unique_name
-from tallyfold.sources.parquet import read_table, read_tables
+from tallyfold.sources.tables import read_table, read_tables
 
 
 def _histories(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -78,3 +78,10 @@ def payroll_monthly_backfill(
     """Store the report for every month's end of a period, counting those employed on that day."""
     path = child(job_folder(spark, output_dir), "monthly_report")
     return report.backfill(*_histories(spark, data_dir), path, first, last, replace)
+
+
+def payroll_cost_by_year(
+    spark: SparkSession, data_dir: str, *, first: int = cost.FIRST_YEAR, last: int = cost.LAST_YEAR
+) -> DataFrame:
+    """What each department's staff cost in each year, following every change to the day."""
+    return cost.cost_by_year(*_histories(spark, data_dir), first, last)

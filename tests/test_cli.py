@@ -1,10 +1,13 @@
 """The command line."""
 
 import datetime as dt
+import re
 
 import pytest
 
-from tallyfold.cli import all_jobs, build_parser, main
+from tallyfold.cli import DISPLAY_ORDER, all_jobs, build_parser, in_display_order, main
+from tallyfold.flights.jobs import delay_by_calendar
+from tallyfold.flights.selection import Scope
 from tallyfold.payroll.jobs import payroll_department_avg
 from tests.support import assert_same_rows
 
@@ -28,3 +31,21 @@ def test_options_reach_the_job(spark, awkward_dir, tmp_path):
 def test_a_result_is_printed(awkward_dir, capsys):
     main(["report_year_weekday", awkward_dir, "--show", "2"])
     assert "flights_amount" in capsys.readouterr().out
+
+
+def test_grouped_options_reach_the_job(spark, awkward_dir, tmp_path):
+    main(["delay_by_calendar", awkward_dir, "--threshold", "80", "--save", str(tmp_path / "r")])
+    expected = delay_by_calendar(spark, awkward_dir, scope=Scope(threshold=80))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "r")), expected)
+
+
+@pytest.mark.usefixtures("spark")
+def test_printed_rows_are_in_order(awkward_dir, capsys):
+    main(["report_year_weekday", awkward_dir, "--show", "2", "--order-by", "year desc"])
+    printed = re.findall(r"\|(\d+) *\|(\d+)", capsys.readouterr().out)
+    assert printed == [("2020", "1"), ("2020", "5")]
+
+
+@pytest.mark.parametrize("name", DISPLAY_ORDER)
+def test_rankings_are_printed_by_columns_that_they_have(spark, empty_dir, name):
+    assert in_display_order(all_jobs()[name](spark, empty_dir), DISPLAY_ORDER[name]).columns
