@@ -8,7 +8,7 @@ from tallyfold.cli import all_jobs
 from tallyfold.definitions import sql_definitions
 from tallyfold.schemas import FLIGHT_KEY
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, query, write_tables
+from tests.support import assert_same_rows, executed_plan, land_file, query, write_tables
 
 HOT_VALUES = {
     "flight": dict(zip(FLIGHT_KEY, (2019, 2, 1, "NA", 1, 1)), tail_num="N1"),
@@ -53,3 +53,22 @@ def test_a_hot_key_loses_and_doubles_nothing(spark, as_if_large, configure, hot_
         }
     )
     assert_same_rows(all_jobs()[name](spark, hot_dir), query(hot_dir, sql_definitions()[name]))
+
+
+@pytest.mark.parametrize("name", ["flights_airport_weather_stage", "linked_client_groups"])
+def test_a_hot_key_is_split_over_several_tasks(spark, as_if_large, configure, tmp_path, name):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    keys = [(n, n if n % 3 else 0) for n in range(30_000)]
+    for part in range(3):
+        some = keys[part * 10_000 :][:10_000]
+        flown = {"cancelled": 0.0, "distance": 1.0}
+        land_file(tmp_path, "flight", [flown | {"id": n, "origin_airport_id": k} for n, k in some])
+        land_file(tmp_path, "disp", [{"client_id": n, "account_id": key} for n, key in some])
+    others = {t: awkward_tables()[t] for t in ("airport_list", "airport_weather", "loan")}
+    assert "skew=true" in executed_plan(all_jobs()[name](spark, write_tables(tmp_path, **others)))
