@@ -21,7 +21,9 @@ def label_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(members, labels, ["node"])
 
 
-def keep_representatives(documents: DataFrame, classes: DataFrame, key: str = "doc_id") -> DataFrame:
+def keep_representatives(
+    documents: DataFrame, classes: DataFrame, key: str = "doc_id"
+) -> DataFrame:
     """The documents, unchanged, whose key is their ``component_id``; of repeated rows one."""
     kept = classes.where(F.col(key) == F.col("component_id")).select(key).distinct()
     copy = unused_name(documents, "_copy")

@@ -29,7 +29,7 @@ RANDOM = "random"
 
 
 class KnownForm(NamedTuple):
-    """A match of ``pattern`` is a secret if its ``group`` has at least ``min_length`` characters."""
+    """A match of ``pattern`` is a secret if its ``group`` has ``min_length`` or more."""
 
     kind: str
     pattern: str
@@ -198,8 +198,10 @@ def redact_secrets(
     thresholds = dismissal_thresholds(documents, rate, text)
 
     def redact(texts: pa.Array) -> pa.Array:
-        pairs = zip(texts, find_spans(texts, thresholds))
-        changed = [_redacted(t.as_py(), spans, placeholder) if spans else None for t, spans in pairs]
+        changed = [
+            _redacted(original.as_py(), spans, placeholder) if spans else None
+            for original, spans in zip(texts, find_spans(texts, thresholds))
+        ]
         return pa.array(changed, pa.string())
 
     return documents.withColumn(text, F.coalesce(map_texts(text, redact, "string"), text))

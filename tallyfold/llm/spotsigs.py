@@ -23,7 +23,8 @@ SIGNATURE_BITS = 40
 COMMON_WORDS = """
     a an the is are was were be been has have had do does did will can
     and or that this it of to in on for with as by at from
-    der die das den dem des ein eine einen ist sind war hat wird und oder nicht zu von mit auf im für
+    der die das den dem des ein eine einen ist sind war hat wird
+    und oder nicht zu von mit auf im für
     le la les un une du est sont et ou que qui pas de dans pour sur avec en
     el los las una es son y no se su del con por para
 """

@@ -112,7 +112,7 @@ def _walk_top(leaves: DataFrame, budget: int, max_leaves: int) -> tuple[DataFram
 
 
 def near_pairs(values: DataFrame, budget: int, max_leaves: int = MAX_LEAVES) -> DataFrame:
-    """``source`` and ``target``, the lower first, for all pairs that differ in 1 to ``budget`` bits.
+    """``source`` and ``target``, the lower first, of all pairs 1 to ``budget`` bits apart.
 
     ``values`` has one bigint column, whose nulls and repeats are ignored. No task holds more
     than two subtrees of ``max_leaves`` values at a time.
