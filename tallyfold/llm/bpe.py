@@ -14,11 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tallyfold.llm.batches import (
     CHUNK_BYTES,
     binary_array,
+    bounded_runs,
     bytes_of,
     chunks,
     list_array,
@@ -29,7 +29,6 @@ from tallyfold.llm.batches import (
 )
 from tallyfold.llm.vocabulary import Vocabulary
 from tallyfold.operators.joins import lookup
-from tallyfold.schemas import quoted
 from tallyfold.sources.parquet import materialize
 
 # The words and ids that go to every task take at most this many bytes.
@@ -191,45 +190,26 @@ def encode(
     )
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the ``piece`` values from each row that has a ``row`` up to the next such row."""
-
-    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.concat_batches(parts)
-        data, offsets = bytes_of(rows["piece"])
-        starts = np.flatnonzero(rows["row"].is_valid())
-        texts = binary_array(data, offsets[np.append(starts, len(rows))])
-        return pa.record_batch([rows["row"].take(starts), texts], names=["row", "bytes"])
-
-    unfinished = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["row"].is_valid())
-        if len(starts):
-            yield joined([*unfinished, batch[: starts[-1]]])
-            unfinished = [batch[starts[-1] :]]
-        else:
-            unfinished.append(batch)
-    if unfinished:
-        yield joined(unfinished)
-
-
 def decode(
     documents: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str = "text"
 ) -> DataFrame:
     """Replace ``ids`` by the ``text`` that they spell, special tokens included.
 
     A null array is the empty text, and null or unknown ids add nothing. Bytes that form no
-    character become the replacement character. The piece table has the vocabulary's size and is
-    broadcast, so a document's ids stay together and in order, and nothing is shuffled.
+    character become the replacement character. The piece table has the vocabulary's size, so it
+    goes to every task and is hash-joined there to whole arrays of ids, which keeps their order.
     """
-    pieces = F.broadcast(documents.sparkSession.createDataFrame(vocabulary.pieces()))
-    others = map(quoted, documents.drop(ids, text).columns)
-    row = F.struct(*others, F.lit(True).alias(text)).alias("row")
-    tokens = documents.select(row, F.posexplode_outer(ids).alias("position", "id"))
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    spelled = tokens.join(pieces, "id", "left").select(
-        F.when(is_first, F.col("row")).alias("row"), F.coalesce("piece", F.lit(b"")).alias("piece")
-    )
-    schema = StructType([spelled.schema["row"], StructField("bytes", BinaryType())])
-    whole = F.col("row").withField(quoted(text), whole_text(F.col("bytes").cast("string")))
-    return spelled.mapInArrow(_concatenate, schema).select(whole.alias("row")).select("row.*")
+    table = vocabulary.pieces()
+
+    def join_pieces(lists: pa.Array) -> pa.Array:
+        matches = pc.index_in(lists.flatten(), table["id"])
+        data, starts = bytes_of(table["piece"].take(matches).fill_null(b""))
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        return binary_array(data, starts[offsets_of(sizes)])
+
+    @F.arrow_udf("binary")
+    def spell(lists: pa.Array) -> pa.Array:
+        runs = bounded_runs(pc.list_value_length(lists).fill_null(0).to_numpy(), CHUNK_BYTES // 4)
+        return pa.concat_arrays([join_pieces(lists[run]) for run in runs])
+
+    return documents.withColumn(text, whole_text(spell(ids).cast("string"))).drop(ids)

@@ -90,7 +90,7 @@ class Vocabulary:
         encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
-    def pieces(self) -> pa.Table:
+    def pieces(self) -> pa.RecordBatch:
         """Every ``id`` and the bytes of its ``piece``."""
         settings, byte_of = json.loads(self.definition), _byte_of_character()
         written = settings["model"]["vocab"] | {
@@ -100,4 +100,4 @@ class Vocabulary:
             bytes(map(byte_of.get, piece)) if byte_of.keys() >= set(piece) else piece.encode()
             for piece in written
         ]
-        return pa.table({"id": pa.array(written.values(), pa.int32()), "piece": pieces})
+        return pa.record_batch({"id": pa.array(written.values(), pa.int32()), "piece": pieces})
