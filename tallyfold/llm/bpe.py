@@ -8,10 +8,12 @@ joined where the texts lie, and only the occurrences of the others are shuffled.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from tallyfold.llm.batches import (
     unused_name,
     whole_text,
 )
+from tallyfold.llm.settings import shuffles_released
 from tallyfold.llm.vocabulary import Vocabulary
 from tallyfold.operators.joins import lookup
 from tallyfold.sources.parquet import materialize
@@ -51,16 +54,20 @@ def word_table(documents: DataFrame, vocabulary: Vocabulary, text: str = "text")
     counted = documents.select(whole_text(text)).mapInArrow(count_words, "word string, count long")
     words = counted.groupBy("word").agg(F.sum("count").alias("count"))
     ids = map_texts("word", vocabulary.encode, "array<int>")
-    return materialize(words.withColumn("ids", ids))
+    with shuffles_released(documents.sparkSession):
+        return materialize(words.withColumn("ids", ids))
 
 
 @dataclass(frozen=True)
 class FrequentWords:
-    """The most frequent words of a word table and their ids, most frequent first."""
+    """The most frequent words of a word table and their ids, as one compressed broadcast."""
 
     vocabulary: Vocabulary
-    words: pa.Array
-    ids: pa.ListArray
+    broadcast: Broadcast
+
+    @cached_property
+    def _table(self) -> pa.RecordBatch:
+        return pa.ipc.open_stream(self.broadcast.value).read_next_batch()
 
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
         """Split texts: each word's rank, the offsets of the texts, and each text's rare words.
@@ -69,7 +76,7 @@ class FrequentWords:
         """
         split = self.vocabulary.split(texts)
         coded = split.values.dictionary_encode()
-        found = pc.index_in(self.words, coded.dictionary)
+        found = pc.index_in(self._table["word"], coded.dictionary)
         rank_of = np.zeros(len(coded.dictionary), np.int32)
         rank_of[found.drop_null()] = np.flatnonzero(found.is_valid()) + 1
         ranks, offsets = rank_of[coded.indices], split.offsets.to_numpy()
@@ -79,7 +86,7 @@ class FrequentWords:
     def fill_in(self, ranks: np.ndarray, offsets: np.ndarray, rare_ids: pa.Array) -> pa.ListArray:
         """Each text's ids, given the ids of all rare words in the order in which they occur."""
         frequent = ranks > 0
-        both = pa.concat_arrays([self.ids.take(ranks[frequent] - 1), rare_ids.cast(_IDS)])
+        both = pa.concat_arrays([self._table["ids"].take(ranks[frequent] - 1), rare_ids.cast(_IDS)])
         at = np.where(frequent, np.cumsum(frequent), frequent.sum() + np.cumsum(~frequent)) - 1
         in_order = both.take(at)
         return list_array(in_order.values, in_order.offsets.to_numpy()[offsets])
@@ -104,9 +111,12 @@ def divide_words(
     is_frequent = level >= min(fitting, default=512)
     rows = table.where(is_frequent).toArrow()
     rows = rows.sort_by([("count", "descending"), ("word", "ascending")])
-    words, ids = rows["word"].cast(pa.string()), rows["ids"].cast(_IDS)
-    frequent = FrequentWords(vocabulary, words.combine_chunks(), ids.combine_chunks())
-    return frequent, table.where(~is_frequent)
+    schema, sink = pa.schema({"word": pa.string(), "ids": _IDS}), pa.BufferOutputStream()
+    columns = [rows[field.name].cast(field.type).combine_chunks() for field in schema]
+    with pa.ipc.new_stream(sink, schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(pa.record_batch(columns, schema=schema))
+    broadcast = table.sparkSession.sparkContext.broadcast(sink.getvalue().to_pybytes())
+    return FrequentWords(vocabulary, broadcast), table.where(~is_frequent)
 
 
 def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
