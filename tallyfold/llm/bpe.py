@@ -182,20 +182,18 @@ def encode(
     """
     table = word_table(documents, vocabulary, text)
     frequent, rare_table = divide_words(table, vocabulary, broadcast_bytes)
-    identity = F.struct(F.col(key).alias("key"), F.hash(text).alias("text"))
     document, rare_ids = unused_name(documents, "_document"), unused_name(documents, "_rare_ids")
+    documents = documents.withColumn(document, F.struct(key, F.hash(text)))
 
-    occurrences = documents.select(
-        identity.alias(document), F.posexplode(_rare_words(frequent, text)).alias("position", "word")
-    )
+    rare_words = F.posexplode(_rare_words(frequent, text)).alias("position", "word")
+    occurrences = documents.select(document, rare_words)
     encoded = lookup(occurrences, rare_table.drop("count"), ["word"], "inner")
     by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    # A document's words are scattered over all tasks, so gathering before the shuffle gains nothing.
+    # A document's words are scattered over all tasks, so gathering before the shuffle is no gain.
     gathered = encoded.repartition(document).groupBy(document).agg(by_position.alias(rare_ids))
 
-    outlines = documents.withColumns({document: identity, text: _outline(frequent, text)})
-    joined = outlines.join(gathered, document, "left")
-    return joined.withColumn("ids", _filled_in(frequent, text, rare_ids)).drop(
+    outlines = documents.withColumn(text, _outline(frequent, text)).join(gathered, document, "left")
+    return outlines.withColumn("ids", _filled_in(frequent, text, rare_ids)).drop(
         document, rare_ids, text
     )
 
