@@ -1,6 +1,6 @@
 """Running NumPy and Arrow code over a text column in chunks of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -38,6 +38,13 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return bounded_runs(pc.binary_length(texts).to_numpy(), limit)
 
 
+def joined(parts: Iterable[pa.Array]) -> pa.Array:
+    """The results of a batch's chunks as one array. Their working memory is given back."""
+    whole = pa.concat_arrays(list(parts))
+    pa.default_memory_pool().release_unused()
+    return whole
+
+
 def map_texts(
     text: Column | str,
     function: Callable[[pa.Array], pa.Array],
@@ -48,7 +55,7 @@ def map_texts(
 
     @F.arrow_udf(kind)
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[run]) for run in chunks(texts, chunk_bytes)])
+        return joined(function(texts[run]) for run in chunks(texts, chunk_bytes))
 
     return by_chunk(whole_text(text))
 
@@ -89,3 +96,8 @@ def sorted_distinct(values: np.ndarray, at_least: int = 1) -> np.ndarray:
     later = values[at_least - 1 :]
     later = later[later == values[: len(later)]]
     return np.concatenate([later[:1], later[1:][later[1:] != later[:-1]]])
+
+
+def classify(data: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """``table[data]`` for bytes and 256 flags, without NumPy's eight-byte copy of each index."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), bool)

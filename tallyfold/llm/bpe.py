@@ -23,6 +23,7 @@ from tallyfold.llm.batches import (
     bounded_runs,
     bytes_of,
     chunks,
+    joined,
     list_array,
     map_texts,
     offsets_of,
@@ -43,7 +44,7 @@ _IDS = pa.list_(pa.int32())
 
 
 def word_table(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """Every distinct ``word`` of the texts with its ``count`` and its ``ids``, as a stored table."""
+    """Every distinct ``word`` of the texts with its ``count`` and ``ids``, as a stored table."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,8 +163,7 @@ def _filled_in(frequent: FrequentWords, outline: str, rare_ids: str) -> Column:
     @F.arrow_udf("array<int>")
     def fill_in(outlines: pa.Array, rare: pa.Array) -> pa.Array:
         runs = chunks(outlines, CHUNK_BYTES // 2)
-        parts = [frequent.fill_in(*_unpack(outlines[run]), rare[run].flatten()) for run in runs]
-        return pa.concat_arrays(parts)
+        return joined(frequent.fill_in(*_unpack(outlines[at]), rare[at].flatten()) for at in runs)
 
     return fill_in(outline, rare_ids)
 
@@ -218,6 +218,6 @@ def decode(
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
         runs = bounded_runs(pc.list_value_length(lists).fill_null(0).to_numpy(), CHUNK_BYTES // 4)
-        return pa.concat_arrays([join_pieces(lists[run]) for run in runs])
+        return joined(join_pieces(lists[run]) for run in runs)
 
     return documents.withColumn(text, whole_text(spell(ids).cast("string"))).drop(ids)

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfold.llm.settings import prefer_small_batches
 from tallyfold.operators.partitioning import spread
 from tallyfold.sources.parquet import table_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` with whatever columns it has."""
+    """Read ``<name>.parquet`` with whatever columns it has, and ready the session for long rows."""
+    prefer_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 

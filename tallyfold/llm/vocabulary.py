@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tallyfold.llm.batches import binary_array, bytes_of
+from tallyfold.llm.batches import binary_array, bytes_of, classify
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
@@ -61,6 +61,8 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # Its cache gains nothing on distinct words, and would stay in the worker after each task.
+        tokenizer.model._resize_cache(0)
         return tokenizer
 
     def split(self, texts: pa.Array) -> pa.ListArray:
@@ -73,10 +75,11 @@ class Vocabulary:
         data, offsets = bytes_of(texts)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[offsets] = True
-        last_space = _IS_SPACE.take(data[:-1]) & _IS_NO_SPACE.take(data[1:]) & ~cuts[1:-1]
-        cuts[1:-1] |= _IS_LETTER.take(data[:-1]) & _ENDS_LETTERS.take(data[1:])
+        before, after = data[:-1], data[1:]
+        last_space = classify(before, _IS_SPACE) & classify(after, _IS_NO_SPACE) & ~cuts[1:-1]
+        cuts[1:-1] |= classify(before, _IS_LETTER) & classify(after, _ENDS_LETTERS)
         cuts[:-2] |= last_space
-        cuts[1:-1] |= last_space & (data[:-1] != ord(" "))
+        cuts[1:-1] |= last_space & (before != ord(" "))
         for token in self.special_tokens:
             for match in re.finditer(re.escape(token), data):
                 cuts[max(match.start() - 1, 0) : match.end() + 1] = False

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyfold.llm.batches import bytes_of
+from tallyfold.llm.batches import bytes_of, classify
 
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7f\pL\pM\pN]"
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
@@ -37,7 +37,7 @@ class Words:
     def __init__(self, texts: pa.Array) -> None:
         plain = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " ")
         data, offsets = bytes_of(pc.binary_join_element_wise(plain.cast(pa.string()), "", " "))
-        edges = np.flatnonzero(np.diff(_IS_WORD_BYTE[data], prepend=False))
+        edges = np.flatnonzero(np.diff(classify(data, _IS_WORD_BYTE), prepend=False))
         self._starts, self._ends = edges[::2], edges[1::2]
         # A word's polynomial hash is the difference of two running sums, moved back to place 0.
         self._sums = np.zeros(len(data) + 1, np.uint64)
