@@ -167,6 +167,21 @@ def fit(excerpts: pa.Array, labels: list[str], how: Training) -> LanguageModel:
     return model
 
 
+def _draw_per_label(keys: DataFrame, how: Training) -> DataFrame:
+    """The keys with the lowest hashes for each label.
+
+    A label's count tells how low these are, so only about twice as many meet for the draw.
+    """
+    counts = dict(keys.groupBy("label").count().limit(how.max_languages + 1).collect())
+    if len(counts) > how.max_languages:
+        raise ValueError(f"the labels name more than {how.max_languages} languages")
+    shares = [2 * how.max_per_language / count for count in counts.values()]
+    share_of = F.map_from_arrays(F.lit(list(counts)), F.lit(shares)).cast("map<string, double>")
+    ticket = F.xxhash64("key") / 2.0**64 + 0.5
+    likely = keys.where(ticket <= share_of[F.col("label")]).distinct()
+    return head_per_group(likely, ["label"], [ticket], how.max_per_language)
+
+
 def train_language_model(
     documents: DataFrame,
     how: Training = Training(),
@@ -182,10 +197,7 @@ def train_language_model(
     rows = documents.select(
         F.col(key).alias("key"), F.col(label).alias("label"), whole_text(text).alias("text")
     ).where(F.col("label").isNotNull())
-    keys = rows.select("key", "label").distinct()
-    if keys.select("label").distinct().count() > how.max_languages:
-        raise ValueError(f"{label} has more than {how.max_languages} different values")
-    drawn = head_per_group(keys, ["label"], [F.xxhash64("key")], how.max_per_language)
+    drawn = _draw_per_label(rows.select("key", "label"), how)
     # The broadcast has at most max_languages times max_per_language keys.
     sample = rows.join(F.broadcast(drawn), ["key", "label"], "left_semi")
     sample = sample.where(F.col("text").rlike(_LETTER))
