@@ -1,9 +1,12 @@
 """Operators that turn raw documents into training data for language models.
 
-They share these rules. A null text is the empty text, and texts are always processed whole.
-Columns that an operator does not read pass through, except that a result replaces a column of
-the same name. Where an operator takes a ``key`` column, rows with equal keys (null included) are
-taken to be copies of one document.
+They share these rules, to which each docstring adds its own:
+
+- A null text is the empty text, and a text of any length is processed whole.
+- An empty table gives an empty result with the usual columns.
+- Columns that an operator does not read pass through, unless it returns only the columns that it
+  names. A result replaces a column of the same name; working columns never touch one.
+- Rows with an equal ``key``, null included, are taken to be copies of one document.
 """
 
 import sys

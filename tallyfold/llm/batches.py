@@ -6,26 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyfold.llm.columns import whole_text
+
 # Working arrays take a few dozen bytes per byte of text, so a task needs tens of megabytes.
 CHUNK_BYTES = 1 << 20
 
 
-def whole_text(text: Column | str) -> Column:
-    """The text as valid UTF-8; null is empty and a broken byte is the replacement character."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with no column of ``df``."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive runs that exceed ``limit`` by no more than their last item."""
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit

@@ -27,9 +27,8 @@ from tallyfold.llm.batches import (
     list_array,
     map_texts,
     offsets_of,
-    unused_name,
-    whole_text,
 )
+from tallyfold.llm.columns import unused_name, whole_text
 from tallyfold.llm.settings import shuffles_released
 from tallyfold.llm.vocabulary import Vocabulary
 from tallyfold.operators.joins import lookup
@@ -179,6 +178,7 @@ def encode(
 
     No special token is added, but one written in a text gets its id. A null or empty text has no
     ids. Every row stays and gets the ids of its own text, even if its key is null or repeated.
+    Other columns pass through, but for an earlier ``ids``; an empty table stays empty.
     """
     table = word_table(documents, vocabulary, text)
     frequent, rare_table = divide_words(table, vocabulary, broadcast_bytes)

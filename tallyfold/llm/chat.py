@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.batches import whole_text
+from tallyfold.llm.columns import whole_text
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,8 @@ def format_chats(
     """One row per conversation: ``key``, its ``formatted`` text and its ``loss_spans``.
 
     This joins the rows of :func:`format_turns`, with one shuffle for both. The only group that
-    is ever gathered is one conversation, which is one value of the result.
+    is ever gathered is one conversation, which is one value of the result. Other columns are
+    ignored, and an empty table gives no conversation.
     """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "formatted")))["formatted"]
     return format_turns(turns, template, key, trained_role).groupBy(key).agg(

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.batches import unused_name
+from tallyfold.llm.columns import unused_name
 
 _TURNS = "array<struct<role: string, text: string>>"
 

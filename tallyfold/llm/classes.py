@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.batches import unused_name
+from tallyfold.llm.columns import unused_name
 from tallyfold.operators.graph import connected_components
 from tallyfold.operators.joins import lookup
 

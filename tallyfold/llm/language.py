@@ -15,7 +15,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.batches import bytes_of, map_texts, places, whole_text
+from tallyfold.llm.batches import bytes_of, map_texts, places
+from tallyfold.llm.columns import whole_text
 from tallyfold.operators.ordering import head_per_group
 
 UNDETERMINED = "und"
@@ -219,7 +220,8 @@ def _prediction(model: LanguageModel, text: str) -> Column:
 def identify_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and its chance ``score``; of equally likely languages the first by name.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0, and every window of a long text
+    counts. Each row stays, repeated or not, with its other columns; an empty table stays empty.
     """
     found = _prediction(model, text)
     return documents.withColumns({"lang_pred": found["language"], "score": found["score"]})

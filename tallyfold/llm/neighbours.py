@@ -106,7 +106,8 @@ class PermutationIndex:
 
     Rows with a null id, or a vector that is null, zero, or has a null or non-finite component,
     take no part, neither here nor as queries. Rows with one id count once. Vectors of different
-    lengths are compared as if padded with zeros.
+    lengths are compared as if padded with zeros. Other columns are ignored, and a search with
+    fewer than ``k`` candidates, as in an empty table, returns those that there are.
     """
 
     def __init__(

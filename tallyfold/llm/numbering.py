@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfold.llm.batches import unused_name
+from tallyfold.llm.columns import unused_name
 
 
 def number_shuffled(df: DataFrame, group: str, key: Sequence[str], name: str) -> DataFrame:

@@ -14,14 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm import bpe
-from tallyfold.llm.batches import (
-    binary_array,
-    list_array,
-    map_texts,
-    offsets_of,
-    places,
-    unused_name,
-)
+from tallyfold.llm.batches import binary_array, list_array, map_texts, offsets_of, places
+from tallyfold.llm.columns import unused_name
 from tallyfold.llm.numbering import number_shuffled
 from tallyfold.llm.packing_plan import Pattern, plan_sequences
 from tallyfold.llm.vocabulary import Vocabulary
@@ -102,7 +96,8 @@ def pack_pieces(
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     Every ``length`` must be between 1 and ``capacity``. Pieces of equal length take their places
-    in the order of their key's hash, and repeated rows each get a place of their own.
+    in the order of their key's hash, and repeated rows each get a place of their own. Other
+    columns pass through, and an empty table gives no sequence.
     """
     pieces = materialize(pieces)
     counts = dict(pieces.groupBy("length").count().collect())

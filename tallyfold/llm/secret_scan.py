@@ -164,7 +164,8 @@ def scan_secrets(
     """Add ``secrets``, an array of ``kind``, ``start`` and ``end``; empty for a null text.
 
     Spans of one known form never overlap, but those of different forms may. The kind ``random``
-    marks what only the randomness tests have found. Repeated rows get the same spans.
+    marks what only the randomness tests have found. Texts are scanned whole. Each row stays,
+    repeated or not, with its other columns; an empty table stays empty.
     """
     thresholds = dismissal_thresholds(documents, rate, text)
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})

@@ -100,6 +100,7 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> Data
     """Add ``shard`` and ``slot``, the row's place there, gapless from 0 in a shuffled order.
 
     Both depend on the keys alone. Rows with equal or null keys all stay, in neighbouring slots.
+    Other columns pass through, whatever they hold, and an empty table stays empty.
     """
     return number_shuffled(rows.withColumn("shard", tree.shard_of(key)), "shard", [key], "slot")
 

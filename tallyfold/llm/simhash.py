@@ -63,7 +63,8 @@ def simhash_classes(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits; that of null and empty
     texts, 0, is linked like any other. Repeated rows all stay. A row with a null key links others
-    but names no class, so a class of only such rows has a null ``component_id``.
+    but names no class, so a class of only such rows has a null ``component_id``. Other columns are
+    ignored, and an empty table gives no row.
     """
     node = fingerprint(text, shingle_words).alias("node")
     members = materialize(documents.select(F.col(key).alias("key"), node))

@@ -76,7 +76,10 @@ class SpotSigs:
 def with_signatures(
     documents: DataFrame, how: SpotSigs = SpotSigs(), text: str = "text"
 ) -> DataFrame:
-    """Add ``signatures``. They depend on the text alone, and a null text has none."""
+    """Add ``signatures``, which depend on the whole text alone; a null or empty text has none.
+
+    Each row stays, repeated or not, with its other columns; an empty table stays empty.
+    """
     return documents.withColumn("signatures", how.of(text))
 
 

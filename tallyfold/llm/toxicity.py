@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.batches import chunks, map_texts, sorted_distinct, whole_text
+from tallyfold.llm.batches import chunks, map_texts, sorted_distinct
+from tallyfold.llm.columns import whole_text
 from tallyfold.llm.words import Words, chain
 from tallyfold.operators.distribution import sample_n
 
@@ -187,6 +188,7 @@ def score_toxicity(
 
     A feature counts once however often it occurs and is not divided by the text's length, so
     one insult in a long text is found. A null, empty or wordless text gets the bias's score.
+    Each row stays, repeated or not, with its other columns; an empty table stays empty.
     """
     scored = documents.withColumn("score", map_texts(text, model.scores, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
