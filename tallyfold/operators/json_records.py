@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.schemas import Columns, quoted
+from tallyfold.schemas import Columns, ddl, quoted
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -15,9 +15,16 @@ _STANDARD_JSON = {
 # A key that no body can know in advance.
 _SEAL = f"_{uuid.uuid4().hex}"
 # A double tells exactly whether a number is whole unless it has an exponent or over 15 digits.
-_LONG_NUMBER = r"[0-9](?:[eE]|[0-9.]{15})"
+_LONG_NUMBER = r":\s*+-?(?:[0-9.]{16}|[0-9.]++[eE])"
 # Put in quotes, a number reaches Spark as it is written.
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][-+.0-9eE]*)'
+# SQL for the bigint that a JSON number is, given as a double and as its text; else null.
+_DIGITS = "length(trim(BOTH '0' FROM regexp_replace(text, '[-.]|[eE].*', '')))"
+_DECIMAL = "try_cast(text AS decimal(38,19))"
+_EXACT_INTEGER = f"""
+    CASE WHEN number = 0 AND {_DIGITS} = 0 THEN 0L
+         WHEN abs(number) BETWEEN 1 AND 1e19 AND {_DIGITS} <= 19 AND {_DECIMAL} = floor({_DECIMAL})
+         THEN try_cast({_DECIMAL} AS bigint) END"""
 
 
 def _enveloped(body: str, fields: Columns, is_array: bool) -> Column:
@@ -26,8 +33,7 @@ def _enveloped(body: str, fields: Columns, is_array: bool) -> Column:
     ``from_json`` alone would accept text after the first value, and an object in place of an
     array. Only a body that is exactly one value leaves the seal second and last in the list.
     """
-    typed = ", ".join(f"{quoted(name)}: {kind}" for name, kind in {**fields, _SEAL: "int"}.items())
-    kind, seal = f"struct<{typed}>", f'{{"{_SEAL}":1}}'
+    kind, seal = f"struct<{ddl({**fields, _SEAL: 'int'})}>", f'{{"{_SEAL}":1}}'
     if is_array:
         kind, seal = f"array<{kind}>", f"[{seal}]"
     envelope = F.concat(F.lit(f'{{"{_SEAL}":['), F.col(body), F.lit(f",{seal}]}}"))
@@ -59,23 +65,14 @@ def parse_json_array(df: DataFrame, body: str, fields: Columns) -> DataFrame:
     return _parse(df, body, fields, is_array=True)
 
 
-def _exact_integer(number: str, text: str) -> str:
-    """SQL for the bigint that a JSON number is, given as a double and as written; else null."""
-    digits = f"length(trim(BOTH '0' FROM regexp_replace({text}, '[-.]|[eE].*', '')))"
-    exact = f"try_cast({text} AS decimal(38,19))"
-    return f"""CASE WHEN {number} = 0 AND {digits} = 0 THEN 0L
-                    WHEN abs({number}) BETWEEN 1 AND 1e19 AND {digits} <= 19
-                         AND {exact} = floor({exact}) THEN try_cast({exact} AS bigint) END"""
-
-
 def _exact_integers(body: str, keys: list[str]) -> Column:
     """For each ``parsed`` record the values of ``keys``; no records unless a number is long."""
     names = [quoted(key) for key in keys]
-    texts = f"array<struct<{', '.join(f'{name}: string' for name in names)}>>"
-    values = ", ".join(_exact_integer(f"number.{name}", f"text.{name}") for name in names)
     all_quoted = f"""regexp_replace({quoted(body)}, r'{_STRING_OR_NUMBER}', '"$1$2"')"""
-    written = f"from_json({all_quoted}, '{texts}')"
-    exact = f"zip_with(parsed, {written}, (number, text) -> array({values}))"
+    written = f"from_json({all_quoted}, 'array<struct<{ddl(dict.fromkeys(keys, 'string'))}>>')"
+    numbers, texts = (", ".join(f"{record}.{name}" for name in names) for record in ("a", "b"))
+    exact = f"""zip_with(parsed, {written}, (a, b) ->
+        zip_with(array({numbers}), array({texts}), (number, text) -> {_EXACT_INTEGER}))"""
     return F.when(F.col(body).rlike(_LONG_NUMBER), F.expr(exact)).otherwise(F.array())
 
 
