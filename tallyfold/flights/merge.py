@@ -12,6 +12,7 @@ from tallyfold.operators.aggregates import sums
 from tallyfold.operators.columns import nan_to_null
 from tallyfold.operators.dedup import upsert
 from tallyfold.operators.joins import lookup
+from tallyfold.operators.partitioning import spread
 from tallyfold.schemas import FLIGHT_KEY
 from tallyfold.sources.parquet import PART, materialize, materialize_counted, parts_of
 from tallyfold.sources.versions import VersionedTables
@@ -52,11 +53,12 @@ def _merge_download(
     arrivals = with_month(records_of(parsed))
     if version:
         stored = tables.read("merged", parts_of(arrivals.dropna(subset=list(key))))
-        ids = tables.read("last_id")
+        last_id = F.lit(tables.figures()["last_id"]).cast("bigint")
     else:
-        stored = ids = nan_to_null(loaded)
-    last_id = ids.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    merged, keyless = upsert(with_month(stored), arrivals, [PART, *key], RECENCY, last_id)
+        stored = nan_to_null(loaded)
+        last_id = loaded.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    stored = spread(with_month(stored), PART)
+    merged, keyless = upsert(stored, arrivals, [PART, *key], RECENCY, last_id)
 
     written, this_merge = Observation(), F.lit(version + 1)
     tables.stage(
@@ -64,8 +66,7 @@ def _merge_download(
         set_aside=keyless.withColumn(PART, this_merge),
         merged_replies=parsed.select("reply_id").distinct().withColumn(PART, this_merge),
     )
-    highest = F.greatest(last_id, F.lit(written.get["id"])).alias("id")
-    tables.commit(last_id=tables.spark.range(1, numPartitions=1).select(highest))
+    tables.commit({"last_id": max(tables.figures().get("last_id", 0), written.get["id"] or 0)})
     return tables.read("merged")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.columns import union_batches
+from tallyfold.operators.joins import lookup
 from tallyfold.schemas import quoted
 
 
@@ -43,22 +44,26 @@ def upsert(
     new key gets one above ``last_id``. The result keeps the ``recency`` columns and an ``action``
     that compares it with the table before any merge: ``inserted``, ``updated`` or ``kept``. So
     arrivals can be merged into it in any order and any number of times, with the same outcome.
+
+    Only rows whose key occurs more than once are compared. They are found from hashes of the
+    keys, so if they are few, all the other rows pass without a sort or a shuffle.
     """
     values = [name for name in stored.columns if name not in (*key, *recency, "id", "action")]
     if "action" not in stored.columns:
         stored = stored.withColumn("action", F.lit("kept"))
-    rows = union_batches([stored, arrivals])
+    rows = union_batches([stored, arrivals.withColumn("action", F.lit("inserted"))])
     has_key = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
-    winners = rows.where(has_key).groupBy(*key).agg(
+    keyed = rows.where(has_key).withColumn("_hash", F.xxhash64(*key))
+    contested = keyed.groupBy("_hash").count().where("count > 1").select("_hash")
+
+    winners = lookup(keyed, contested, ["_hash"], "left_semi").groupBy(*key).agg(
         F.expr(f"max_by({_struct([*values, *recency])}, {_struct([*recency, 'id'])}) AS _winner"),
-        F.max("id").alias("_stored_id"),
-        F.bool_or(F.col("action") != "inserted").alias("_original"),
-    )
-    action = (
-        F.when(F.col("_winner")[recency[0]].isNull(), "kept")
-        .when(F.col("_original"), "updated")
-        .otherwise("inserted")
+        F.expr("max(id) AS id"),
+        F.expr("bool_or(action != 'inserted') AS _original"),
     )
-    row_id = F.coalesce("_stored_id", last_id + 1 + F.monotonically_increasing_id())
-    merged = winners.select(row_id.alias("id"), *key, "_winner.*", action.alias("action"))
-    return merged, rows.where(~has_key).drop("action")
+    action = f"""CASE WHEN _winner.{quoted(recency[0])} IS NULL THEN 'kept'
+                      WHEN _original THEN 'updated' ELSE 'inserted' END AS action"""
+    alone = lookup(keyed, contested, ["_hash"], "left_anti").drop("_hash")
+    merged = alone.unionByName(winners.selectExpr("id", *map(quoted, key), "_winner.*", action))
+    row_id = F.coalesce("id", last_id + 1 + F.monotonically_increasing_id())
+    return merged.withColumn("id", row_id), rows.where(~has_key).drop("action")

@@ -1,7 +1,7 @@
 """Tables that a job updates from their own previous content."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,20 +27,24 @@ class VersionedTables:
         self._staged: dict[str, DataFrame] = {}
 
     def _current(self) -> tuple[int, dict]:
-        """The newest complete version, and each of its tables' schema and folders by part."""
+        """The newest complete version and its mark, with each table's schema and folders."""
         started = map(int, partition_values(self.spark, self.folder, "version"))
         for version in sorted(started, reverse=True):
             if note := completion_note(self.spark, child(self.folder, f"version={version}")):
                 return version, json.loads(note)
-        return 0, {}
+        return 0, {"tables": {}, "figures": {}}
 
     def current_version(self) -> int:
         """The number of the newest complete version; 0 before the first."""
         return self._current()[0]
 
+    def figures(self) -> dict[str, int]:
+        """The few numbers that were committed with the tables."""
+        return self._current()[1]["figures"]
+
     def read(self, table: str, parts: Iterable[object] | None = None) -> DataFrame:
         """A table, or only some ``parts`` of it, as of the newest complete version."""
-        schema, folders = self._current()[1][table]
+        schema, folders = self._current()[1]["tables"][table]
         wanted = folders.keys() if parts is None else folders.keys() & set(map(str, parts))
         return read_folders(self.spark, [child(self.folder, folders[p]) for p in wanted], schema)
 
@@ -54,11 +58,12 @@ class VersionedTables:
         run_together(self.spark, *writes)
         self._staged |= tables
 
-    def commit(self, **tables: DataFrame) -> None:
+    def commit(self, figures: Mapping[str, int] | None = None, **tables: DataFrame) -> None:
         """Write the next version. Only one job may update a folder at a time."""
         self.stage(**tables)
-        previous, contents = self._current()
-        version = f"version={previous + 1}"
+        previous, mark = self._current()
+        version, contents = f"version={previous + 1}", mark["tables"]
+        mark["figures"] |= figures or {}
         for name, df in self._staged.items():
             folders = {"": child(version, name)}
             if PART in df.columns:
@@ -66,5 +71,5 @@ class VersionedTables:
                 _, folders = contents.get(name, (None, {}))
                 folders |= {part: child(version, name, f"{PART}={part}") for part in written}
             contents[name] = df.drop(PART).schema.toDDL(), folders
-        mark_complete(self.spark, child(self.folder, version), json.dumps(contents))
+        mark_complete(self.spark, child(self.folder, version), json.dumps(mark))
         self._staged = {}
