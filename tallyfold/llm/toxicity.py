@@ -1,13 +1,15 @@
 """Toxicity scores from a sparse logistic regression, trained with FTRL-proximal.
 
-A text's features are its distinct words, word stems, word pairs and skip-grams, hashed to 32 bits.
-Each weight has its own learning rate, and the L1 penalty holds nearly all of them at exactly zero,
-so the model is a few kilobytes that travel with the tasks and scoring needs no shuffle. See
+A text's features are its words, word stems, word pairs and skip-grams, hashed to 32 bits. Each
+counts by how much more often it occurs than it would in a clean text of that length. Each weight
+has its own learning rate, and the L1 penalty holds nearly all of them at exactly zero, so the
+model is a few kilobytes that travel with the tasks and scoring needs no shuffle. See
 McMahan et al., "Ad click prediction: a view from the trenches" (2013).
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ THRESHOLD = 0.7
 # Neighbours form word pairs; words further apart form skip-grams.
 _PAIR_DISTANCES = (1, 2, 3)
 # A word also counts as its first letters, which its inflections share.
-_STEM_BYTES = 5
+_STEM_BYTES = (3, 5, 7)
 _FILTER_BITS = 20
 
 
@@ -36,33 +38,52 @@ class Training:
     A feature must occur in ``min_documents`` sampled texts. ``rate`` and ``smoothing`` are
     FTRL's alpha and beta, and ``l1`` and ``l2`` its penalties for one pass over the sample.
     A pair counts ``pair_value`` where a word counts 1, so words are preferred as explanations.
+    How far a feature leans to toxic texts is judged as if it had ``neutral_uses`` more uses that
+    lean neither way, so that a few chance meetings with toxic texts count little.
     """
 
     max_per_class: int = 5000
     max_bytes: int = 48 << 20
     min_documents: int = 2
     passes: int = 8
-    rate: float = 5.0
+    rate: float = 2.0
     smoothing: float = 1.0
-    l1: float = 0.5
+    l1: float = 0.15
     l2: float = 0.0
     pair_value: float = 0.5
+    neutral_uses: float = 12.0
 
 
-def hashed_features(texts: pa.Array) -> np.ndarray:
-    """Every occurrence of a feature, as its text's number times 2^32 plus its hash.
+class _Example(NamedTuple):
+    """A labelled text's distinct features, how often each occurs, and its number of words."""
 
-    The hashes of words are even and those of pairs odd.
+    features: np.ndarray
+    counts: np.ndarray
+    length: int
+    label: int
+
+
+def hashed_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every occurrence of a feature, and each text's number of words.
+
+    An occurrence is its text's number times 2^32 plus its hash, even for words and odd for pairs.
     """
     split = Words(texts)
     words, text_of = split.hashes(), split.text_of
     upper = text_of.astype(np.uint64) << 32
-    found = [upper | (hashes >> 33 << 1) for hashes in (words, split.hashes(_STEM_BYTES))]
+    found = [upper | (words >> 33 << 1)]
+    for stems in map(split.hashes, _STEM_BYTES):
+        found.append((upper | (stems >> 33 << 1))[stems != words])
     for distance in _PAIR_DISTANCES:
         pairs = chain(words[:-distance] + (distance > 1), words[distance:])
         same_text = text_of[:-distance] == text_of[distance:]
         found.append((upper[distance:] | (pairs >> 32) | 1)[same_text])
-    return np.concatenate(found)
+    return np.concatenate(found), np.bincount(text_of, minlength=len(texts))
+
+
+def _surplus(counts: np.ndarray, expected: np.ndarray | float) -> np.ndarray:
+    """By how many doublings counts exceed the expected ones; 1 for a single unexpected use."""
+    return np.maximum(np.log2((counts + 1.0) / (expected + 1.0)), 0)
 
 
 def _sigmoid(log_odds):
@@ -71,10 +92,14 @@ def _sigmoid(log_odds):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the features whose weight is not zero, their weights and the bias."""
+    """The sorted hashes of the features whose weight is not zero, their weights and the bias.
+
+    ``clean_rates`` holds how often each of them occurs per word of clean text.
+    """
 
     features: np.ndarray
     weights: np.ndarray
+    clean_rates: np.ndarray
     bias: float
 
     def scores(self, texts: pa.Array) -> pa.Array:
@@ -82,11 +107,13 @@ class ToxicityModel:
         # A small bit table discards most occurrences before the exact search.
         may_count = np.zeros(1 << _FILTER_BITS, bool)
         may_count[self.features >> (32 - _FILTER_BITS)] = True
-        found = hashed_features(texts)
-        found = sorted_distinct(found[may_count[found.astype(np.uint32) >> (32 - _FILTER_BITS)]])
+        found, lengths = hashed_features(texts)
+        found = found[may_count[found.astype(np.uint32) >> (32 - _FILTER_BITS)]]
+        found, counts = np.unique(found, return_counts=True)
         at, known = _search(self.features, found.astype(np.uint32))
         text_of = (found[known] >> 32).astype(np.int64)
-        return pa.array(_sigmoid(self.bias + np.bincount(text_of, self.weights[at], len(texts))))
+        terms = self.weights[at] * _surplus(counts[known], self.clean_rates[at] * lengths[text_of])
+        return pa.array(_sigmoid(self.bias + np.bincount(text_of, terms, len(texts))))
 
 
 def _search(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,24 +124,42 @@ def _search(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     return at[known].astype(np.int32), known
 
 
-def _examples(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple]:
-    """Each text's distinct feature hashes and its label, until the byte budget is spent."""
+def _examples(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[_Example]:
+    """Each text with the hashes of its features, until the byte budget is spent."""
     for batch in batches:
         for run in chunks(batch["text"]):
             if max_bytes > 0:
-                texts = batch["text"][run]
+                texts, labels = batch["text"][run], batch["label"][run].to_pylist()
                 max_bytes -= texts.nbytes
-                found = sorted_distinct(hashed_features(texts))
+                found, lengths = hashed_features(texts)
+                found, counts = np.unique(found, return_counts=True)
                 starts = np.searchsorted(found, np.arange(1, len(texts), dtype=np.uint64) << 32)
-                features = np.split(found.astype(np.uint32), starts)
-                yield from zip(features, batch["label"][run].to_pylist())
+                by_text = (np.split(part.astype(np.uint32), starts) for part in (found, counts))
+                yield from map(_Example, *by_text, lengths, labels)
+
 
+def _usage(examples: list[_Example], size: int, neutral: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's rate per clean word, and how far it leans to toxic texts, if at all.
 
-def _ftrl(rows: list[np.ndarray], labels: list[int], values: np.ndarray, how: Training):
-    """The weights after FTRL-proximal passes over ``rows`` of indexes into ``values``."""
-    pull, squares = np.zeros(len(values)), np.zeros(len(values))
+    The leaning is the log-count ratio of Wang and Manning, "Baselines and bigrams" (2012). As a
+    feature's scale, it lets a rare insult overcome the L1 penalty with few examples.
+    """
+    uses, clean_counts = np.zeros((2, size)), np.zeros(size)
+    for features, counts, _, label in examples:
+        uses[label, features] += _surplus(counts, 0)
+        if not label:
+            clean_counts[features] += counts
+    totals = uses.sum(axis=1, keepdims=True) + 1
+    in_clean, in_toxic = uses * (totals.sum() / totals) + neutral
+    clean_words = sum(example.length for example in examples if not example.label)
+    return clean_counts / max(clean_words, 1), np.maximum(np.log(in_toxic / in_clean), 0)
+
+
+def _ftrl(rows: list[tuple[np.ndarray, np.ndarray, int]], size: int, how: Training) -> np.ndarray:
+    """``size`` weights and a bias, after FTRL-proximal passes over indexes, inputs and label."""
+    pull, squares = np.zeros(size + 1), np.zeros(size + 1)
     # The last coordinate is the bias, which is not penalized.
-    l1 = np.append(np.full(len(values) - 1, how.l1 * how.passes), 0)
+    l1 = np.append(np.full(size, how.l1 * how.passes), 0)
 
     def weights_at(at):
         excess = pull[at] - np.clip(pull[at], -l1[at], l1[at])
@@ -123,9 +168,9 @@ def _ftrl(rows: list[np.ndarray], labels: list[int], values: np.ndarray, how: Tr
     order = np.random.default_rng(0)
     for _ in range(how.passes):
         for example in order.permutation(len(rows)):
-            at = rows[example].astype(np.intp)
-            weights, inputs, before = weights_at(at), values[at], squares[at]
-            gradient = (_sigmoid(weights @ inputs) - labels[example]) * inputs
+            at, inputs, label = rows[example]
+            weights, before = weights_at(at), squares[at]
+            gradient = (_sigmoid(weights @ inputs) - label) * inputs
             squares[at] = after = before + gradient**2
             pull[at] += gradient - (np.sqrt(after) - np.sqrt(before)) / how.rate * weights
     return weights_at(slice(None))
@@ -133,17 +178,21 @@ def _ftrl(rows: list[np.ndarray], labels: list[int], values: np.ndarray, how: Tr
 
 def fit(batches: Iterable[pa.RecordBatch], how: Training) -> ToxicityModel:
     """Learn from batches of ``text`` and ``label``; without any, every text scores 0.5."""
-    rows, labels = [], []
-    for features, label in _examples(batches, how.max_bytes):
-        rows.append(features)
-        labels.append(label)
-    known = sorted_distinct(np.concatenate([np.empty(0, np.uint32), *rows]), how.min_documents)
-    for number, features in enumerate(rows):
-        rows[number] = np.append(_search(known, features)[0], np.int32(len(known)))
-    values = np.append(np.where(known & 1, how.pair_value, 1.0), 1.0)
-    weights = _ftrl(rows, labels, values, how) * values
+    examples = list(_examples(batches, how.max_bytes))
+    known = np.concatenate([np.empty(0, np.uint32), *(example.features for example in examples)])
+    known = sorted_distinct(known, how.min_documents)
+    for number, example in enumerate(examples):
+        at, is_known = _search(known, example.features)
+        examples[number] = example._replace(features=at, counts=example.counts[is_known])
+    clean_rates, leaning = _usage(examples, len(known), how.neutral_uses)
+    scales, rows = leaning * np.where(known & 1, how.pair_value, 1.0), []
+    for at, counts, length, label in examples:
+        inputs = scales[at] * _surplus(counts, clean_rates[at] * length)
+        active = inputs > 0
+        rows.append((np.append(at[active], len(known)), np.append(inputs[active], 1), label))
+    weights = _ftrl(rows, len(known), how) * np.append(scales, 1)
     used = np.flatnonzero(weights[:-1])
-    return ToxicityModel(known[used], weights[used], float(weights[-1]))
+    return ToxicityModel(known[used], weights[used], clean_rates[used], float(weights[-1]))
 
 
 def train_toxicity(
@@ -170,15 +219,14 @@ def train_toxicity(
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = fit(batches, how)
-        columns = [[model.features.astype(np.int64)], [model.weights], [model.bias]]
-        yield pa.record_batch(columns, names=["features", "weights", "bias"])
+        arrays = vars(model) | {"features": model.features.astype(np.int64)}
+        yield pa.record_batch({name: [values] for name, values in arrays.items()})
 
-    learned = sample.sortWithinPartitions(F.xxhash64("key"), "label").mapInArrow(
-        learn, "features array<bigint>, weights array<double>, bias double"
-    )
-    rows = learned.collect()
-    features, weights, bias = rows[0] if rows else ([], [], 0.0)
-    return ToxicityModel(np.array(features, np.uint32), np.array(weights, float), bias)
+    schema = "features array<bigint>, weights array<double>, clean_rates array<double>, bias double"
+    in_order = sample.sortWithinPartitions(F.xxhash64("key"), "label")
+    rows = in_order.mapInArrow(learn, schema).collect()
+    features, weights, rates, bias = rows[0] if rows else ([], [], [], 0.0)
+    return ToxicityModel(np.array(features, np.uint32), np.array(weights), np.array(rates), bias)
 
 
 def score_toxicity(
@@ -186,9 +234,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, 1 from ``threshold`` up and else 0.
 
-    A feature counts once however often it occurs and is not divided by the text's length, so
-    one insult in a long text is found. A null, empty or wordless text gets the bias's score.
-    Each row stays, repeated or not, with its other columns; an empty table stays empty.
+    Counts are not divided by the text's length, so one insult in a long text is found, while
+    words that any long text has by chance add nothing. A null, empty or wordless text gets the
+    bias's score. Each row stays, repeated or not, with its other columns; an empty table stays
+    empty.
     """
     scored = documents.withColumn("score", map_texts(text, model.scores, "double"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

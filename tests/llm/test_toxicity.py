@@ -50,6 +50,32 @@ def test_one_insult_at_the_end_of_a_long_text_is_found(model):
     assert scores[0] < 0.3 and scores[1] > 0.7
 
 
+def fitted(texts, labels):
+    return fit([pa.record_batch([texts, labels], names=["text", "label"])], Training())
+
+
+def test_a_few_examples_teach_the_unseen_forms_of_an_insult():
+    toxic = [f"{prose(n, 200)} blorp{n}a blorp{n}b" for n in range(12)]
+    model = fitted(toxic + [prose(n, 200) for n in range(12, 120)], [1] * 12 + [0] * 108)
+    clean = [prose(n, 200) for n in range(500, 520)]
+    assert model.scores(pa.array(clean)).to_numpy().max() < 0.3
+    assert model.scores(pa.array([f"{t} blorpish blorpy" for t in clean])).to_numpy().min() > 0.7
+
+
+def test_a_word_that_clean_texts_use_too_counts_only_beyond_their_rate():
+    labels = [n % 2 for n in range(300)]
+    texts = [prose(n, 200) + " rat" * (6 if label else 1) for n, label in enumerate(labels)]
+    long_and_clean = " ".join(f"{prose(n, 200)} rat" for n in range(500, 600))
+    scores = fitted(texts, labels).scores(pa.array([long_and_clean, prose(700, 200) + " rat" * 6]))
+    assert scores[0].as_py() < 0.3 and scores[1].as_py() > 0.7
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_label_alone_is_given_to_every_text(label):
+    model = fitted([*map(prose, range(20)), ""], [label] * 21)
+    assert model.scores(pa.array([prose(99), ""])).to_numpy().round().tolist() == [label] * 2
+
+
 def test_features_do_not_reach_into_the_next_text(model):
     together = model.scores(pa.array(["go", "away"])).to_pylist()
     assert together == [model.scores(pa.array([text]))[0].as_py() for text in ("go", "away")]
