@@ -167,6 +167,14 @@ def _filled_in(frequent: FrequentWords, outline: str, rare_ids: str) -> Column:
     return fill_in(outline, rare_ids)
 
 
+def _identity(documents: DataFrame, key: str, text: str) -> Column:
+    """What leads a word back to its text: the key, and 96 bits of hash if keys are not enough."""
+    keys = documents.groupBy(F.col(key).alias("key")).count()
+    if keys.where("count > 1 OR key IS NULL").isEmpty():
+        return F.col(key)
+    return F.struct(key, F.xxhash64(text), F.hash(text))
+
+
 def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
@@ -183,7 +191,7 @@ def encode(
     table = word_table(documents, vocabulary, text)
     frequent, rare_table = divide_words(table, vocabulary, broadcast_bytes)
     document, rare_ids = unused_name(documents, "_document"), unused_name(documents, "_rare_ids")
-    documents = documents.withColumn(document, F.struct(key, F.hash(text)))
+    documents = documents.withColumn(document, _identity(documents, key, text))
 
     rare_words = F.posexplode(_rare_words(frequent, text)).alias("position", "word")
     occurrences = documents.select(document, rare_words)

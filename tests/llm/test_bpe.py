@@ -57,6 +57,22 @@ def test_different_texts_under_one_key_keep_their_own_ids(spark, vocabulary, ids
     assert sorted(row.ids for row in encoded.collect()) == sorted(map(ids_of, texts))
 
 
+def test_texts_under_one_key_are_told_apart_where_a_short_hash_fails(spark, vocabulary, ids_of):
+    texts = spark.sql("""
+        SELECT collect_list(text) AS texts FROM (SELECT md5(string(id)) AS text FROM range(300000))
+        GROUP BY hash(text) HAVING count(*) > 1""").first().texts
+    rows = documents(spark, [(None, text) for text in texts])
+    encoded = bpe.encode(rows, vocabulary, broadcast_bytes=0)
+    assert sorted(row.ids for row in encoded.collect()) == sorted(map(ids_of, texts))
+
+
+@pytest.mark.parametrize("keys", [(1, 2), (1, None)])
+def test_rare_words_return_to_keys_that_occur_once(spark, vocabulary, ids_of, keys):
+    rows = documents(spark, [(key, prose(str(key))) for key in keys])
+    encoded = bpe.encode(rows, vocabulary, broadcast_bytes=0)
+    assert dict(encoded.collect()) == {key: ids_of(prose(str(key))) for key in keys}
+
+
 def test_round_trip_of_odd_rows(odd, vocabulary):
     decoded = bpe.decode(bpe.encode(odd, vocabulary), vocabulary)
     assert tuples(decoded["doc_id", "text"]) == tuples(odd["doc_id", "text"].fillna(""))
