@@ -96,13 +96,18 @@ class ShardTree:
         return node
 
 
-def assign_shards(rows: DataFrame, tree: ShardTree, key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, tree: ShardTree, key: str = "doc_id", row_id: str | None = None
+) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place there, gapless from 0 in a shuffled order.
 
-    Both depend on the keys alone. Rows with equal or null keys all stay, in neighbouring slots.
+    The shard depends on the key alone. Rows with equal or null keys all stay, in neighbouring
+    slots. Where a key is a whole group, such as a source, name a ``row_id`` as well: the group
+    then keeps one shard, but its rows are shuffled among the others and numbered by many tasks.
     Other columns pass through, whatever they hold, and an empty table stays empty.
     """
-    return number_shuffled(rows.withColumn("shard", tree.shard_of(key)), "shard", [key], "slot")
+    routed = rows.withColumn("shard", tree.shard_of(key))
+    return number_shuffled(routed, "shard", [key, row_id] if row_id else [key], "slot")
 
 
 def write_shards(assigned: DataFrame, path: str, slots_per_file: int = 100_000) -> None:

@@ -69,6 +69,16 @@ def test_slots_are_gapless_and_the_same_in_any_partitioning(spark, as_if_large,
     assert sorted(assign_shards(keys.repartition(5), lopsided).collect()) == rows
 
 
+def test_a_hot_group_keeps_one_shard_but_not_one_task(spark, as_if_large):
+    rows = spark.range(6000).selectExpr("id", "if(id % 3 = 0, -1, id) AS source")
+    assigned = assign_shards(rows, TREE, "source", row_id="id")
+    found = assigned.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_gapless(found)
+    hot = [row for row in found if row.source == -1]
+    assert len({row.shard for row in hot}) == 1
+    assert max(Counter(row.task for row in hot).values()) < len(hot) / 2
+
+
 def test_odd_rows(odd, empty):
     assigned = assign_shards(odd, ShardTree.even(3))
     rows = assigned.collect()
