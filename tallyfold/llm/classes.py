@@ -1,32 +1,53 @@
-"""From links between fingerprints to classes of documents, and to one document per class."""
+"""From links between fingerprints to classes of documents, and to one document per class.
 
-from pyspark.sql import DataFrame, Window
+``members`` has a row of ``key`` and ``node``, its fingerprint, for each document. ``links`` joins
+nodes, not documents, so any number of exact copies costs one node.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.columns import unused_name
 from tallyfold.operators.graph import connected_components
 from tallyfold.operators.joins import lookup
+from tallyfold.operators.ordering import head_per_group
+from tallyfold.sources.parquet import materialize
 
 
-def label_classes(members: DataFrame, links: DataFrame) -> DataFrame:
-    """To rows of ``key`` and ``node``, add ``component_id``: the lowest key that links reach.
-
-    ``links`` joins nodes, not documents, so any number of exact copies costs one node.
-    """
+def _nodes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``lowest`` key and its ``component``."""
     nodes = members.groupBy("node").agg(F.min("key").alias("lowest"))
     nodes = lookup(nodes, connected_components(links), ["node"])
-    nodes = nodes.withColumn("component", F.coalesce("component", "node"))
+    return nodes.withColumn("component", F.coalesce("component", "node"))
+
+
+def label_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """To the members add ``component_id``: the lowest key that links reach."""
+    nodes = _nodes(members, links)
     classes = nodes.groupBy("component").agg(F.min("lowest").alias("component_id"))
     labels = lookup(nodes, classes, ["component"]).select("node", "component_id")
     return lookup(members, labels, ["node"])
 
 
 def keep_representatives(
-    documents: DataFrame, classes: DataFrame, key: str = "doc_id"
+    documents: DataFrame, members: DataFrame, links: DataFrame, node: Column, key: str, text: str
 ) -> DataFrame:
-    """The documents, unchanged, whose key is their ``component_id``; of repeated rows one."""
-    kept = classes.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    copy = unused_name(documents, "_copy")
-    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    survivors = lookup(documents, kept, [key], "left_semi").withColumn(copy, number)
-    return survivors.where(F.col(copy) == 1).drop(copy)
+    """Of each class one document with its lowest key, unchanged.
+
+    A repeated key may stand for texts of several classes. Only for its rows is ``node`` worked
+    out again, to tell which is meant; the lowest node and then the lowest text wins.
+    """
+    keyed = _nodes(members, links).where(F.col("lowest").isNotNull())
+    firsts = keyed.groupBy("component").agg(F.min(F.struct("lowest", "node")).alias("first"))
+    node_name, copy = unused_name(documents, "_node"), unused_name(documents, "_copy")
+    # Stored, so that Spark knows its size before it decides to shuffle the texts.
+    kept = materialize(firsts.select("first.*")).toDF(key, node_name)
+    survivors = lookup(documents, kept.select(key), [key], "left_semi")
+    repeated = members.groupBy("key").count().where("count > 1").select(F.col("key").alias(key))
+    if repeated.isEmpty():
+        return survivors
+
+    unclear = lookup(survivors, repeated, [key], "left_semi").withColumn(node_name, node)
+    meant = lookup(unclear, kept, [key, node_name], "left_semi")
+    chosen = head_per_group(meant, [key, node_name], [text], 1, copy).drop(node_name, copy)
+    return lookup(survivors, repeated, [key], "left_anti").union(chosen)

@@ -51,6 +51,10 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     return map_texts(text, fingerprints, "bigint")
 
 
+def _members(documents: DataFrame, key: str, node: Column) -> DataFrame:
+    return materialize(documents.select(F.col(key).alias("key"), node.alias("node")))
+
+
 def simhash_classes(
     documents: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -66,8 +70,7 @@ def simhash_classes(
     but names no class, so a class of only such rows has a null ``component_id``. Other columns are
     ignored, and an empty table gives no row.
     """
-    node = fingerprint(text, shingle_words).alias("node")
-    members = materialize(documents.select(F.col(key).alias("key"), node))
+    members = _members(documents, key, fingerprint(text, shingle_words))
     links = near_pairs(members.select("node"), max_distance, max_leaves)
     return label_classes(members, links).toDF(key, "fingerprint", "component_id")
 
@@ -81,7 +84,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each class of :func:`simhash_classes` the document with the lowest key, unchanged.
 
-    Of repeated rows one stays. Rows with a null key cannot stand for a class and go.
+    Of repeated rows one stays, and a key with texts in several classes can stand for each of them.
+    Rows with a null key cannot stand for a class and go.
     """
-    classes = simhash_classes(documents, shingle_words, max_distance, key, text)
-    return keep_representatives(documents, classes, key)
+    node = fingerprint(text, shingle_words)
+    members = _members(documents, key, node)
+    links = near_pairs(members.select("node"), max_distance)
+    return keep_representatives(documents, members, links, node, key, text)

@@ -17,7 +17,8 @@ SYLLABLES = {
 CLASHING = """
     ids word position count tokens piece start length offset sequence_id score predicted lang_pred
     secrets shard slot signatures fingerprint component_id node key label id vector part layout
-    turns formatted _lane _before _number _piece _slot _document _rare_ids _copy _record _leaves a.b
+    turns formatted _lane _before _number _piece _slot _document _rare_ids _copy _record _leaves
+    _node a.b
 """.split()
 
 

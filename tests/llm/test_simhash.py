@@ -9,8 +9,15 @@ import xxhash
 
 from tallyfold.llm.simhash import drop_near_duplicates, simhash, simhash_classes
 from tallyfold.llm.trie_join import near_pairs
-from tests.llm.corpus import LONG_TEXT, assert_passed_through, lowest_linked, numbered, prose
-from tests.support import frame, tuples
+from tests.llm.corpus import (
+    LONG_TEXT,
+    assert_passed_through,
+    documents,
+    lowest_linked,
+    numbered,
+    prose,
+)
+from tests.support import executed_plan, frame, tuples
 
 
 def plain_simhash(text):
@@ -74,5 +81,18 @@ def test_odd_rows(odd):
     assert_passed_through(kept)
 
 
+def test_each_class_keeps_one_row_when_a_key_has_several_texts(spark):
+    a, b, c, d = map(prose, "abcd")
+    rows = [(1, a), (2, a), (2, b), (2, b), (2, c), (3, c), (3, d), (None, d)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert tuples(kept) == sorted([(1, a), (2, b), (2, c), (3, d)])
+
+
+def test_texts_under_unique_keys_are_not_hashed_again_or_ranked(spark):
+    kept = drop_near_duplicates(numbered(spark, [prose(1), prose(2), prose(1)]))
+    assert tuples(kept) == [(0, prose(1)), (1, prose(2))]
+    assert not re.search("Window|by_chunk", executed_plan(kept))
+
+
 def test_an_empty_table(empty):
     assert simhash_classes(empty).collect() == drop_near_duplicates(empty).collect() == []
