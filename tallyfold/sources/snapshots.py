@@ -25,14 +25,15 @@ class DatedSnapshots:
     def write(self, df: DataFrame, source: DataFrame) -> int:
         """Store ``df`` for the run dates of its ``source``, keep all others, and count the rows.
 
-        A date that has no rows this time is emptied. Each task writes the rows it has, so a date
-        of any size needs no shuffle.
+        A date that has no rows this time is emptied. Rows are rebalanced by date, so a small date
+        is one file however many tasks made it, and a large one is shared among tasks.
         """
         earlier = partition_values(df.sparkSession, self.folder, "run_date")
         rows, written = df.select(*self.columns), Observation()
         # The calendar bounds this set.
         days = F.expr("collect_set(string(run_date)) AS days")
-        counted = rows.observe(written, F.count("*").alias("rows"), days)
+        by_date = rows.hint("rebalance", "run_date")
+        counted = by_date.observe(written, F.count("*").alias("rows"), days)
         writer = counted.write.options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
         writer.partitionBy("run_date").csv(self.folder, mode="overwrite", sep=self.sep)
 

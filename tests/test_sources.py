@@ -69,6 +69,13 @@ def test_snapshots_replace_only_their_own_dates(spark, tmp_path):
     assert tuples(snapshots.read(spark)) == [(None, TUESDAY, "new"), *monday]
 
 
+def test_a_small_snapshot_is_one_file_however_many_tasks_made_it(spark, tmp_path):
+    columns = {"id": "bigint", "run_date": "date"}
+    rows = frame(spark, list(enumerate([MONDAY, TUESDAY] * 50)), **columns).repartition(8)
+    assert DatedSnapshots(str(tmp_path), columns).write(rows, source=rows) == 100
+    assert len(list(tmp_path.rglob("*.csv"))) == 2
+
+
 def parsed(spark, bodies):
     replies = frame(spark, list(enumerate(bodies)), id="int", body="string")
     return json_records(replies, "body", {"n": "bigint", "x": "double", "s": "string"})
