@@ -48,8 +48,10 @@ def airport_weather_stage(
     repeated = check_unique(airport_list, ["origin_airport_id"]).first().repeated_keys
     if repeated:
         logger.warning("%d airports are listed more than once; their last rows are used", repeated)
+    reading = ["station", *STUDY_MEASURES]
+    # The long names come last, so that they stay out of a shuffle for the weather.
     named = with_airports(
-        with_date(flights),
+        with_origin_weather(with_date(flights), airport_list, weather, reading),
         airport_list,
         origin_airport_id={
             "display_airport_name": "origin_airport_name",
@@ -60,8 +62,5 @@ def airport_weather_stage(
             "origin_city_name": "destination_city_name",
         },
     )
-    reading = ["station", *STUDY_MEASURES]
-    added = [name for name in named.columns if name not in flights.columns]
-    return with_origin_weather(named, airport_list, weather, reading).select(
-        "id", "is_delayed", *added, *reading
-    )
+    added = [name for name in named.columns if name not in (*flights.columns, *reading)]
+    return named.select("id", "is_delayed", *added, *reading)

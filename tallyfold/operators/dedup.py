@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.columns import union_batches
-from tallyfold.operators.joins import lookup
 from tallyfold.schemas import quoted
+from tallyfold.sources.parquet import materialize
+
+# The Bloom filter of repeated keys has at most this many 64-bit words, however large the table.
+FILTER_WORDS = 2**20
 
 
 def _struct(columns: Sequence[str]) -> str:
@@ -30,6 +33,22 @@ def repeated_keys(df: DataFrame, key: Sequence[str], order: str, name: str) -> D
     return keys.where("_rows > 1").drop("_rows")
 
 
+def _split_by_repeats(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key surely occurs once, and the rest. Only hashes of keys are shuffled.
+
+    A Bloom filter tells them apart, so the rest also has some rows whose key does not repeat.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*key))
+    word = F.pmod("_hash", F.lit(FILTER_WORDS))
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (40, 46, 52))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    words = repeated.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = hashed.join(F.broadcast(materialize(words)), word == F.col("_word"), "left")
+    found = F.expr(f"(_bits & ({bits})) <=> ({bits})")
+    helpers = "_hash", "_word", "_bits"
+    return probed.where(~found).drop(*helpers), probed.where(found).drop(*helpers)
+
+
 def upsert(
     stored: DataFrame,
     arrivals: DataFrame,
@@ -45,25 +64,25 @@ def upsert(
     that compares it with the table before any merge: ``inserted``, ``updated`` or ``kept``. So
     arrivals can be merged into it in any order and any number of times, with the same outcome.
 
-    Only rows whose key occurs more than once are compared. They are found from hashes of the
-    keys, so if they are few, all the other rows pass without a sort or a shuffle.
+    Only rows whose key may occur more than once are compared. All the other rows pass without a
+    sort or a shuffle.
     """
     values = [name for name in stored.columns if name not in (*key, *recency, "id", "action")]
     if "action" not in stored.columns:
         stored = stored.withColumn("action", F.lit("kept"))
     rows = union_batches([stored, arrivals.withColumn("action", F.lit("inserted"))])
     has_key = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
-    keyed = rows.where(has_key).withColumn("_hash", F.xxhash64(*key))
-    contested = keyed.groupBy("_hash").count().where("count > 1").select("_hash")
+    alone, contested = _split_by_repeats(rows.where(has_key), key)
 
-    winners = lookup(keyed, contested, ["_hash"], "left_semi").groupBy(*key).agg(
+    winners = contested.groupBy(*key).agg(
         F.expr(f"max_by({_struct([*values, *recency])}, {_struct([*recency, 'id'])}) AS _winner"),
         F.expr("max(id) AS id"),
         F.expr("bool_or(action != 'inserted') AS _original"),
+        F.expr("if(count(*) = 1, max(action), NULL) AS _unchanged"),
     )
-    action = f"""CASE WHEN _winner.{quoted(recency[0])} IS NULL THEN 'kept'
+    action = f"""CASE WHEN _unchanged IS NOT NULL THEN _unchanged
+                      WHEN _winner.{quoted(recency[0])} IS NULL THEN 'kept'
                       WHEN _original THEN 'updated' ELSE 'inserted' END AS action"""
-    alone = lookup(keyed, contested, ["_hash"], "left_anti").drop("_hash")
     merged = alone.unionByName(winners.selectExpr("id", *map(quoted, key), "_winner.*", action))
     row_id = F.coalesce("id", last_id + 1 + F.monotonically_increasing_id())
     return merged.withColumn("id", row_id), rows.where(~has_key).drop("action")

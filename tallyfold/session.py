@@ -4,14 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task that writes to only a few partitions need not sort its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A task that writes to fewer years or months than this need not sort its rows first.
+    _OPEN_FILES: "32",
     # Iterative jobs and whole studies generate more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than planning a small query.
@@ -26,3 +28,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     options = {"spark.app.name": "tallyfold", **RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.config(map=options).getOrCreate()
+
+
+def _prefer(spark: SparkSession, setting: str, value: str) -> None:
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
+def prefer_unsorted_writes(spark: SparkSession) -> None:
+    """Let a task keep one file open per partition, unless the session has its own limit.
+
+    By default Spark sorts all of a task's rows by partition, in memory and then on disk.
+    """
+    _prefer(spark, _OPEN_FILES, RECOMMENDED_SETTINGS[_OPEN_FILES])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.session import prefer_unsorted_writes
 from tallyfold.sources.folders import child, work_folder
 
 # The column by which a table is divided into folders that are read or replaced on their own.
@@ -28,6 +29,8 @@ def parts_of(df: DataFrame) -> set[str]:
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as the new content of the table at ``path`` and return that table."""
+    if partition_by:
+        prefer_unsorted_writes(df.sparkSession)
     df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(df.columns) if partition_by else stored
