@@ -1,4 +1,4 @@
-"""Session settings that bound the operators' disk and memory. None of them changes a result."""
+"""Session settings that bound the operators' use of disk. None of them changes a result."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
@@ -18,12 +17,3 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def prefer_small_batches(spark: SparkSession) -> None:
-    """Pass texts to Python 4 MB at a time instead of 64, unless the session has its own limit.
-
-    A batch exists several times over, outside the heap, on both sides of the exchange.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")

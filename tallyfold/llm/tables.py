@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.llm.settings import prefer_small_batches
 from tallyfold.operators.partitioning import spread
+from tallyfold.session import prefer_small_batches
 from tallyfold.sources.parquet import table_path
 
 

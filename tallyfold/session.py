@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 RECOMMENDED_SETTINGS = {
@@ -41,3 +42,11 @@ def prefer_unsorted_writes(spark: SparkSession) -> None:
     By default Spark sorts all of a task's rows by partition, in memory and then on disk.
     """
     _prefer(spark, _OPEN_FILES, RECOMMENDED_SETTINGS[_OPEN_FILES])
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python 4 MB at a time instead of 64, unless the session has its own limit.
+
+    A batch exists several times over, outside the heap, on both sides of the exchange.
+    """
+    _prefer(spark, _BATCH_BYTES, "4m")

@@ -1,12 +1,25 @@
 """What is shuffled, sorted or held by one task stays small when the tables grow."""
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.cli import all_jobs
 from tallyfold.operators import dedup
-from tests.support import executed_plan, tuples
+from tests.support import executed_plan, tuples, write_tables
+
+MB = 2**20
+
+
+@pytest.fixture
+def untuned(spark):
+    """A session with Spark's own limits for batches and open files."""
+    session = spark.newSession()
+    session.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    session.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    return session
 
 
 def merge_of_overlapping_keys(spark):
@@ -30,3 +43,36 @@ def test_a_merge_is_exact_however_full_its_filter_is(spark, monkeypatch, words):
         *((key, key, "new", "updated") for key in range(900, 1000)),
         *((key, 1000, "new", "inserted") for key in range(1000, 1100)),
     ]
+
+
+@pytest.fixture(scope="module")
+def long_pages_dir(tmp_path_factory):
+    # Made up for the test: one listing behind a very long comment.
+    html = (
+        f'<!--{"x" * 2 * MB}--><div class="list-container"><a><p class="tw-text-ellipsis">Opole</p>'
+        "<posting-item-tags><span>9000 PLN</span></posting-item-tags></a></div>"
+    )
+    pages = [(n, 1, dt.date(2023, 5, 5), "data analyst", n + 1, html) for n in range(8)]
+    return write_tables(tmp_path_factory.mktemp("long"), offer_pages=pages)
+
+
+@pytest.mark.parametrize(
+    "name, rows",
+    [
+        ("offer_salary_model", 8),
+    ],
+)
+def test_pages_reach_python_in_small_batches(untuned, monkeypatch, long_pages_dir, name, rows):
+    frame_class = type(untuned.range(0))
+    map_in_arrow = frame_class.mapInArrow
+
+    def small(batch):
+        if batch.nbytes > 7 * MB:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def guarded(df, function, schema):
+        return map_in_arrow(df, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", guarded)
+    assert len(all_jobs()[name](untuned, long_pages_dir).collect()) == rows
