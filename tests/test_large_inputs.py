@@ -60,6 +60,7 @@ def long_pages_dir(tmp_path_factory):
     "name, rows",
     [
         ("offer_salary_model", 8),
+        ("stream_offer_counts", 1),
     ],
 )
 def test_pages_reach_python_in_small_batches(untuned, monkeypatch, long_pages_dir, name, rows):
