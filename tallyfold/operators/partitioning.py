@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 def spread(df: DataFrame, key: Column | str) -> DataFrame:
     """Give every core a share of a small scan whose rows are costly to process.
 
-    A scan that has enough partitions already, as any large table does, is not shuffled.
+    A scan that keeps over half of the cores busy is not shuffled. Any large table does, although
+    Spark may pack its files into somewhat fewer partitions than there are cores.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming or 2 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores, key)

@@ -1,5 +1,7 @@
 """UTF-8 CSV with a header, in which any text survives a round trip."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,8 +16,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
-# A value can span lines, so a file is read by one task: large inputs come as many files.
+# A file whose values may span lines is read by one task, so large outputs become many files.
+WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n", "maxRecordsPerFile": 250_000}
 READ_OPTIONS = {**_DIALECT, "multiLine": True}
 
 
@@ -24,13 +26,27 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     df.write.options(sep=sep, **WRITE_OPTIONS).csv(path, mode="overwrite")
 
 
+def _can_split_files(spark: SparkSession, path: str, sep: str) -> bool:
+    """Whether files are large enough to be shared among tasks, and every line is one record."""
+    lines, files = spark.read.text(path, lineSep="\n"), spark.read.text(path, wholetext=True)
+    if lines.rdd.getNumPartitions() <= files.rdd.getNumPartitions():
+        return False
+    field = rf'(?:"(?:[^"\r]++|"")*+"|[^"\r{re.escape(sep)}]*+)'
+    # Read line by line, a record of nothing but spaces would be skipped.
+    record = rf"\A(?![\x00-\x20]++\z){field}(?:{re.escape(sep)}{field})*+\r?\z"
+    return lines.where(~lines.value.rlike(record)).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, columns: Columns, sep: str = ",") -> DataFrame:
     """Read ``columns`` by header name, in any order or case; empty fields become null.
 
     Other fields, such as an unnamed row number, are dropped. Files whose headers disagree with
-    each other fail the read, as their values would land in the wrong columns.
+    each other fail the read, as their values would land in the wrong columns. A large file is
+    read by many tasks, unless some value spans lines.
     """
     reader = spark.read.options(sep=sep, **READ_OPTIONS)
+    if _can_split_files(spark, path, sep):
+        reader = reader.option("multiLine", False)
     # Spark calls an unnamed first field _c0, and would not find that name in the headers.
     header = ["" if name == "_c0" else name for name in reader.csv(path).columns]
     text = StructType([StructField(name, StringType()) for name in header])

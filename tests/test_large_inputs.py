@@ -1,5 +1,6 @@
 """What is shuffled, sorted or held by one task stays small when the tables grow."""
 
+import csv
 import datetime as dt
 import re
 
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.cli import all_jobs
 from tallyfold.operators import dedup
+from tallyfold.operators.partitioning import spread
+from tallyfold.sources.csv import read_csv, write_csv
 from tests.support import executed_plan, tuples, write_tables
 
 MB = 2**20
@@ -78,3 +81,30 @@ def test_pages_reach_python_in_small_batches(untuned, monkeypatch, long_pages_di
 
     monkeypatch.setattr(frame_class, "mapInArrow", guarded)
     assert len(all_jobs()[name](untuned, long_pages_dir).collect()) == rows
+
+
+def test_a_scan_that_fills_most_cores_is_not_shuffled(spark):
+    partitions = spark.sparkContext.defaultParallelism // 2 + 1
+    assert "Exchange" not in executed_plan(spread(spark.range(99, numPartitions=partitions), "id"))
+
+
+def test_one_task_writes_many_rows_as_several_csv_files(spark, tmp_path):
+    write_csv(spark.range(300_000, numPartitions=1), str(tmp_path))
+    assert len(list(tmp_path.glob("*.csv"))) == 2
+    assert read_csv(spark, str(tmp_path), {"id": "bigint"}).distinct().count() == 300_000
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("last, is_split", [("plain", True), ("a\n1,b", False), ("a\rb", False)])
+def test_a_large_csv_file_is_split_unless_a_value_spans_lines(
+    spark, configure, tmp_path, line_end, last, is_split
+):
+    configure({"spark.sql.files.maxPartitionBytes": "2k"})
+    rows = list(enumerate(["NA", " Łódź ", 'a, "b"', '"', "c\\", "#", None] * 100 + [last]))
+    with (tmp_path / "rows.csv").open("w", encoding="utf-8", newline="") as file:
+        records = [("", "N", "TEXT"), *((n, n, text) for n, text in rows)]
+        csv.writer(file, lineterminator=line_end).writerows(records)
+    read = read_csv(spark, str(tmp_path), {"n": "bigint", "text": "string"})
+    assert (read.rdd.getNumPartitions() > 1) == is_split
+    assert read.count() == len(rows)
+    assert tuples(read) == rows
