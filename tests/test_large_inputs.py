@@ -65,6 +65,7 @@ def long_pages_dir(tmp_path_factory):
         ("offer_salary_model", 8),
         ("stream_offer_counts", 1),
         ("offers_history_merge", 1),
+        ("offers_count_by_city", 1),
     ],
 )
 def test_pages_reach_python_in_small_batches(untuned, monkeypatch, long_pages_dir, name, rows):
