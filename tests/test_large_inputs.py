@@ -66,6 +66,7 @@ def long_pages_dir(tmp_path_factory):
         ("stream_offer_counts", 1),
         ("offers_history_merge", 1),
         ("offers_count_by_city", 1),
+        ("offers_clean", 8),
     ],
 )
 def test_pages_reach_python_in_small_batches(untuned, monkeypatch, long_pages_dir, name, rows):
