@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.schemas import Columns, ddl, quoted
+from tallyfold.session import prefer_unsorted_writes
 from tallyfold.sources.folders import absolute, child, make_folder
 
 
@@ -19,6 +20,7 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, folder: str) -> None:
         self.spark = spark
         self.name = name
+        prefer_unsorted_writes(spark)
         # The catalog would take a relative path to lie inside its own warehouse.
         self.folder = absolute(spark, folder)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} LOCATION {{path}}", path=self.folder)

@@ -11,6 +11,7 @@ from tallyfold.cli import all_jobs
 from tallyfold.operators import dedup
 from tallyfold.operators.partitioning import spread
 from tallyfold.sources.csv import read_csv, write_csv
+from tallyfold.sources.folders import unique_name
 from tests.support import executed_plan, tuples, write_tables
 
 MB = 2**20
@@ -110,3 +111,12 @@ def test_a_large_csv_file_is_split_unless_a_value_spans_lines(
     assert (read.rdd.getNumPartitions() > 1) == is_split
     assert read.count() == len(rows)
     assert tuples(read) == rows
+
+
+def test_reporting_flights_are_written_by_year_without_a_sort(untuned, tmp_path):
+    flights = [{"id": n, "year": 2019 + n % 2, "cancelled": 0.0} for n in range(4)]
+    data_dir, name = write_tables(tmp_path, flight=flights, airport_list=[]), unique_name("years")
+    built = all_jobs()["reporting_build"](untuned, data_dir, namespace=name)
+    assert tuples(built.select("id", "year")) == [(0, 2019), (1, 2020), (2, 2019), (3, 2020)]
+    plan = untuned.sql(f"EXPLAIN INSERT INTO {name}.flight TABLE {name}.flight").first().plan
+    assert "WriteFiles" in plan and "Sort " not in plan
