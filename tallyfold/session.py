@@ -1,11 +1,13 @@
 """The Spark settings that the jobs are tuned for."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_SMALL_BATCH = "4m"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,4 +51,20 @@ def prefer_small_batches(spark: SparkSession) -> None:
 
     A batch exists several times over, outside the heap, on both sides of the exchange.
     """
-    _prefer(spark, _BATCH_BYTES, "4m")
+    _prefer(spark, _BATCH_BYTES, _SMALL_BATCH)
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.search(r"(\d+)([kmg]?)", size.lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g").index(unit)
+
+
+def require_small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python at most 4 MB at a time, lowering the session's limit if it is larger.
+
+    Spark has no such limit for a single operator and reads it only when a query runs, so it stays
+    lowered in the session.
+    """
+    own = spark.conf.get(_BATCH_BYTES, None)
+    if own is None or _as_bytes(own) > _as_bytes(_SMALL_BATCH):
+        spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)

@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfold.cli import all_jobs
+from tallyfold.offers.extract import LISTING
 from tallyfold.operators import dedup
+from tallyfold.operators.html_records import extract_html_records
 from tallyfold.operators.partitioning import spread
 from tallyfold.sources.csv import read_csv, write_csv
 from tallyfold.sources.folders import unique_name
 from tests.support import executed_plan, tuples, write_tables
 
 MB = 2**20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @pytest.fixture
@@ -86,6 +89,32 @@ def test_pages_reach_python_in_small_batches(untuned, monkeypatch, long_pages_di
     assert len(all_jobs()[name](untuned, long_pages_dir).collect()) == rows
 
 
+@pytest.mark.parametrize(
+    "name, rows",
+    [
+        ("stream_offer_counts", 1),
+    ],
+)
+def test_page_batches_stay_small_in_a_session_that_allows_large_ones(
+    untuned, monkeypatch, long_pages_dir, name, rows
+):
+    untuned.conf.set(BATCH_BYTES, "64m")
+    test_pages_reach_python_in_small_batches(untuned, monkeypatch, long_pages_dir, name, rows)
+
+
+@pytest.mark.parametrize(
+    "own, used",
+    [
+        *((larger, "4m") for larger in ["1g", "64MB", "4097k", "4194305", "67108864b"]),
+        *((smaller, smaller) for smaller in ["1M", "512kb", "4194304", "100b"]),
+    ],
+)
+def test_reading_pages_only_ever_lowers_the_batch_limit(untuned, own, used):
+    untuned.conf.set(BATCH_BYTES, own)
+    extract_html_records(untuned.sql("SELECT '' AS html"), "html", LISTING)
+    assert untuned.conf.get(BATCH_BYTES) == used
+
+
 def test_a_scan_that_fills_most_cores_is_not_shuffled(spark):
     partitions = spark.sparkContext.defaultParallelism // 2 + 1
     assert "Exchange" not in executed_plan(spread(spark.range(99, numPartitions=partitions), "id"))
