@@ -1,7 +1,8 @@
 """How often and how long flights are delayed, by calendar, distance, aircraft and weather.
 
 Arguments named ``flights`` are studied or trimmed flights. Those named ``tallies`` are their
-counts per group, so that aircraft and weather are looked up per group and not per flight.
+counts per group, so that aircraft and weather are looked up per group and not per flight. Where
+``weight`` names a column, each row of ``flights`` stands for that many equal flights.
 """
 
 from math import ceil
@@ -23,6 +24,7 @@ from tallyfold.flights.stages import DISTANCE_BINS, MANUFACTURE_PERIODS
 from tallyfold.functions.bins import Bins
 from tallyfold.functions.dates import MONTH_NAMES, WEEKDAY_NAMES, calendar_label
 from tallyfold.functions.numbers import fahrenheit_to_celsius, percent_of, round_half_even
+from tallyfold.operators.aggregates import count_rows
 from tallyfold.operators.columns import stack_labelled
 from tallyfold.operators.distribution import describe, histogram, sample_n, summarize
 from tallyfold.operators.joins import lookup, with_every_key
@@ -40,13 +42,16 @@ CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
 LATE_ARRIVAL = 15
 
 
-def delay_distance_stats(flights: DataFrame) -> DataFrame:
+def delay_distance_stats(flights: DataFrame, weight: str | None = None) -> DataFrame:
     """Summary statistics of delay and of distance, from one scan."""
-    stats = describe(flights.unpivot([], MEASURES, "measure", "value"), "value", by=["measure"])
+    values = flights.unpivot(weight or [], MEASURES, "measure", "value")
+    stats = describe(values, "value", by=["measure"], weight=weight)
     return with_every_key(stats, "measure", F.lit(MEASURES), zeros=["n"])
 
 
-def delay_histograms(flights: DataFrame, longest: int = LONG_DELAY) -> DataFrame:
+def delay_histograms(
+    flights: DataFrame, longest: int = LONG_DELAY, weight: str | None = None
+) -> DataFrame:
     """Ten-minute histograms of ``all`` delays, ``positive`` ones, and ``trimmed`` positive ones."""
     delay = F.col("dep_delay")
     variants = {
@@ -54,7 +59,7 @@ def delay_histograms(flights: DataFrame, longest: int = LONG_DELAY) -> DataFrame
         "positive": (delay, Bins(1, 2001, 10)),
         "trimmed": (F.when(delay <= longest, delay), Bins(1, 1 + 10 * ceil(longest / 10), 10)),
     }
-    delays = flights.groupBy("dep_delay").count()
+    delays = flights.groupBy("dep_delay").agg(count_rows(weight).alias("count"))
     histograms = {
         name: histogram(delays, value, bins, "flights", weight="count")
         for name, (value, bins) in variants.items()
@@ -62,9 +67,9 @@ def delay_histograms(flights: DataFrame, longest: int = LONG_DELAY) -> DataFrame
     return stack_labelled("variant", histograms)
 
 
-def delay_by_calendar(flights: DataFrame) -> DataFrame:
+def delay_by_calendar(flights: DataFrame, weight: str | None = None) -> DataFrame:
     """The fraction delayed overall, per month, per weekday, and on and off weekends."""
-    tallies = tally(flights, "month", "day_of_week").withColumns(
+    tallies = tally(flights, "month", "day_of_week", weight=weight).withColumns(
         {
             "month_name": calendar_label(F.col("month"), MONTH_NAMES),
             "weekday_name": calendar_label(F.col("day_of_week"), WEEKDAY_NAMES),
@@ -127,20 +132,24 @@ def distance_delay_sample(flights: DataFrame, n: int = SAMPLE_SIZE, seed: int =
     return sample_n(flights.select("id", "distance", "dep_delay"), "id", n, seed)
 
 
-def delay_by_distance_bin(flights: DataFrame, bins: Bins = DISTANCE_BINS) -> DataFrame:
+def delay_by_distance_bin(
+    flights: DataFrame, bins: Bins = DISTANCE_BINS, weight: str | None = None
+) -> DataFrame:
     """The fraction delayed and the mean distance in every distance bin, empty ones included."""
     edge = bins.right_closed(F.col("distance")).alias("bin_lo")
-    rates = with_delay_rate(tally(flights, edge, mean_distance=round_half_even(F.avg("distance"))))
+    miles = F.col("distance") if weight is None else F.col("distance") * F.col(weight)
+    mean = round_half_even(F.sum(miles) / count_rows(weight))
+    rates = with_delay_rate(tally(flights, edge, weight=weight, mean_distance=mean))
     counts = ["flights", "delayed", "delays"]
     return with_every_key(rates, "bin_lo", bins.lower_edges(), zeros=counts).selectExpr(
         "bin_lo", f"bin_lo + {bins.width} AS bin_hi", *counts, "mean_distance"
     )
 
 
-def delay_by_distance_group(flights: DataFrame) -> DataFrame:
+def delay_by_distance_group(flights: DataFrame, weight: str | None = None) -> DataFrame:
     """The distances and the fraction delayed in each of the data's own distance groups."""
     limits = {"distance_min": F.min("distance"), "distance_max": F.max("distance")}
-    return with_delay_rate(tally(flights, "distance_group", **limits))
+    return with_delay_rate(tally(flights, "distance_group", weight=weight, **limits))
 
 
 def percentile_trim(flights: DataFrame, percent: int = OUTLIER_PERCENT) -> DataFrame:

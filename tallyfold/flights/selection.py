@@ -97,9 +97,14 @@ def is_weekend() -> Column:
     return F.expr("coalesce(day_of_week > 5, false)")
 
 
-def tally(flights: DataFrame, *by: Column | str, **more: Column) -> DataFrame:
-    """Count the ``flights`` and the ``delayed`` ones per group, beside any ``more`` aggregates."""
-    return count_flagged(flights, by, F.col("is_delayed"), "flights", "delayed", **more)
+def tally(
+    flights: DataFrame, *by: Column | str, weight: str | None = None, **more: Column
+) -> DataFrame:
+    """Count the ``flights`` and the ``delayed`` ones per group, beside any ``more`` aggregates.
+
+    A row stands for ``weight`` equal flights.
+    """
+    return count_flagged(flights, by, F.col("is_delayed"), "flights", "delayed", weight, **more)
 
 
 def delay_rates(tallies: DataFrame, *by: Column | str) -> DataFrame:

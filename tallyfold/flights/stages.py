@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyfold.concurrency import run_together
@@ -34,10 +34,12 @@ def save_aircraft_stage(flights: DataFrame, aircraft: DataFrame, path: str) -> D
     """Save flights with their manufacture year and its period, checking that none multiplied."""
     period = MANUFACTURE_PERIODS.label(F.col("manufacture_year"))
     enriched = with_manufacture_year(flights, aircraft).withColumn("manufacture_year_agg", period)
+    written = Observation()
+    counted = enriched.observe(written, F.count("*").alias("rows"))
     stage, expected = run_together(
-        flights.sparkSession, lambda: store(enriched, path), flights.count
+        flights.sparkSession, lambda: store(counted, path), flights.count
     )
-    require_same_count("adding aircraft", expected, stage.count())
+    require_same_count("adding aircraft", expected, written.get["rows"])
     return stage
 
 

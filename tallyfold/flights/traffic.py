@@ -1,4 +1,7 @@
-"""Rankings and scorecards of airports and routes."""
+"""Rankings and scorecards of airports and routes.
+
+Where ``weight`` names a column, each row of ``flights`` stands for that many equal flights.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyfold.flights.lookups import with_airports
 from tallyfold.flights.selection import ROUTE, flown, tally, with_delay_rate
 from tallyfold.functions.numbers import percent_of
-from tallyfold.operators.aggregates import mean_vs_parent
+from tallyfold.operators.aggregates import count_rows, mean_vs_parent
 from tallyfold.operators.columns import stack_labelled
 from tallyfold.operators.distribution import summarize
 from tallyfold.operators.ordering import head_per_group, number_rows, summary_position, top_k
@@ -18,9 +21,11 @@ _CITIES = ("origin_city_name", "destination_city_name")
 _ROUTE_COLUMNS = (*ROUTE, *_CITIES, "flights", "delayed", "delays")
 
 
-def airport_traffic(flights: DataFrame, airport_list: DataFrame) -> DataFrame:
+def airport_traffic(
+    flights: DataFrame, airport_list: DataFrame, weight: str | None = None
+) -> DataFrame:
     """All airports, ranked by their flights once as ``origin`` and once as ``destination``."""
-    routes = flights.groupBy(*ROUTE).count().toDF("origin", "destination", "count")
+    routes = flights.groupBy(*ROUTE).agg(count_rows(weight)).toDF("origin", "destination", "count")
     ends = routes.unpivot("count", ["origin", "destination"], "role", "airport_id").dropna()
     airports = ends.groupBy("role", "airport_id").agg(F.sum("count").alias("flights"))
     names = ("display_airport_name", "origin_city_name")
@@ -30,9 +35,9 @@ def airport_traffic(flights: DataFrame, airport_list: DataFrame) -> DataFrame:
     )
 
 
-def _route_rates(flights: DataFrame) -> DataFrame:
+def _route_rates(flights: DataFrame, weight: str | None) -> DataFrame:
     routed = flights.where("origin_airport_id IS NOT NULL AND dest_airport_id IS NOT NULL")
-    return with_delay_rate(tally(routed, *ROUTE))
+    return with_delay_rate(tally(routed, *ROUTE, weight=weight))
 
 
 def _with_cities(routes: DataFrame, airport_list: DataFrame) -> DataFrame:
@@ -44,17 +49,23 @@ def _with_cities(routes: DataFrame, airport_list: DataFrame) -> DataFrame:
     )
 
 
-def route_traffic(flights: DataFrame, airport_list: DataFrame) -> DataFrame:
+def route_traffic(
+    flights: DataFrame, airport_list: DataFrame, weight: str | None = None
+) -> DataFrame:
     """Every directed route with its cities and fraction delayed, numbered from the busiest."""
-    ranked = number_rows(_route_rates(flights), [F.desc("flights"), *ROUTE], "position")
+    ranked = number_rows(_route_rates(flights, weight), [F.desc("flights"), *ROUTE], "position")
     return _with_cities(ranked, airport_list).select(*_ROUTE_COLUMNS, F.col("position").cast("int"))
 
 
 def route_delay_extremes(
-    flights: DataFrame, airport_list: DataFrame, k: int = 10, above: int = COMPETING_ROUTE_FLIGHTS
+    flights: DataFrame,
+    airport_list: DataFrame,
+    k: int = 10,
+    above: int = COMPETING_ROUTE_FLIGHTS,
+    weight: str | None = None,
 ) -> DataFrame:
     """The ``k`` least and most delayed routes among those with more than ``above`` flights."""
-    routes = _route_rates(flights).where(F.col("flights") > above)
+    routes = _route_rates(flights, weight).where(F.col("flights") > above)
     ends = {
         "least": top_k(routes, [F.asc("delays"), *ROUTE], k),
         "most": top_k(routes, [F.desc("delays"), *ROUTE], k),

@@ -16,15 +16,27 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 
+def count_rows(weight: str | None) -> Column:
+    """The number of a group's rows, each of which stands for ``weight`` equal rows if given."""
+    return F.count("*") if weight is None else F.sum(weight)
+
+
 def count_flagged(
-    df: DataFrame, by: Sequence[Column | str], flag: Column, rows: str, flagged: str, **more: Column
+    df: DataFrame,
+    by: Sequence[Column | str],
+    flag: Column,
+    rows: str,
+    flagged: str,
+    weight: str | None = None,
+    **more: Column,
 ) -> DataFrame:
     """Per group, count all rows as ``rows`` and those where ``flag`` is true as ``flagged``.
 
     These are the two halves of a rate. Unlike rates they can be added up again, so facts can be
-    reduced to counts before they are joined to anything.
+    reduced to counts before they are joined to anything. A row stands for ``weight`` equal rows.
     """
-    figures = {**more, rows: F.count("*"), flagged: F.count_if(flag)}
+    with_flag = F.count_if(flag) if weight is None else F.sum(F.when(flag, df[weight]).otherwise(0))
+    figures = {**more, rows: count_rows(weight), flagged: with_flag}
     return df.groupBy(*by).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 

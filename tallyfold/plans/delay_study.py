@@ -3,10 +3,13 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfold.flights import delays, quality, stages, traffic
-from tallyfold.flights.selection import Scope, tally
+from tallyfold.flights.selection import ROUTE, Scope, tally
+from tallyfold.operators.columns import union_batches
+from tallyfold.operators.shared_counts import Counts, shared_counts
 from tallyfold.plans.steps import row_counts, run_once
 from tallyfold.sources.folders import child
 from tallyfold.sources.parquet import store
@@ -14,6 +17,31 @@ from tallyfold.sources.parquet import store
 _WEATHER_RESULTS = ("flights_airport_weather_stage", "temperature_stats", "delay_by_temperature")
 
 
+def stage_counts(spark: SparkSession, output_dir: str) -> Counts:
+    """Counts of the flights in the stages that a study saves, to be asked for once they are saved.
+
+    ``weather_month`` is the first day of a flight's month, or null if the flight has no weather.
+    """
+
+    def built() -> DataFrame:
+        return spark.read.parquet(child(output_dir, "flights_aircraft_stage"))
+
+    def located() -> DataFrame:
+        stage = spark.read.parquet(child(output_dir, "flights_airport_weather_stage"))
+        month = F.when(F.col("station").isNotNull(), F.trunc("date", "month"))
+        return stage.withColumn("weather_month", month)
+
+    return {
+        **shared_counts(
+            built,
+            routes=[*ROUTE, "is_delayed"],
+            distances=["distance_group", "distance", "is_delayed"],
+            aircraft=["year", "month", "manufacture_year", "is_delayed"],
+        ),
+        **shared_counts(located, weather=["weather_month", "tmax", "is_delayed"]),
+    }
+
+
 def run_delay_study(
     flight: DataFrame,
     aircraft: DataFrame,
@@ -24,13 +52,16 @@ def run_delay_study(
     flights_above: int = traffic.COMPETING_ROUTE_FLIGHTS,
     flight_version: int = 0,
     weather_version: int = 0,
+    counts: Counts | None = None,
 ) -> DataFrame:
     """Store every stage and result as a table in ``output_dir``, and list their row counts.
 
     A run in the same folder keeps the finished tables, except those that depend on a parameter
-    or on a version of the flights or the weather that has changed.
+    or on a version of the flights or the weather that has changed. A caller that needs the
+    folder's :func:`stage_counts` afterwards passes them as ``counts``, and so shares their scans.
     """
     spark = flight.sparkSession
+    counts = counts or stage_counts(spark, output_dir)
     on_flights = (flight_version, scope)
     inputs = {
         **dict.fromkeys(_WEATHER_RESULTS, (*on_flights, weather_version)),
@@ -40,8 +71,8 @@ def run_delay_study(
 
     def saved(name: str, save: Callable[[str], DataFrame]) -> DataFrame:
         path = child(output_dir, name)
-        run_once(spark, path, partial(save, path), inputs.get(name, on_flights))
-        return spark.read.parquet(path)
+        written = run_once(spark, path, partial(save, path), inputs.get(name, on_flights))
+        return spark.read.parquet(path) if written is None else written
 
     def stored(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return saved(name, lambda path: store(build(), path))
@@ -55,23 +86,39 @@ def run_delay_study(
 
     # The first results describe the flights before long distances are trimmed away.
     untrimmed = scope.studied(flight)
+    untrimmed_counts = shared_counts(
+        lambda: untrimmed,
+        calendar=["month", "day_of_week", "is_delayed"],
+        **{measure: [measure] for measure in delays.MEASURES},
+    )
+
+    def measures() -> DataFrame:
+        return union_batches(untrimmed_counts[measure]() for measure in delays.MEASURES)
+
+    def by_year() -> DataFrame:
+        return tally(counts["aircraft"](), "manufacture_year", weight="count")
+
+    def by_heat() -> DataFrame:
+        return tally(counts["weather"](), "tmax", weight="count")
+
+    calendar, minutes = untrimmed_counts["calendar"], untrimmed_counts["dep_delay"]
+    routes, distances = counts["routes"], counts["distances"]
     extremes = partial(traffic.route_delay_extremes, above=flights_above)
-    by_year, by_heat = tally(built, "manufacture_year"), tally(located, "tmax")
     analyses = {
-        "delay_distance_stats": partial(delays.delay_distance_stats, untrimmed),
-        "temperature_stats": partial(delays.temperature_stats, by_heat),
-        "route_traffic": partial(traffic.route_traffic, clean, airport_list),
-        "delay_histograms": partial(delays.delay_histograms, untrimmed),
-        "delay_by_calendar": partial(delays.delay_by_calendar, untrimmed),
+        "delay_distance_stats": lambda: delays.delay_distance_stats(measures(), weight="count"),
+        "temperature_stats": lambda: delays.temperature_stats(by_heat()),
+        "route_traffic": lambda: traffic.route_traffic(routes(), airport_list, weight="count"),
+        "delay_histograms": lambda: delays.delay_histograms(minutes(), delays.LONG_DELAY, "count"),
+        "delay_by_calendar": lambda: delays.delay_by_calendar(calendar(), weight="count"),
         "distance_delay_sample": partial(delays.distance_delay_sample, untrimmed),
-        "delay_by_distance_bin": partial(delays.delay_by_distance_bin, clean),
-        "delay_by_distance_group": partial(delays.delay_by_distance_group, clean),
+        "delay_by_distance_bin": lambda: delays.delay_by_distance_bin(distances(), weight="count"),
+        "delay_by_distance_group": lambda: delays.delay_by_distance_group(distances(), "count"),
         "aircraft_conflicts": partial(quality.aircraft_conflicts, aircraft),
-        "delay_by_manufacture_year": partial(delays.delay_by_manufacture_year, by_year),
-        "delay_by_manufacture_period": partial(delays.delay_by_manufacture_period, by_year),
-        "airport_traffic": partial(traffic.airport_traffic, clean, airport_list),
-        "route_delay_extremes": partial(extremes, clean, airport_list),
-        "delay_by_temperature": partial(delays.delay_by_temperature, by_heat),
+        "delay_by_manufacture_year": lambda: delays.delay_by_manufacture_year(by_year()),
+        "delay_by_manufacture_period": lambda: delays.delay_by_manufacture_period(by_year()),
+        "airport_traffic": lambda: traffic.airport_traffic(routes(), airport_list, weight="count"),
+        "route_delay_extremes": lambda: extremes(routes(), airport_list, weight="count"),
+        "delay_by_temperature": lambda: delays.delay_by_temperature(by_heat()),
     }
     return row_counts(
         spark,

@@ -11,7 +11,8 @@ from tallyfold.flights import merge, reporting
 from tallyfold.flights.selection import Scope, tally
 from tallyfold.flights.warehouse import PARTITIONING
 from tallyfold.operators.joins import lookup
-from tallyfold.plans.delay_study import run_delay_study
+from tallyfold.operators.shared_counts import Counts
+from tallyfold.plans.delay_study import run_delay_study, stage_counts
 from tallyfold.plans.steps import run_once
 from tallyfold.schemas import TABLES
 from tallyfold.sources.catalog import Namespace
@@ -40,6 +41,7 @@ def run_refresh(
     loaded = Namespace(spark, namespace, warehouse_folder(work_dir))
     reports = Namespace(spark, f"{namespace}_reporting", child(work_dir, "reporting"))
     study_dir = child(work_dir, "delay_study")
+    stages = stage_counts(spark, study_dir)
 
     def bring_up_to_date(table: str) -> int:
         load = partial(loaded.replace, table, tables[table], PARTITIONING[table])
@@ -62,21 +64,19 @@ def run_refresh(
 
     def run_study() -> None:
         versions = version["flight"], version["airport_weather"]
-        run_delay_study(*current.values(), study_dir, scope, flights_above, *versions)
+        run_delay_study(*current.values(), study_dir, scope, flights_above, *versions, stages)
 
     run_together(spark, build_reports, run_study)
-    return _monthly_coverage(reports.read("year_month"), study_dir)
+    return _monthly_coverage(reports.read("year_month"), stages)
 
 
-def _monthly_coverage(months: DataFrame, study_dir: str) -> DataFrame:
+def _monthly_coverage(months: DataFrame, stages: Counts) -> DataFrame:
     """Add each month's studied flights, and those of them delayed or with aircraft or weather."""
-    built, located = (
-        months.sparkSession.read.parquet(child(study_dir, stage))
-        for stage in ("flights_aircraft_stage", "flights_airport_weather_stage")
-    )
-    studied = tally(built, *_MONTH, with_aircraft=F.count("manufacture_year"))
+    with_aircraft = F.expr("sum(count) FILTER (WHERE manufacture_year IS NOT NULL)")
+    studied = tally(stages["aircraft"](), *_MONTH, weight="count", with_aircraft=with_aircraft)
     # Only a flight with a valid date has weather, so the date tells its month.
-    dated = located.where("station IS NOT NULL").groupBy(F.year("date"), F.month("date")).count()
+    located = stages["weather"]().where("weather_month IS NOT NULL")
+    dated = located.groupBy(F.year("weather_month"), F.month("weather_month")).sum("count")
     counts = ["studied", "delayed", "with_aircraft", "with_weather"]
     covered = months
     for found in (studied.withColumnRenamed("flights", "studied"), dated.toDF(*_MONTH, counts[-1])):

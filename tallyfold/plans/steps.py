@@ -2,38 +2,37 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.concurrency import run_together
+from tallyfold.concurrency import Result, run_together
+from tallyfold.operators.columns import stack_labelled
 from tallyfold.sources.folders import completion_note, mark_complete
 
 logger = logging.getLogger(__name__)
 
 
 def run_once(
-    spark: SparkSession, folder: str, write: Callable[[], object], inputs: object = None
-) -> None:
+    spark: SparkSession, folder: str, write: Callable[[], Result], inputs: object = None
+) -> Result | None:
     """Call ``write`` and mark ``folder`` complete, unless it already is for the same ``inputs``.
 
     These are the versions and parameters that the step depends on. ``write`` must replace
-    whatever a stopped attempt has left behind.
+    whatever a stopped attempt has left behind. Returns its result, or None if it was skipped.
     """
     if completion_note(spark, folder) == repr(inputs):
         logger.info("skipping %s, which is finished", folder)
-        return
-    write()
+        return None
+    result = write()
     mark_complete(spark, folder, repr(inputs))
+    return result
 
 
 def row_counts(spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
-    """Produce the stored results side by side, and list each ``result`` with its ``row_count``."""
+    """Produce the stored results side by side, and list each ``result`` with its ``row_count``.
 
-    def counted(name: str) -> Column:
-        rows = F.lit(results[name]().count()).cast("bigint")
-        return F.struct(F.lit(name).alias("result"), rows.alias("row_count"))
-
-    counts = run_together(spark, *(partial(counted, name) for name in results))
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*counts)))
+    The results are stored at once, but read back and counted only if the list is used.
+    """
+    tables = run_together(spark, *results.values())
+    counts = (table.selectExpr("count(*) AS row_count") for table in tables)
+    return stack_labelled("result", dict(zip(results, counts)))

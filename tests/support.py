@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
+import re
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -105,3 +107,24 @@ def executed_plan(df):
     """Run ``df`` and return its final physical plan as text."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_scans(spark):
+    """A list that afterwards holds the first path of every file scan that the block has run."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_list(history.executionsList())}
+
+    paths, earlier = [], executions()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        yield paths
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for execution in executions() - earlier:
+        for node in as_list(history.planGraph(execution).allNodes()):
+            paths += re.findall(r"^FileScan .*Location: [^\[]*\[([^,\]]+)", node.desc())
