@@ -36,6 +36,7 @@ def _merge_download(
     tables: VersionedTables,
     key: Sequence[str],
     with_month: Callable[[DataFrame], DataFrame],
+    highest_id: int | None,
 ) -> DataFrame:
     """Merge the replies that ``tables`` have not seen into a new version, and return its rows.
 
@@ -53,12 +54,17 @@ def _merge_download(
     arrivals = with_month(records_of(parsed))
     if version:
         stored = tables.read("merged", parts_of(arrivals.dropna(subset=list(key))))
-        last_id = F.lit(tables.figures()["last_id"]).cast("bigint")
+        highest_id = tables.figures()["last_id"]
     else:
         stored = nan_to_null(loaded)
+    if highest_id is None:
         last_id = loaded.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    else:
+        last_id = F.lit(highest_id).cast("bigint")
     stored = spread(with_month(stored), PART)
-    merged, keyless = upsert(stored, arrivals, [PART, *key], RECENCY, last_id)
+    merged, keyless = upsert(
+        stored, arrivals, [PART, *key], RECENCY, last_id, stored_has_keys=version > 0
+    )
 
     written, this_merge = Observation(), F.lit(version + 1)
     tables.stage(
@@ -70,20 +76,25 @@ def _merge_download(
     return tables.read("merged")
 
 
-def upsert_flights(flight: DataFrame, replies: DataFrame, tables: VersionedTables) -> DataFrame:
+def upsert_flights(
+    flight: DataFrame, replies: DataFrame, tables: VersionedTables, highest_id: int | None = None
+) -> DataFrame:
     """Merge downloaded flights into ``merged``, and return that table.
 
     Merges add up, in any order, and ``flight`` is read only by the first. Rows with an incomplete
     key are ``set_aside``. Earlier versions stay as they are, so a stopped merge can be repeated.
+    A caller that knows the ``highest_id`` in ``flight`` saves the first merge a scan.
     """
 
     def with_month(rows: DataFrame) -> DataFrame:
         return rows.withColumn(PART, month_key(F.col("year"), F.col("month")))
 
-    return _merge_download("flight", flight, replies, tables, FLIGHT_KEY, with_month)
+    return _merge_download("flight", flight, replies, tables, FLIGHT_KEY, with_month, highest_id)
 
 
-def upsert_weather(weather: DataFrame, replies: DataFrame, tables: VersionedTables) -> DataFrame:
+def upsert_weather(
+    weather: DataFrame, replies: DataFrame, tables: VersionedTables, highest_id: int | None = None
+) -> DataFrame:
     """As :func:`upsert_flights`, by station and ``day``, however the ``date`` is written."""
 
     def with_month(rows: DataFrame) -> DataFrame:
@@ -91,7 +102,7 @@ def upsert_weather(weather: DataFrame, replies: DataFrame, tables: VersionedTabl
         return dated.withColumn(PART, month_key(F.year("day"), F.month("day")))
 
     key = ["station", "day"]
-    return _merge_download("airport_weather", weather, replies, tables, key, with_month)
+    return _merge_download("airport_weather", weather, replies, tables, key, with_month, highest_id)
 
 
 def start_route_counts(tables: VersionedTables, flight: DataFrame) -> None:

@@ -55,6 +55,7 @@ def upsert(
     key: Sequence[str],
     recency: Sequence[str],
     last_id: Column,
+    stored_has_keys: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Merge ``arrivals`` into rows with an ``id``; return them and the rows without a full key.
 
@@ -65,12 +66,16 @@ def upsert(
     arrivals can be merged into it in any order and any number of times, with the same outcome.
 
     Only rows whose key may occur more than once are compared. All the other rows pass without a
-    sort or a shuffle.
+    sort or a shuffle. With ``stored_has_keys``, which holds for the result of an earlier merge,
+    only the arrivals are searched for rows without a full key.
     """
     values = [name for name in stored.columns if name not in (*key, *recency, "id", "action")]
     if "action" not in stored.columns:
         stored = stored.withColumn("action", F.lit("kept"))
-    rows = union_batches([stored, arrivals.withColumn("action", F.lit("inserted"))])
+    arrivals = arrivals.withColumn("action", F.lit("inserted"))
+    rows = union_batches([stored, arrivals])
+    # Rows that are set aside have the same columns in either case.
+    unchecked = union_batches([stored.limit(0), arrivals]) if stored_has_keys else rows
     has_key = F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in key))
     alone, contested = _split_by_repeats(rows.where(has_key), key)
 
@@ -85,4 +90,4 @@ def upsert(
                       WHEN _original THEN 'updated' ELSE 'inserted' END AS action"""
     merged = alone.unionByName(winners.selectExpr("id", *map(quoted, key), "_winner.*", action))
     row_id = F.coalesce("id", last_id + 1 + F.monotonically_increasing_id())
-    return merged.withColumn("id", row_id), rows.where(~has_key).drop("action")
+    return merged.withColumn("id", row_id), unchecked.where(~has_key).drop("action")

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyfold.concurrency import run_together
@@ -43,13 +43,19 @@ def run_refresh(
     study_dir = child(work_dir, "delay_study")
     stages = stage_counts(spark, study_dir)
 
+    def load(table: str) -> int:
+        written = Observation()
+        rows = tables[table].observe(written, F.max("id").alias("id"))
+        loaded.replace(table, rows, PARTITIONING[table])
+        return written.get["id"] or 0
+
     def bring_up_to_date(table: str) -> int:
-        load = partial(loaded.replace, table, tables[table], PARTITIONING[table])
-        run_once(spark, child(work_dir, "finished", f"load_{table}"), load)
+        mark = child(work_dir, "finished", f"load_{table}")
+        highest_id = run_once(spark, mark, partial(load, table))
         loaded.attach(table, TABLES[table], PARTITIONING[table])
         versions = merged_versions(spark, work_dir, table)
         for replies in downloads if table in _UPSERTS else []:
-            _UPSERTS[table](loaded.read(table), replies, versions)
+            _UPSERTS[table](loaded.read(table), replies, versions, highest_id)
         return versions.current_version()
 
     steps = (partial(bring_up_to_date, table) for table in PARTITIONING)

@@ -1,15 +1,20 @@
 """Jobs share their scans of large tables, and odd rows count as they do in a scan of their own."""
 
+import datetime as dt
+import json
+
 import pytest
 
 from tallyfold.concurrency import run_together
 from tallyfold.definitions import sql_definitions
-from tallyfold.flights import stages
+from tallyfold.flights import merge, stages
 from tallyfold.operators.checks import RowCountChanged
 from tallyfold.operators.shared_counts import shared_counts
+from tallyfold.plans import refresh
 from tallyfold.plans.jobs import flights_refresh_run
-from tallyfold.sources.tables import read_table
-from tests.support import assert_same_rows, frame, query, recorded_scans, tuples
+from tallyfold.schemas import FLIGHT_KEY
+from tallyfold.sources.tables import merged_versions, read_table
+from tests.support import assert_same_rows, frame, query, recorded_scans, tuples, write_tables
 
 
 def scans_of(folder, scans):
@@ -53,3 +58,35 @@ def test_an_aircraft_lookup_that_multiplies_flights_is_caught(spark, tmp_path, m
     with pytest.raises(RowCountChanged, match="1 rows into 2"):
         flights = frame(spark, [("N1",)], tail_num="string")
         stages.save_aircraft_stage(flights, aircraft, str(tmp_path / "stage"))
+
+
+def test_merges_do_not_rescan_for_known_ids_and_keys(spark, tmp_path, monkeypatch):
+    def flight(number, names=FLIGHT_KEY):
+        return dict(zip(names, (2019, 3, 1, "ZZ", number, 1)))
+
+    def reply(year, *numbers):
+        # A reply made up for the test.
+        body = json.dumps([flight(number, map(str.upper, FLIGHT_KEY)) for number in numbers])
+        landed = {"endpoint": "flight", "status": 200, "body": body}
+        return landed | {"reply_id": year, "fetched_at": dt.datetime(year, 1, 1)}
+
+    data_dir = write_tables(
+        tmp_path / "in",
+        flight=[flight(1) | {"id": 1}, flight(1) | {"id": 2}, flight(None) | {"id": 2**50}],
+        api_replies=[reply(2020, 2, None), reply(2030, 1, 3, None)],
+        **dict.fromkeys(["aircraft", "airport_list", "airport_weather"], []),
+    )
+    # Large tables are not spread, so there is no shuffle for their scans to share.
+    monkeypatch.setattr(merge, "spread", lambda rows, _key: rows)
+    # The run stops after the merges, so that only their scans are counted.
+    monkeypatch.setattr(refresh, "read_tables", None)
+    with recorded_scans(spark) as scans, pytest.raises(TypeError, match="not callable"):
+        flights_refresh_run(spark, data_dir, output_dir=str(tmp_path))
+    assert scans_of("warehouse/flight", scans) == 4
+    assert scans_of("flight_versions/version=1/merged/", scans) == 3
+
+    versions = merged_versions(spark, str(tmp_path), "flight")
+    ids = dict(versions.read("merged").select("op_carrier_fl_num", "id").collect())
+    assert ids[1] == 2 and 2**50 < ids[2] < ids[3]
+    aside = versions.read("set_aside").select("id", "reply_id")
+    assert tuples(aside) == [(None, 2020), (None, 2030), (2**50, None)]
