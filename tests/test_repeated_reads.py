@@ -7,12 +7,13 @@ import pytest
 
 from tallyfold.concurrency import run_together
 from tallyfold.definitions import sql_definitions
-from tallyfold.flights import merge, stages
-from tallyfold.operators.checks import RowCountChanged
+from tallyfold.flights import jobs, merge, stages
+from tallyfold.operators.checks import RowCountChanged, fingerprint_columns
 from tallyfold.operators.shared_counts import shared_counts
 from tallyfold.plans import refresh
 from tallyfold.plans.jobs import flights_refresh_run
 from tallyfold.schemas import FLIGHT_KEY
+from tallyfold.sources.catalog import Namespace
 from tallyfold.sources.tables import merged_versions, read_table
 from tests.support import assert_same_rows, frame, query, recorded_scans, tuples, write_tables
 
@@ -90,3 +91,36 @@ def test_merges_do_not_rescan_for_known_ids_and_keys(spark, tmp_path, monkeypatc
     assert ids[1] == 2 and 2**50 < ids[2] < ids[3]
     aside = versions.read("set_aside").select("id", "reply_id")
     assert tuples(aside) == [(None, 2020), (None, 2030), (2**50, None)]
+
+
+@pytest.fixture
+def raw_dir(tmp_path):
+    (tmp_path / "flight").write_text("YEAR,TAIL_NUM\n2019,N1\n2019,N1\n,\n")
+    for table in ("aircraft", "airport_list", "airport_weather"):
+        (tmp_path / table).write_text("NAME\n")
+    return str(tmp_path)
+
+
+def test_a_load_is_checked_and_described_in_two_scans(spark, raw_dir):
+    with recorded_scans(spark) as scans:
+        columns = tuples(jobs.warehouse_load(spark, raw_dir, output_dir=raw_dir))
+    assert ("flight", "tail_num", "string", 3, 2, 1, 4) in columns
+    assert ("aircraft", "tail_num", "string", 0, 0, 0, None) in columns
+    assert scans_of("warehouse/flight", scans) == 2
+
+
+def test_a_load_that_doubles_rows_is_caught(spark, raw_dir, monkeypatch):
+    append = Namespace.append
+    monkeypatch.setattr(Namespace, "append", lambda *given: (append(*given), append(*given)))
+    with pytest.raises(RowCountChanged, match="loading flight turned 3 rows into 6"):
+        jobs.warehouse_load(spark, raw_dir)
+
+
+def test_fingerprints_tell_null_from_zero_and_empty_text(spark):
+    rows = [(0, 0.0, ""), (0, -0.0, ""), (None, None, None), (7, 1.5, "0"), (7, None, "Łódź")]
+    table = frame(spark, rows, position="bigint", count="double", string="string")
+    assert tuples(fingerprint_columns(table)) == [
+        ("count", "double", 5, 3, 2, 1.5),
+        ("position", "bigint", 5, 4, 2, 14),
+        ("string", "string", 5, 4, 3, 5),
+    ]
