delay_chains: shuffle the legs once instead of twice

Symptom: Nearly every flight was shuffled twice, by tail, date and time to drop repeated loads, then by tail and date to follow the aircraft's day.
Evidence: For 50 MB of flights the two shuffles wrote 87 and 66 MB, and the first removed under 1% of the rows while carrying four copies of each id.
Fix: Shuffle by tail and date once and pick the last loads in the same sort; a narrow first scan counts the rows per partition, and only those of crowded partitions are still reduced beforehand, so a hot day does not land in one task. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 429 -> 378 s, shuffle 1.71 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.32 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 403 -> 361 MB; at 6 GB of input CPU 1463 -> 1122 s, shuffle 10.43 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.93 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 570 -> 394 MB; with hot keys, at 1 GB of input CPU 418 -> 373 s, shuffle 1.72 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.33 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 403 -> 361 MB.

@@ -4,20 +4,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfold.flights.selection import ROUTE, aircraft_legs, is_late
+from tallyfold.operators.ordering import head_per_group
+from tallyfold.operators.partitioning import in_crowded_partition
+
+_AIRCRAFT_DAY = ("tail_num", "date")
+_LEG = (*_AIRCRAFT_DAY, "crs_dep_time")
+
+
+def _last_loads(loads: DataFrame) -> DataFrame:
+    return head_per_group(loads, _LEG, [F.desc("id")], 1).drop("position")
 
 
 def delay_chains(flight: DataFrame) -> DataFrame:
     """Runs of two or more late legs in a day, each starting where the one before it ended.
 
-    Repeated loads of a leg are reduced to the last one before the shuffle. An aircraft's day
-    then has one row per clock time at most, however many rows carry its tail.
+    One shuffle by aircraft and day serves both to pick each leg's last load and to follow the
+    legs. Rows that would crowd a task are reduced to their last loads beforehand, which leaves a
+    day one row per clock time at most, however many rows carry its tail.
     """
-    latest = (F.max_by(name, "id").alias(name) for name in (*ROUTE, "dep_delay_new"))
-    slots = aircraft_legs(flight).groupBy("tail_num", "date", "crs_dep_time")
-    legs = slots.agg(F.max("id").alias("id"), *latest)
+    loads = aircraft_legs(flight).select(*_LEG, "id", *ROUTE, "dep_delay_new")
+    crowded = in_crowded_partition(loads, _AIRCRAFT_DAY)
+    balanced = loads.where(~crowded).unionByName(_last_loads(loads.where(crowded)))
+    legs = _last_loads(balanced.repartition(*_AIRCRAFT_DAY))
 
-    day = Window.partitionBy("tail_num", "date").orderBy("crs_dep_time")
-    late = is_late()
+    day = Window.partitionBy(*_AIRCRAFT_DAY).orderBy("crs_dep_time")
+    # A leg without an id breaks a chain, like one whose delay is unknown.
+    late = is_late() & F.col("id").isNotNull()
     late_arrival_at = F.lag(F.when(late, F.col("dest_airport_id"))).over(day)
     continues = F.coalesce(late_arrival_at == F.col("origin_airport_id"), F.lit(False))
     late_legs = legs.withColumn("continues", continues).where(late)

@@ -1,6 +1,9 @@
 """Dividing work among tasks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, key: Column | str) -> DataFrame:
@@ -13,3 +16,16 @@ def spread(df: DataFrame, key: Column | str) -> DataFrame:
     if df.isStreaming or 2 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores, key)
+
+
+def in_crowded_partition(df: DataFrame, key: Sequence[str]) -> Column:
+    """Whether a shuffle by ``key`` would put a row in a partition of over twice the mean size.
+
+    This takes a scan of the key's columns, which yields one count per shuffle partition.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(*key), F.lit(partitions))
+    sizes = dict(df.groupBy(partition).count().collect())
+    limit = 2 * sum(sizes.values()) / partitions
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return partition.isin(crowded) if crowded else F.lit(False)
